@@ -7,6 +7,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 _DAY = timedelta(days=1)
+# Names are looked up because date_format goes through the session's time zone, in which a day can be missing.
+_MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+    "December",
+)
+_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def date_key(day: str) -> str:
@@ -26,7 +32,17 @@ def month_of_key(key: str) -> str:
 
 def year_month(day: str) -> str:
     """The month of a date as yyyy-MM."""
-    return f"date_format({day}, 'yyyy-MM')"
+    return f"left(string({day}), 7)"
+
+
+def month_name(day: str) -> str:
+    """The English name of a date's month."""
+    return f"array{_MONTH_NAMES}[month({day}) - 1]"
+
+
+def day_name(day: str) -> str:
+    """The English name of a date's weekday."""
+    return f"array{_DAY_NAMES}[weekday({day})]"
 
 
 def years_before(day: date, years: int) -> date:

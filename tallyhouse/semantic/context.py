@@ -71,8 +71,7 @@ class FilterContext:
 
     def selections_for(self, fact: Fact) -> tuple[Selection, ...]:
         """The selections that reach a fact."""
-        reachable = {name for dimension in fact.dimensions for name in dimension.attributes}
-        return tuple(selection for selection in self.selections if selection.attribute in reachable)
+        return tuple(selection for selection in self.selections if selection.attribute in fact.attributes)
 
     def date_column(self, fact: Fact) -> str:
         """The date that places the rows of a fact in time."""

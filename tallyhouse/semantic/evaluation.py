@@ -79,6 +79,8 @@ def _fact_totals(
     context: FilterContext,
 ) -> DataFrame:
     """The aggregates of one fact per group, and whether the group has rows that make it appear."""
+    if foreign := [name for name in attributes if name not in (*fact.attributes, *fact.own_columns, *fact.dates, MONTH)]:
+        raise ValueError(f"{', '.join(aggregates)} cannot be grouped by {', '.join(foreign)}")
     fields = [field for aggregate in aggregates.values() for field in aggregate.fields]
     rows = model.rows(fact, [*attributes, *fields], context.during(None))
 
@@ -90,7 +92,8 @@ def _fact_totals(
     if MONTH in attributes:
         rows = derive(rows, **{MONTH: "date(NULL)" if fact is SNAPSHOT else f"trunc({day}, 'month')"})
 
-    present = in_period.get(Period.AT_SNAPSHOT if fact is SNAPSHOT else Period.SELECTED, "false")
+    # Stock belongs to no month, and rows of other periods only lend figures to groups that appear anyway.
+    present = str(MONTH not in attributes) if fact is SNAPSHOT else in_period.get(Period.SELECTED, "false")
     columns = {name: aggregate.sql(in_period[aggregate.period]) for name, aggregate in aggregates.items()}
     columns["_present"] = f"bool_or({present or 'true'})"
     if not levels:

@@ -10,6 +10,8 @@ from tallyhouse.sources.schemas import Entity
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",

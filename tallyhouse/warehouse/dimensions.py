@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.calendar import date_key, year_month
+from tallyhouse.functions.calendar import date_key, day_name, month_name, year_month
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.relational import summarize, union_all
@@ -142,11 +142,11 @@ def dim_date(erp: ErpDataset) -> DataFrame:
         "year(full_date) AS calendar_year",
         "quarter(full_date) AS calendar_quarter",
         "month(full_date) AS calendar_month",
-        "date_format(full_date, 'MMMM') AS month_name",
+        f"{month_name('full_date')} AS month_name",
         f"{year_month('full_date')} AS year_month",
         "weekofyear(full_date) AS iso_week",
         "day(full_date) AS day_of_month",
         "weekday(full_date) + 1 AS iso_day_of_week",
-        "date_format(full_date, 'EEEE') AS day_name",
+        f"{day_name('full_date')} AS day_name",
         "weekday(full_date) >= 5 AS is_weekend",
     )

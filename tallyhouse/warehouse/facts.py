@@ -56,6 +56,11 @@ class Fact:
         keys = [dimension.key for dimension in self.dimensions]
         return [*self.dates.values(), *keys, *self.own_columns, *self.cost_columns]
 
+    @property
+    def attributes(self) -> list[str]:
+        """The dimension attributes that the fact can be filtered and grouped by."""
+        return [name for dimension in self.dimensions for name in dimension.attributes]
+
     def resolve(self, erp: ErpDataset, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The staged rows that match all dimension ``tables``, with their keys and attributes."""
         rows = self.source(erp)

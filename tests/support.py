@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from importlib import import_module
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,29 @@ from tallyhouse import crosscheck
 from tallyhouse.sources.schemas import SOURCE_TABLES
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every ``queries`` module in the library, by name."""
+    packages = sorted(path.parent.name for path in Path(crosscheck.__file__).parent.glob("*/queries.py"))
+    modules = [import_module(f"tallyhouse.{package}.queries") for package in packages]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """Two columns of a small result as a dictionary."""
+    return dict(rows.select(key, value).collect())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def sql_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB computes for a statement over a folder of exports."""
     database = duckdb.connect()
