@@ -197,7 +197,7 @@ def _rescale(spark: SparkSession, args: Arguments) -> None:
 @_job("stream", "--input", "--output", "--table", "--every")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a live table up to date with the files that have arrived."""
-    LIVE_TABLES[args.table].start(Feeds(spark, args.input), args.output, args.every).awaitTermination()
+    LIVE_TABLES[args.table].start(Feeds(spark, args.input, args.output), args.every).awaitTermination()
 
 
 def _dataset(spark: SparkSession, args: Arguments) -> ErpDataset:

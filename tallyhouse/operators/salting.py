@@ -1,0 +1,47 @@
+"""Spreading hot keys by hand, for stateful streams, in which Spark does not split skewed partitions.
+
+The list of hot keys only decides where rows are processed. Results are the same for any list.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_LANES = 512
+_HOT_SHARE = 0.002
+_SAMPLE_ROWS = 200_000
+
+
+def find_hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
+    """Keys that a sample shows to hold ``min_rows`` rows and 0.2% of all rows, so about 500 at most."""
+    count = rows.count()
+    if count < min_rows:
+        return []
+    fraction = min(1.0, _SAMPLE_ROWS / count)
+    sampled = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
+    return sorted(row[key] for row in sampled.where(F.col("count") >= max(min_rows, count * _HOT_SHARE) * fraction).collect())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence, spread_by: str) -> DataFrame:
+    """An inner join in which the rows of a hot key are dealt into lanes by their ``spread_by`` column.
+
+    Only the rows of ``table`` that belong to hot keys are copied into every lane.
+    """
+    if not hot_keys:
+        return rows.join(table, [key])
+    lanes = F.when(F.col(key).isin(list(hot_keys)), _LANES).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"]).drop("_lane")
+
+
+def salted_distinct(rows: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
+    """One row per key. The copies of a hot key are first thinned out to one per lane."""
+    if hot_keys:
+        is_hot = F.coalesce(F.col(key).isin(list(hot_keys)), F.lit(False))
+        dealt = rows.where(is_hot).withColumn("_lane", F.floor(F.rand() * _LANES))
+        rows = rows.where(~is_hot).unionByName(dealt.dropDuplicates([key, "_lane"]).drop("_lane"))
+    return rows.dropDuplicates([key])

@@ -22,9 +22,11 @@ def priced_returns(erp: ErpDataset) -> DataFrame:
     alone. No credit is dated after the latest invoice, where the open books end.
     """
     requests = pin(load_entity(erp.table("export_record"), "return_request"))
-    terms = "customer_id, product_id, warehouse_id, quantity, unit_price, gross_line_amount, discount_amount"
+    terms = ["product_id", "warehouse_id", "quantity", "unit_price", "gross_line_amount", "discount_amount"]
     originals = summarize(
-        cited_invoice_lines(erp, requests), ORIGINAL_LINE, sold=f"min_by(struct({terms}), sales_invoice_line_id)"
+        cited_invoice_lines(erp, requests, *terms),
+        ORIGINAL_LINE,
+        sold=f"min_by(struct(customer_id, {', '.join(terms)}), sales_invoice_line_id)",
     )
     granted = lookup(requests, originals, ORIGINAL_LINE).where("return_quantity > 0 AND return_quantity <= sold.quantity")
 

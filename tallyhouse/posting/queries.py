@@ -47,10 +47,8 @@ def post_value_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The value entries that are appended for the newly posted ledger entries."""
     erp, books = ErpDataset.from_parquet(spark, folder), TableStore.scratch(spark, "books")
     ledger.open_books(erp, books)
-    link = "inventory_ledger_entry_id"
-    entries = ledger.post_ledger_entries(erp, books).selectExpr(link, "entry_no", "source_entity_id")
-    ledger.post_value_entries(books)
-    return lookup(books.current()[ledger.VALUES], entries, [link]).selectExpr(
+    ledger.post_ledger_entries(erp, books)
+    return ledger.post_value_entries(books).selectExpr(
         "value_entry_no", "entry_no", "entry_type", "source_entity_id", "posting_date", "cost_amount_actual",
         "sales_amount_actual", "discount_amount", "document_type", "document_no", "document_line_no",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -75,13 +75,7 @@ class FilterContext:
 
     def date_column(self, fact: Fact) -> str:
         """The date that places the rows of a fact in time."""
-        return ORDER_DATE_ROLES[self.order_date_role] if fact is ORDERS else next(iter(fact.dates))
-
-    def within(self, fact: Fact, ranges: Iterable[DateRange]) -> str:
-        """A filter for rows in any of ``ranges``, on the date and on its key: the stored one is pushed down."""
-        day = self.date_column(fact)
-        by_day, by_key = zip(*((dates.contains(day), dates.contains_key(fact.dates[day])) for dates in ranges))
-        return f"({' OR '.join(by_day)}) AND ({' OR '.join(by_key)})"
+        return ORDER_DATE_ROLES[self.order_date_role] if fact is ORDERS else fact.date
 
     def _select(self, values: dict[str, object], keep: bool) -> FilterContext:
         added = (Selection(name, _as_tuple(chosen), keep) for name, chosen in values.items())

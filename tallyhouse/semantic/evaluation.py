@@ -85,9 +85,9 @@ def _fact_totals(
     rows = model.rows(fact, [*attributes, *fields], context.during(None))
 
     ranges = {each.period: _dates_of(each.period, model, context, MONTH in attributes) for each in aggregates.values()}
-    if all(ranges.values()):
-        rows = rows.where(context.within(fact, ranges.values()))
     day = context.date_column(fact)
+    if all(ranges.values()):
+        rows = model.star.within(fact, rows, day, ranges.values())
     in_period = {period: dates.contains(day) if dates and len(ranges) > 1 else None for period, dates in ranges.items()}
     if MONTH in attributes:
         rows = derive(rows, **{MONTH: "date(NULL)" if fact is SNAPSHOT else f"trunc({day}, 'month')"})

@@ -67,7 +67,7 @@ class SemanticModel:
         for selection in selections:
             rows = rows.where(selection.condition())
         if context.dates and fact is not SNAPSHOT:
-            rows = rows.where(context.within(fact, [context.dates]))
+            rows = self.star.within(fact, rows, context.date_column(fact), [context.dates])
         return rows
 
     def pin_positions(self) -> None:

@@ -53,13 +53,14 @@ class ErpDataset:
         return self._tables[name]
 
     def rows(self, name: str, *columns: str) -> DataFrame:
-        """A table with repeated rows once; given ``columns``, only its key and those."""
-        table = self.table(name)
-        return self.once(name, table.selectExpr(SOURCE_TABLES[name].key, *columns) if columns else table)
-
-    def once(self, name: str, rows: DataFrame) -> DataFrame:
-        """Drop the repeats among ``rows`` taken from table ``name``, if that table can have any."""
-        return without_copies(rows) if SOURCE_TABLES[name].resent and not self._deduplicated else rows
+        """A table with repeated rows once; given ``columns``, only its key and those.
+
+        Use this before any join. A large group of copies compresses so well that Spark would not
+        notice the partition that it lands in as skewed.
+        """
+        entity, table = SOURCE_TABLES[name], self.table(name)
+        rows = table.selectExpr(entity.key, *columns) if columns else table
+        return without_copies(rows) if entity.resent and not self._deduplicated else rows
 
     def master(self, entity: str) -> DataFrame:
         """The master records of ``salesperson``, ``warehouse`` or ``product_category``."""

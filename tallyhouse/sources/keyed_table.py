@@ -26,6 +26,10 @@ class KeyedTable:
     keep: str = "true"
     max_overlays: int = 16
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self.name in self.store.current()
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current_rows(self.store.current()).drop("_edition")

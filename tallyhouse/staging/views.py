@@ -41,6 +41,16 @@ def sales_order_lines(erp: ErpDataset) -> DataFrame:
     )
 
 
+def sales_documents(erp: ErpDataset) -> DataFrame:
+    """The type, id, number and posting date of every invoice, and of every memo once per line."""
+    columns = ["document_type", "document_id", "document_no", "posting_date"]
+    invoices = erp.table("sales_invoice_header").selectExpr("'invoice'", "sales_invoice_id", "invoice_no", "posting_date")
+    memos = erp.table("sales_credit_memo_line").selectExpr(
+        "'credit_memo'", "sales_credit_memo_id", "credit_memo_no", "posting_date"
+    )
+    return invoices.union(memos).toDF(*columns)
+
+
 def sales_document_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
     """Invoice lines and credit memo lines as one table in which credits are negative.
 
@@ -52,22 +62,24 @@ def sales_document_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame
 
 def invoice_lines(erp: ErpDataset, with_origin: bool = True, keep_orphans: bool = False) -> DataFrame:
     """The invoice part of the sales documents; ``keep_orphans`` keeps lines that have no header."""
-    how = "left" if keep_orphans else "inner"
+    origin = ["source_order_no", "source_order_line_no"] if with_origin else []
+    signed = {
+        "quantity": "quantity_signed",
+        "gross_line_amount": "gross_sales_signed",
+        "discount_amount": "discount_signed",
+        "net_line_amount": "net_sales_signed",
+    }
+    lines = erp.rows("sales_invoice_line", "sales_invoice_id", "line_no", "product_id", "warehouse_id", *signed, *origin)
     headers = erp.table("sales_invoice_header").drop("source_order_no")
-    lines = lookup(erp.table("sales_invoice_line"), headers, ["sales_invoice_id"], how).selectExpr(
+    return lookup(lines, headers, ["sales_invoice_id"], "left" if keep_orphans else "inner").selectExpr(
         "'invoice' AS document_type",
         "sales_invoice_line_id AS line_id",
         "sales_invoice_id AS document_id",
         "invoice_no AS document_no",
         "posting_date", "customer_id", "salesperson_id", "line_no", "product_id", "warehouse_id",
-        "quantity AS quantity_signed",
-        "gross_line_amount AS gross_sales_signed",
-        "discount_amount AS discount_signed",
-        "net_line_amount AS net_sales_signed",
-        *(["source_order_no", "source_order_line_no"] if with_origin else []),
+        *(f"{stored} AS {name}" for stored, name in signed.items()),
+        *origin,
     )
-    # Repeats are dropped after the join, so that a filter on the posting date shrinks that shuffle.
-    return erp.once("sales_invoice_line", lines)
 
 
 def credit_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
@@ -93,8 +105,8 @@ def credit_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
     )
 
 
-def cited_invoice_lines(erp: ErpDataset, returns: DataFrame) -> DataFrame:
-    """The invoice lines, as delivered and with their customer, that ``returns`` name by ``ORIGINAL_LINE``.
+def cited_invoice_lines(erp: ErpDataset, returns: DataFrame, *columns: str) -> DataFrame:
+    """The id, customer and ``columns`` of the invoice lines that ``returns`` name by ``ORIGINAL_LINE``.
 
     The few cited invoices are found first, so the many lines are joined only once.
     """
@@ -103,7 +115,8 @@ def cited_invoice_lines(erp: ErpDataset, returns: DataFrame) -> DataFrame:
     )
     cited = lookup(returns.selectExpr(*ORIGINAL_LINE).distinct(), headers, ["original_invoice_no"])
     wanted = cited.selectExpr("*", "original_invoice_line_no AS line_no")
-    return lookup(erp.table("sales_invoice_line"), wanted, ["sales_invoice_id", "line_no"])
+    line = ["sales_invoice_id", "line_no"]
+    return lookup(erp.rows("sales_invoice_line", *line, *columns), wanted, line)
 
 
 def inventory_movements(erp: ErpDataset) -> DataFrame:

@@ -6,11 +6,14 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.relational import constant_rows
+from tallyhouse.operators.salting import find_hot_keys, salted_distinct
+from tallyhouse.sources import files
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import SOURCE_TABLES
@@ -30,14 +33,17 @@ _settings_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder in which the ERP drops new files into ``<table>.parquet``.
+    """What one stream reads: the ``folder`` in which the ERP drops new files into ``<table>.parquet``.
 
-    ``batch_size`` bounds what one micro-batch reads from a feed; a backlog takes several batches.
+    ``target`` is the stream's own folder. ``batch_size`` bounds the bytes that a micro-batch reads
+    from a feed, so a backlog takes several batches. A key with ``hot_rows`` rows can count as hot.
     """
 
     spark: SparkSession
     folder: str
+    target: str
     batch_size: int = 8 * 1024**3
+    hot_rows: int = 10_000
 
     def stream(self, name: str, *columns: str, where: str = "true") -> DataFrame:
         """The key and ``columns`` of the arriving rows that satisfy ``where``, each row only once."""
@@ -46,12 +52,23 @@ class Feeds:
         # As a glob, the path may be a single file as well as a directory. No file is too old to count.
         arriving = reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}}}.parquet")
         rows = arriving.where(where).selectExpr(entity.key, *columns)
-        return rows.dropDuplicates([entity.key]) if entity.resent else rows
+        return salted_distinct(rows, entity.key, self.hot_keys(name, entity.key)) if entity.resent else rows
 
     def fixed(self, name: str) -> DataFrame:
         """A table as it stands when the stream starts."""
         return ErpDataset.from_parquet(self.spark, self.folder).table(name)
 
+    def hot_keys(self, name: str, column: str) -> list:
+        """The hot values of a column in the backlog that the stream first started on.
+
+        They shape the stream's state and are therefore stored with it. A key that turns hot later
+        slows down its batches, whose size is bounded, until the stream is rebuilt in a new target.
+        """
+        path = f"{self.target}/hot_keys/{name}.{column}.json"
+        if not files.exists(self.spark, path):
+            files.create_json(self.spark, path, find_hot_keys(self.fixed(name), column, self.hot_rows))
+        return files.read_json(self.spark, path)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -66,34 +83,33 @@ class LiveTable:
     key: tuple[str, ...] = ()
     keep: str = "true"
 
-    def start(self, feeds: Feeds, target: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume in ``target``. The stream ends once it has caught up, unless it polls ``every`` so often."""
+    def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. It ends once it has caught up, unless it polls ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.query(feeds).writeStream.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger)
+        writer = self.query(feeds).writeStream.trigger(**trigger)
         if self.key:
-            table = self._keyed(feeds.spark, target)
-            writer = writer.outputMode("update").foreachBatch(lambda rows, batch_id: _upsert_once(table, rows, batch_id))
+            writer = writer.outputMode("update").foreachBatch(partial(_upsert_once, self._keyed(feeds)))
         else:
-            writer = writer.format("parquet").option("path", f"{target}/{self.name}")
+            writer = writer.format("parquet").option("path", f"{feeds.target}/{self.name}")
         with _defaults(feeds.spark, _STATE_SETTINGS):
-            return writer.start()
+            return writer.start(checkpointLocation=f"{feeds.target}/checkpoint")
 
-    def read(self, feeds: Feeds, target: str) -> DataFrame:
+    def read(self, feeds: Feeds) -> DataFrame:
         """The stored table as of the last finished batch."""
         if not self.key:
-            return feeds.spark.read.schema(self.query(feeds).schema).parquet(f"{target}/{self.name}")
-        table = self._keyed(feeds.spark, target)
-        if self.name in table.store.current():
+            return feeds.spark.read.schema(self.query(feeds).schema).parquet(f"{feeds.target}/{self.name}")
+        table = self._keyed(feeds)
+        if table.exists():
             return table.read()
         return constant_rows(feeds.spark, [], ", ".join(map(" ".join, self.query(feeds).dtypes)))
 
-    def catch_up(self, feeds: Feeds, target: str) -> DataFrame:
+    def catch_up(self, feeds: Feeds) -> DataFrame:
         """Process everything that has arrived since the last run, and return the stored table."""
-        self.start(feeds, target).awaitTermination()
-        return self.read(feeds, target)
+        self.start(feeds).awaitTermination()
+        return self.read(feeds)
 
-    def _keyed(self, spark: SparkSession, target: str) -> KeyedTable:
-        return KeyedTable(TableStore(spark, target), self.name, self.key, self.keep)
+    def _keyed(self, feeds: Feeds) -> KeyedTable:
+        return KeyedTable(TableStore(feeds.spark, feeds.target), self.name, self.key, self.keep)
 
 
 def _upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:

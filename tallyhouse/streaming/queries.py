@@ -35,4 +35,4 @@ def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _from_the_start(table: LiveTable, spark: SparkSession, folder: str) -> DataFrame:
-    return table.catch_up(Feeds(spark, folder), scratch_folder(spark, table.name))
+    return table.catch_up(Feeds(spark, folder, scratch_folder(spark, table.name)))

@@ -8,6 +8,7 @@ from tallyhouse.functions.calendar import year_month
 from tallyhouse.functions.money import ratio, sum_of, total
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import summarize
+from tallyhouse.operators.salting import salted_join
 from tallyhouse.streaming.live_table import Feeds, LiveTable
 
 _LEDGER = "inventory_ledger_entry"
@@ -32,11 +33,12 @@ def monthly_sales(feeds: Feeds) -> DataFrame:
         "sales_invoice_line", "sales_invoice_id", "warehouse_id", "net_line_amount", "discount_amount", "quantity"
     )
     dates = feeds.fixed("sales_invoice_header").selectExpr("sales_invoice_id", "posting_date")
-    invoices = billed.join(dates, ["sales_invoice_id"]).drop("sales_invoice_id", "sales_invoice_line_id")
+    huge_invoices = feeds.hot_keys("sales_invoice_line", "sales_invoice_id")
+    invoices = salted_join(billed, dates, "sales_invoice_id", huge_invoices, spread_by="sales_invoice_line_id")
     credits = feeds.stream(
         "sales_credit_memo_line", "posting_date", "warehouse_id", "net_credit_amount",
         "-discount_amount AS discount_amount", "-return_quantity AS quantity",
-    ).drop("sales_credit_memo_line_id")
+    )
     months = summarize(
         invoices.unionByName(credits, allowMissingColumns=True),
         ["trunc(posting_date, 'month') AS month_start", "warehouse_id"],
@@ -78,7 +80,8 @@ def valued_movements(feeds: Feeds) -> DataFrame:
     amounts = ["cost_amount_actual", "sales_amount_actual"]
     entries = feeds.stream(_LEDGER, *movement, "posting_date AS ledger_posting_date")
     values = feeds.stream("value_entry", link, *amounts, "posting_date AS value_posting_date")
-    return values.join(entries, [link]).selectExpr(
+    matched = salted_join(values, entries, link, feeds.hot_keys("value_entry", link), spread_by="value_entry_id")
+    return matched.selectExpr(
         "value_entry_id", link, *movement, "ledger_posting_date", "value_posting_date", *amounts,
         "datediff(value_posting_date, ledger_posting_date) AS valuation_lag_days",
     )

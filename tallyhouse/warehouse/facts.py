@@ -56,6 +56,11 @@ class Fact:
         keys = [dimension.key for dimension in self.dimensions]
         return [*self.dates.values(), *keys, *self.own_columns, *self.cost_columns]
 
+    @property
+    def date(self) -> str:
+        """The date column that normally places a row in time."""
+        return next(iter(self.dates))
+
     @property
     def attributes(self) -> list[str]:
         """The dimension attributes that the fact can be filtered and grouped by."""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import date_of_key
-from tallyhouse.operators.relational import derive, lookup
+from tallyhouse.functions.calendar import DateRange, date_of_key
+from tallyhouse.operators.relational import derive, lookup, summarize
 from tallyhouse.sources.dataset import ErpDataset
+from tallyhouse.staging import views as staging
 from tallyhouse.warehouse.dimensions import DIMENSIONS, Dimension
 from tallyhouse.warehouse.facts import SALES, Fact
 
@@ -41,10 +44,13 @@ class Star:
                 rows = lookup(rows, dimension.labels(self.dimension(dimension), wanted), [dimension.key])
         return rows
 
+    def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
+        """Those of a fact's ``rows`` whose date column ``day`` lies in any of ``ranges``."""
+        return rows.where(" OR ".join(dates.contains_key(fact.dates[day]) for dates in ranges))
+
     def latest_date(self, fact: Fact) -> date | None:
         """The latest posting, order or snapshot date of a fact; None if it is empty."""
-        key = next(iter(fact.dates.values()))
-        return self._tables[fact.table].selectExpr(date_of_key(f"max({key})")).first()[0]
+        return self._tables[fact.table].selectExpr(date_of_key(f"max({fact.dates[fact.date]})")).first()[0]
 
 
 class LiveStar(Star):
@@ -70,11 +76,31 @@ class LiveStar(Star):
         rows = self._resolved[fact.table]
         return rows if set(columns).isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
 
+    def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
+        in_ranges = F.expr(" OR ".join(dates.contains(day) for dates in ranges))
+        return self._sales_posted(rows, in_ranges) if fact is SALES else rows.where(in_ranges)
+
     def latest_date(self, fact: Fact) -> date | None:
-        rows, latest = self.rows(fact), f"max({next(iter(fact.dates))})"
+        rows, latest = self.rows(fact), f"max({fact.date})"
         if fact is SALES:
-            # Nearly always a line of the last few days resolves, and the older ones need not be joined.
+            # Nearly always a line of the last few days resolves, and the older ones need not be read.
             since = self._erp.table("sales_invoice_header").selectExpr(f"max(posting_date) - {_RECENT_DAYS}")
-            if found := rows.where(F.col("posting_date") >= since.scalar()).selectExpr(latest).first()[0]:
+            recent = self._sales_posted(rows, F.col("posting_date") >= since.scalar())
+            if found := recent.selectExpr(latest).first()[0]:
                 return found
         return rows.selectExpr(latest).first()[0]
+
+    def _sales_posted(self, sales: DataFrame, when: Column) -> DataFrame:
+        """Filter sales by a condition on their posting date.
+
+        Invoice lines and costs do not carry that date, so it cannot prune their scans. The lowest
+        and highest id and number of the matching documents can, and as an ERP numbers documents in
+        sequence, they leave out nearly all other periods. They never exclude a matching row.
+        """
+        documents = staging.sales_documents(self._erp).where(when)
+        bounds = {column: f"array(min({column}), max({column}))" for column in ("document_id", "document_no")}
+        spans = summarize(documents, ["document_type"], **bounds).collect()
+        for column in bounds:
+            inside = (F.col(f"source_{column}").between(*span[column]) for span in spans)
+            sales = sales.where(reduce(or_, inside, F.lit(False)))
+        return sales.where(when)

@@ -75,6 +75,13 @@ def test_a_report_on_an_export_pushes_its_dates_down_and_skips_unused_costs(spar
     assert not re.search("value_entry|discount_amount|customer_name", plan)
 
 
+def test_a_period_prunes_the_lines_and_costs_that_have_no_date_of_their_own(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
+        plan = final_plan(evaluate(SemanticModel.from_parquet(spark, sample), ["gross_profit"], context=SPRING))
+    assert re.search(r"sales_invoice_line.parquet.*PushedFilters: .*GreaterThanOrEqual\(sales_invoice_id,", plan)
+    assert re.search(r"value_entry.parquet.*PushedFilters: .*GreaterThanOrEqual\(document_no,", plan)
+
+
 def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
     pinned = pin(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert spark.conf.get("spark.checkpoint.dir") in pinned.getCheckpointFile().get()

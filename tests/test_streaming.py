@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from functools import partial
 
@@ -19,30 +20,35 @@ LEDGER = "inventory_ledger_entry"
 LOOKUPS = ("sales_invoice_header", "sales_order_line")
 
 
-def test_three_deliveries_with_restarts_give_the_batch_answer(spark, awkward, tmp_path):
-    export, feeds = awkward_export(seed=2), Feeds(spark, str(tmp_path / "feeds"))
+@pytest.mark.parametrize("hot_rows", [10_000, 3])
+def test_three_deliveries_with_restarts_give_the_batch_answer(spark, awkward, tmp_path, hot_rows):
+    export = awkward_export(seed=2)
+    runs = {
+        name: partial(table.catch_up, Feeds(spark, str(tmp_path / "feeds"), str(tmp_path / name), hot_rows=hot_rows))
+        for name, table in LIVE_TABLES.items()
+    }
     for delivery in range(3):
         for table, rows in export.rows.items():
             part = rows[delivery::3] if table not in LOOKUPS else rows if delivery == 0 else []
             write_table(table, part, tmp_path / "feeds" / f"{table}.parquet" / f"{delivery}.parquet")
-        results = concurrently(
-            spark, {name: partial(table.catch_up, feeds, str(tmp_path / name)) for name, table in LIVE_TABLES.items()}
-        )
+        results = concurrently(spark, runs)
+
     for name, result in results.items():
         assert_matches_sql(result, f"stream_{name}", awkward)
+    assert {bool(json.loads(path.read_text())) for path in tmp_path.glob("*/hot_keys/*.json")} == {hot_rows == 3}
 
 
 def test_a_transfer_clears_when_its_other_leg_arrives_years_later(spark, export, tmp_path):
-    feeds, target, folder = Feeds(spark, str(tmp_path)), str(tmp_path / "open"), tmp_path / f"{LEDGER}.parquet"
+    feeds, folder = Feeds(spark, str(tmp_path), str(tmp_path / "open")), tmp_path / f"{LEDGER}.parquet"
     folder.mkdir()
-    assert OPEN_TRANSFERS.catch_up(feeds, target).isEmpty()
+    assert OPEN_TRANSFERS.catch_up(feeds).isEmpty()
 
     sent = export.add(LEDGER, transfer_pair_id="T", quantity=-3, posting_date=date(2020, 1, 1))
     write_table(LEDGER, [sent], folder / "first.parquet")
-    assert OPEN_TRANSFERS.catch_up(feeds, target).collect() == [("T", "P1", 3, 0, 3, date(2020, 1, 1), "in_transit")]
+    assert OPEN_TRANSFERS.catch_up(feeds).collect() == [("T", "P1", 3, 0, 3, date(2020, 1, 1), "in_transit")]
 
     write_table(LEDGER, [export.add(LEDGER, transfer_pair_id="T", quantity=3), sent], folder / "second.parquet")
-    assert OPEN_TRANSFERS.catch_up(feeds, target).isEmpty()
+    assert OPEN_TRANSFERS.catch_up(feeds).isEmpty()
 
 
 @pytest.mark.parametrize("stored_before_the_crash", [False, True])
@@ -50,7 +56,7 @@ def test_a_batch_that_crashes_counts_exactly_once(spark, export, tmp_path, monke
     entries = [export.add(LEDGER, quantity=quantity) for quantity in (1, 10, 100)]
     write_table(LEDGER, entries[:2], tmp_path / f"{LEDGER}.parquet" / "first.parquet")
     write_table(LEDGER, entries[1:], tmp_path / f"{LEDGER}.parquet" / "second.parquet")
-    one_file_per_batch, target = Feeds(spark, str(tmp_path), batch_size=1), str(tmp_path / "stock")
+    one_file_per_batch = Feeds(spark, str(tmp_path), str(tmp_path / "stock"), batch_size=1)
     upsert = KeyedTable.upsert
 
     def crash(table, rows, **notes):
@@ -60,8 +66,8 @@ def test_a_batch_that_crashes_counts_exactly_once(spark, export, tmp_path, monke
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(KeyedTable, "upsert", crash)
-        STOCK_ON_HAND.catch_up(one_file_per_batch, target)
+        STOCK_ON_HAND.catch_up(one_file_per_batch)
 
-    stock = STOCK_ON_HAND.catch_up(one_file_per_batch, target)
+    stock = STOCK_ON_HAND.catch_up(one_file_per_batch)
     assert stock.select("on_hand_quantity", "entry_count").collect() == [(111, 3)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
