@@ -51,6 +51,11 @@ def years_before(day: date, years: int) -> date:
     return date(year, day.month, min(day.day, monthrange(year, day.month)[1]))
 
 
+def days_before(day: date, days: int) -> date:
+    """An earlier day, or the first day of the calendar if there is none that early."""
+    return date.fromordinal(max(day.toordinal() - days, 1))
+
+
 def month_end(day: date) -> date:
     """The last day of the month that ``day`` lies in."""
     return day.replace(day=monthrange(day.year, day.month)[1])
@@ -70,7 +75,7 @@ class DateRange:
     @classmethod
     def trailing_days(cls, days: int, last: date | None) -> DateRange:
         """The ``days`` days that end on ``last``."""
-        return cls(last - timedelta(days=days - 1), last) if last else NO_DATES
+        return cls(days_before(last, days - 1), last) if last else NO_DATES
 
     @classmethod
     def trailing_year(cls, last: date | None, years_back: int = 0) -> DateRange:
@@ -89,6 +94,10 @@ class DateRange:
     def is_empty(self) -> bool:
         return self.first > self.last
 
+    def overlaps(self, other: DateRange) -> bool:
+        """Whether the two ranges share a day."""
+        return max(self.first, other.first) <= min(self.last, other.last)
+
     def prior_year(self) -> DateRange:
         """The same range one year earlier. A month end stays a month end, also in a leap year."""
         if self.is_empty:

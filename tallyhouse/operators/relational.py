@@ -48,7 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     The key columns must have the same types on both sides.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(on)})")
+    key_hash = F.expr(_hash_of(on))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
@@ -69,7 +69,21 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 def latest_by(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the highest ``version`` for each ``key``; every task sends on only its own best."""
+    return _one_per_key(rows, key, version, "max_by")
+
+
+def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row that comes first in ``order`` for each ``key``."""
+    return _one_per_key(rows, key, order, "min_by")
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
+    """Spark has to sort for this aggregate, which is quickest with the key's hash in front."""
     columns = rows.columns
     others = ", ".join(name for name in columns if name not in key)
-    best = summarize(rows, key, _best=f"max_by(struct({others}), struct({', '.join(version)}))")
+    best = summarize(rows, [_hash_of(key), *key], _best=f"{choose}(struct({others}), struct({', '.join(order)}))")
     return best.selectExpr(*(name if name in key else f"_best.{name}" for name in columns))
+
+
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import amount, cents, rounded_quotient
 from tallyhouse.operators.execution import pin
-from tallyhouse.operators.relational import lookup, summarize
+from tallyhouse.operators.relational import first_by, lookup
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.records import load_entity
 from tallyhouse.sources.store import Edition, TableStore
@@ -23,21 +23,17 @@ def priced_returns(erp: ErpDataset) -> DataFrame:
     """
     requests = pin(load_entity(erp.table("export_record"), "return_request"))
     terms = ["product_id", "warehouse_id", "quantity", "unit_price", "gross_line_amount", "discount_amount"]
-    originals = summarize(
-        cited_invoice_lines(erp, requests, *terms),
-        ORIGINAL_LINE,
-        sold=f"min_by(struct(customer_id, {', '.join(terms)}), sales_invoice_line_id)",
-    )
-    granted = lookup(requests, originals, ORIGINAL_LINE).where("return_quantity > 0 AND return_quantity <= sold.quantity")
+    originals = first_by(cited_invoice_lines(erp, requests, *terms), ORIGINAL_LINE, ["sales_invoice_line_id"])
+    granted = lookup(requests, originals, ORIGINAL_LINE).where("return_quantity > 0 AND return_quantity <= quantity")
 
-    gross = f"CAST({cents('return_quantity * sold.unit_price')} AS decimal(16,2))"
-    pro_rata = rounded_quotient(f"{gross} * sold.discount_amount", "sold.gross_line_amount", 2)
-    discount = amount(f"IF(sold.gross_line_amount > 0, {pro_rata}, 0)")
+    gross = f"CAST({cents('return_quantity * unit_price')} AS decimal(16,2))"
+    pro_rata = rounded_quotient(f"{gross} * discount_amount", "gross_line_amount", 2)
+    discount = amount(f"IF(gross_line_amount > 0, {pro_rata}, 0)")
     books_end = erp.table("sales_invoice_header").selectExpr("max(posting_date)").scalar()
     return granted.withColumn("books_end", books_end).selectExpr(
-        "return_request_id", *ORIGINAL_LINE, "sold.customer_id",
+        "return_request_id", *ORIGINAL_LINE, "customer_id",
         "least(return_date, books_end) AS posting_date",
-        "sold.product_id", "sold.warehouse_id", "return_quantity", "sold.unit_price",
+        "product_id", "warehouse_id", "return_quantity", "unit_price",
         f"{discount} AS discount_amount",
         f"{amount(f'{gross} - {discount}')} AS net_credit_amount",
         "reason_code", "disposition",

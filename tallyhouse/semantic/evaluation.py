@@ -12,10 +12,13 @@ from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.measures import FORMULAS, Aggregate, Period, aggregates_behind
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.semantic.positions import COGS_DAYS
+from tallyhouse.warehouse.dimensions import DIMENSIONS
 from tallyhouse.warehouse.facts import FACTS, SNAPSHOT, Fact
 
 MONTH = "month_start"
 
+_KEY_OF = {attribute: dimension.key for dimension in DIMENSIONS for attribute in dimension.attributes}
+
 Levels = Mapping[str | int, Sequence[str]]
 
 
@@ -79,10 +82,11 @@ def _fact_totals(
     context: FilterContext,
 ) -> DataFrame:
     """The aggregates of one fact per group, and whether the group has rows that make it appear."""
-    if foreign := [name for name in attributes if name not in (*fact.attributes, *fact.own_columns, *fact.dates, MONTH)]:
+    groupable = {*fact.attributes, *fact.own_columns, *fact.dates, MONTH}
+    if foreign := [name for name in attributes if name not in groupable]:
         raise ValueError(f"{', '.join(aggregates)} cannot be grouped by {', '.join(foreign)}")
     fields = [field for aggregate in aggregates.values() for field in aggregate.fields]
-    rows = model.rows(fact, [*attributes, *fields], context.during(None))
+    rows = model.rows(fact, fields, context.during(None))
 
     ranges = {each.period: _dates_of(each.period, model, context, MONTH in attributes) for each in aggregates.values()}
     day = context.date_column(fact)
@@ -96,6 +100,28 @@ def _fact_totals(
     present = str(MONTH not in attributes) if fact is SNAPSHOT else in_period.get(Period.SELECTED, "false")
     columns = {name: aggregate.sql(in_period[aggregate.period]) for name, aggregate in aggregates.items()}
     columns["_present"] = f"bool_or({present or 'true'})"
+    if fact is not SNAPSHOT and (grain := _first_grain(rows, attributes, levels)):
+        distinct = {name: each for name, each in aggregates.items() if not each.is_additive}
+        grain += [f"{each.value(in_period[each.period])} AS {name}" for name, each in distinct.items()]
+        rows = summarize(rows, grain, **{name: sql for name, sql in columns.items() if name not in distinct})
+        columns = {name: each.rolled_up(name) for name, each in aggregates.items()} | {"_present": "bool_or(_present)"}
+    return _grouped(model.star.label(rows, attributes), attributes, levels, columns)
+
+
+def _first_grain(rows: DataFrame, attributes: list[str], levels: Levels | None) -> list[str]:
+    """What to total the rows by before the final grouping; nothing, if that would save no work.
+
+    Dimensions are then joined to totals rather than to every row, and subtotals are made from the
+    finest level. Levels that cut across each other, such as customers and products, have no common
+    grain that is much smaller than the fact.
+    """
+    if levels and not any(set(level) == set(attributes) for level in levels.values()):
+        return []
+    grain = list(dict.fromkeys(name if name in rows.columns else _KEY_OF[name] for name in attributes))
+    return grain if levels or grain != attributes else []
+
+
+def _grouped(rows: DataFrame, attributes: list[str], levels: Levels | None, columns: Mapping[str, str]) -> DataFrame:
     if not levels:
         return summarize(rows, attributes, **columns)
     grouped = rows.groupingSets([list(level) for level in levels.values()], *attributes)
@@ -130,7 +156,9 @@ def _level_name(levels: Levels, attributes: list[str]) -> str:
     return f"CASE grouping_id() {' '.join(cases)} END"
 
 
-def _standing_groups(like: DataFrame, attributes: list[str], levels: Levels | None, context: FilterContext) -> DataFrame:
+def _standing_groups(
+    like: DataFrame, attributes: list[str], levels: Levels | None, context: FilterContext
+) -> DataFrame:
     """The groups that appear even without rows."""
     if levels:
         key, values = "level", [label for label, level in levels.items() if not level]

@@ -79,8 +79,12 @@ def _stock_totals(model: SemanticModel, by: Sequence[str]) -> DataFrame:
         "excess_position_count": f"count_if({_HAS_EXCESS})",
         "stockout_risk_position_count": "count_if(stockout_risk_flag)",
     }
+    screens = [
+        "trailing_365d_cogs", "trailing_90d_invoice_units", "slow_moving_flag", "excess_inventory_value_60d",
+        "stockout_risk_flag",
+    ]
     totals = summarize(
-        summarize(inventory_reporting_position(model), [*by, "product_id"], **sums, **counts),
+        summarize(model.rows(SNAPSHOT, [*by, *screens]), [*by, "product_key"], **sums, **counts),
         by,
         **{name: sum_of(name) for name in sums},
         stockout_risk_sku_count="count_if(stockout_risk_position_count > 0)",

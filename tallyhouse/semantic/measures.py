@@ -49,11 +49,23 @@ class Aggregate:
         """The columns of the fact that the aggregate reads."""
         return (self.field, self.where.split()[0]) if self.where else (self.field,)
 
+    @property
+    def is_additive(self) -> bool:
+        """Whether the figures of small groups add up to that of a larger one."""
+        return self.function != "distinct"
+
+    def value(self, in_period: str | None = None) -> str:
+        """A row's field if the row counts and also satisfies ``in_period``, else null."""
+        conditions = " AND ".join(filter(None, [self.where, in_period]))
+        return f"IF({conditions}, {self.field}, NULL)" if conditions else self.field
+
     def sql(self, in_period: str | None = None) -> str:
         """The aggregate expression, over the rows that also satisfy ``in_period``."""
-        conditions = " AND ".join(filter(None, [self.where, in_period]))
-        value = f"IF({conditions}, {self.field}, NULL)" if conditions else self.field
-        return _FUNCTIONS[self.function].format(value)
+        return _FUNCTIONS[self.function].format(self.value(in_period))
+
+    def rolled_up(self, column: str) -> str:
+        """The aggregate over smaller groups, whose ``column`` holds their figure or else one distinct value."""
+        return _FUNCTIONS[self.function].format(column) if self.function != "count" else f"sum({column})"
 
 
 def _stock(function: str, field: str, where: str | None = None) -> Aggregate:

@@ -14,13 +14,13 @@ from tallyhouse.semantic import positions
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.warehouse.facts import SALES, SNAPSHOT, Fact
-from tallyhouse.warehouse.star import LiveStar, Star
+from tallyhouse.warehouse.star import LiveStar, Star, StoredStar
 
 
 class SemanticModel:
     """What every measure, view and report is evaluated on.
 
-    The two dates that anchor reporting periods are fetched once, when first needed. They then enter
+    The dates that anchor reporting periods are fetched once, when first needed. They then enter
     plans as literals, which Spark pushes down to the scans.
     """
 
@@ -31,7 +31,7 @@ class SemanticModel:
     @classmethod
     def stored(cls, tables: Mapping[str, DataFrame]) -> SemanticModel:
         """A model over the tables of a built warehouse."""
-        return cls(Star(tables))
+        return cls(StoredStar(tables))
 
     @classmethod
     def live(cls, erp: ErpDataset) -> SemanticModel:
@@ -45,11 +45,15 @@ class SemanticModel:
 
     @cached_property
     def latest_sales_date(self) -> date | None:
-        return self.star.latest_date(SALES)
+        return self.star.latest_sales_date()
 
     @cached_property
+    def snapshot_dates(self) -> DateRange:
+        return self.star.snapshot_dates()
+
+    @property
     def latest_snapshot_date(self) -> date | None:
-        return self.star.latest_date(SNAPSHOT)
+        return None if self.snapshot_dates.is_empty else self.snapshot_dates.last
 
     def with_default_period(self, context: FilterContext) -> FilterContext:
         """Where the reader chose no dates, choose the latest twelve complete months of sales."""
@@ -79,7 +83,7 @@ class SemanticModel:
         if rows is None:
             rows = positions.add_asset_value(self.star.rows(SNAPSHOT, SNAPSHOT.cost_columns))
             if not columns.isdisjoint(positions.SALES_COLUMNS):
-                rows = positions.screen_sales(rows, self.star, self.latest_snapshot_date, columns)
+                rows = positions.screen_sales(rows, self.star, self.snapshot_dates, columns)
             if not columns.isdisjoint(positions.AVAILABILITY_COLUMNS):
                 rows = positions.screen_open_orders(rows, self.star)
         return self.star.label(rows, columns)

@@ -11,9 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.calendar import DateRange
+from tallyhouse.functions.calendar import DateRange, days_before
 from tallyhouse.functions.money import or_zero, ratio, rounded_quotient, total
-from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.operators.relational import derive, lookup, summarize, union_all
 from tallyhouse.warehouse.facts import IS_INVOICE, ORDERS, SALES
 from tallyhouse.warehouse.star import Star
 
@@ -54,6 +54,7 @@ AVAILABILITY_COLUMNS = {
     "stockout_risk_flag": f"{or_zero('open_order_quantity')} > greatest(available_quantity, 0)",
 }
 SALES_COLUMNS = {**DEMAND_COLUMNS, **TURNOVER_COLUMNS}
+_LAST_SALE_COLUMNS = {"last_positive_sale_date", "days_since_last_positive_sale"}
 
 
 def add_asset_value(snapshot: DataFrame) -> DataFrame:
@@ -62,27 +63,33 @@ def add_asset_value(snapshot: DataFrame) -> DataFrame:
     return derive(snapshot, positive_inventory_value=value)
 
 
-def screen_sales(positions: DataFrame, star: Star, as_of: date | None, columns: Collection[str]) -> DataFrame:
-    """Add those of ``SALES_COLUMNS`` that are among ``columns``, from the sales posted through ``as_of``.
+def screen_sales(positions: DataFrame, star: Star, counted: DateRange, columns: Collection[str]) -> DataFrame:
+    """Add those of ``SALES_COLUMNS`` that are among ``columns``, for stock counted on the ``counted`` days.
 
-    Only invoiced positive quantities are demand; a return does not create or cancel any.
+    Only invoiced positive quantities are demand; a return does not create or cancel any. Sales are
+    read no further back than the columns require, and costs only for the year that turnover covers.
     """
-    demand_window = DateRange.trailing_days(DEMAND_DAYS, as_of)
+
+    def posted(dates: DateRange, *wanted: str) -> DataFrame:
+        return star.within(SALES, star.rows(SALES, wanted), SALES.date, [dates])
+
+    is_recent = DateRange.trailing_days(DEMAND_DAYS, counted.last).contains("posting_date")
     activity = {
-        "trailing_90d_invoice_units": (
-            f"sum(quantity_signed) FILTER (WHERE {_IS_DEMAND} AND {demand_window.contains('posting_date')})"
-        ),
+        "trailing_90d_invoice_units": f"sum(quantity_signed) FILTER (WHERE {_IS_DEMAND} AND {is_recent})",
         "last_positive_sale_date": f"max(posting_date) FILTER (WHERE {_IS_DEMAND})",
     }
+    # A sale from before the demand window of the oldest count leaves a position as slow as no sale does.
+    since = days_before(counted.first, DEMAND_DAYS - 1) if _LAST_SALE_COLUMNS.isdisjoint(columns) else date.min
     if TURNOVER_COLUMNS.keys().isdisjoint(columns):
-        sales = star.rows(SALES).where(_IS_DEMAND)
+        sales = posted(DateRange(since, counted.last)).where(_IS_DEMAND)
     else:
-        sales = star.rows(SALES, ["cogs_signed"])
-        in_cogs_window = DateRange.trailing_days(COGS_DAYS, as_of).contains("posting_date")
-        activity["trailing_365d_cogs"] = f"sum(cogs_signed) FILTER (WHERE {in_cogs_window})"
-    per_position = summarize(sales.where(f"posting_date <= DATE'{demand_window.last}'"), POSITION, **activity)
+        activity["trailing_365d_cogs"] = "sum(cogs_signed)"
+        year = DateRange.trailing_days(COGS_DAYS, counted.last)
+        sales = posted(year, "cogs_signed")
+        if since < year.first:
+            sales = union_all([sales, posted(DateRange(since, days_before(year.first, 1))).where(_IS_DEMAND)])
     screens = {name: sql for name, sql in SALES_COLUMNS.items() if name in columns}
-    return derive(lookup(positions, per_position, POSITION, "left"), **screens)
+    return derive(lookup(positions, summarize(sales, POSITION, **activity), POSITION, "left"), **screens)
 
 
 def screen_open_orders(positions: DataFrame, star: Star) -> DataFrame:

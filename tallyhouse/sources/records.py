@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,11 +23,10 @@ def parse_records(records: DataFrame, entities: Collection[str] | None = None) -
     """
     if entities is not None:
         records = records.where(f"entity IN ({', '.join(map(repr, entities))})")
-    faults = " ".join(f"WHEN '{name}' THEN {_fault(RECORD_ENTITIES[name])}" for name in entities or RECORD_ENTITIES)
     # Exploding a one-element array computes the value once. From a plain projection the optimizer
     # would copy the parsing into every later filter, once for each field that is tested.
     split = records.selectExpr("*", f"explode(array({split_record('record_text')})) AS fields")
-    judged = split.selectExpr("*", f"explode(array(CASE entity {faults} ELSE 'unknown_entity' END)) AS fault")
+    judged = split.selectExpr("*", f"explode(array({_fault(entities or RECORD_ENTITIES)})) AS fault")
     return judged.selectExpr("*", "IF(fault IS NULL, fields[0], NULL) AS record_key")
 
 
@@ -57,8 +56,10 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def typed_rows(newest: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """The records of one entity as typed columns, followed by the record columns in ``keep``."""
-    columns = RECORD_ENTITIES[name].columns.items()
-    fields = [f"{typed_field(f'get(fields, {index})', kind)} AS {column}" for index, (column, kind) in enumerate(columns)]
+    fields = [
+        f"{typed_field(f'get(fields, {index})', kind)} AS {column}"
+        for index, (column, kind) in enumerate(RECORD_ENTITIES[name].columns.items())
+    ]
     return newest.where(f"entity = '{name}'").selectExpr(*fields, *keep)
 
 
@@ -67,12 +68,28 @@ def load_entity(records: DataFrame, name: str, keep: Sequence[str] = ()) -> Data
     return typed_rows(newest_records(parse_records(records, [name])), name, keep)
 
 
-def _fault(entity: Entity) -> str:
-    fields = [(f"get(fields, {index})", name, kind) for index, (name, kind) in enumerate(entity.columns.items())]
-    missing = " OR ".join(f"{field} = ''" for field, name, _ in fields if name not in entity.optional)
-    bad = " OR ".join(is_bad_value(field, kind) for field, _, kind in fields if kind != "string")
+def _fault(names: Collection[str]) -> str:
+    """Each test is written once and run over a list of positions that depends on the entity.
+
+    Spelling it out for every field would generate a method too large for the JVM to compile.
+    """
+    entities = {name: RECORD_ENTITIES[name] for name in names}
+
+    def by_entity(value: Callable[[Entity], object]) -> str:
+        return f"CASE entity {' '.join(f'WHEN {name!r} THEN {value(each)}' for name, each in entities.items())} END"
+
+    def any_field(columns: Callable[[Entity], list[str]], test: str) -> str:
+        positions = by_entity(lambda each: f"array({', '.join(str(each.position(name)) for name in columns(each))})")
+        return f"exists({positions}, i -> {test})"
+
+    def any_bad(kind: str) -> str:
+        return any_field(lambda each: each.columns_of_type(kind), is_bad_value("fields[i]", kind))
+
+    kinds = sorted({kind for each in entities.values() for kind in each.columns.values()} - {"string"})
+    width = by_entity(lambda each: len(each.columns))
     return f"""CASE
-        WHEN fields IS NULL OR size(fields) != {len(fields)} THEN 'malformed'
-        WHEN {missing} THEN 'missing_value'
-        WHEN {bad} THEN 'bad_value'
+        WHEN {width} IS NULL THEN 'unknown_entity'
+        WHEN fields IS NULL OR size(fields) != {width} THEN 'malformed'
+        WHEN {any_field(lambda each: each.required, "fields[i] = ''")} THEN 'missing_value'
+        WHEN {" OR ".join(map(any_bad, kinds))} THEN 'bad_value'
     END"""

@@ -29,9 +29,17 @@ class Entity:
     def key(self) -> str:
         return next(iter(self.columns))
 
-    def columns_of_type(self, family: str) -> list[str]:
-        """The columns of one type, such as ``string`` or ``decimal`` of any precision."""
-        return [name for name, sql_type in self.columns.items() if sql_type.partition("(")[0] == family]
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
+    def position(self, column: str) -> int:
+        """Where a column stands in a record, counted from 0."""
+        return list(self.columns).index(column)
+
+    def columns_of_type(self, wanted: str) -> list[str]:
+        """The columns of one type; a plain ``decimal`` stands for every precision."""
+        return [name for name, kind in self.columns.items() if wanted in (kind, kind.partition("(")[0])]
 
 
 # Tables that arrive typed, parents before children.

@@ -12,6 +12,10 @@ from tallyhouse.sources.records import load_entity
 IS_CREDIT = "document_type = 'credit_memo'"
 # How a return names the invoice line that it goes back to.
 ORIGINAL_LINE = ("original_invoice_no", "original_invoice_line_no")
+# How a ledger entry names the document line that it was posted from.
+MOVEMENT_ORIGIN = (
+    "document_type", "document_no", "document_line_no", "source_entity_type", "source_entity_id", "transfer_pair_id",
+)
 
 
 def customers(erp: ErpDataset) -> DataFrame:
@@ -19,12 +23,19 @@ def customers(erp: ErpDataset) -> DataFrame:
     return erp.table("erp_customer")
 
 
-def products(erp: ErpDataset) -> DataFrame:
-    """Products with the code and name of their own category; those without a known category drop."""
-    categories = erp.master("product_category").selectExpr(
+def categories(erp: ErpDataset) -> DataFrame:
+    """The id, code and name of every product category."""
+    return erp.master("product_category").selectExpr(
         "master_id AS product_category_id", "master_code AS category_code", "master_name AS category_name"
     )
-    return lookup(erp.table("erp_product"), categories, ["product_category_id"]).selectExpr(
+
+
+def products(erp: ErpDataset) -> DataFrame:
+    """Products with the code and name of their own category; those without a known category drop."""
+    # The ids are unique already. Stating it makes Spark size the join as the sum of its sides rather than
+    # their product, so a small product list is known to be small before any fact is shuffled to meet it.
+    unique_categories = categories(erp).dropDuplicates(["product_category_id"])
+    return lookup(erp.table("erp_product"), unique_categories, ["product_category_id"]).selectExpr(
         "product_id", "product_no", "product_name", "product_category_id", "category_code", "category_name",
         "base_unit_of_measure", "standard_sales_price", "standard_unit_cost", "preferred_supplier_id",
         "replenishment_lead_time_days", "discontinued_flag", "created_date",
@@ -43,12 +54,13 @@ def sales_order_lines(erp: ErpDataset) -> DataFrame:
 
 def sales_documents(erp: ErpDataset) -> DataFrame:
     """The type, id, number and posting date of every invoice, and of every memo once per line."""
-    columns = ["document_type", "document_id", "document_no", "posting_date"]
-    invoices = erp.table("sales_invoice_header").selectExpr("'invoice'", "sales_invoice_id", "invoice_no", "posting_date")
+    invoices = erp.table("sales_invoice_header").selectExpr(
+        "'invoice' AS document_type", "sales_invoice_id AS document_id", "invoice_no AS document_no", "posting_date"
+    )
     memos = erp.table("sales_credit_memo_line").selectExpr(
         "'credit_memo'", "sales_credit_memo_id", "credit_memo_no", "posting_date"
     )
-    return invoices.union(memos).toDF(*columns)
+    return invoices.union(memos)
 
 
 def sales_document_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
@@ -69,7 +81,8 @@ def invoice_lines(erp: ErpDataset, with_origin: bool = True, keep_orphans: bool
         "discount_amount": "discount_signed",
         "net_line_amount": "net_sales_signed",
     }
-    lines = erp.rows("sales_invoice_line", "sales_invoice_id", "line_no", "product_id", "warehouse_id", *signed, *origin)
+    references = ["sales_invoice_id", "line_no", "product_id", "warehouse_id"]
+    lines = erp.rows("sales_invoice_line", *references, *signed, *origin)
     headers = erp.table("sales_invoice_header").drop("source_order_no")
     return lookup(lines, headers, ["sales_invoice_id"], "left" if keep_orphans else "inner").selectExpr(
         "'invoice' AS document_type",
@@ -119,9 +132,15 @@ def cited_invoice_lines(erp: ErpDataset, returns: DataFrame, *columns: str) -> D
     return lookup(erp.rows("sales_invoice_line", *line, *columns), wanted, line)
 
 
-def inventory_movements(erp: ErpDataset) -> DataFrame:
-    """Ledger entries; the quantity is positive into stock and negative out of it."""
-    return erp.rows("inventory_ledger_entry").withColumnRenamed("quantity", "quantity_signed")
+def inventory_movements(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
+    """Ledger entries; the quantity is positive into stock and negative out of it.
+
+    ``with_origin`` adds the document line that each entry was posted from.
+    """
+    return erp.rows(
+        "inventory_ledger_entry", "entry_no", "product_id", "warehouse_id", "posting_date", "entry_type",
+        "quantity AS quantity_signed", "remaining_quantity", *(MOVEMENT_ORIGIN if with_origin else ()),
+    )
 
 
 def value_movements(erp: ErpDataset) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.calendar import date_key, day_name, month_name, year_month
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import summarize, union_all
+from tallyhouse.operators.relational import lookup, summarize, union_all
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.staging import views as staging
 
@@ -48,13 +48,26 @@ class Dimension:
         """The dimension table. Keys count from 1 in order of the id, so a rebuild repeats them."""
         return number_rows(self.source(erp), self.key, [self.id])
 
-    def keyed_by_id(self, erp: ErpDataset) -> DataFrame:
-        """The same rows with the id standing in for the key, which needs no sort."""
-        return self.source(erp).selectExpr(f"{self.id} AS {self.key}", "*")
-
     def labels(self, table: DataFrame, attributes: Iterable[str]) -> DataFrame:
-        """The key and these attributes of the dimension ``table``."""
-        return table.selectExpr(self.key, *(f"{self.aliases.get(name, name)} AS {name}" for name in attributes))
+        """The key and these attributes of ``table``. In one that is not numbered, the id stands in for the key."""
+        key = self.key if self.key in table.columns else f"{self.id} AS {self.key}"
+        return table.selectExpr(key, *(f"{self.aliases.get(name, name)} AS {name}" for name in attributes))
+
+    def resolve(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """The ``rows`` whose id is in the dimension ``table``, with its key and attributes."""
+        return lookup(rows, self.labels(table, self.attributes), [self.id])
+
+    def resolve_in_source(self, rows: DataFrame, erp: ErpDataset) -> DataFrame:
+        """The same without building the dimension first, which spares its sort."""
+        return self.resolve(rows, self.source(erp))
+
+
+class _ProductDimension(Dimension):
+    def resolve_in_source(self, rows: DataFrame, erp: ErpDataset) -> DataFrame:
+        """Products and then categories are joined as plain tables, whose sizes Spark knows beforehand."""
+        products = erp.table("erp_product")
+        own = self.labels(products, (name for name in self.attributes if name in products.columns))
+        return lookup(lookup(rows, own, [self.id]), staging.categories(erp), ["product_category_id"])
 
 
 def _customers(erp: ErpDataset) -> DataFrame:
@@ -87,7 +100,7 @@ CUSTOMER = Dimension(
     _customers,
     ("customer_no", "customer_name", "customer_group", "country_code", "postal_region", "payment_terms_code"),
 )
-PRODUCT = Dimension(
+PRODUCT = _ProductDimension(
     "product",
     staging.products,
     (

@@ -2,55 +2,70 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
-from operator import or_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.calendar import DateRange, date_of_key
-from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.functions.calendar import NO_DATES, DateRange, date_of_key
+from tallyhouse.operators.relational import derive, lookup
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.staging import views as staging
-from tallyhouse.warehouse.dimensions import DIMENSIONS, Dimension
-from tallyhouse.warehouse.facts import SALES, Fact
+from tallyhouse.warehouse.dimensions import DIMENSIONS
+from tallyhouse.warehouse.document_spans import DocumentSpans
+from tallyhouse.warehouse.facts import IS_INVOICE, SALES, SNAPSHOT, Fact
 
 _RECENT_DAYS = 7
 
 
-class Star:
-    """The facts of a stored warehouse, joined to a dimension only when its attributes are asked for."""
+class Star(ABC):
+    """The facts with the attributes of their dimensions, wherever they come from."""
+
+    @abstractmethod
+    def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
+        """The rows of a fact with its dates as dates, and at least these columns and attributes."""
+
+    @abstractmethod
+    def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        """Add the dimension attributes among ``columns`` that ``rows`` do not have yet."""
+
+    @abstractmethod
+    def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
+        """Those of a fact's ``rows`` whose date column ``day`` lies in any of ``ranges``."""
+
+    @abstractmethod
+    def latest_sales_date(self) -> date | None:
+        """The latest posting date in the sales fact; None if it is empty."""
+
+    def snapshot_dates(self) -> DateRange:
+        """From the oldest to the latest day on which a position of the snapshot was counted."""
+        first, last = self.rows(SNAPSHOT).selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
+        return DateRange(first, last) if first else NO_DATES
+
+
+class StoredStar(Star):
+    """The facts of a built warehouse, joined to a dimension only when its attributes are asked for."""
 
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
 
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        """A dimension table."""
-        return self._tables[dimension.table]
-
     def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
-        """The rows of a fact with its dates as dates, and at least these columns and attributes."""
         dates = {day: date_of_key(key) for day, key in fact.dates.items()}
         return self.label(derive(self._tables[fact.table], **dates), columns)
 
     def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
-        """Add the dimension attributes among ``columns`` that ``rows`` do not have yet."""
         absent = set(columns) - set(rows.columns)
         for dimension in DIMENSIONS:
-            wanted = [name for name in dimension.attributes if name in absent]
-            if wanted:
-                rows = lookup(rows, dimension.labels(self.dimension(dimension), wanted), [dimension.key])
+            if wanted := [name for name in dimension.attributes if name in absent]:
+                rows = lookup(rows, dimension.labels(self._tables[dimension.table], wanted), [dimension.key])
         return rows
 
     def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
-        """Those of a fact's ``rows`` whose date column ``day`` lies in any of ``ranges``."""
         return rows.where(" OR ".join(dates.contains_key(fact.dates[day]) for dates in ranges))
 
-    def latest_date(self, fact: Fact) -> date | None:
-        """The latest posting, order or snapshot date of a fact; None if it is empty."""
-        return self._tables[fact.table].selectExpr(date_of_key(f"max({fact.dates[fact.date]})")).first()[0]
+    def latest_sales_date(self) -> date | None:
+        return self._tables[SALES.table].selectExpr(date_of_key("max(date_key)")).first()[0]
 
 
 class LiveStar(Star):
@@ -61,46 +76,41 @@ class LiveStar(Star):
 
     def __init__(self, erp: ErpDataset, dimensions: Mapping[str, DataFrame] | None = None) -> None:
         self._erp = erp
-        self._resolved = dict(dimensions or {})
-        super().__init__(self._resolved)
-
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        if dimension.table not in self._resolved:
-            self._resolved[dimension.table] = dimension.keyed_by_id(self._erp)
-        return self._resolved[dimension.table]
+        self._dimensions = dimensions or {}
+        self._resolved: dict[tuple[str, bool], DataFrame] = {}
 
     def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
-        if fact.table not in self._resolved:
-            dimensions = {dimension.table: self.dimension(dimension) for dimension in fact.dimensions}
-            self._resolved[fact.table] = fact.resolve(self._erp, dimensions)
-        rows = self._resolved[fact.table]
-        return rows if set(columns).isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
+        wanted = set(columns)
+        with_origin = not wanted.isdisjoint(fact.origin_columns)
+        if (fact.table, with_origin) not in self._resolved:
+            self._resolved[fact.table, with_origin] = fact.resolve(self._erp, self._dimensions, with_origin)
+        rows = self._resolved[fact.table, with_origin]
+        return rows if wanted.isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
+
+    def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        """Resolving has added every attribute; Spark reads only those that are used."""
+        return rows
 
     def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
-        in_ranges = F.expr(" OR ".join(dates.contains(day) for dates in ranges))
-        return self._sales_posted(rows, in_ranges) if fact is SALES else rows.where(in_ranges)
-
-    def latest_date(self, fact: Fact) -> date | None:
-        rows, latest = self.rows(fact), f"max({fact.date})"
-        if fact is SALES:
-            # Nearly always a line of the last few days resolves, and the older ones need not be read.
-            since = self._erp.table("sales_invoice_header").selectExpr(f"max(posting_date) - {_RECENT_DAYS}")
-            recent = self._sales_posted(rows, F.col("posting_date") >= since.scalar())
-            if found := recent.selectExpr(latest).first()[0]:
-                return found
-        return rows.selectExpr(latest).first()[0]
-
-    def _sales_posted(self, sales: DataFrame, when: Column) -> DataFrame:
-        """Filter sales by a condition on their posting date.
-
-        Invoice lines and costs do not carry that date, so it cannot prune their scans. The lowest
-        and highest id and number of the matching documents can, and as an ERP numbers documents in
-        sequence, they leave out nearly all other periods. They never exclude a matching row.
-        """
-        documents = staging.sales_documents(self._erp).where(when)
-        bounds = {column: f"array(min({column}), max({column}))" for column in ("document_id", "document_no")}
-        spans = summarize(documents, ["document_type"], **bounds).collect()
-        for column in bounds:
-            inside = (F.col(f"source_{column}").between(*span[column]) for span in spans)
-            sales = sales.where(reduce(or_, inside, F.lit(False)))
-        return sales.where(when)
+        rows = rows.where(" OR ".join(dates.contains(day) for dates in ranges))
+        return rows.where(self._spans.covering(ranges)) if fact is SALES else rows
+
+    def latest_sales_date(self) -> date | None:
+        """Nearly always a line of the last few days resolves, and the older ones need not be read."""
+
+        def latest(lines: DataFrame) -> date | None:
+            return lines.selectExpr("max(posting_date)").first()[0]
+
+        sales = self.rows(SALES)
+        last_days = DateRange.trailing_days(_RECENT_DAYS, self._spans.last_day("invoice"))
+        billed = latest(self.within(SALES, sales.where(IS_INVOICE), SALES.date, [last_days]))
+        if billed is None:
+            return latest(sales)
+        credited = self._spans.last_day("credit_memo")
+        if credited is None or credited <= billed:
+            return billed
+        return latest(self.within(SALES, sales, SALES.date, [DateRange(billed, credited)]))
+
+    @cached_property
+    def _spans(self) -> DocumentSpans:
+        return DocumentSpans(self._erp)

@@ -73,7 +73,7 @@ def test_stock_value_follows_the_goods_and_not_the_sign_of_the_cost(export, erp_
 def test_the_latest_sales_date_ignores_recent_lines_that_do_not_resolve(export, erp_of):
     export.sale(day=date(2023, 1, 5))
     export.sale(day=date(2024, 6, 1), product_id="unknown")
-    assert LiveStar(erp_of(export)).latest_date(SALES) == date(2023, 1, 5)
+    assert LiveStar(erp_of(export)).latest_sales_date() == date(2023, 1, 5)
 
 
 def test_the_calendar_keeps_a_day_that_the_session_time_zone_skipped(spark, export, erp_of):
