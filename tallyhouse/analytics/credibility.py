@@ -32,7 +32,9 @@ class RateModel:
     factors: Sequence[Mapping[str, Any]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, rate: str, factors: Mapping[str, str], relative: bool, store: TableStore) -> RateModel:
+    def fit(
+        cls, rows: DataFrame, rate: str, factors: Mapping[str, str], relative: bool, store: TableStore
+    ) -> RateModel:
         """Learn ``rate`` from the named ``factors`` (expressions, coarse before fine) and save the model."""
         draft = store.draft()
         overall_rate = rows.selectExpr(f"coalesce(avg(double({rate})), 0D)").first()[0]
@@ -68,7 +70,7 @@ class RateModel:
                 "_level", f"residual / (exposure + double({factor['damping']!r})) AS _correction"
             )
             matched = lookup(derive(rows, _level=_level_key(factor["level"])), corrections, ["_level"], "left")
-            corrected = f"{output} * (1 + coalesce(_correction, 0))" if self.relative else f"{output} + coalesce(_correction, 0)"
+            corrected = f"{output} + {self._exposure(output)} * coalesce(_correction, 0)"
             rows = derive(matched, **{output: f"least(greatest({corrected}, 0D), 1D)"}).drop("_level", "_correction")
         return rows
 
@@ -83,8 +85,9 @@ def _level_key(level: str) -> str:
 
 def _damping(levels: DataFrame) -> float | None:
     """The ``k`` of a factor, or None if its levels differ no more than chance would make them."""
+    spread = "sum((residual * residual - residual_squares) / exposure)"
     within, between = levels.where("exposure > 0").selectExpr(
         "try_divide(sum(residual_squares), sum(exposure))",
-        "try_divide(sum((residual * residual - residual_squares) / exposure), sum(exposure - exposure_squares / exposure))",
+        f"try_divide({spread}, sum(exposure - exposure_squares / exposure))",
     ).first()
     return within / between if within and between and between > 0 else None

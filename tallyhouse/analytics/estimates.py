@@ -57,4 +57,5 @@ def order_value_quantiles(model: SemanticModel) -> DataFrame:
         average_order_value=ratio("sum(order_value)", "count(*)"),
         quantiles=f"percentile_approx(order_value, array({wanted}), {_QUANTILE_ACCURACY})",
     )
-    return groups.selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(_QUANTILES)))
+    quantiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES)]
+    return groups.selectExpr("* EXCEPT (quantiles)", *quantiles)

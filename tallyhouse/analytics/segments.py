@@ -47,7 +47,8 @@ def assign_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame
         for axis, mean, spread in zip(_AXES, means, spreads, strict=True)
     )
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardized)})")))
-    laid_out = points.repartition(math.ceil(count / _CUSTOMERS_PER_TASK), "customer_id").sortWithinPartitions("customer_id")
+    tasks = math.ceil(count / _CUSTOMERS_PER_TASK)
+    laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     clusters = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(laid_out)
 
     centres = [tuple(centre) for centre in clusters.clusterCenters()]

@@ -1,7 +1,8 @@
 -- uses: stg_sales_order_line, stg_sales_document_line
 WITH billed AS (
     SELECT sales_order_line_id, s.* FROM stg_sales_order_line o
-    JOIN stg_sales_document_line s ON document_type = 'invoice' AND source_order_no = order_no AND source_order_line_no = o.line_no
+    JOIN stg_sales_document_line s ON document_type = 'invoice' AND source_order_no = order_no
+        AND source_order_line_no = o.line_no
 ), outcomes AS (
     FROM billed
     UNION

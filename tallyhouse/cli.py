@@ -24,6 +24,7 @@ from tallyhouse.semantic.context import FilterContext
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.session import create_session
 from tallyhouse.sources.dataset import ErpDataset, MissingEntityError
+from tallyhouse.sources.normalized import NormalizedDataset, normalize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.live_table import Feeds
 from tallyhouse.streaming.tables import LIVE_TABLES
@@ -33,6 +34,8 @@ Arguments = argparse.Namespace
 _OPTIONS = {
     "--input": {"required": True, "help": "folder with the ERP's tables"},
     "--format": {"choices": ["parquet", "csv", "csv-crlf"], "default": "parquet", "help": "format of the input"},
+    "--normalized": {"action": "store_true", "help": "the input consists of the nineteen normalized entities"},
+    "--as-normalized": {"action": "store_true", "help": "write the nineteen normalized entities"},
     "--output": {"required": True, "help": "folder to publish into"},
     "--raw": {"required": True, "help": "folder of the raw layer"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -48,7 +51,7 @@ _OPTIONS = {
     "--table": {"choices": list(LIVE_TABLES), "required": True},
     "--every": {"help": "keep running and poll this often, such as '30 seconds'"},
 }
-_EXPORT = ("--input", "--format")
+_EXPORT = ("--input", "--format", "--normalized")
 
 Job = Callable[[SparkSession, Arguments], int | None]
 _JOBS: dict[str, tuple[Job, tuple[str, ...]]] = {}
@@ -85,10 +88,11 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
     return _conclude(spark, args, CheckReport.run(source_checks(_dataset(spark, args))))
 
 
-@_job("export-csv", *_EXPORT, "--output", "--allow-failures", "--report")
+@_job("export-csv", *_EXPORT, "--output", "--as-normalized", "--allow-failures", "--report")
 def _export_csv(spark: SparkSession, args: Arguments) -> int:
     """Validate an export and write it as CSV with a manifest."""
-    exported = export.export_dataset(_dataset(spark, args), args.output, args.allow_failures)
+    layout = normalize if args.as_normalized else export.as_delivered
+    exported = export.export_dataset(_dataset(spark, args), args.output, args.allow_failures, layout)
     _conclude(spark, args, exported.report)
     return exported.exit_status
 
@@ -201,9 +205,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _dataset(spark: SparkSession, args: Arguments) -> ErpDataset:
+    dataset = NormalizedDataset if args.normalized else ErpDataset
     if args.format == "parquet":
-        return ErpDataset.from_parquet(spark, args.input)
-    return ErpDataset.from_csv(spark, args.input, "\r\n" if args.format == "csv-crlf" else "\n")
+        return dataset.from_parquet(spark, args.input)
+    return dataset.from_csv(spark, args.input, "\r\n" if args.format == "csv-crlf" else "\n")
 
 
 def _conclude(spark: SparkSession, args: Arguments, report: CheckReport) -> int:

@@ -1,15 +1,16 @@
 """A second, independent statement of what each query returns, in DuckDB SQL.
 
 The statements lie in ``sql/<query name>.sql`` beside the Spark code and exist to test it. They read
-the source tables by name. A first line ``-- uses: a, b`` lets a statement read other ones as tables.
+the source tables by name. A line ``-- uses: a, b`` lets a statement read other ones as tables.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
@@ -19,12 +20,17 @@ def statements() -> dict[str, str]:
 
 
 def duckdb_sql(name: str) -> str:
-    """A statement with everything that it uses, ready to run."""
-    definitions = ",\n".join(f"{part} AS (\n{statements()[part]})" for part in dict.fromkeys(_parts(name)))
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    """The statement of this name, ready to run."""
+    return complete(statements()[name])
 
 
-def _parts(name: str) -> list[str]:
-    first_line = statements()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-    return [part for other in used for part in _parts(other)] + [name]
+def complete(statement: str) -> str:
+    """A statement together with the definitions of everything that it uses."""
+    definitions = "".join(f"{name} AS (\n{statements()[name]}),\n" for name in dict.fromkeys(_used_by(statement)))
+    return f"WITH {definitions}answer AS (\n{statement})\nSELECT * FROM answer"
+
+
+def _used_by(statement: str) -> list[str]:
+    """The statements that this one needs, each after those that it needs itself."""
+    direct = [name for line in _USES.findall(statement) for name in line.split(", ")]
+    return [needed for name in direct for needed in (*_used_by(statements()[name]), name)]

@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column], after
     """
     placed = pin(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    sizes = dict(summarize(placed, [partition], size="count(*)").collect())
+    sizes = dict(summarize(placed, [partition], size="count(*)").collect()) if placed.rdd.getNumPartitions() > 1 else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_numbers = f"array({', '.join(f'{offset}L' for offset in offsets)})"
     position = f"(_slot & {(1 << _POSITION_BITS) - 1}L)"

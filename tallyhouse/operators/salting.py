@@ -22,7 +22,8 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
         return []
     fraction = min(1.0, _SAMPLE_ROWS / count)
     sampled = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
-    return sorted(row[key] for row in sampled.where(F.col("count") >= max(min_rows, count * _HOT_SHARE) * fraction).collect())
+    hot = sampled.where(F.col("count") >= max(min_rows, count * _HOT_SHARE) * fraction)
+    return sorted(row[key] for row in hot.collect())
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence, spread_by: str) -> DataFrame:

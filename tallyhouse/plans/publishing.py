@@ -98,7 +98,8 @@ def describe_bi_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and amounts of the import set: per month for the facts, in total for the other tables."""
 
     def describe(name: str, table: DataFrame) -> DataFrame:
-        figures = {"row_count": "count(*)", "amount_total": sum_of(_AMOUNTS[name]) if name in _AMOUNTS else total("NULL")}
+        amount = sum_of(_AMOUNTS[name]) if name in _AMOUNTS else total("NULL")
+        figures = {"row_count": "count(*)", "amount_total": amount}
         if name in _FILED_BY:
             counted = summarize(table, ["year_month"], **figures)
         else:

@@ -15,6 +15,7 @@ from tallyhouse.plans.refresh import Refresh
 from tallyhouse.quality.report import REPORT_FILE
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.dataset import ErpDataset
+from tallyhouse.sources.normalized import normalize
 from tallyhouse.sources.schemas import SOURCE_TABLES
 from tallyhouse.sources.store import Draft, TableStore
 from tallyhouse.warehouse.dimensions import CUSTOMER
@@ -47,17 +48,11 @@ def export_dataset_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.read_manifest(spark, target)
 
 
-def load_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Control totals of the raw layer after the tables have been through CSV and back."""
-    delivery = scratch_folder(spark, "delivery")
-    export.write_csv_tables(ErpDataset.from_parquet(spark, folder), delivery)
-    loaded, counts = raw_layer.load_raw_layer(ErpDataset.from_csv(spark, delivery), TableStore.scratch(spark, "raw"))
-    return raw_layer.profile_raw_layer(loaded.tables).join(counts, ["table_name"], "left").selectExpr(
-        "table_name",
-        "coalesce(source_rows, 0) AS source_rows",
-        "coalesce(loaded_rows, 0) AS loaded_rows",
-        "null_cells", "text_length", "decimal_total", "first_date", "last_date",
-    )
+def export_normalized_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of the same export as nineteen normalized entities."""
+    target = scratch_folder(spark, "export")
+    export.export_dataset(ErpDataset.from_parquet(spark, folder), target, allow_failures=True, layout=normalize)
+    return export.read_manifest(spark, target)
 
 
 def load_export_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans.outcome import publish_checked
+from tallyhouse.plans.outcome import Publication, publish_checked
 from tallyhouse.plans.raw_layer import load_raw_layer, raw_dataset
 from tallyhouse.plans.warehouse_build import publish_with_facts, write_dimensions
 from tallyhouse.quality.report import CheckReport
@@ -16,7 +16,7 @@ from tallyhouse.semantic.kpis import kpi_reference
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.sources import files
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Edition, TableStore
 
 STAGES = ("raw", "dimensions", "warehouse", "kpis")
 
@@ -28,6 +28,9 @@ class Refresh:
     A stage has finished once its report lies in ``runs/<run_id>``. Running again with the same id
     keeps the finished stages and does the rest; a new delivery needs a new id. A stage that stopped
     between publishing and filing its report simply publishes the same rows again.
+
+    Each report names the edition that its stage published, and the next stage reads that one. A run
+    therefore stays with its own delivery, whatever else was published while it stood still.
     """
 
     source: ErpDataset
@@ -53,34 +56,36 @@ class Refresh:
         checks = CheckReport()
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
             if stage not in finished:
-                files.create_json(self.spark, self._report_path(stage), work[stage]().as_json())
+                done = work[stage]()
+                record = {"edition": done.tables.number, **done.report.as_json()}
+                files.create_json(self.spark, self._report_path(stage), record)
             checks += CheckReport.read(self.spark, self._report_path(stage))
         return checks
 
-    def _load_raw(self) -> CheckReport:
+    def _load_raw(self) -> Publication:
         publication, _ = load_raw_layer(self.source, self.store("raw"))
-        return publication.report
+        return publication
 
-    def _write_dimensions(self) -> CheckReport:
+    def _write_dimensions(self) -> Publication:
         """The dimensions stay unpublished, and are checked together with the facts."""
         draft = self.store("warehouse").draft(self.run_id)
-        write_dimensions(self._raw(), draft)
+        write_dimensions(raw_dataset(self._published("raw")), draft)
         draft.save()
-        return CheckReport()
+        return Publication(draft, CheckReport())
 
-    def _publish_warehouse(self) -> CheckReport:
-        return publish_with_facts(self._raw(), self.store("warehouse").draft(self.run_id)).report
+    def _publish_warehouse(self) -> Publication:
+        return publish_with_facts(raw_dataset(self._published("raw")), self.store("warehouse").draft(self.run_id))
 
-    def _publish_kpis(self) -> CheckReport:
-        model = SemanticModel.stored(self.store("warehouse").current())
+    def _publish_kpis(self) -> Publication:
+        model = SemanticModel.stored(self._published("warehouse"))
         model.pin_positions()
         draft = self.store("kpis").draft()
         draft.replace("kpi_reference", kpi_reference(model))
         checks = reconcile_semantic_layer(model.star, draft["kpi_reference"], inventory_position(model))
-        return publish_checked(draft, checks).report
+        return publish_checked(draft, checks)
 
-    def _raw(self) -> ErpDataset:
-        return raw_dataset(self.store("raw").current())
+    def _published(self, layer: str) -> Edition:
+        return self.store(layer).edition(files.read_json(self.spark, self._report_path(layer))["edition"])
 
     def _report_path(self, stage: str) -> str:
         return f"{self.folder}/runs/{self.run_id}/{stage}.json"

@@ -1,5 +1,7 @@
--- uses: executive_kpi, sales_margin_monthly, sales_margin_drivers, sales_margin_exceptions, executive_attention, inventory_by_warehouse
-SELECT 'kpi_reference' AS view_name, count() AS row_count, NULL AS sales_total, NULL AS inventory_total FROM kpi_reference
+-- uses: executive_kpi, sales_margin_monthly, sales_margin_drivers, sales_margin_exceptions, executive_attention
+-- uses: inventory_by_warehouse
+SELECT 'kpi_reference' AS view_name, count() AS row_count, NULL AS sales_total, NULL AS inventory_total
+FROM kpi_reference
 UNION ALL SELECT 'executive_kpi', count(), NULL, NULL FROM executive_kpi
 UNION ALL SELECT 'sales_margin_monthly', count(), coalesce(sum(net_sales), 0), NULL FROM sales_margin_monthly
 UNION ALL SELECT 'sales_margin_drivers', count(), coalesce(sum(net_sales), 0), NULL FROM sales_margin_drivers

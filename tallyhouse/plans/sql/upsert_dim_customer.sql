@@ -2,7 +2,8 @@
 WITH merged AS (
     FROM dim_customer ANTI JOIN loaded_records ON entity = 'customer' AND record_key = customer_id
     UNION ALL
-    SELECT coalesce(customer_key, (SELECT count() FROM dim_customer) + row_number() OVER (PARTITION BY customer_key ORDER BY f[1])),
+    SELECT coalesce(customer_key,
+           (SELECT count() FROM dim_customer) + row_number() OVER (PARTITION BY customer_key ORDER BY f[1])),
            f[1], f[2], f[3], f[4], f[5], f[6], f[8], f[9]::BOOLEAN, f[10]::DATE
     FROM loaded_records LEFT JOIN dim_customer ON record_key = customer_id WHERE entity = 'customer'
 )

@@ -8,7 +8,6 @@ from tallyhouse.functions.money import amount, cents, rounded_quotient
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import first_by, lookup
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.sources.records import load_entity
 from tallyhouse.sources.store import Edition, TableStore
 from tallyhouse.staging.views import ORIGINAL_LINE, cited_invoice_lines
 
@@ -21,7 +20,7 @@ def priced_returns(erp: ErpDataset) -> DataFrame:
     A request is granted if it returns something, and no more than the line sold. Each is judged
     alone. No credit is dated after the latest invoice, where the open books end.
     """
-    requests = pin(load_entity(erp.table("export_record"), "return_request"))
+    requests = pin(erp.loaded("return_request"))
     terms = ["product_id", "warehouse_id", "quantity", "unit_price", "gross_line_amount", "discount_amount"]
     originals = first_by(cited_invoice_lines(erp, requests, *terms), ORIGINAL_LINE, ["sales_invoice_line_id"])
     granted = lookup(requests, originals, ORIGINAL_LINE).where("return_quantity > 0 AND return_quantity <= quantity")

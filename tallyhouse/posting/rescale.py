@@ -42,9 +42,12 @@ def scale_factor(erp: ErpDataset, target: RevenueTarget = RevenueTarget()) -> Fr
         erp.rows("sales_invoice_line", "net_line_amount AS net").selectExpr("net"),
         erp.rows("sales_credit_memo_line", "-net_credit_amount AS net").selectExpr("net"),
     ]
-    orders, days, net_sales = (
-        union_all(evidence).selectExpr("count(order_date)", "datediff(max(order_date), min(order_date))", "sum(net)").first()
-    )
+    orders, days, net_sales = summarize(
+        union_all(evidence),
+        orders="count(order_date)",
+        days="datediff(max(order_date), min(order_date))",
+        net_sales="sum(net)",
+    ).first()
     if not orders or net_sales is None or net_sales <= 0:
         raise ValueError("Sales can be rescaled only if there are orders and net sales are positive")
     years = max(days / _DAYS_PER_YEAR, Fraction(1, 12))

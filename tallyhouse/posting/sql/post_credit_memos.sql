@@ -6,12 +6,14 @@ WITH matched AS (
     QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY sales_invoice_line_id) = 1
 ), priced AS (
     SELECT *, round(returned * unit_price, 2) AS gross,
-           (gross * discount_amount * 1000000)::HUGEINT AS part, (gross_line_amount::DECIMAL(38, 4) * 10000)::HUGEINT AS whole,
+           (gross * discount_amount * 1000000)::HUGEINT AS part,
+           (gross_line_amount::DECIMAL(38, 4) * 10000)::HUGEINT AS whole,
            if(whole > 0, sign(part) * ((2 * abs(part) + whole) // (2 * whole)), 0)::DECIMAL(28, 0) * 0.01 AS discount
     FROM matched WHERE returned > 0 AND returned <= quantity
 )
 SELECT f[1] AS return_request_id, f[2] AS original_invoice_no, line_no AS original_invoice_line_no, customer_id,
-       least(f[4]::DATE, (SELECT max(posting_date) FROM sales_invoice_header)) AS posting_date, product_id, warehouse_id,
+       least(f[4]::DATE, (SELECT max(posting_date) FROM sales_invoice_header)) AS posting_date, product_id,
+       warehouse_id,
        returned AS return_quantity, unit_price, discount AS discount_amount, gross - discount AS net_credit_amount,
        f[6] AS reason_code, f[7] AS disposition
 FROM priced

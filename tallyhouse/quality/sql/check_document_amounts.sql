@@ -8,7 +8,8 @@ FROM (
     SELECT 'credit_memo_header_line_reconciliation', sales_credit_memo_id, max(total_net_amount), sum(net_credit_amount)
     FROM (SELECT DISTINCT * FROM sales_credit_memo_line) GROUP BY ALL
     UNION ALL
-    SELECT 'sales_invoice_line_amount_formula', sales_invoice_line_id, net_line_amount, gross_line_amount - discount_amount
+    SELECT 'sales_invoice_line_amount_formula', sales_invoice_line_id, net_line_amount,
+           gross_line_amount - discount_amount
     FROM lines
 )
 WHERE abs(difference) > 0.02

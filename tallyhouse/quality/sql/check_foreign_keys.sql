@@ -15,7 +15,8 @@ WITH ids AS (
     SELECT entity, column_name, f[place]
     FROM (VALUES ('purchase_receipt_header', 'supplier_id', 3), ('purchase_receipt_header', 'warehouse_id', 4),
                  ('purchase_receipt_line', 'purchase_receipt_id', 2), ('purchase_receipt_line', 'product_id', 4),
-                 ('warehouse_transfer_header', 'from_warehouse_id', 3), ('warehouse_transfer_header', 'to_warehouse_id', 4),
+                 ('warehouse_transfer_header', 'from_warehouse_id', 3),
+                 ('warehouse_transfer_header', 'to_warehouse_id', 4),
                  ('warehouse_transfer_line', 'transfer_id', 2), ('warehouse_transfer_line', 'product_id', 4)
     ) fields(entity, column_name, place)
     LEFT JOIN loaded_records USING (entity)

@@ -5,6 +5,7 @@ WITH per_key AS (
                  'warehouse_transfer_line']) entities(entity)
     LEFT JOIN loaded_records USING (entity) GROUP BY ALL
 )
-SELECT entity AS table_name, 'natural' AS key_kind, sum(n)::BIGINT AS row_count, sum(greatest(n - 1, 0))::BIGINT AS duplicate_rows,
+SELECT entity AS table_name, 'natural' AS key_kind, sum(n)::BIGINT AS row_count,
+       sum(greatest(n - 1, 0))::BIGINT AS duplicate_rows,
        count() FILTER (n > 1) AS conflicting_keys, 0 AS null_rows, duplicate_rows = 0 AS passed
 FROM per_key GROUP BY entity

@@ -3,7 +3,8 @@ WITH raw_lines AS (
     SELECT 'invoice', sales_invoice_line_id, net_line_amount AS net FROM sales_invoice_line
     UNION SELECT 'credit', sales_credit_memo_line_id, -net_credit_amount FROM sales_credit_memo_line
 ), checks(check_name, actual, expected, has_evidence) AS (
-    SELECT 'staging_sales_document_line_count', count(), (SELECT count() FROM raw_lines), true FROM stg_sales_document_line
+    SELECT 'staging_sales_document_line_count', count(), (SELECT count() FROM raw_lines), true
+    FROM stg_sales_document_line
     UNION ALL
     SELECT 'staging_net_sales_sign_convention', coalesce(sum(net_sales_signed), 0),
            (SELECT coalesce(sum(net), 0) FROM raw_lines), true

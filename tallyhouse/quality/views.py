@@ -96,7 +96,9 @@ def check_view_invariants(views: Mapping[str, DataFrame]) -> DataFrame:
             "twelve_months": "greatest(12 - count(*), 0)",
             "plausible_margins": "count_if(abs(gross_margin_pct) > 1000)",
         },
-        "sales_margin_drivers": {"three_types_with_a_leader": "3 - size(collect_set(IF(net_sales_rank = 1, entity_type, NULL)))"},
+        "sales_margin_drivers": {
+            "three_types_with_a_leader": "3 - size(collect_set(IF(net_sales_rank = 1, entity_type, NULL)))"
+        },
         "sales_margin_exceptions": {
             "material_and_flagged": "count_if(NOT material_sales_flag OR exception_count < 1)",
             "signal_counts": f"count_if(exception_count != {exception_flags})",
@@ -123,5 +125,8 @@ def check_view_invariants(views: Mapping[str, DataFrame]) -> DataFrame:
     positions = views["inventory_position"]
     parts.append(figures("expected", "inventory_risk_detail", positions, "bigint", one_row_per_position="count(*)"))
     return compare(parts, "bigint").selectExpr(
-        "subject AS view_name", "measure AS check_name", "abs(actual - expected) AS failures", "actual = expected AS passed"
+        "subject AS view_name",
+        "measure AS check_name",
+        "abs(actual - expected) AS failures",
+        "actual = expected AS passed",
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.reports import formatting
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import drill_levels, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import drill_levels
 from tallyhouse.semantic.model import SemanticModel
 
 _MARGIN_AND_LEAKAGE = ("gross_profit", "gross_margin", "discount_rate", "return_rate")

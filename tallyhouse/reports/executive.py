@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.reports.formatting import apply_rules, high_is_attention, low_is_attention, nonzero_is_attention
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import drill_levels, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import drill_levels
 from tallyhouse.semantic.kpis import kpis_in_context
 from tallyhouse.semantic.model import SemanticModel
 

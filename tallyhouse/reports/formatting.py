@@ -1,6 +1,6 @@
 """Conditional formatting as columns, so that every client highlights the same cells.
 
-A row is compared with its peers: the rows on the same ``level`` of a matrix.
+A row is compared with its peers: the rows on the same ``level`` of a matrix, or all rows of a plain table.
 """
 
 from __future__ import annotations
@@ -52,13 +52,13 @@ def nonzero_is_attention(measure: str) -> Rule:
 
 def apply_rules(matrix: DataFrame, /, **rules: Rule) -> DataFrame:
     """Add one column per rule. The peers' extremes are aggregated and joined back, not found by a window."""
-    matrix = pin(matrix)
+    matrix = pin(derive(matrix, _peers="level" if "level" in matrix.columns else "0"))
     measures = dict.fromkeys(rule.measure for rule in rules.values())
     extremes = summarize(
         matrix,
-        ["level"],
+        ["_peers"],
         _lowest=f"struct({', '.join(f'min({name}) AS {name}' for name in measures)})",
         _highest=f"struct({', '.join(f'max({name}) AS {name}' for name in measures)})",
     )
-    formatted = derive(lookup(matrix, extremes, ["level"]), **{name: rule.sql for name, rule in rules.items()})
-    return formatted.drop("_lowest", "_highest")
+    formatted = derive(lookup(matrix, extremes, ["_peers"]), **{name: rule.sql for name, rule in rules.items()})
+    return formatted.drop("_peers", "_lowest", "_highest")

@@ -10,7 +10,8 @@ from tallyhouse.operators.relational import summarize
 from tallyhouse.reports.formatting import apply_rules, high_is_attention, nonzero_is_attention
 from tallyhouse.semantic.catalog import INVENTORY_KPIS
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import drill_levels, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import drill_levels
 from tallyhouse.semantic.measures import AGGREGATES
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.semantic.positions import AVAILABILITY_COLUMNS, DEMAND_COLUMNS, DEMAND_DAYS

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.reports import customers_products, executive, inventory, margin, sales
+from tallyhouse.reports.formatting import Rule, apply_rules, diverging_sign, heat, high_is_attention, low_is_attention
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.warehouse.facts import SNAPSHOT
@@ -15,9 +16,13 @@ from tallyhouse.warehouse.facts import SNAPSHOT
 
 @dataclass(frozen=True)
 class Page:
-    """A page's visuals by name. A ``stock_only`` page offers only product and warehouse filters."""
+    """A page's visuals by name, and the ``highlights`` that the page adds to some of them as columns.
+
+    A ``stock_only`` page offers only product and warehouse filters.
+    """
 
     visuals: Mapping[str, Callable[[SemanticModel, FilterContext], DataFrame]]
+    highlights: Mapping[str, Mapping[str, Rule]] = field(default_factory=dict)
     stock_only: bool = False
 
     def carry_over(self, context: FilterContext) -> FilterContext:
@@ -26,8 +31,19 @@ class Page:
 
     def answer(self, model: SemanticModel, context: FilterContext = UNFILTERED) -> dict[str, DataFrame]:
         """The data of every visual on the page."""
-        return {name: visual(model, self.carry_over(context)) for name, visual in self.visuals.items()}
+        if self.stock_only:
+            model.pin_positions()
+        data = {name: visual(model, self.carry_over(context)) for name, visual in self.visuals.items()}
+        return data | {name: apply_rules(data[name], **rules) for name, rules in self.highlights.items()}
+
 
+_MARGIN_HEAT = {"margin_heat": heat("gross_margin")}
+_GROWTH_AND_MARGIN = {"growth_sign": diverging_sign("sales_growth"), **_MARGIN_HEAT}
+_LEAKAGE_MARKS = {
+    "low_margin_attention": low_is_attention("gross_margin_pct"),
+    "high_discount_attention": high_is_attention("discount_rate_pct"),
+    "high_return_attention": high_is_attention("return_rate_pct"),
+}
 
 PAGES = {
     "executive": Page(
@@ -44,7 +60,8 @@ PAGES = {
             "monthly_trend": sales.monthly_trend,
             "top_categories": sales.top_categories,
             "owner_matrix": sales.owner_matrix,
-        }
+        },
+        highlights={"owner_matrix": _GROWTH_AND_MARGIN},
     ),
     "margin": Page(
         {
@@ -52,7 +69,8 @@ PAGES = {
             "customer_scatter": margin.customer_scatter,
             "leakage_by_category": margin.leakage_by_category,
             "customer_attention": margin.customer_attention,
-        }
+        },
+        highlights={"customer_attention": _LEAKAGE_MARKS},
     ),
     "customers_products": Page(
         {
@@ -62,7 +80,8 @@ PAGES = {
             "customer_matrix": customers_products.customer_matrix,
             "product_scatter": customers_products.product_scatter,
             "detail_table": customers_products.detail_table,
-        }
+        },
+        highlights={"category_matrix": _MARGIN_HEAT, "customer_matrix": _GROWTH_AND_MARGIN},
     ),
     "inventory": Page(
         {

@@ -8,7 +8,8 @@ from tallyhouse.functions.calendar import year_month
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.reports.slicers import cards_per_selection
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import MONTH, drill_levels, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import MONTH, drill_levels
 from tallyhouse.semantic.model import SemanticModel
 
 _VOLUME = ("net_sales", "sales_growth", "units_sold", "order_count", "average_order_value")

@@ -7,24 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import DateRange
-from tallyhouse.operators.relational import constant_rows, derive, named, summarize, union_all
+from tallyhouse.operators.relational import constant_rows, derive, summarize, union_all
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
+from tallyhouse.semantic.grouping import Grouping, Levels
 from tallyhouse.semantic.measures import FORMULAS, Aggregate, Period, aggregates_behind
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.semantic.positions import COGS_DAYS
-from tallyhouse.warehouse.dimensions import DIMENSIONS
 from tallyhouse.warehouse.facts import FACTS, SNAPSHOT, Fact
 
-MONTH = "month_start"
-
-_KEY_OF = {attribute: dimension.key for dimension in DIMENSIONS for attribute in dimension.attributes}
-
-Levels = Mapping[str | int, Sequence[str]]
-
-
-def drill_levels(*hierarchy: str) -> Levels:
-    """Level 0 for the total, and one more level for each attribute of a drill-down."""
-    return {depth: hierarchy[:depth] for depth in range(len(hierarchy) + 1)}
+Aggregates = Mapping[str, Aggregate]
 
 
 def evaluate(
@@ -36,106 +27,76 @@ def evaluate(
 ) -> DataFrame:
     """Return the grouping columns followed by ``measures``, one row per group.
 
-    ``by`` lists dimension attributes and may include ``MONTH``. For subtotals it maps level names
-    to the attributes of each level; the result then starts with a ``level`` column, and attributes
-    that a level does not group by are null. Without ``by`` there is exactly one row.
+    ``by`` lists dimension attributes and may include ``MONTH``, ``QUARTER`` or ``YEAR``. For subtotals
+    it maps level names to the attributes of each level; the result then starts with a ``level`` column,
+    and attributes that a level does not group by are null. Without ``by`` there is exactly one row.
 
     A group appears if it has stock, or sales or orders within the selected dates. ``keep_empty``
-    also keeps the grand total, or every selected month, where there are no rows.
+    also keeps the grand total, or every selected calendar period, where there are no rows.
 
     Each fact is scanned once and aggregated on its own, and only the totals are put side by side,
     so facts never multiply each other's rows.
     """
-    levels = by if isinstance(by, Mapping) else None
-    attributes = list(dict.fromkeys(name for level in levels.values() for name in level) if levels else by)
-    if levels and MONTH in attributes:
-        raise ValueError("Months cannot be combined with subtotals")
-    keys = ["level", *attributes] if levels else attributes
-    aggregates = aggregates_behind(measures)
-
+    grouping, aggregates = Grouping(by), aggregates_behind(measures)
     parts = [
-        _fact_totals(model, fact, of_fact, attributes, levels, context)
+        _fact_totals(model, fact, of_fact, grouping, context)
         for fact in FACTS
         if (of_fact := {name: aggregate for name, aggregate in aggregates.items() if aggregate.fact is fact})
     ]
     if keep_empty:
-        parts.append(_standing_groups(parts[0], attributes, levels, context))
+        parts.append(_standing_groups(parts[0], grouping, context))
     totals = parts[0]
     if len(parts) > 1:
-        totals = summarize(union_all(parts), keys, **{name: f"max({name})" for name in ["_present", *aggregates]})
-    if MONTH in attributes:
-        totals = _align_months(totals, aggregates, attributes)
-    if keys:
+        side_by_side = {name: f"max({name})" for name in ["_present", *aggregates]}
+        totals = summarize(union_all(parts), grouping.keys, **side_by_side)
+    if grouping.calendar:
+        totals = _align_periods(totals, aggregates, grouping)
+    if grouping.keys:
         totals = totals.where("_present")
 
     filled = [f"coalesce({name}, 0) AS {name}" if each.zero_if_empty else name for name, each in aggregates.items()]
     results = [f"{FORMULAS.get(name, name)} AS {name}" for name in measures]
-    return totals.selectExpr(*keys, *filled).selectExpr(*keys, *results)
+    return totals.selectExpr(*grouping.keys, *filled).selectExpr(*grouping.keys, *results)
 
 
 def _fact_totals(
-    model: SemanticModel,
-    fact: Fact,
-    aggregates: Mapping[str, Aggregate],
-    attributes: list[str],
-    levels: Levels | None,
-    context: FilterContext,
+    model: SemanticModel, fact: Fact, aggregates: Aggregates, grouping: Grouping, context: FilterContext
 ) -> DataFrame:
     """The aggregates of one fact per group, and whether the group has rows that make it appear."""
-    groupable = {*fact.attributes, *fact.own_columns, *fact.dates, MONTH}
-    if foreign := [name for name in attributes if name not in groupable]:
+    groupable = {*fact.attributes, *fact.own_columns, *fact.dates, grouping.calendar}
+    if foreign := [name for name in grouping.attributes if name not in groupable]:
         raise ValueError(f"{', '.join(aggregates)} cannot be grouped by {', '.join(foreign)}")
     fields = [field for aggregate in aggregates.values() for field in aggregate.fields]
     rows = model.rows(fact, fields, context.during(None))
 
-    ranges = {each.period: _dates_of(each.period, model, context, MONTH in attributes) for each in aggregates.values()}
+    ranges = {each.period: _dates_of(each.period, model, grouping, context) for each in aggregates.values()}
     day = context.date_column(fact)
     if all(ranges.values()):
         rows = model.star.within(fact, rows, day, ranges.values())
     in_period = {period: dates.contains(day) if dates and len(ranges) > 1 else None for period, dates in ranges.items()}
-    if MONTH in attributes:
-        rows = derive(rows, **{MONTH: "date(NULL)" if fact is SNAPSHOT else f"trunc({day}, 'month')"})
+    if grouping.calendar:
+        rows = derive(rows, **{grouping.calendar: "date(NULL)" if fact is SNAPSHOT else grouping.period_of(day)})
 
-    # Stock belongs to no month, and rows of other periods only lend figures to groups that appear anyway.
-    present = str(MONTH not in attributes) if fact is SNAPSHOT else in_period.get(Period.SELECTED, "false")
+    # Stock belongs to no calendar period, and rows of other dates only lend figures to groups that appear anyway.
+    present = str(not grouping.calendar) if fact is SNAPSHOT else in_period.get(Period.SELECTED, "false")
     columns = {name: aggregate.sql(in_period[aggregate.period]) for name, aggregate in aggregates.items()}
     columns["_present"] = f"bool_or({present or 'true'})"
-    if fact is not SNAPSHOT and (grain := _first_grain(rows, attributes, levels)):
+    if fact is not SNAPSHOT and (grain := grouping.first_grain(rows)):
         distinct = {name: each for name, each in aggregates.items() if not each.is_additive}
         grain += [f"{each.value(in_period[each.period])} AS {name}" for name, each in distinct.items()]
         rows = summarize(rows, grain, **{name: sql for name, sql in columns.items() if name not in distinct})
         columns = {name: each.rolled_up(name) for name, each in aggregates.items()} | {"_present": "bool_or(_present)"}
-    return _grouped(model.star.label(rows, attributes), attributes, levels, columns)
+    return grouping.aggregate(model.star.label(rows, grouping.attributes), columns)
 
 
-def _first_grain(rows: DataFrame, attributes: list[str], levels: Levels | None) -> list[str]:
-    """What to total the rows by before the final grouping; nothing, if that would save no work.
-
-    Dimensions are then joined to totals rather than to every row, and subtotals are made from the
-    finest level. Levels that cut across each other, such as customers and products, have no common
-    grain that is much smaller than the fact.
-    """
-    if levels and not any(set(level) == set(attributes) for level in levels.values()):
-        return []
-    grain = list(dict.fromkeys(name if name in rows.columns else _KEY_OF[name] for name in attributes))
-    return grain if levels or grain != attributes else []
-
-
-def _grouped(rows: DataFrame, attributes: list[str], levels: Levels | None, columns: Mapping[str, str]) -> DataFrame:
-    if not levels:
-        return summarize(rows, attributes, **columns)
-    grouped = rows.groupingSets([list(level) for level in levels.values()], *attributes)
-    return grouped.agg(*named({**columns, "level": _level_name(levels, attributes)}))
-
-
-def _dates_of(period: Period, model: SemanticModel, context: FilterContext, by_month: bool) -> DateRange | None:
+def _dates_of(period: Period, model: SemanticModel, grouping: Grouping, context: FilterContext) -> DateRange | None:
     """The dates of a period, or None if it does not restrict them."""
     match period:
         case Period.SELECTED:
             return context.dates
         case Period.SELECTED_A_YEAR_EARLIER:
-            if not (context.dates or by_month):
-                raise ValueError("A comparison with the prior year needs a date range or grouping by month")
+            if not (context.dates or grouping.calendar):
+                raise ValueError("A comparison with the prior year needs a date range or a calendar period to group by")
             return context.dates and context.dates.prior_year()
         case Period.YEAR_TO_LATEST_SALE:
             return DateRange.trailing_year(model.latest_sales_date)
@@ -147,42 +108,33 @@ def _dates_of(period: Period, model: SemanticModel, context: FilterContext, by_m
             return None
 
 
-def _level_name(levels: Levels, attributes: list[str]) -> str:
-    """``grouping_id`` has one bit per attribute, which is set where the attribute is not grouped by."""
-    cases = (
-        f"WHEN {sum(1 << bit for bit, name in enumerate(reversed(attributes)) if name not in level)} THEN {label!r}"
-        for label, level in levels.items()
-    )
-    return f"CASE grouping_id() {' '.join(cases)} END"
-
-
-def _standing_groups(
-    like: DataFrame, attributes: list[str], levels: Levels | None, context: FilterContext
-) -> DataFrame:
+def _standing_groups(like: DataFrame, grouping: Grouping, context: FilterContext) -> DataFrame:
     """The groups that appear even without rows."""
-    if levels:
-        key, values = "level", [label for label, level in levels.items() if not level]
-    elif attributes == [MONTH] and context.dates:
-        key, values = MONTH, context.dates.month_starts()
+    spark = like.sparkSession
+    if grouping.levels:
+        totals = ({"level": name} for name, level in grouping.levels.items() if not level)
+        groups = constant_rows(spark, totals, f"level {dict(like.dtypes)['level']}")
+    elif grouping.attributes == [grouping.calendar] and context.dates:
+        months = constant_rows(spark, ({"day": day} for day in context.dates.month_starts()), "day date")
+        groups = months.selectExpr(f"{grouping.period_of('day')} AS {grouping.calendar}")
     else:
-        raise ValueError("keep_empty needs subtotals, or a date range grouped by month alone")
-    schema = f"{key} {like.schema[key].dataType.simpleString()}, _present boolean"
-    return constant_rows(like.sparkSession, ({key: value, "_present": True} for value in values), schema)
+        raise ValueError("keep_empty needs subtotals, or a date range grouped by a calendar period alone")
+    return derive(groups, _present="true")
 
 
-def _align_months(totals: DataFrame, aggregates: Mapping[str, Aggregate], attributes: list[str]) -> DataFrame:
-    """Move prior-year totals to the month they are compared with; repeat undated ones in every month.
+def _align_periods(totals: DataFrame, aggregates: Aggregates, grouping: Grouping) -> DataFrame:
+    """Move prior-year totals to the period they are compared with; repeat undated ones in every period.
 
-    A window here holds one row per month, however large the facts are.
+    A window here holds one row per calendar period, however large the facts are.
     """
-    others = [name for name in attributes if name != MONTH]
-    same_month = f"PARTITION BY {', '.join([*others, f'month({MONTH})'])} ORDER BY year({MONTH})"
-    all_months = f"PARTITION BY {', '.join(others)}" if others else ""
-    aligned = {
-        name: f"max({name}) OVER ({same_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-        if aggregate.period is Period.SELECTED_A_YEAR_EARLIER
-        else f"CAST(sum({name}) OVER ({all_months}) AS {totals.schema[name].dataType.simpleString()})"
-        for name, aggregate in aggregates.items()
-        if aggregate.period is not Period.SELECTED
-    }
+    start, types = grouping.calendar, dict(totals.dtypes)
+    others = [name for name in grouping.attributes if name != start]
+    same_season = f"PARTITION BY {', '.join([*others, f'month({start})'])} ORDER BY year({start})"
+    all_periods = f"PARTITION BY {', '.join(others)}" if others else ""
+    aligned = {}
+    for name, aggregate in aggregates.items():
+        if aggregate.period is Period.SELECTED_A_YEAR_EARLIER:
+            aligned[name] = f"max({name}) OVER ({same_season} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+        elif aggregate.period is not Period.SELECTED:
+            aligned[name] = f"CAST(sum({name}) OVER ({all_periods}) AS {types[name]})"
     return derive(totals, **aligned)

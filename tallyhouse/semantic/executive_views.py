@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import exceeds, ratio, sum_of
 from tallyhouse.operators.execution import pin
-from tallyhouse.operators.relational import summarize, with_overall
+from tallyhouse.operators.relational import derive, summarize, with_overall
 from tallyhouse.semantic.evaluation import evaluate
 from tallyhouse.semantic.model import SemanticModel
 
@@ -42,13 +42,13 @@ def executive_attention(categories: DataFrame, thresholds: AttentionThresholds =
         margin_pct=ratio("sum(gross_profit)", "sum(net_sales)", 100),
     )
     much_excess = f"inventory_value > 0 AND excess_inventory_value >= {thresholds.excess_share:f} * inventory_value"
-    flagged = with_overall(categories, overall).selectExpr(
-        "* EXCEPT (discount_rate_pct, return_rate_pct, excess_inventory_share, overall)",
-        f"{exceeds('overall.margin_pct', 'gross_margin_pct', thresholds.margin_points)} AS low_margin_flag",
-        f"{much_excess} AS excess_inventory_flag",
-        "stockout_risk_sku_count > 0 AS availability_risk_flag",
-        "net_sales >= overall.material_sales OR inventory_value >= overall.material_stock AS material_flag",
-    )
+    flagged = derive(
+        with_overall(categories, overall),
+        low_margin_flag=exceeds("overall.margin_pct", "gross_margin_pct", thresholds.margin_points),
+        excess_inventory_flag=much_excess,
+        availability_risk_flag="stockout_risk_sku_count > 0",
+        material_flag="net_sales >= overall.material_sales OR inventory_value >= overall.material_stock",
+    ).drop("discount_rate_pct", "return_rate_pct", "excess_inventory_share", "overall")
     count = "int(low_margin_flag) + int(excess_inventory_flag) + int(availability_risk_flag)"
     counted = flagged.selectExpr("*", f"{count} AS attention_signal_count")
     return counted.where("material_flag AND attention_signal_count > 0")

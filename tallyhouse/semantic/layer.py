@@ -21,7 +21,7 @@ def governed_views(spark: SparkSession, model: SemanticModel) -> dict[str, DataF
         }
 
     def from_positions() -> dict[str, DataFrame]:
-        model.pin_positions()
+        model.pin_positions(with_turnover=True)
         shared = concurrently(
             spark,
             {

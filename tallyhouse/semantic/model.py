@@ -13,7 +13,7 @@ from tallyhouse.operators.execution import pin
 from tallyhouse.semantic import positions
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.warehouse.facts import SALES, SNAPSHOT, Fact
+from tallyhouse.warehouse.facts import SNAPSHOT, Fact
 from tallyhouse.warehouse.star import LiveStar, Star, StoredStar
 
 
@@ -27,6 +27,7 @@ class SemanticModel:
     def __init__(self, star: Star) -> None:
         self.star = star
         self._pinned_positions: DataFrame | None = None
+        self._pinned_screens: set[str] = set()
 
     @classmethod
     def stored(cls, tables: Mapping[str, DataFrame]) -> SemanticModel:
@@ -74,16 +75,27 @@ class SemanticModel:
             rows = self.star.within(fact, rows, context.date_column(fact), [context.dates])
         return rows
 
-    def pin_positions(self) -> None:
-        """Screen the stock once and for all, ahead of asking several inventory questions."""
-        self._pinned_positions = pin(self._positions({*positions.SALES_COLUMNS, *positions.AVAILABILITY_COLUMNS}))
+    def pin_positions(self, with_turnover: bool = False) -> None:
+        """Screen the stock once and for all, ahead of asking several inventory questions.
+
+        Only the views that show each position's own turnover need ``with_turnover``.
+        """
+        screens = {*positions.DEMAND_COLUMNS, *positions.AVAILABILITY_COLUMNS}
+        if with_turnover:
+            screens.update(positions.TURNOVER_COLUMNS)
+        if not screens <= self._pinned_screens:
+            self._pinned_positions = pin(self._screened(screens))
+            self._pinned_screens = screens
 
     def _positions(self, columns: set[str]) -> DataFrame:
-        rows = self._pinned_positions
-        if rows is None:
-            rows = positions.add_asset_value(self.star.rows(SNAPSHOT, SNAPSHOT.cost_columns))
-            if not columns.isdisjoint(positions.SALES_COLUMNS):
-                rows = positions.screen_sales(rows, self.star, self.snapshot_dates, columns)
-            if not columns.isdisjoint(positions.AVAILABILITY_COLUMNS):
-                rows = positions.screen_open_orders(rows, self.star)
-        return self.star.label(rows, columns)
+        screens = columns & {*positions.SALES_COLUMNS, *positions.AVAILABILITY_COLUMNS}
+        is_pinned = self._pinned_positions is not None and screens <= self._pinned_screens
+        return self.star.label(self._pinned_positions if is_pinned else self._screened(screens), columns)
+
+    def _screened(self, screens: set[str]) -> DataFrame:
+        rows = positions.add_asset_value(self.star.rows(SNAPSHOT, SNAPSHOT.cost_columns))
+        if not screens.isdisjoint(positions.SALES_COLUMNS):
+            rows = positions.screen_sales(rows, self.star, self.snapshot_dates, screens)
+        if not screens.isdisjoint(positions.AVAILABILITY_COLUMNS):
+            rows = positions.screen_open_orders(rows, self.star)
+        return rows

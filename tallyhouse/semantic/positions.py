@@ -83,8 +83,8 @@ def screen_sales(positions: DataFrame, star: Star, counted: DateRange, columns:
     if TURNOVER_COLUMNS.keys().isdisjoint(columns):
         sales = posted(DateRange(since, counted.last)).where(_IS_DEMAND)
     else:
-        activity["trailing_365d_cogs"] = "sum(cogs_signed)"
         year = DateRange.trailing_days(COGS_DAYS, counted.last)
+        activity["trailing_365d_cogs"] = f"sum(cogs_signed) FILTER (WHERE {year.contains('posting_date')})"
         sales = posted(year, "cogs_signed")
         if since < year.first:
             sales = union_all([sales, posted(DateRange(since, days_before(year.first, 1))).where(_IS_DEMAND)])

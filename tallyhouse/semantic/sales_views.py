@@ -12,9 +12,10 @@ from tallyhouse.functions.calendar import year_month
 from tallyhouse.functions.money import exceeds
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.ranking import dense_ranks
-from tallyhouse.operators.relational import with_overall
+from tallyhouse.operators.relational import derive, with_overall
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import MONTH, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import MONTH
 from tallyhouse.semantic.model import SemanticModel
 
 _MARGIN_MEASURES = (
@@ -76,12 +77,12 @@ def sales_margin_drivers(totals: DataFrame) -> DataFrame:
 def sales_margin_exceptions(totals: DataFrame, thresholds: ExceptionThresholds = ExceptionThresholds()) -> DataFrame:
     """Material customers and products among the ``entity_totals`` whose rates are clearly worse than overall."""
     entities = totals.where("entity_type IN ('customer', 'product')")
-    flagged = with_overall(entities, totals.where("entity_type = 'all'")).selectExpr(
-        "* EXCEPT (units_sold, overall)",
-        f"{exceeds('overall.gross_margin_pct', 'gross_margin_pct', thresholds.margin_points)} AS low_margin_flag",
-        f"{exceeds('discount_rate_pct', 'overall.discount_rate_pct', thresholds.discount_points)} AS high_discount_flag",
-        f"{exceeds('return_rate_pct', 'overall.return_rate_pct', thresholds.return_points)} AS high_return_flag",
-        f"net_sales >= {thresholds.material_share:f} * abs(overall.net_sales) AS material_sales_flag",
-    )
+    flagged = derive(
+        with_overall(entities, totals.where("entity_type = 'all'")),
+        low_margin_flag=exceeds("overall.gross_margin_pct", "gross_margin_pct", thresholds.margin_points),
+        high_discount_flag=exceeds("discount_rate_pct", "overall.discount_rate_pct", thresholds.discount_points),
+        high_return_flag=exceeds("return_rate_pct", "overall.return_rate_pct", thresholds.return_points),
+        material_sales_flag=f"net_sales >= {thresholds.material_share:f} * abs(overall.net_sales)",
+    ).drop("units_sold", "overall")
     count = "int(low_margin_flag) + int(high_discount_flag) + int(high_return_flag)"
     return flagged.selectExpr("*", f"{count} AS exception_count").where("material_sales_flag AND exception_count > 0")

@@ -5,7 +5,8 @@ WITH aged AS (
     FROM labelled_sales
 ), figures AS (
     SELECT * EXCLUDE (entity_type, entity_key, entity_label, entity_group, month_start),
-           (SELECT 100 * sum(net * [1, -1, 0][age + 1]) / nullif(abs(sum(net) FILTER (age = 1)), 0) FROM aged) AS sales_growth_pct,
+           (SELECT 100 * sum(net * [1, -1, 0][age + 1]) / nullif(abs(sum(net) FILTER (age = 1)), 0)
+               FROM aged) AS sales_growth_pct,
            (SELECT count(DISTINCT customer_id) FROM labelled_sales) AS active_customers,
            (SELECT count(DISTINCT sales_order_id) FROM labelled_orders) AS order_count,
            (SELECT sum(net_line_amount) / count(DISTINCT sales_order_id) FROM labelled_orders) AS average_order_value

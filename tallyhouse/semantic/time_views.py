@@ -9,7 +9,8 @@ from tallyhouse.functions.money import growth, or_zero
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import summarize, with_overall
 from tallyhouse.semantic.context import ORDER_DATE_ROLES, UNFILTERED, FilterContext
-from tallyhouse.semantic.evaluation import MONTH, evaluate
+from tallyhouse.semantic.evaluation import evaluate
+from tallyhouse.semantic.grouping import MONTH
 from tallyhouse.semantic.measures import FORMULAS, aggregates_behind
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.warehouse.facts import ORDERS

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import without_copies
-from tallyhouse.sources import files
+from tallyhouse.sources import files, records
 from tallyhouse.sources.csv_tables import read_csv
-from tallyhouse.sources.schemas import SOURCE_TABLES
+from tallyhouse.sources.schemas import SOURCE_TABLES, Entity
 
 
 class MissingEntityError(LookupError):
@@ -27,20 +29,31 @@ class ErpDataset:
     saves the shuffle that removes them.
     """
 
+    # The tables that a folder of this kind of export holds.
+    LAYOUT: ClassVar[Mapping[str, Entity]] = SOURCE_TABLES
+
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], deduplicated: bool = False) -> None:
         self.spark = spark
         self._tables = tables
         self._deduplicated = deduplicated
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> ErpDataset:
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
         """A folder with a file or directory ``<table>.parquet`` for each table."""
-        return cls(spark, _TableFolder(spark, folder, "parquet"))
+
+        def read(name: str, path: str) -> DataFrame:
+            return spark.read.schema(cls.LAYOUT[name].ddl).parquet(path)
+
+        return cls(spark, _TableFolder(spark, {name: f"{folder}/{name}.parquet" for name in cls.LAYOUT}, read))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, line_separator: str = "\n") -> ErpDataset:
+    def from_csv(cls, spark: SparkSession, folder: str, line_separator: str = "\n") -> Self:
         """A folder with a file or directory ``<table>.csv`` for each table."""
-        return cls(spark, _TableFolder(spark, folder, "csv", line_separator))
+
+        def read(name: str, path: str) -> DataFrame:
+            return read_csv(spark, path, cls.LAYOUT[name], line_separator)
+
+        return cls(spark, _TableFolder(spark, {name: f"{folder}/{name}.csv" for name in cls.LAYOUT}, read))
 
     def require(self, names: Iterable[str]) -> None:
         """Refuse the dataset unless it has all these tables."""
@@ -66,25 +79,28 @@ class ErpDataset:
         """The master records of ``salesperson``, ``warehouse`` or ``product_category``."""
         return self.table("master_record").where(f"entity = '{entity}'")
 
+    def loaded(self, entity: str) -> DataFrame:
+        """The current typed rows of an entity that is delivered as CSV records."""
+        return records.load_entity(self.table("export_record"), entity)
+
+    def loaded_together(self, entities: Collection[str]) -> dict[str, DataFrame]:
+        """The same for several entities, parsed in one pass and pinned for repeated use."""
+        newest = pin(records.newest_records(records.parse_records(self.table("export_record"), entities)))
+        return {name: records.typed_rows(newest, name) for name in entities}
+
 
 class _TableFolder(Mapping[str, DataFrame]):
     """Opens a table when it is first used, so a query needs only the tables that it reads."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str, line_separator: str = "\n") -> None:
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], read: Callable[[str, str], DataFrame]) -> None:
         self._spark = spark
-        self._paths = {name: f"{folder}/{name}.{file_format}" for name in SOURCE_TABLES}
-        self._is_csv = file_format == "csv"
-        self._line_separator = line_separator
+        self._paths = paths
+        self._read = read
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            path, entity = self._paths[name], SOURCE_TABLES[name]
-            self._opened[name] = (
-                read_csv(self._spark, path, entity, self._line_separator)
-                if self._is_csv
-                else self._spark.read.schema(entity.ddl).parquet(path)
-            )
+            self._opened[name] = self._read(name, self._paths[name])
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

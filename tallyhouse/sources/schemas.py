@@ -163,3 +163,9 @@ RECORD_ENTITIES = {
     "customer": TYPED_TABLES["erp_customer"],
     "sales_order_line": TYPED_TABLES["sales_order_line"],
 }
+
+# The record entities that are tables in their own right, not requests or changes to a typed table.
+PURCHASING_AND_TRANSFERS = (
+    "supplier", "purchase_receipt_header", "purchase_receipt_line", "warehouse_transfer_header",
+    "warehouse_transfer_line",
+)

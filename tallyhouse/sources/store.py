@@ -34,7 +34,10 @@ class TableStore:
 
     def current(self) -> Edition:
         """The latest published edition; it has number 0 and no tables if nothing is published yet."""
-        number = self._latest_number()
+        return self.edition(self._latest_number())
+
+    def edition(self, number: int) -> Edition:
+        """A published edition by its number."""
         record = files.read_json(self.spark, self.record_path(number)) if number else {"tables": {}, "notes": {}}
         return Edition(self, number, record["tables"], record["notes"])
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.money import amount
 from tallyhouse.operators.relational import lookup, summarize
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.sources.records import load_entity
 
 IS_CREDIT = "document_type = 'credit_memo'"
 # How a return names the invoice line that it goes back to.
@@ -160,8 +159,7 @@ def inventory_balances(erp: ErpDataset) -> DataFrame:
 
 def purchase_receipt_lines(erp: ErpDataset) -> DataFrame:
     """Delivered receipt lines with the supplier, warehouse and date of their receipt."""
-    records = erp.table("export_record")
-    lines, headers = load_entity(records, "purchase_receipt_line"), load_entity(records, "purchase_receipt_header")
+    lines, headers = erp.loaded("purchase_receipt_line"), erp.loaded("purchase_receipt_header")
     return lookup(lines, headers, ["purchase_receipt_id"]).selectExpr(
         "purchase_receipt_id", "receipt_no", "supplier_id", "warehouse_id", "posting_date",
         "purchase_receipt_line_id", "line_no", "product_id", "quantity", "unit_cost",
@@ -170,8 +168,7 @@ def purchase_receipt_lines(erp: ErpDataset) -> DataFrame:
 
 def warehouse_transfer_lines(erp: ErpDataset) -> DataFrame:
     """Delivered transfer lines with the two warehouses and the date of their transfer."""
-    records = erp.table("export_record")
-    lines, headers = load_entity(records, "warehouse_transfer_line"), load_entity(records, "warehouse_transfer_header")
+    lines, headers = erp.loaded("warehouse_transfer_line"), erp.loaded("warehouse_transfer_header")
     return lookup(lines, headers, ["transfer_id"]).selectExpr(
         "transfer_id", "transfer_no", "from_warehouse_id", "to_warehouse_id", "posting_date",
         "transfer_line_id", "line_no", "product_id", "quantity",

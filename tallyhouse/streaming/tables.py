@@ -106,7 +106,9 @@ def order_intake(feeds: Feeds) -> DataFrame:
 
 STOCK_ON_HAND = LiveTable("stock_on_hand", stock_on_hand, ("product_id", "warehouse_id"))
 MONTHLY_SALES = LiveTable("monthly_sales", monthly_sales, ("year_month", "warehouse_id"))
-OPEN_TRANSFERS = LiveTable("open_transfers", transfer_balances, ("transfer_pair_id", "product_id"), "open_quantity != 0")
+OPEN_TRANSFERS = LiveTable(
+    "open_transfers", transfer_balances, ("transfer_pair_id", "product_id"), keep="open_quantity != 0"
+)
 VALUED_MOVEMENTS = LiveTable("valued_movements", valued_movements)
 ORDER_INTAKE = LiveTable("order_intake", order_intake, ("window_start", "salesperson_id"))
 

@@ -7,7 +7,8 @@ SELECT row_number() OVER (ORDER BY entry_no, inventory_ledger_entry_id) AS inven
            AS inventory_value_movement_signed
 FROM stg_inventory_movement e JOIN dim_product USING (product_id) JOIN dim_warehouse USING (warehouse_id)
 LEFT JOIN (
-    SELECT inventory_ledger_entry_id, sum(cost_amount_actual) AS cost FROM (SELECT DISTINCT * FROM value_entry) GROUP BY ALL
+    SELECT inventory_ledger_entry_id, sum(cost_amount_actual) AS cost FROM (SELECT DISTINCT * FROM value_entry)
+    GROUP BY ALL
 ) USING (inventory_ledger_entry_id)
 LEFT JOIN (
     VALUES ('purchase_receipt', 1), ('positive_adjustment', 1), ('transfer_in', 1),

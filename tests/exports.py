@@ -27,7 +27,13 @@ _ARROW_TYPES = {
     "decimal(18,4)": pa.decimal128(18, 4),
     "decimal(9,4)": pa.decimal128(9, 4),
 }
-_PLAIN_VALUES = {"string": "x", "int": 10000, "boolean": False, "date": TODAY, "timestamp_ntz": datetime(2024, 6, 30, 2)}
+_PLAIN_VALUES = {
+    "string": "x",
+    "int": 10000,
+    "boolean": False,
+    "date": TODAY,
+    "timestamp_ntz": datetime(2024, 6, 30, 2),
+}
 _PLAIN_REFERENCES = {
     "customer_id": "C1",
     "product_id": "P1",
@@ -69,7 +75,8 @@ class Export:
         return self.rows[table][-1]
 
     def master(self, entity: str, key: str, **values: object) -> None:
-        self.add("master_record", **{"master_id": key, "entity": entity, "master_code": key, "master_name": key} | values)
+        named = {"master_id": key, "entity": entity, "master_code": key, "master_name": key}
+        self.add("master_record", **named | values)
 
     def customer(self, key: str, **values: object) -> None:
         self.add("erp_customer", **{"customer_id": key, "customer_no": key, "customer_name": key} | values)
@@ -97,7 +104,8 @@ class Export:
         number = f"CRN-{len(self.rows['sales_credit_memo_line']) + 1}"
         return self.add(
             "sales_credit_memo_line", sales_credit_memo_id=number, credit_memo_no=number, posting_date=day,
-            original_invoice_no=invoice_no, return_quantity=quantity, net_credit_amount=net, total_net_amount=net, **line,
+            original_invoice_no=invoice_no, return_quantity=quantity, net_credit_amount=net, total_net_amount=net,
+            **line,
         )
 
     def order(self, day=TODAY, **line: object) -> dict:
@@ -121,7 +129,8 @@ def write_table(table: str, rows: list[dict], path: Path) -> None:
     """Write rows as one Parquet file with the table's declared types."""
     columns = {
         column: pa.array(
-            [Decimal(str(row[column])) if kind.startswith("decimal") else row[column] for row in rows], _ARROW_TYPES[kind]
+            [Decimal(str(row[column])) if kind.startswith("decimal") else row[column] for row in rows],
+            _ARROW_TYPES[kind],
         )
         for column, kind in SOURCE_TABLES[table].columns.items()
     }
@@ -146,9 +155,10 @@ def flawless_export() -> Export:
     ]
     for entry_type, document_type, number, warehouse, quantity, pair in movements:
         shared = {"entry_type": entry_type, "document_type": document_type, "document_no": number}
-        entry = export.add("inventory_ledger_entry", warehouse_id=warehouse, quantity=quantity, transfer_pair_id=pair, **shared)
-        link = entry["inventory_ledger_entry_id"]
-        export.add("value_entry", inventory_ledger_entry_id=link, cost_amount_actual=-quantity, sales_amount_actual=50, **shared)
+        goods = {"warehouse_id": warehouse, "quantity": quantity, "transfer_pair_id": pair}
+        money = {"cost_amount_actual": -quantity, "sales_amount_actual": 50}
+        link = export.add("inventory_ledger_entry", **goods, **shared)["inventory_ledger_entry_id"]
+        export.add("value_entry", inventory_ledger_entry_id=link, **money, **shared)
     export.add("inventory_balance", on_hand_quantity=14)
     export.add("inventory_balance", on_hand_quantity=2, warehouse_id="W2")
     return export
@@ -177,14 +187,23 @@ class _AwkwardRows:
         "sales_order_line": {"product_id", "warehouse_id"},
         "sales_invoice_header": {"customer_id", "salesperson_id", "source_order_no"},
         "sales_invoice_line": {"source_order_no", "product_id", "warehouse_id"},
-        "sales_credit_memo_line": {"customer_id", "reason_code", "original_invoice_no", "product_id", "warehouse_id", "disposition"},
+        "sales_credit_memo_line": {
+            "customer_id", "reason_code", "original_invoice_no", "product_id", "warehouse_id", "disposition",
+        },
         "inventory_ledger_entry": {"transfer_pair_id"},
     }
     TEXTS = [
         "Acme", "acme", "Acme ", " ", "", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr",
         "Ørsted", "～", "\U0001f600", "#1", "null", "O'Hara", "tab\t",
     ]
-    NUMBERS = ["0", "1", "1", "2", "3", "3", "6", "10", "10", "30", "0.1", "0.3", "0.005", "2.5", "12.3456", "-1", "-10", "99.995"]
+    NUMBERS = [
+        "0", "1", "1", "2", "3", "3", "6", "10", "10", "30", "0.1", "0.3", "0.005", "2.5", "12.3456", "-1", "-10",
+        "99.995",
+    ]
+    WRONG_FIELDS = [
+        "", " 1", "+1", "1.", "1.23456", "1e3", "2147483648", "100000", "-0", "007", "2023-02-29", "2024-1-01", "true",
+        "١",
+    ]
     CHOICES = {
         "customer_group": ["Strategic", "Trade", "Trade", "trade", ""],
         "disposition": ["restock", "Restock", "scrap"],
@@ -215,13 +234,15 @@ class _AwkwardRows:
         for entity, pool in names.items():
             for index in range(self.IDS[f"{entity}_id"]):
                 own = {"master_id": self.key(f"{entity}_id", index), "entity": entity, "master_code": str(index)}
-                export.add("master_record", **self.row("master_record") | own | {"master_name": self.random.choice(pool)})
+                row = self.row("master_record") | own | {"master_name": self.random.choice(pool)}
+                export.add("master_record", **row)
         for table, size in self.SIZES.items():
             key = TYPED_TABLES[table].key
             export.rows[table] = [self.row(table) | {key: self.key(key, index)} for index in range(size)]
         for _ in range(500):
             entity = self.random.choice(list(RECORD_ENTITIES))
-            export.record(self.sometimes(0.03, entity.upper(), entity), self.record_text(entity), self.random.randint(1, 3))
+            label = self.sometimes(0.03, entity.upper(), entity)
+            export.record(label, self.record_text(entity), self.random.randint(1, 3))
         for table, rows in export.rows.items():
             if SOURCE_TABLES[table].resent:
                 rows += self.random.choices(rows, k=20) + rows[:1] * 30
@@ -238,8 +259,7 @@ class _AwkwardRows:
     def record_text(self, entity: str) -> str | None:
         fields = [self.value(column, kind) for column, kind in RECORD_ENTITIES[entity].columns.items()]
         if self.random.random() < 0.25:
-            wrong = ["", " 1", "+1", "1.", "1.23456", "1e3", "2147483648", "100000", "-0", "007", "2023-02-29", "2024-1-01", "true", "١"]
-            fields[self.random.randrange(len(fields))] = self.random.choice(wrong)
+            fields[self.random.randrange(len(fields))] = self.random.choice(self.WRONG_FIELDS)
         text = io.StringIO()
         csv.writer(text, quoting=self.sometimes(0.2, csv.QUOTE_ALL, csv.QUOTE_MINIMAL)).writerow(fields)
         record = text.getvalue().removesuffix("\r\n")
@@ -253,11 +273,14 @@ class _AwkwardRows:
         if kind in ("date", "timestamp_ntz"):
             age = pick([0, 1, 89, 90, 364, 365, 366, 730, 731, *self.random.choices(range(900), k=9)])
             day = self.last_day - timedelta(days=pick([0, 0, 30]) if column == "snapshot_date" else age)
-            return day if kind == "date" else datetime(day.year, day.month, day.day) - timedelta(microseconds=pick([0, 1]))
+            midnight = datetime(day.year, day.month, day.day)
+            return day if kind == "date" else midnight - timedelta(microseconds=pick([0, 1]))
         if kind != "string":
-            return {"boolean": pick([True, False]), "int": pick([10000, 20000, 30000]), "bigint": pick(range(200))}[kind]
+            drawn = {"boolean": pick([True, False]), "int": pick([10000, 20000, 30000]), "bigint": pick(range(200))}
+            return drawn[kind]
         if column == "source_entity_id":
-            return self.key(pick(["sales_invoice_line_id", "transfer_line_id", "sales_credit_memo_line_id"]), pick(range(60)))
+            kind_of_id = pick(["sales_invoice_line_id", "transfer_line_id", "sales_credit_memo_line_id"])
+            return self.key(kind_of_id, pick(range(60)))
         if column.endswith("_id"):
             kind_of_id = column.removeprefix("from_").removeprefix("to_").removeprefix("preferred_")
             return self.key(kind_of_id, self.random.randint(0, self.IDS.get(kind_of_id, 25)))

@@ -41,11 +41,16 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def sql_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of the library's statement of this name."""
+    return run_sql(crosscheck.duckdb_sql(name), folder)
+
+
+def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB computes for a statement over a folder of exports."""
     database = duckdb.connect()
     for table in SOURCE_TABLES:
         database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-    result = database.sql(crosscheck.duckdb_sql(name))
+    result = database.sql(statement)
     return list(result.columns), result.fetchall()
 
 
@@ -87,7 +92,9 @@ def _same_value(found: object, wanted: object) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [
-        (0, 0) if value is None else (1, round(float(value), 6)) if isinstance(value, int | float | Decimal) else (2, str(value))
-        for value in row
-    ]
+    def comparable(value: object) -> tuple:
+        if isinstance(value, int | float | Decimal):
+            return 1, round(float(value), 6)
+        return (0, 0) if value is None else (2, str(value))
+
+    return list(map(comparable, row))

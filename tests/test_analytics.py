@@ -41,8 +41,10 @@ def test_active_customer_estimates_are_within_five_percent(spark, large_sample,
     exact = defaultdict(list)
     for line in sales[sales.net != 0].itertuples():
         month, category = f"{line.posting_date:%Y-%m}", line.category_code
-        for group in [("month_category", month, category), ("month", month, None), ("category", None, category), ("all", None, None)]:
-            exact[group].append(line.customer_id)
+        exact["month_category", month, category].append(line.customer_id)
+        exact["month", month, None].append(line.customer_id)
+        exact["category", None, category].append(line.customer_id)
+        exact["all", None, None].append(line.customer_id)
 
     estimates = queries.approx_active_customers(spark, large_sample).collect()
     assert len(estimates) == len(exact)
@@ -63,7 +65,8 @@ def test_quantiles_are_real_orders_close_to_their_rank(request, spark, dataset):
     assert len(estimates) == len(orders)
     for row in estimates:
         values = list(orders[row[:2]].values())
-        assert (row.order_count, row.average_order_value) == (len(values), pytest.approx(float(sum(values)) / len(values)))
+        assert row.order_count == len(values)
+        assert row.average_order_value == pytest.approx(float(sum(values)) / len(values))
         assert row.p50 <= row.p90 <= row.p99
         for share, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
             assert estimate in values
@@ -75,19 +78,23 @@ def test_return_risk_ranks_unseen_lines_better_than_their_category_does(spark, l
     credits = sql_frame("stg_sales_document_line", large_sample).query("document_type == 'credit_memo'")
     cited = set(zip(credits.source_order_no, credits.source_order_line_no))
     lines = sales[(sales.document_type == "invoice") & (sales.units > 0)].set_index("line_id")
-    history, recent = history_and_recent(lines.assign(returned=[key in cited for key in zip(lines.document_no, lines.line_no)]))
+    lines = lines.assign(returned=[key in cited for key in zip(lines.document_no, lines.line_no)])
+    history, recent = history_and_recent(lines)
 
     scored = queries.return_risk_model(spark, large_sample).toPandas().set_index("sales_invoice_line_id")
     assert scored.returned.sort_index().equals(recent.returned.sort_index())
     assert scored.return_probability.between(0, 1).all()
     assert scored.return_probability.mean() == pytest.approx(history.returned.mean(), rel=0.1)
-    by_category = recent.category_code.map(history.groupby("category_code").returned.mean()).fillna(history.returned.mean())
+    shares = history.groupby("category_code").returned.mean()
+    by_category = recent.category_code.map(shares).fillna(history.returned.mean())
     assert area_under_curve(scored.returned, scored.return_probability) > area_under_curve(recent.returned, by_category)
 
 
 def test_expected_discounts_of_unseen_lines_beat_the_group_average(spark, large_sample, sales):
-    lines = sales[(sales.document_type == "invoice") & (sales.gross > 0) & (sales.discount < sales.gross)].set_index("line_id")
-    lines = lines.assign(rate=(lines.discount / lines.gross).astype(float), group=lines.customer_group.fillna("no group"))
+    charged = (sales.document_type == "invoice") & (sales.gross > 0) & (sales.discount < sales.gross)
+    lines = sales[charged].set_index("line_id")
+    lines["rate"] = (lines.discount / lines.gross).astype(float)
+    lines["group"] = lines.customer_group.fillna("no group")
     history, recent = history_and_recent(lines)
 
     scored = queries.expected_discount_model(spark, large_sample).toPandas().set_index("sales_invoice_line_id")
@@ -114,11 +121,14 @@ def test_a_saved_model_scores_alike_and_knows_nothing_of_recent_credits(spark, s
 
 
 def test_a_factor_counts_only_as_far_as_it_explains_something(spark, store):
-    rows = spark.range(4000).selectExpr("IF(id % 2 = 0, NULL, 'odd') AS real", "id div 2 AS pair", "0.1 + id % 2 * 0.2 AS rate")
+    rows = spark.range(4000).selectExpr(
+        "IF(id % 2 = 0, NULL, 'odd') AS real", "id div 2 AS pair", "0.1 + id % 2 * 0.2 AS rate"
+    )
     model = RateModel.fit(rows, "rate", {"pair": "pair", "real": "real"}, relative=False, store=store)
     assert [factor["name"] for factor in model.factors] == ["real"]
     levels = spark.sql("SELECT explode(array(NULL, 'odd', 'unseen')) AS real")
-    assert by_key(model.predict(levels, "rate"), "real", "rate") == pytest.approx({None: 0.1, "odd": 0.3, "unseen": 0.2}, abs=1e-3)
+    predicted = by_key(model.predict(levels, "rate"), "real", "rate")
+    assert predicted == pytest.approx({None: 0.1, "odd": 0.3, "unseen": 0.2}, abs=1e-3)
 
 
 def test_without_history_the_models_expect_nothing(spark, export, tmp_path):
@@ -132,7 +142,8 @@ def test_segments_are_compact_and_repeatable(spark, sample):
     measures = ["net_sales", "gross_margin_pct", "discount_rate_pct", "return_rate_pct"]
     segmented = queries.customer_margin_segments(spark, sample)
     customers = segmented.toPandas()
-    eligible = sql_frame("sales_margin_drivers", sample).query("entity_type == 'customer' and net_sales > 0").dropna(subset=measures)
+    drivers = sql_frame("sales_margin_drivers", sample)
+    eligible = drivers.query("entity_type == 'customer' and net_sales > 0").dropna(subset=measures)
     assert_same_rows(customers[["customer_id", *measures]].values, eligible[["entity_key", *measures]].values)
 
     points = customers[measures].astype(float).assign(net_sales=lambda frame: np.log(frame.net_sales))

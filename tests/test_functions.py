@@ -57,7 +57,8 @@ def test_a_gap_of_exactly_the_threshold_does_not_exceed_it(spark):
 
 def test_date_keys_convert_back(spark):
     days = constant_rows(spark, [{"day": day} for day in ("0001-01-01", "2024-02-29", "9999-12-31")], "day date")
-    for day, back, month in days.selectExpr("day", date_of_key(date_key("day")), month_of_key(date_key("day"))).collect():
+    key = date_key("day")
+    for day, back, month in days.selectExpr("day", date_of_key(key), month_of_key(key)).collect():
         assert (back, month) == (day, day.isoformat()[:7])
 
 
@@ -89,6 +90,17 @@ def test_ranges_without_an_anchor_are_empty():
     assert NO_DATES.month_starts() == []
 
 
+def test_a_trailing_range_stops_at_the_start_of_the_calendar():
+    assert DateRange.trailing_days(90, date(1, 1, 5)) == DateRange(date.min, date(1, 1, 5))
+
+
+def test_ranges_overlap_if_they_share_a_day():
+    january = DateRange(date(1970, 1, 1), date(1970, 1, 31))
+    assert january.overlaps(DateRange(date(1970, 1, 31), date(1970, 2, 5)))
+    assert not january.overlaps(DateRange(date(1970, 2, 1), date(1970, 2, 5)))
+    assert not january.overlaps(NO_DATES)
+
+
 def test_records_split_back_into_the_fields_they_were_written_from(spark):
     generator = random.Random(2)
     records = [

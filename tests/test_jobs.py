@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ import pytest
 from tallyhouse import ErpDataset, TableStore
 from tallyhouse.cli import main
 from tallyhouse.operators.fingerprint import table_fingerprints
-from tallyhouse.plans import publishing, queries, refresh, warehouse_build
+from tallyhouse.operators.relational import derive
+from tallyhouse.plans import publishing, queries, raw_layer, refresh, warehouse_build
 from tallyhouse.quality.report import CheckReport
 from tallyhouse.quality.views import check_view_invariants, reconcile_report_views
 from tallyhouse.sources.schemas import SOURCE_TABLES, TYPED_TABLES
 from tallyhouse.staging.views import TYPED_TABLE_VIEWS
-from tests.exports import write_table
+from tests.exports import TODAY, write_table
 from tests.support import assert_matches_sql, by_key, sql_result
 
 
@@ -25,7 +27,8 @@ def run(spark):
 
 
 def test_a_flawless_export_passes_from_validation_to_the_reporting_tool(spark, run, flawless, tmp_path):
-    files, raw, warehouse, bi_model, page, report = (tmp_path / name for name in ("csv", "raw", "dw", "bi", "page", "r.json"))
+    files, raw, warehouse, bi_model, page = (tmp_path / name for name in ("csv", "raw", "dw", "bi", "page"))
+    report = tmp_path / "report.json"
 
     assert run("export-csv", "--input", flawless, "--output", files) == 0
     manifest, checks = (json.loads((files / name).read_text()) for name in ("manifest.json", "validation_report.json"))
@@ -44,7 +47,8 @@ def test_a_flawless_export_passes_from_validation_to_the_reporting_tool(spark, r
     [sales_folder] = TableStore(spark, str(bi_model)).current().paths("fact_sales")
     assert spark.read.parquet(f"{sales_folder}/year_month=2024-06").count() == 2
 
-    assert run("publish-page", "--warehouse", warehouse, "--output", page, "--page", "sales", "--only", "warehouse_name", "W1") == 0
+    one_depot = ["--only", "warehouse_name", "W1"]
+    assert run("publish-page", "--warehouse", warehouse, "--output", page, "--page", "sales", *one_depot) == 0
     assert TableStore(spark, str(page)).current()["top_categories"].collect() == [(1, "G1", 40)]
 
 
@@ -54,7 +58,8 @@ def test_failed_checks_are_reported_and_hold_back_the_csv_export(run, awkward, t
 
     report = json.loads((tmp_path / "r.json").read_text())
     failed = sorted(name for name, _, passed in sql_result("validate_source_dataset", awkward)[1] if not passed)
-    assert (report["failed_checks"], report["failed_count"], report["passed_count"]) == (failed, len(failed), 48 - len(failed))
+    assert report["failed_checks"] == failed
+    assert (report["failed_count"], report["passed_count"]) == (len(failed), 48 - len(failed))
 
 
 def test_the_manifest_describes_the_exported_tables(spark, awkward):
@@ -67,6 +72,12 @@ def test_the_manifest_describes_the_exported_tables(spark, awkward):
     assert len({row.dataset_fingerprint for row in manifest}) == 1
 
 
+def test_the_normalized_manifest_counts_each_row_once(spark, awkward):
+    sizes = by_key(queries.export_normalized_csv(spark, awkward), "table_name", "row_count")
+    assert len(sizes) == 19
+    assert (sizes["warehouse"], sizes["sales_invoice_line"], sizes["value_entry"]) == (3, 400, 250)
+
+
 @pytest.mark.parametrize("job", ["validate", "load-raw"])
 def test_an_incomplete_export_is_refused_by_name(run, tmp_path, capsys, job):
     for table in SOURCE_TABLES.keys() - {"value_entry"}:
@@ -87,7 +98,7 @@ def test_published_views_match_their_statements_and_tampering_shows(spark, awkwa
     views = dict(published.tables)
     views["sales_margin_monthly"] = views["sales_margin_monthly"].where("year_month >= '2024-09'")
     views["executive_kpi"] = views["executive_kpi"].where("kpi_id != 'net_sales'")
-    views["inventory_risk_detail"] = views["inventory_risk_detail"].selectExpr("* EXCEPT (risk_signal_count)", "9 AS risk_signal_count")
+    views["inventory_risk_detail"] = derive(views["inventory_risk_detail"], risk_signal_count="9")
     noticed = set(CheckReport.run(reconcile_report_views(views), check_view_invariants(views)).failed_names)
     assert noticed - set(published.report.failed_names) >= {
         "sales_margin_monthly:net_sales",
@@ -97,7 +108,9 @@ def test_published_views_match_their_statements_and_tampering_shows(spark, awkwa
     }
 
 
-def test_a_refresh_that_dies_among_the_facts_resumes_without_redoing_the_rest(spark, awkward, awkward_warehouse, tmp_path, monkeypatch):
+def test_a_refresh_that_dies_among_the_facts_resumes_without_redoing_the_rest(
+    spark, awkward, awkward_warehouse, tmp_path, monkeypatch
+):
     nightly = refresh.Refresh(ErpDataset.from_parquet(spark, awkward), str(tmp_path), "night-1")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse_build, "reconcile_star_schema", lambda *tables: 1 / 0)
@@ -109,7 +122,8 @@ def test_a_refresh_that_dies_among_the_facts_resumes_without_redoing_the_rest(sp
     report = nightly.run()
     warehouse = nightly.store("warehouse").current()
     assert warehouse.paths("dim_customer") == customers
-    assert [row.passed for row in warehouse_build.compare_builds(warehouse, awkward_warehouse.tables).collect()] == [True] * 9
+    compared = warehouse_build.compare_builds(warehouse, awkward_warehouse.tables)
+    assert [row.passed for row in compared.collect()] == [True] * 9
     assert_matches_sql(nightly.store("kpis").current()["kpi_reference"], "kpi_reference", awkward)
 
     assert nightly.run() == report
@@ -117,6 +131,23 @@ def test_a_refresh_that_dies_among_the_facts_resumes_without_redoing_the_rest(sp
     assert sorted(path.stem for path in Path(tmp_path, "runs", "night-1").glob("[a-z]*.json")) == sorted(refresh.STAGES)
 
 
+def test_a_resumed_refresh_stays_with_its_own_delivery(spark, flawless, empty, tmp_path):
+    nightly = refresh.Refresh(ErpDataset.from_parquet(spark, flawless), str(tmp_path), "night-1")
+    nightly.run(stop_after="dimensions")
+    raw_layer.load_raw_layer(ErpDataset.from_parquet(spark, empty), nightly.store("raw"))
+    nightly.run()
+    assert_matches_sql(nightly.store("kpis").current()["kpi_reference"], "kpi_reference", flawless)
+
+
+def test_the_raw_layer_holds_repeated_rows_once(export, erp_of, store):
+    export.rows["value_entry"] += [export.add("value_entry", cost_amount_actual=1.5, entry_type="é😀")] * 2
+    loaded, counts = raw_layer.load_raw_layer(erp_of(export), store)
+    [values] = raw_layer.describe_raw_layer(loaded.tables, counts).where("table_name = 'value_entry'").collect()
+    text_length = sum(len(value) for value in export.rows["value_entry"][0].values() if isinstance(value, str))
+    assert values[1:] == (3, 1, 0, text_length, Decimal("1.5"), TODAY, TODAY)
+    assert not [name for name in loaded.report.failed_names if name.endswith(":row_count")]
+
+
 def test_a_planned_stop_gives_the_same_kpis(spark, sample):
     assert_matches_sql(queries.refresh_with_restart(spark, sample), "kpi_reference", sample)
 

@@ -12,7 +12,8 @@ from tallyhouse.operators.fingerprint import dataset_fingerprint, table_fingerpr
 from tallyhouse.operators.hierarchy import ancestor_chains
 from tallyhouse.operators.ranking import dense_ranks, number_rows, top_rows
 from tallyhouse.operators.relational import constant_rows, latest_by
-from tests.support import by_key, settings
+from tallyhouse.operators.salting import find_hot_keys, salted_distinct, salted_join
+from tests.support import assert_same_rows, by_key, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
 
@@ -34,7 +35,12 @@ def test_text_is_numbered_in_code_point_order(spark):
 def test_dense_ranks_share_ties_and_put_nulls_last(spark):
     generator = random.Random(3)
     rows = [
-        {"kind": generator.choice("ab"), "id": index, "x": generator.randint(-40, 40), "y": generator.choice([None, 0.0, 0.0, 0.5, -1.0])}
+        {
+            "kind": generator.choice("ab"),
+            "id": index,
+            "x": generator.randint(-40, 40),
+            "y": generator.choice([None, 0.0, 0.0, 0.5, -1.0]),
+        }
         for index in range(1500)
     ]
     rows.append({"kind": "alone", "id": 0, "x": 1, "y": None})
@@ -53,15 +59,30 @@ def test_dense_ranks_share_ties_and_put_nulls_last(spark):
 def test_top_rows_break_ties_by_name(spark):
     rows = spark.range(100).selectExpr("id % 2 AS side", "id div 10 AS score", "string(id) AS name")
     assert by_key(top_rows(rows, 3, "score", ["name"]), "rank", "name") == {1: "90", 2: "91", 3: "92"}
-    assert by_key(top_rows(rows, 2, "score", ["name"], ["side"]), "name", "rank") == {"90": 1, "92": 2, "91": 1, "93": 2}
+    per_side = top_rows(rows, 2, "score", ["name"], ["side"])
+    assert by_key(per_side, "name", "rank") == {"90": 1, "92": 2, "91": 1, "93": 2}
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    rows = [{"k": 1, "day": 1, "n": 9, "v": "old"}, {"k": 1, "day": 2, "n": 1, "v": "older"}, {"k": 1, "day": 2, "n": 2}]
+    rows = [
+        {"k": 1, "day": 1, "n": 9, "v": "oldest"},
+        {"k": 1, "day": 2, "n": 1, "v": "old"},
+        {"k": 1, "day": 2, "n": 2},
+    ]
     latest = latest_by(constant_rows(spark, rows, "k int, day int, n int, v string"), ["k"], ["day", "n"])
     assert latest.collect() == [(1, 2, 2, None)]
 
 
+def test_salting_finds_the_hot_key_and_changes_no_result(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
+    table = spark.range(100).selectExpr("id AS key", "-id AS value")
+    hot = find_hot_keys(rows, "key", min_rows=100)
+    assert hot == [7]
+    assert_same_rows(salted_join(rows, table, "key", hot, "id").collect(), rows.join(table, "key").collect())
+    keys = rows.select("key")
+    assert_same_rows(salted_distinct(keys, "key", hot).collect(), keys.distinct().collect())
+
+
 def test_ancestors_are_found_at_any_depth_and_cycles_end(spark):
     parents = {f"deep{index}": f"deep{index - 1}" for index in range(140)}
     parents |= {"self": "self", "a": "b", "b": "c", "c": "a", "tail": "a", "tip": "tail", "root": None}

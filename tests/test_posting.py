@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
@@ -23,7 +22,8 @@ from tests.support import assert_same_rows
 
 def test_invoice_lines_add_up_to_their_header_to_the_cent(export, erp_of, store):
     line = export.order(shipped_quantity="2.5", invoiced_quantity=1, unit_price="0.67", line_discount_pct=50)
-    export.add("sales_order_line", sales_order_id=line["sales_order_id"], line_no=20000, shipped_quantity=1, unit_price=2)
+    order = line["sales_order_id"]
+    export.add("sales_order_line", sales_order_id=order, line_no=20000, shipped_quantity=1, unit_price=2)
     export.order(shipped_quantity=1, invoiced_quantity=1, unit_price=99)
     posted = post_invoices(erp_of(export), store)
 
@@ -35,7 +35,8 @@ def test_invoice_lines_add_up_to_their_header_to_the_cent(export, erp_of, store)
 
 def test_only_possible_returns_are_credited_with_their_share_of_the_discount(export, erp_of, store):
     invoice = export.sale(net=29, discount=1, quantity=3, unit_price=10)
-    for key, number, quantity in [("granted", invoice, 2), ("too many", invoice, 4), ("none", invoice, 0), ("lost", "?", 1)]:
+    requests = [("granted", invoice, 2), ("too many", invoice, 4), ("none", invoice, 0), ("lost", "?", 1)]
+    for key, number, quantity in requests:
         export.record("return_request", f"{key},{number},10000,2024-08-01,{quantity},BROKEN,scrap")
     posted = post_credit_memos(erp_of(export), store)
 
@@ -69,9 +70,11 @@ def test_documents_are_posted_and_valued_once(spark, unposted, erp_of, store):
     books = editions[1]
     assert books.number == editions[0].number
 
-    valued = books[ledger.LEDGER].where("entry_no > 41").join(books[ledger.VALUES], ["inventory_ledger_entry_id", "entry_type"])
+    posted = books[ledger.LEDGER].where("entry_no > 41")
+    valued = posted.join(books[ledger.VALUES], ["inventory_ledger_entry_id", "entry_type"])
+    columns = ["entry_no", "value_entry_no", "entry_type", "warehouse_id", "quantity", "cost_amount_actual"]
     assert_same_rows(
-        valued.select("entry_no", "value_entry_no", "entry_type", "warehouse_id", "quantity", "cost_amount_actual").collect(),
+        valued.select(columns).collect(),
         [
             (42, 8, "purchase_receipt", "W1", 10, 9),
             (43, 9, "sale", "W1", -3, Decimal("3.02")),
@@ -102,7 +105,9 @@ def test_a_new_snapshot_replaces_the_old_and_covers_idle_positions(export, erp_o
     export.add("inventory_ledger_entry", quantity=5)
     export.order(outstanding_quantity=7)
     snapshot = post_inventory_balance(erp_of(export), store)["inventory_balance"]
-    assert_same_rows(snapshot.collect(), [("IB-P1-W1", "P1", "W1", TODAY, 5, 7, -2), ("IB-P1-W2", "P1", "W2", TODAY, 0, 0, 0)])
+    assert_same_rows(
+        snapshot.collect(), [("IB-P1-W1", "P1", "W1", TODAY, 5, 7, -2), ("IB-P1-W2", "P1", "W2", TODAY, 0, 0, 0)]
+    )
 
 
 def test_the_write_off_leaves_the_most_reserved_position_one_short(export, erp_of):
@@ -123,7 +128,8 @@ def test_rescaled_documents_meet_the_target_and_keep_their_quantities(spark, sam
 
 
 @pytest.mark.parametrize(
-    ("annual_revenue", "factor", "price"), [(4, Fraction(1, 30), "0.01"), (40, Fraction(1, 3), "0.05"), (148_140, Fraction("1234.5"), "185.18")]
+    ("annual_revenue", "factor", "price"),
+    [(4, Fraction(1, 30), "0.01"), (40, Fraction(1, 3), "0.05"), (148_140, Fraction("1234.5"), "185.18")],
 )
 def test_half_a_cent_rounds_up_whatever_the_factor(export, erp_of, store, annual_revenue, factor, price):
     export.order(unit_price="0.15")

@@ -12,7 +12,7 @@ from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.relational import constant_rows
 from tallyhouse.reports import customers_products, formatting, sales
 from tallyhouse.reports.pages import PAGES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 FILTERS = FilterContext(DateRange(date(2024, 2, 1), date(2024, 12, 15))).excluding(
     customer_group="trade", warehouse_name="Uplands Depot"
@@ -38,7 +38,8 @@ def test_the_warehouse_and_the_export_give_the_same_page(spark, stored, awkward,
 
 def test_precomputed_selections_equal_filtering(stored):
     only_bolts = FilterContext().only(category_name="Bolts")
-    rankings = customers_products.rankings_per_category(stored).where("category_name = 'Bolts' AND visual = 'top_customers'")
+    rankings = customers_products.rankings_per_category(stored)
+    rankings = rankings.where("category_name = 'Bolts' AND visual = 'top_customers'")
     filtered = customers_products.top_customers(stored, only_bolts).collect()
     assert filtered
     assert_same_rows(rankings.drop("category_name", "visual").collect(), filtered)
@@ -53,6 +54,14 @@ def test_stock_pages_keep_only_product_and_warehouse_filters():
     assert PAGES["margin"].carry_over(FILTERS) == FILTERS
 
 
+def test_a_page_highlights_the_worst_of_its_exceptions(export, model_of):
+    for name, net, cost in [("sound", 1000, 100), ("weak", 100, 60), ("weakest", 100, 90)]:
+        export.customer(name)
+        export.sale(net=net, cost=cost, customer_id=name)
+    table = PAGES["margin"].answer(model_of(export))["customer_attention"]
+    assert by_key(table, "customer_name", "low_margin_attention") == {"weak": False, "weakest": True}
+
+
 def test_a_month_without_sales_stays_in_the_trend(export, model_of):
     export.sale(net=10, day=date(2023, 5, 2))
     export.sale(net=30)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse import DateRange, ErpDataset, FilterContext, SemanticModel, evaluate
+from tallyhouse import DateRange, ErpDataset, FilterContext, SemanticModel, drill_levels, evaluate
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.relational import derive, lookup, summarize
@@ -24,6 +24,7 @@ LIKE_A_LARGE_TABLE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
+UNABRIDGED_PLANS = {"spark.sql.maxMetadataStringLength": "4000"}
 SPRING = FilterContext(DateRange(date(2024, 3, 1), date(2024, 5, 31)))
 
 
@@ -59,8 +60,9 @@ def test_a_ranking_discards_rows_before_its_shuffle(spark):
 
 
 def test_a_report_on_the_warehouse_reads_only_its_dates_columns_and_dimensions(spark, awkward_warehouse):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(evaluate(SemanticModel.stored(awkward_warehouse.tables), ["net_sales"], ["category_name"], SPRING))
+    model = SemanticModel.stored(awkward_warehouse.tables)
+    with settings(spark, UNABRIDGED_PLANS):
+        plan = final_plan(evaluate(model, ["net_sales"], ["category_name"], SPRING))
     assert "GreaterThanOrEqual(date_key,20240301)" in plan
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "date_key:int,product_key:bigint,net_sales_signed:decimal(18,4)",
@@ -69,19 +71,40 @@ def test_a_report_on_the_warehouse_reads_only_its_dates_columns_and_dimensions(s
 
 
 def test_a_report_on_an_export_pushes_its_dates_down_and_skips_unused_costs(spark, awkward):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(evaluate(SemanticModel.from_parquet(spark, awkward), ["net_sales"], ["category_name"], SPRING))
+    model = SemanticModel.from_parquet(spark, awkward)
+    with settings(spark, UNABRIDGED_PLANS):
+        plan = final_plan(evaluate(model, ["net_sales"], ["category_name"], SPRING))
     assert plan.count("GreaterThanOrEqual(posting_date,2024-03-01)") == 2
     assert not re.search("value_entry|discount_amount|customer_name", plan)
 
 
 def test_a_period_prunes_the_lines_and_costs_that_have_no_date_of_their_own(spark, sample):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
+    with settings(spark, UNABRIDGED_PLANS):
         plan = final_plan(evaluate(SemanticModel.from_parquet(spark, sample), ["gross_profit"], context=SPRING))
     assert re.search(r"sales_invoice_line.parquet.*PushedFilters: .*GreaterThanOrEqual\(sales_invoice_id,", plan)
     assert re.search(r"value_entry.parquet.*PushedFilters: .*GreaterThanOrEqual\(document_no,", plan)
 
 
+def test_a_large_dimension_is_joined_to_totals_and_not_to_the_fact(spark, awkward_warehouse):
+    model = SemanticModel.stored(awkward_warehouse.tables)
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        plan = final_plan(evaluate(model, ["net_sales"], drill_levels("customer_group", "customer_name")))
+    assert re.search(r"(?s)Expand .*Join.*HashAggregate\(keys=\[customer_key#\d+L\], functions=\[partial_sum", plan)
+
+
+def test_small_dimensions_cause_no_shuffle_of_the_fact(spark, sample):
+    plan = final_plan(evaluate(SemanticModel.from_parquet(spark, sample), ["ordered_net_value"], ["category_name"]))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["category_name"]
+
+
+def test_stock_screens_read_only_the_days_that_can_change_them(spark, sample):
+    model = SemanticModel.from_parquet(spark, sample)
+    with settings(spark, UNABRIDGED_PLANS):
+        plan = final_plan(evaluate(model, ["slow_moving_inventory_value", "excess_inventory_value"]))
+    assert f"GreaterThanOrEqual(posting_date,{model.snapshot_dates.first - timedelta(days=89)})" in plan
+    assert not re.search("value_entry|sales_order_line|sales_credit_memo_line", plan)
+
+
 def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
     pinned = pin(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert spark.conf.get("spark.checkpoint.dir") in pinned.getCheckpointFile().get()

@@ -7,10 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse import MONTH, DateRange, FilterContext, SemanticModel, drill_levels, evaluate
+from tallyhouse import MONTH, QUARTER, YEAR, DateRange, FilterContext, SemanticModel, drill_levels, evaluate
 from tallyhouse.operators.relational import constant_rows
 from tallyhouse.semantic.catalog import KPIS
-from tallyhouse.semantic.inventory_views import inventory_position
+from tallyhouse.semantic.inventory_views import inventory_by_category, inventory_position, inventory_risk_detail
 from tallyhouse.semantic.kpis import kpi_display, kpi_lineage, kpi_reference, kpis_in_context
 from tallyhouse.semantic.sales_views import ExceptionThresholds, entity_totals, sales_margin_exceptions
 from tests.exports import TODAY
@@ -44,6 +44,30 @@ def test_stock_screens_at_their_boundaries(export, model_of):
     )
 
 
+def test_an_old_count_is_judged_by_the_sales_before_its_own_day(export, model_of):
+    counted = TODAY - timedelta(days=400)
+    export.add("inventory_balance")
+    for product, on_hand, idle_days in [("sold before the count", 1, 89), ("idle before the count", 10, 90)]:
+        export.product(product)
+        export.add("inventory_balance", product_id=product, on_hand_quantity=on_hand, snapshot_date=counted)
+        export.sale(product_id=product, cost=5, day=counted - timedelta(days=idle_days))
+    model = model_of(export)
+
+    assert evaluate(model, ["slow_moving_inventory_value"]).collect() == [(10,)]
+    by_category = inventory_by_category(model).select("slow_moving_inventory_value", "trailing_365d_cogs")
+    assert by_category.collect() == [(10, 0)]
+
+
+def test_positions_pinned_without_turnover_still_give_it_on_request(export, model_of):
+    export.add("inventory_balance", on_hand_quantity=4)
+    for cost, age in [(6, 364), (100, 365)]:
+        export.sale(cost=cost, day=TODAY - timedelta(days=age))
+    model = model_of(export)
+    model.pin_positions()
+    detail = inventory_risk_detail(model).select("days_since_last_positive_sale", "position_inventory_turnover")
+    assert detail.collect() == [(364, 1.5)]
+
+
 def test_control_figures_and_report_figures_differ_where_the_catalog_says(export, model_of):
     export.customer("gets only free goods")
     export.sale(net=100, cost=60, day=date(2024, 1, 31))
@@ -108,6 +132,17 @@ def test_months_get_their_prior_year_and_the_same_stock(export, model_of):
     assert_same_rows(months.collect(), [(date(2024, 2, 1), 30, None, 5), (date(2024, 3, 1), 40, 20, 5)])
 
 
+def test_quarters_and_years_compare_like_with_like(export, model_of):
+    for net, day in [(10, date(2023, 2, 1)), (500, date(2023, 11, 1)), (15, date(2024, 1, 5)), (15, date(2024, 3, 5))]:
+        export.sale(net=net, day=day)
+    model, first_half = model_of(export), FilterContext(DateRange(date(2024, 1, 1), TODAY))
+    measures = ["net_sales", "sales_growth", "active_customers"]
+
+    quarters = evaluate(model, measures, [QUARTER], first_half, keep_empty=True)
+    assert_same_rows(quarters.collect(), [(date(2024, 1, 1), 30, 2.0, 1), (date(2024, 4, 1), 0, None, 0)])
+    assert evaluate(model, measures, [YEAR], first_half).collect() == [(date(2024, 1, 1), 30, 2.0, 1)]
+
+
 def test_orders_can_be_dated_by_their_promise(export, model_of):
     export.order(day=date(2024, 5, 30), promised_delivery_date=date(2024, 6, 2))
     model = model_of(export)
@@ -137,7 +172,8 @@ def test_display_texts(spark):
         ("stock_coverage_days", 0, "0.0"),
         ("average_order_value", None, None),
     ]
-    rows = constant_rows(spark, ({"kpi_id": kpi, "numeric_value": value} for kpi, value, _ in cases), "kpi_id string, numeric_value double")
+    values = ({"kpi_id": kpi, "numeric_value": value} for kpi, value, _ in cases)
+    rows = constant_rows(spark, values, "kpi_id string, numeric_value double")
     assert by_key(kpi_display(rows), "kpi_id", "display_text") == {kpi: text for kpi, _, text in cases}
 
 

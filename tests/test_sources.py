@@ -22,11 +22,14 @@ MASTER_HEADER = "master_id,entity,master_code,master_name,region_code,parent_id,
 
 def test_any_text_survives_csv(spark, erp_of, tmp_path):
     generator, export = random.Random(4), Export()
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "é", "😀", "\ufeff", "\x00", "\x1a", "\u2028", "null", "\\N"]
+    pieces = [
+        "a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "é", "😀", "\ufeff", "\x00", "\x1a", "\u2028", "null",
+        "\\N",
+    ]
     for index in range(1500):
         first, middle = ("".join(generator.choices(pieces, k=generator.randint(1, 5))) for _ in range(2))
         created = datetime(2024, 3, 31, 2, 30, 0, index)
-        export.add("sales_order_header", sales_order_id=first, status=middle, created_at=created, order_date=date(1, 1, 1))
+        export.add("sales_order_header", sales_order_id=first, status=middle, created_at=created, order_date=date.min)
         export.add("inventory_ledger_entry", transfer_pair_id=middle, quantity="-99999999999999.9999")
     export.add("sales_order_header", status="long " * 20_000, customer_id=None)
     erp = erp_of(export)
@@ -38,14 +41,16 @@ def test_any_text_survives_csv(spark, erp_of, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_empty_csv_text_loads_as_null(spark, tmp_path, line_end):
-    (tmp_path / "master_record.csv").write_bytes(f'{MASTER_HEADER}{line_end}W1,warehouse, 1,"a\nb","",,True{line_end}'.encode())
+    text = f'{MASTER_HEADER}{line_end}W1,warehouse, 1,"a\nb","",,True{line_end}'
+    (tmp_path / "master_record.csv").write_bytes(text.encode())
     table = ErpDataset.from_csv(spark, str(tmp_path), line_end).table("master_record")
     assert table.collect() == [("W1", "warehouse", " 1", "a\nb", None, None, True)]
 
 
 # Corrupted files, made up for the test.
 @pytest.mark.parametrize(
-    "text", [f"{MASTER_HEADER}\nW1,warehouse,1,a,,,perhaps\n", MASTER_HEADER.replace("entity", "kind") + "\nW1,w,1,a,,,true\n"]
+    "text",
+    [f"{MASTER_HEADER}\nW1,warehouse,1,a,,,perhaps\n", MASTER_HEADER.replace("entity", "kind") + "\nW1,w,1,a,,,true\n"],
 )
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
     (tmp_path / "master_record.csv").write_text(text)
@@ -91,7 +96,9 @@ def test_each_record_gets_the_first_status_that_applies(erp_of, store):
         [("V1", "L-1", 'Newest, "Ltd"', "DK", 7, True), ("V2", "L-2", " Same night and later ", "DK", -7, False)],
     )
     assert tables["warehouse_transfer_line"].collect() == [("V1", "T1", 1, "P1", Decimal("1.5"))]
-    assert tables["customer"].collect() == [("C1", "A-1", "Name", None, "DK", None, None, "NET10", False, date(2024, 2, 29))]
+    assert tables["customer"].collect() == [
+        ("C1", "A-1", "Name", None, "DK", None, None, "NET10", False, date(2024, 2, 29))
+    ]
 
 
 def test_readers_see_a_draft_only_once_it_is_published(spark, store):

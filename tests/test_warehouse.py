@@ -6,7 +6,8 @@ from datetime import date
 
 import pytest
 
-from tallyhouse import ErpDataset
+from tallyhouse import DateRange, ErpDataset
+from tallyhouse.operators.relational import derive
 from tallyhouse.plans.warehouse_build import build_star_schema, compare_builds
 from tallyhouse.quality.layers import reconcile_star_schema
 from tallyhouse.quality.report import CheckReport
@@ -60,10 +61,17 @@ def test_lines_that_miss_the_fact_are_listed_with_the_first_reason(export, erp_o
 
 
 def test_stock_value_follows_the_goods_and_not_the_sign_of_the_cost(export, erp_of):
-    cases = [("sale", -1, 7, -7), ("transfer_out", -1, -7, -7), ("sales_return", 1, -7, 7), ("sales_return", 0, -7, 0), ("SALE", -1, 7, 0)]
+    cases = [
+        ("sale", -1, 7, -7),
+        ("transfer_out", -1, -7, -7),
+        ("sales_return", 1, -7, 7),
+        ("sales_return", 0, -7, 0),
+        ("SALE", -1, 7, 0),
+    ]
     expected = {}
     for entry_type, quantity, cost, value in cases:
-        link = export.add("inventory_ledger_entry", entry_type=entry_type, quantity=quantity)["inventory_ledger_entry_id"]
+        entry = export.add("inventory_ledger_entry", entry_type=entry_type, quantity=quantity)
+        link = entry["inventory_ledger_entry_id"]
         export.add("value_entry", inventory_ledger_entry_id=link, cost_amount_actual=cost)
         expected[link] = value
     movements = LiveStar(erp_of(export)).rows(MOVEMENTS, MOVEMENTS.cost_columns)
@@ -76,6 +84,26 @@ def test_the_latest_sales_date_ignores_recent_lines_that_do_not_resolve(export,
     assert LiveStar(erp_of(export)).latest_sales_date() == date(2023, 1, 5)
 
 
+@pytest.mark.parametrize(("product", "latest"), [("P1", date(2024, 8, 3)), ("unknown", date(2024, 6, 1))])
+def test_a_credit_after_the_last_invoice_is_the_latest_sale_if_it_resolves(export, erp_of, product, latest):
+    export.credit(export.sale(day=date(2024, 6, 1)), day=date(2024, 8, 3), product_id=product)
+    assert LiveStar(erp_of(export)).latest_sales_date() == latest
+
+
+def test_a_period_keeps_exactly_its_lines_when_documents_are_numbered_out_of_sequence(export, erp_of):
+    days = [date(2024, month, day) for day in (20, 5) for month in (3, 1, 4, 2, 6, 5)]
+    for net, day in enumerate(days, start=1):
+        export.credit(export.sale(net=net, cost=net, day=day), net=net, day=day)
+    star, period = LiveStar(erp_of(export)), DateRange(date(2024, 2, 10), date(2024, 4, 10))
+
+    kept = star.within(SALES, star.rows(SALES, ["cogs_signed"]), SALES.date, [period])
+    amounts = [net for net, day in enumerate(days, start=1) if period.first <= day <= period.last]
+    assert_same_rows(
+        kept.select("net_sales_signed", "cogs_signed").collect(),
+        [(net, net) for net in amounts] + [(-net, 0) for net in amounts],
+    )
+
+
 def test_the_calendar_keeps_a_day_that_the_session_time_zone_skipped(spark, export, erp_of):
     export.order(day=date(2011, 12, 29), promised_delivery_date=date(2012, 1, 1))
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
@@ -94,7 +122,7 @@ def test_reconciliation_passes_a_sound_warehouse_and_notices_tampering(spark, fl
     assert (len(built.report.checks), built.report.failed_names) == (17, [])
 
     tables = dict(built.tables)
-    tables["fact_sales"] = tables["fact_sales"].selectExpr("* EXCEPT (product_key, cogs_signed)", "9L AS product_key", "0 AS cogs_signed")
+    tables["fact_sales"] = derive(tables["fact_sales"], product_key="9L", cogs_signed="0")
     tables["fact_inventory_movement"] = tables["fact_inventory_movement"].where("entry_type != 'sale'")
     assert CheckReport.run(reconcile_star_schema(erp, tables)).failed_names == [
         "fact_inventory_movement:quantity",
