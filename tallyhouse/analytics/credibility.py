@@ -37,7 +37,7 @@ class RateModel:
     ) -> RateModel:
         """Learn ``rate`` from the named ``factors`` (expressions, coarse before fine) and save the model."""
         draft = store.draft()
-        overall_rate = rows.selectExpr(f"coalesce(avg(double({rate})), 0D)").first()[0]
+        overall_rate = rows.selectExpr(f"least(greatest(avg(double({rate})), 0D), 1D)").first()[0]
         kept: list[dict[str, Any]] = []
         for name, level in factors.items():
             so_far = cls(draft, overall_rate, relative, kept)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import year_month
 from tallyhouse.functions.money import or_zero, sum_of, total
-from tallyhouse.operators.relational import lookup, summarize
+from tallyhouse.operators.relational import derive, lookup, summarize
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.staging.views import sales_order_lines
@@ -28,17 +28,15 @@ def stock_roll_forward(model: SemanticModel) -> DataFrame:
         value_movement=sum_of("inventory_value_movement_signed"),
     )
     so_far = f"OVER (PARTITION BY {', '.join(position)} ORDER BY month_start ROWS UNBOUNDED PRECEDING)"
-    change = total("inbound_quantity - outbound_quantity")
-    closing = total(f"sum({change}) {so_far}")
-    return months.selectExpr(
-        *position,
-        f"{year_month('month_start')} AS year_month",
-        f"{total(f'{closing} - {change}')} AS opening_quantity",
-        "inbound_quantity",
-        "outbound_quantity",
-        f"{closing} AS closing_quantity",
-        "value_movement",
-        f"{total(f'sum(value_movement) {so_far}')} AS closing_value",
+    closed = derive(
+        months,
+        closing_quantity=total(f"sum(inbound_quantity - outbound_quantity) {so_far}"),
+        closing_value=total(f"sum(value_movement) {so_far}"),
+    )
+    opening = total("closing_quantity - inbound_quantity + outbound_quantity")
+    return derive(closed, year_month=year_month("month_start"), opening_quantity=opening).selectExpr(
+        *position, "year_month", "opening_quantity", "inbound_quantity", "outbound_quantity", "closing_quantity",
+        "value_movement", "closing_value",
     )
 
 
@@ -61,26 +59,25 @@ def order_to_return_trace(erp: ErpDataset) -> DataFrame:
     billed = summarize(
         lookup(lines, headers, ["sales_invoice_id"]),
         [*order_line, *invoice_line],
-        quantity="sum(quantity)",
-        net="sum(net_line_amount)",
+        billed_quantity="sum(quantity)",
+        billed_net="sum(net_line_amount)",
         posting_date="min(posting_date)",
     )
-    credited = summarize(credits, invoice_line, returned="sum(return_quantity)", credited="sum(net_credit_amount)")
+    credited = summarize(
+        credits, invoice_line, returned_quantity="sum(return_quantity)", credited_net="sum(net_credit_amount)"
+    )
+    figures = ["billed_quantity", "billed_net", "returned_quantity", "credited_net"]
     outcomes = summarize(
         lookup(billed, credited, invoice_line, "left"),
         order_line,
-        **{name: f"sum({name})" for name in ("quantity", "net", "returned", "credited")},
+        **{name: sum_of(name) for name in figures},
         first_invoice_date="min(posting_date)",
     )
-    realized = total(f"{or_zero('net')} - {or_zero('credited')}")
-    return lookup(sales_order_lines(erp), outcomes, order_line, "left").selectExpr(
-        "sales_order_line_id",
-        *order_line,
-        f"{or_zero('quantity')} AS billed_quantity",
-        f"{or_zero('net')} AS billed_net",
-        f"{or_zero('returned')} AS returned_quantity",
-        f"{or_zero('credited')} AS credited_net",
+    traced = lookup(sales_order_lines(erp), outcomes, order_line, "left")
+    realized = total("billed_net - credited_net")
+    return derive(traced, **{name: or_zero(name) for name in figures}).selectExpr(
+        "sales_order_line_id", *order_line, *figures,
         f"{realized} AS realized_net",
         "first_invoice_date",
-        f"{or_zero('quantity')} != invoiced_quantity AS billing_mismatch",
+        "billed_quantity != invoiced_quantity AS billing_mismatch",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analytics.credibility import RateModel
 from tallyhouse.functions.calendar import DateRange
 from tallyhouse.functions.money import ratio
-from tallyhouse.operators.execution import pin
+from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import lookup
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.sources.dataset import ErpDataset
@@ -34,7 +34,7 @@ _BUYER_AND_GOODS = ("customer_id", "customer_group", "product_category_id")
 
 def split_by_date(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earlier lines to learn from, and those of the latest ``RECENT_DAYS`` days to score."""
-    lines = pin(lines)
+    lines = pin_as_table(lines)
     latest = lines.selectExpr("max(posting_date)").first()[0]
     is_recent = DateRange.trailing_days(RECENT_DAYS, latest).contains("posting_date")
     return lines.where(f"NOT {is_recent}"), lines.where(is_recent)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -67,6 +68,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.job(spark or create_session(), args) or 0
     except MissingEntityError as refusal:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import shared_folder
+from tallyhouse.session import scratch_folder, shared_folder
 
 T = TypeVar("T")
 
@@ -23,6 +23,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Pin ``rows`` as Parquet, for readers that each need only some of the columns or partitions."""
+    path = scratch_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
 def pin_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Pin several frames side by side."""
     return concurrently(spark, {name: partial(pin, rows) for name, rows in frames.items()})
@@ -31,16 +38,15 @@ def pin_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, D
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent actions at the same time, so that small jobs fill the gaps of large ones.
 
-    The actions inherit the caller's job group and scheduler pool. The first failure is raised after
-    all of them have ended.
+    The actions inherit the caller's job group and scheduler pool, and their Spark jobs are described
+    by their names. The first failure is raised after all of them have ended.
     """
 
-    def in_session(action: Callable[[], T]) -> T:
+    def run(name: str) -> T:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        return action()
+        spark.sparkContext.setJobDescription(name)
+        return actions[name]()
 
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(in_session), action) for name, action in actions.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in actions}
     return {name: future.result() for name, future in running.items()}

@@ -25,10 +25,12 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column], after
     """
     placed = pin(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     partition = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    sizes = dict(summarize(placed, [partition], size="count(*)").collect()) if placed.rdd.getNumPartitions() > 1 else {}
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_numbers = f"array({', '.join(f'{offset}L' for offset in offsets)})"
     position = f"(_slot & {(1 << _POSITION_BITS) - 1}L)"
+    partitions = placed.rdd.getNumPartitions()
+    sizes = dict(summarize(placed, [partition], size="count(*)").collect()) if partitions > 1 else {}
+    offsets = accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=after + 1)
+    # As one piece of text the list stays a single literal, even for a hundred thousand partitions.
+    first_numbers = f"CAST(split('{','.join(map(str, offsets))}', ',') AS array<bigint>)"
     return placed.selectExpr(f"{first_numbers}[{partition}] + {position} AS {name}", "* EXCEPT (_slot)")
 
 
@@ -39,11 +41,13 @@ def dense_ranks(rows: DataFrame, within: str, identity: str, ranks: Mapping[str,
     A window would sort each such group in one task. Instead, the distinct values of all measures
     are numbered in one distributed sort, and each row looks its values up.
     """
+
+    def alone(measure: str) -> str:
+        """A struct with a field per measure and only this one filled, so that all types fit one column."""
+        return f"struct({', '.join(f'IF({other == measure}, {other}, NULL)' for other in ranks.values())})"
+
     contest = [within, "_measure"]
-    entries = ", ".join(
-        "struct(" + ", ".join(f"IF({other == name}, {measure}, NULL)" for other, measure in ranks.items()) + ")"
-        for name in ranks
-    )
+    entries = ", ".join(map(alone, ranks.values()))
     values = rows.selectExpr(within, identity, f"posexplode(array({entries})) AS (_measure, _value)")
     numbered = number_rows(values.drop(identity).distinct(), "_number", [*contest, F.desc("_value")])
     places = lookup(numbered, summarize(numbered, contest, _first="min(_number)"), contest)

@@ -48,9 +48,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     The key columns must have the same types on both sides.
     """
-    key_hash = F.expr(_hash_of(on))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+    renamed = [f"_matched_{name}" for name in on]
+    pairs = [(f"xxhash64({', '.join(on)})", f"xxhash64({', '.join(renamed)})"), *zip(on, renamed)]
+    same_key = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in pairs))
+    return rows.join(table.withColumnsRenamed(dict(zip(on, renamed))), same_key, how).drop(*renamed)
 
 
 def with_overall(rows: DataFrame, one_row: DataFrame, name: str = "overall") -> DataFrame:
@@ -78,12 +79,7 @@ def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
-    """Spark has to sort for this aggregate, which is quickest with the key's hash in front."""
     columns = rows.columns
     others = ", ".join(name for name in columns if name not in key)
-    best = summarize(rows, [_hash_of(key), *key], _best=f"{choose}(struct({others}), struct({', '.join(order)}))")
+    best = summarize(rows, key, _best=f"{choose}(struct({others}), struct({', '.join(order)}))")
     return best.selectExpr(*(name if name in key else f"_best.{name}" for name in columns))
-
-
-def _hash_of(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(key)})"

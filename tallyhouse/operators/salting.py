@@ -40,9 +40,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence,
 
 
 def salted_distinct(rows: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
-    """One row per key. The copies of a hot key are first thinned out to one per lane."""
+    """One row per key. The copies of a hot key are first thinned out to one per lane.
+
+    The lane follows from the task that read a copy, so a retried task sends it the same way.
+    """
     if hot_keys:
         is_hot = F.coalesce(F.col(key).isin(list(hot_keys)), F.lit(False))
-        dealt = rows.where(is_hot).withColumn("_lane", F.floor(F.rand() * _LANES))
+        dealt = rows.where(is_hot).withColumn("_lane", F.spark_partition_id() % _LANES)
         rows = rows.where(~is_hot).unionByName(dealt.dropDuplicates([key, "_lane"]).drop("_lane"))
     return rows.dropDuplicates([key])

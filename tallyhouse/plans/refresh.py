@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ from tallyhouse.sources.store import Edition, TableStore
 
 STAGES = ("raw", "dimensions", "warehouse", "kpis")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -51,10 +54,16 @@ class Refresh:
 
     def run(self, stop_after: str = STAGES[-1]) -> CheckReport:
         """Do the unfinished stages through ``stop_after``, and return the checks of all stages so far."""
-        work = dict(zip(STAGES, [self._load_raw, self._write_dimensions, self._publish_warehouse, self._publish_kpis]))
+        work = {
+            "raw": self._load_raw,
+            "dimensions": self._write_dimensions,
+            "warehouse": self._publish_warehouse,
+            "kpis": self._publish_kpis,
+        }
         finished = self.finished_stages()
         checks = CheckReport()
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
+            _log.info("Run %s: %s stage %s", self.run_id, "keeping" if stage in finished else "starting", stage)
             if stage not in finished:
                 done = work[stage]()
                 record = {"edition": done.tables.number, **done.report.as_json()}

@@ -28,13 +28,14 @@ def priced_returns(erp: ErpDataset) -> DataFrame:
     gross = f"CAST({cents('return_quantity * unit_price')} AS decimal(16,2))"
     pro_rata = rounded_quotient(f"{gross} * discount_amount", "gross_line_amount", 2)
     discount = amount(f"IF(gross_line_amount > 0, {pro_rata}, 0)")
+    net = amount(f"{gross} - {discount}")
     books_end = erp.table("sales_invoice_header").selectExpr("max(posting_date)").scalar()
     return granted.withColumn("books_end", books_end).selectExpr(
         "return_request_id", *ORIGINAL_LINE, "customer_id",
         "least(return_date, books_end) AS posting_date",
         "product_id", "warehouse_id", "return_quantity", "unit_price",
         f"{discount} AS discount_amount",
-        f"{amount(f'{gross} - {discount}')} AS net_credit_amount",
+        f"{net} AS net_credit_amount",
         "reason_code", "disposition",
     )
 

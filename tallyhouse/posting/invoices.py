@@ -4,46 +4,51 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.functions.money import amount, cents
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import lookup, summarize
+from tallyhouse.operators.relational import derive, lookup, summarize
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.store import Edition, TableStore
 from tallyhouse.staging.views import sales_order_lines
 
 TAX_RATE = Decimal("0.19")
 
+_OF_THE_ORDER = ("sales_order_id", "source_order_no", "order_date", "customer_id", "salesperson_id")
+_OF_THE_LINE = (
+    "line_no", "sales_order_line_id", "product_id", "warehouse_id", "quantity", "unit_price", "gross_line_amount",
+    "discount_amount", "net_line_amount",
+)
+
 
 def tax_on(net: str, tax_rate: Decimal = TAX_RATE) -> str:
     """The tax on a document's net total, in whole cents."""
     return cents(f"{net} * {tax_rate:f}")
 
 
+def unbilled_lines(erp: ErpDataset) -> DataFrame:
+    """What is shipped and not yet billed on each order line, priced.
+
+    The discount is taken from the rounded gross, so each line adds up to the cent.
+    """
+    lines = sales_order_lines(erp).where("shipped_quantity > invoiced_quantity")
+    lines = derive(lines, source_order_no="order_no", quantity=amount("shipped_quantity - invoiced_quantity"))
+    lines = derive(lines, gross_line_amount=cents("quantity * unit_price"))
+    lines = derive(lines, discount_amount=cents("gross_line_amount * line_discount_pct * 0.01"))
+    lines = derive(lines, net_line_amount=amount("gross_line_amount - discount_amount"))
+    return lines.selectExpr(*_OF_THE_ORDER, *_OF_THE_LINE)
+
+
 def post_invoices(erp: ErpDataset, store: TableStore, tax_rate: Decimal = TAX_RATE) -> Edition:
     """Publish ``invoice_header`` and ``invoice_line``: one invoice for each order with unbilled goods.
 
-    Invoices are numbered by ``invoice_seq`` in order of the orders. The discount is taken from the
-    rounded gross, so each line adds up to the cent.
+    Invoices are numbered by ``invoice_seq`` in order of the orders.
     """
-    quantity = amount("shipped_quantity - invoiced_quantity")
-    gross = cents(f"{quantity} * unit_price")
-    discount = cents(f"{gross} * line_discount_pct * 0.01")
-    order = ["sales_order_id", "source_order_no", "order_date", "customer_id", "salesperson_id"]
-    unbilled = sales_order_lines(erp).where("shipped_quantity > invoiced_quantity")
-    lines = pin(
-        unbilled.withColumnRenamed("order_no", "source_order_no").selectExpr(
-            *order, "line_no", "sales_order_line_id", "product_id", "warehouse_id",
-            f"{quantity} AS quantity",
-            "unit_price",
-            f"{gross} AS gross_line_amount",
-            f"{discount} AS discount_amount",
-            f"{amount(f'{gross} - {discount}')} AS net_line_amount",
-        )
-    )
+    lines = pin(unbilled_lines(erp))
     net = "sum(net_line_amount)"
-    totals = summarize(lines, order, total_net_amount=amount(net), total_tax_amount=tax_on(net, tax_rate))
+    totals = summarize(lines, _OF_THE_ORDER, total_net_amount=amount(net), total_tax_amount=tax_on(net, tax_rate))
     headers = number_rows(totals, "invoice_seq", ["order_date", "source_order_no", "sales_order_id"])
     numbered = lookup(lines, headers.selectExpr("sales_order_id", "invoice_seq"), ["sales_order_id"])
-    invoice_lines = numbered.selectExpr("invoice_seq", f"* EXCEPT (invoice_seq, {', '.join(order)})")
-    return store.publish({"invoice_header": headers, "invoice_line": invoice_lines})
+    return store.publish({"invoice_header": headers, "invoice_line": numbered.selectExpr("invoice_seq", *_OF_THE_LINE)})

@@ -16,25 +16,35 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; they only affect speed and housekeeping.
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_QUERY_DEFAULTS = {
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _checkpoint_lock = threading.Lock()
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings; ``settings`` take precedence."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Query tuning from ``settings`` or ``spark-submit`` wins over the defaults here."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, _QUERY_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the ``defaults`` that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.execution import pin
+from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import without_copies
 from tallyhouse.sources import files, records
 from tallyhouse.sources.csv_tables import read_csv
@@ -85,7 +85,8 @@ class ErpDataset:
 
     def loaded_together(self, entities: Collection[str]) -> dict[str, DataFrame]:
         """The same for several entities, parsed in one pass and pinned for repeated use."""
-        newest = pin(records.newest_records(records.parse_records(self.table("export_record"), entities)))
+        parsed = records.parse_records(self.table("export_record"), entities)
+        newest = pin_as_table(records.newest_records(parsed), partition_by=["entity"])
         return {name: records.typed_rows(newest, name) for name in entities}
 
 

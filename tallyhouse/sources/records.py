@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.csv_text import is_bad_value, split_record, typed_field
-from tallyhouse.operators.relational import latest_by, lookup, summarize
+from tallyhouse.operators.relational import latest_by, lookup
 from tallyhouse.sources.schemas import RECORD_ENTITIES, Entity
 
 # Of two records with the same key, the one that is greater in these columns is the newer.
@@ -30,12 +30,11 @@ def parse_records(records: DataFrame, entities: Collection[str] | None = None) -
     return judged.selectExpr("*", "IF(fault IS NULL, fields[0], NULL) AS record_key")
 
 
-def record_statuses(parsed: DataFrame) -> DataFrame:
-    """What becomes of each distinct parsed record: its fault, ``superseded`` or ``loaded``."""
-    records = parsed.selectExpr(*VERSION, *_IDENTITY, "fault").distinct()
-    valid = records.where("fault IS NULL")
-    newest = summarize(valid, _IDENTITY, newest_id=f"max_by(record_id, struct({', '.join(VERSION)}))")
-    return lookup(records, newest, _IDENTITY, "left").selectExpr(
+def record_statuses(parsed: DataFrame, newest: DataFrame) -> DataFrame:
+    """What becomes of each distinct parsed record: its fault, ``loaded`` if it is ``newest``, or ``superseded``."""
+    records = parsed.selectExpr("record_id", *_IDENTITY, "fault").distinct()
+    winners = newest.selectExpr(*_IDENTITY, "record_id AS newest_id")
+    return lookup(records, winners, _IDENTITY, "left").selectExpr(
         "record_id",
         "entity",
         "coalesce(fault, IF(record_id = newest_id, 'loaded', 'superseded')) AS status",

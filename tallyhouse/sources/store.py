@@ -8,6 +8,7 @@ overwritten or deleted. A store has one writer at a time; a second one fails whe
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -19,6 +20,8 @@ from tallyhouse.operators.execution import concurrently
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class TableStore:
     """A folder of published tables."""
@@ -141,6 +144,7 @@ class Draft(Edition):
         """Make the draft the current edition; ``notes`` are stored with it in the same step."""
         record = {"tables": self._tables, "notes": {**self.notes, **notes}}
         files.create_json(self.store.spark, self.store.record_path(self.number), record)
+        _log.info("Published edition %d of %s with new %s", self.number, self.store.folder, ", ".join(self._written))
         return Edition(self.store, self.number, record["tables"], record["notes"])
 
     def _write(self, name: str, rows: DataFrame, earlier: list[str], partition_by: Sequence[str]) -> None:

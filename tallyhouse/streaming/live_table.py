@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.relational import constant_rows
 from tallyhouse.operators.salting import find_hot_keys, salted_distinct
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources import files
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -124,9 +125,7 @@ def _upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a stream takes its copy of the session."""
     with _settings_lock:
-        applied = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in applied:
-            spark.conf.set(name, settings[name])
+        applied = apply_defaults(spark, settings)
         try:
             yield
         finally:

@@ -90,20 +90,23 @@ def test_return_risk_ranks_unseen_lines_better_than_their_category_does(spark, l
     assert area_under_curve(scored.returned, scored.return_probability) > area_under_curve(recent.returned, by_category)
 
 
-def test_expected_discounts_of_unseen_lines_beat_the_group_average(spark, large_sample, sales):
+@pytest.mark.parametrize(("dataset", "error_share"), [("sample", 1.0), ("large_sample", 0.8)])
+def test_expected_discounts_of_unseen_lines_beat_the_group_average(request, spark, dataset, error_share):
+    folder = request.getfixturevalue(dataset)
+    sales = sql_frame("labelled_sales", folder)
     charged = (sales.document_type == "invoice") & (sales.gross > 0) & (sales.discount < sales.gross)
     lines = sales[charged].set_index("line_id")
     lines["rate"] = (lines.discount / lines.gross).astype(float)
     lines["group"] = lines.customer_group.fillna("no group")
     history, recent = history_and_recent(lines)
 
-    scored = queries.expected_discount_model(spark, large_sample).toPandas().set_index("sales_invoice_line_id")
+    scored = queries.expected_discount_model(spark, folder).toPandas().set_index("sales_invoice_line_id")
     assert sorted(scored.index) == sorted(recent.index)
     scored = scored.loc[recent.index]
     assert scored.expected_rate.between(0, 1).all()
     assert np.allclose(scored.excess_discount, (recent.rate - scored.expected_rate) * recent.gross.astype(float))
     by_group = recent.group.map(history.groupby("group").rate.mean()).fillna(history.rate.mean())
-    assert ((recent.rate - scored.expected_rate) ** 2).mean() < 0.8 * ((recent.rate - by_group) ** 2).mean()
+    assert ((recent.rate - scored.expected_rate) ** 2).mean() < error_share * ((recent.rate - by_group) ** 2).mean()
 
 
 def test_a_saved_model_scores_alike_and_knows_nothing_of_recent_credits(spark, sample, store, tmp_path):
@@ -138,6 +141,13 @@ def test_without_history_the_models_expect_nothing(spark, export, tmp_path):
     assert [row[1:] for row in queries.expected_discount_model(spark, folder).collect()] == [(0.1, 0.0, 10.0)]
 
 
+def test_surcharges_do_not_make_the_expected_discount_negative(spark, export, tmp_path):
+    for year in (2022, 2024):
+        export.sale(net=110, discount=-10, day=date(year, 1, 1))
+    scored = queries.expected_discount_model(spark, export.write(tmp_path))
+    assert scored.select("discount_rate", "expected_rate").collect() == [(-0.1, 0.0)]
+
+
 def test_segments_are_compact_and_repeatable(spark, sample):
     measures = ["net_sales", "gross_margin_pct", "discount_rate_pct", "return_rate_pct"]
     segmented = queries.customer_margin_segments(spark, sample)

@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import DateRange, ErpDataset, FilterContext, SemanticModel, drill_levels, evaluate
-from tallyhouse.operators.execution import pin
-from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.execution import pin, pin_as_table
+from tallyhouse.operators.ranking import number_rows, top_rows
 from tallyhouse.operators.relational import derive, lookup, summarize
-from tallyhouse.session import shared_folder
+from tallyhouse.session import apply_defaults, shared_folder
 from tallyhouse.sources.schemas import TYPED_TABLES
 from tests.support import final_plan, settings
 
@@ -110,6 +110,26 @@ def test_pinned_rows_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in pinned.getCheckpointFile().get()
 
 
+def test_a_pinned_table_lies_there_too_and_is_read_by_partition(spark):
+    pinned = pin_as_table(spark.range(6).selectExpr("string(id % 2) AS side", "id"), partition_by=["side"])
+    assert pinned.dtypes == [("side", "string"), ("id", "bigint")]
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in pinned.inputFiles())
+    assert re.search(r"PartitionFilters: \[[^\]]*side#\d+ = 1", final_plan(pinned.where("side = '1'")))
+
+
+def test_row_numbers_look_their_offsets_up_in_a_constant(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = final_plan(number_rows(spark.range(1000).selectExpr("hash(id) AS x"), "n", ["x"]))
+    assert not re.search("split|Exchange|Window|Join", plan)
+
+
+def test_defaults_leave_chosen_settings_alone(spark):
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    with settings(spark, {factor: "9"}):
+        assert apply_defaults(spark, {factor: "2"}) == []
+        assert spark.conf.get(factor) == "9"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
