@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
 A job that runs checks prints their summary as JSON and ends with status 0 if all passed, else 2.
+A missing table or an unknown filter attribute is refused by name, also with status 2.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from tallyhouse.posting import balances, credit_memos, invoices, ledger, rescale
 from tallyhouse.quality.report import CHECKS_FAILED, CheckReport
 from tallyhouse.quality.source import source_checks
 from tallyhouse.reports.pages import PAGES
-from tallyhouse.semantic.context import FilterContext
+from tallyhouse.semantic.context import FilterContext, UnknownAttributeError
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.session import create_session
-from tallyhouse.sources.dataset import ErpDataset, MissingEntityError
+from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.normalized import NormalizedDataset, normalize
+from tallyhouse.sources.schemas import MissingEntityError
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.live_table import Feeds
 from tallyhouse.streaming.tables import LIVE_TABLES
@@ -72,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.job(spark or create_session(), args) or 0
-    except MissingEntityError as refusal:
+    except (MissingEntityError, UnknownAttributeError) as refusal:
         print(refusal, file=sys.stderr)
         return CHECKS_FAILED
 

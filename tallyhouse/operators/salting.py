@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 _LANES = 512
 _HOT_SHARE = 0.002
-_SAMPLE_ROWS = 200_000
+# How often a key that is just hot is expected in the sample.
+_SIGHTINGS = 200
 
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
@@ -20,9 +21,10 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
     count = rows.count()
     if count < min_rows:
         return []
-    fraction = min(1.0, _SAMPLE_ROWS / count)
+    threshold = max(min_rows, count * _HOT_SHARE)
+    fraction = min(1.0, _SIGHTINGS / threshold)
     sampled = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
-    hot = sampled.where(F.col("count") >= max(min_rows, count * _HOT_SHARE) * fraction)
+    hot = sampled.where(F.col("count") >= threshold * fraction)
     return sorted(row[key] for row in hot.collect())
 
 

@@ -12,8 +12,7 @@ WITH matched AS (
     FROM matched WHERE returned > 0 AND returned <= quantity
 )
 SELECT f[1] AS return_request_id, f[2] AS original_invoice_no, line_no AS original_invoice_line_no, customer_id,
-       least(f[4]::DATE, (SELECT max(posting_date) FROM sales_invoice_header)) AS posting_date, product_id,
-       warehouse_id,
-       returned AS return_quantity, unit_price, discount AS discount_amount, gross - discount AS net_credit_amount,
-       f[6] AS reason_code, f[7] AS disposition
+       least(f[4]::DATE, (SELECT max(posting_date) FROM sales_invoice_header)) AS posting_date,
+       product_id, warehouse_id, returned AS return_quantity, unit_price, discount AS discount_amount,
+       gross - discount AS net_credit_amount, f[6] AS reason_code, f[7] AS disposition
 FROM priced

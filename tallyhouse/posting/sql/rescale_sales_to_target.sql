@@ -13,8 +13,8 @@ WITH lines AS (
 ), totals AS (
     SELECT document_type, document_id,
            sum(sign(net) * (((abs(net) * 10000)::HUGEINT * p + 50 * q) // (100 * q)))::DECIMAL(28, 0) * 0.01 AS net,
-           sum(sign(discount) * (((abs(discount) * 10000)::HUGEINT * p + 50 * q) // (100 * q)))::DECIMAL(28,
-           0) * 0.01 AS discount
+           sum(sign(discount) * (((abs(discount) * 10000)::HUGEINT * p + 50 * q) // (100 * q)))::DECIMAL(28, 0) * 0.01
+               AS discount
     FROM (SELECT *, (SELECT p FROM fraction) AS p, (SELECT q FROM fraction) AS q FROM lines) GROUP BY ALL
 )
 SELECT document_type, document_id, net AS total_net_amount, discount AS total_discount_amount,

@@ -3,8 +3,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT product_id, warehouse_id, counted IS NOT NULL AS has_balance, coalesce(counted, 0) AS on_hand_quantity,
-       sum(if(posting_date <= coalesce(day, (SELECT max(day) FROM counts), DATE 'infinity'), quantity,
-       0)) AS ledger_quantity,
+       sum(if(posting_date <= coalesce(day, (SELECT max(day) FROM counts), DATE 'infinity'), quantity, 0))
+           AS ledger_quantity,
        on_hand_quantity - ledger_quantity AS difference
 FROM counts FULL JOIN (SELECT DISTINCT * FROM inventory_ledger_entry) USING (product_id, warehouse_id)
 GROUP BY 1, 2, counted HAVING difference != 0

@@ -1,8 +1,8 @@
 -- uses: kpi_reference, sales_margin_monthly, sales_margin_drivers, executive_category, inventory_by_warehouse
 WITH view_rows AS (
     SELECT 'sales_margin_monthly' AS view_name, * FROM sales_margin_monthly
-    UNION ALL BY NAME SELECT 'sales_margin_drivers' AS view_name, * FROM sales_margin_drivers
-        WHERE entity_type = 'category'
+    UNION ALL BY NAME
+    SELECT 'sales_margin_drivers' AS view_name, * FROM sales_margin_drivers WHERE entity_type = 'category'
     UNION ALL BY NAME SELECT 'executive_category' AS view_name, * FROM executive_category
     UNION ALL BY NAME SELECT 'inventory_by_category' AS view_name, * FROM inventory_by_category
     UNION ALL BY NAME SELECT 'inventory_by_warehouse' AS view_name, * FROM inventory_by_warehouse

@@ -8,8 +8,8 @@ WITH categories AS (
     WHERE grain IN ('', 'all', 'category') GROUP BY category_name
 )
 SELECT *, ((gross_margin - min(gross_margin) OVER peers)
-              / nullif(max(gross_margin) OVER peers - min(gross_margin) OVER peers,
-              0) <= 0.25) IS TRUE AS low_margin_attention,
+              / nullif(max(gross_margin) OVER peers - min(gross_margin) OVER peers, 0) <= 0.25) IS TRUE
+           AS low_margin_attention,
        excess_inventory_value > min(excess_inventory_value) OVER peers
            AND 4 * excess_inventory_value >= min(excess_inventory_value) OVER peers
                + 3 * max(excess_inventory_value) OVER peers

@@ -12,9 +12,9 @@ WITH events AS (
 SELECT concat_ws(' ', ['salesperson'][grouping(salesperson_name) + 1], ['customer_group'][grouping(customer_group) + 1],
                  ['category'][grouping(category_name) + 1], ['customer'][grouping(customer_name) + 1],
                  ['product'][grouping(product_name) + 1], ['warehouse'][grouping(warehouse_name) + 1]) AS grain,
-       6 - bit_count(grouping(salesperson_name, customer_group, category_name, customer_name, product_name,
-       warehouse_name))
-           AS level,
+       6 - bit_count(
+           grouping(salesperson_name, customer_group, category_name, customer_name, product_name, warehouse_name)
+       ) AS level,
        salesperson_name, customer_group, category_name, customer_name, product_name, warehouse_name,
        count(net) > 0 AS has_sales, count(in_period) > 0 AS has_rows,
        coalesce(sum(net), 0) AS net_sales, coalesce(sum(units), 0) AS units_sold,

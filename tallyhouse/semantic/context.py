@@ -15,6 +15,10 @@ from tallyhouse.warehouse.facts import ORDERS, Fact
 ORDER_DATE_ROLES = {"order": "order_date", "promised": "promised_delivery_date"}
 
 
+class UnknownAttributeError(ValueError):
+    """A filter names something that no dimension has."""
+
+
 @dataclass(frozen=True)
 class Selection:
     """Values of a dimension attribute to keep or to leave out. Text matches exactly; None means null."""
@@ -24,8 +28,9 @@ class Selection:
     keep: bool = True
 
     def __post_init__(self) -> None:
-        if not any(self.attribute in dimension.attributes for dimension in DIMENSIONS):
-            raise ValueError(f"No dimension has an attribute {self.attribute!r}")
+        known = [name for dimension in DIMENSIONS for name in dimension.attributes]
+        if self.attribute not in known:
+            raise UnknownAttributeError(f"There is no attribute {self.attribute!r}; choose from {', '.join(known)}")
 
     def condition(self) -> Column:
         """The selection as a row filter."""

@@ -34,8 +34,8 @@ def evaluate(
     A group appears if it has stock, or sales or orders within the selected dates. ``keep_empty``
     also keeps the grand total, or every selected calendar period, where there are no rows.
 
-    Each fact is scanned once and aggregated on its own, and only the totals are put side by side,
-    so facts never multiply each other's rows.
+    Each fact is aggregated on its own, and only the totals are put side by side, so facts never
+    multiply each other's rows.
     """
     grouping, aggregates = Grouping(by), aggregates_behind(measures)
     parts = [
@@ -81,12 +81,22 @@ def _fact_totals(
     present = str(not grouping.calendar) if fact is SNAPSHOT else in_period.get(Period.SELECTED, "false")
     columns = {name: aggregate.sql(in_period[aggregate.period]) for name, aggregate in aggregates.items()}
     columns["_present"] = f"bool_or({present or 'true'})"
-    if fact is not SNAPSHOT and (grain := grouping.first_grain(rows)):
-        distinct = {name: each for name, each in aggregates.items() if not each.is_additive}
-        grain += [f"{each.value(in_period[each.period])} AS {name}" for name, each in distinct.items()]
-        rows = summarize(rows, grain, **{name: sql for name, sql in columns.items() if name not in distinct})
-        columns = {name: each.rolled_up(name) for name, each in aggregates.items()} | {"_present": "bool_or(_present)"}
-    return grouping.aggregate(model.star.label(rows, grouping.attributes), columns)
+    if fact is SNAPSHOT:
+        return grouping.aggregate(model.star.label(rows, grouping.attributes), columns)
+
+    distinct = {name: each.value(in_period[each.period]) for name, each in aggregates.items() if not each.is_additive}
+    rolled_up = {name: each.rolled_up(name) for name, each in aggregates.items()} | {"_present": "bool_or(_present)"}
+
+    def totals(part: Grouping) -> DataFrame:
+        grain = part.first_grain(rows)
+        if not grain:
+            return part.aggregate(rows, columns)
+        # The values of a distinct count stay in the grain, so that each level can still count them.
+        grain += [f"{value} AS {name}" for name, value in distinct.items()]
+        first = summarize(rows, grain, **{name: sql for name, sql in columns.items() if name not in distinct})
+        return part.aggregate(model.star.label(first, part.attributes), rolled_up)
+
+    return union_all(map(totals, grouping.passes_over(rows)))
 
 
 def _dates_of(period: Period, model: SemanticModel, grouping: Grouping, context: FilterContext) -> DateRange | None:

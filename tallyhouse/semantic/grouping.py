@@ -46,6 +46,20 @@ class Grouping:
         """The first day of the calendar period that a date column lies in."""
         return f"trunc({day}, '{CALENDAR_UNITS[self.calendar]}')"
 
+    def passes_over(self, rows: DataFrame) -> list[Grouping]:
+        """The groupings that together give all levels, each in one pass over ``rows``.
+
+        Rows that have every attribute need a single pass. Otherwise each drill-down gets its own, because
+        reading a few columns again is cheaper than joining a large dimension to every row.
+        """
+        if not self.levels or set(self.attributes) <= set(rows.columns):
+            return [self]
+        drill_downs: dict[frozenset[str], dict] = {}
+        for name, level in sorted(self.levels.items(), key=lambda item: -len(set(item[1]))):
+            finest = next((finer for finer in drill_downs if finer.issuperset(level)), frozenset(level))
+            drill_downs.setdefault(finest, {})[name] = level
+        return [Grouping(levels) for levels in drill_downs.values()]
+
     def first_grain(self, rows: DataFrame) -> list[str]:
         """What to total ``rows`` by before the final grouping; nothing, if that would save no work.
 

@@ -22,10 +22,10 @@ _MARGIN_MEASURES = (
     "net_sales", "gross_profit", "gross_margin_pct", "units_sold", "discount_value", "discount_rate_pct",
     "return_value", "return_rate_pct",
 )
-# The key, label and group of each type of entity.
+# The key, label and group of each type of entity. With their category's code, products add up to categories.
 _ENTITIES = {
     "customer": ("customer_id", "customer_name", "customer_group"),
-    "product": ("product_id", "product_name", "category_name"),
+    "product": ("product_id", "product_name", "category_name", "category_code"),
     "category": ("category_code", "category_name", "category_name"),
 }
 

@@ -2,6 +2,8 @@
 SELECT category_code, category_name, coalesce(COLUMNS('^(net_sales|gross_profit)$'), 0) AS '\0', COLUMNS('_pct$'),
        coalesce(COLUMNS('^.*(inventory_value|sku_count)$'), 0) AS '\0',
        excess_inventory_value / nullif(inventory_value, 0) AS excess_inventory_share
-FROM (SELECT *, entity_key AS category_code, entity_label AS category_name FROM margin_totals
-WHERE entity_type = 'category')
+FROM (
+    SELECT *, entity_key AS category_code, entity_label AS category_name
+    FROM margin_totals WHERE entity_type = 'category'
+)
 FULL JOIN inventory_by_category USING (category_code, category_name)

@@ -14,8 +14,8 @@ WITH demand AS (
     FROM fact_inventory_snapshot
     LEFT JOIN demand USING (product_key, warehouse_key) LEFT JOIN backlog USING (product_key, warehouse_key)
 ), priced AS (
-    SELECT *, (excess_thirds * 10000)::HUGEINT * (unit_cost_at_snapshot::DECIMAL(38,
-           4) * 10000)::HUGEINT AS excess_units
+    SELECT *, (excess_thirds * 10000)::HUGEINT * (unit_cost_at_snapshot::DECIMAL(38, 4) * 10000)::HUGEINT
+               AS excess_units
     FROM stock
 )
 SELECT snapshot_date, product_key, warehouse_key, COLUMNS('_quantity$'), unit_cost_at_snapshot,
@@ -25,7 +25,7 @@ SELECT snapshot_date, product_key, warehouse_key, COLUMNS('_quantity$'), unit_co
        due AS open_order_quantity, 90 * (on_hand_quantity / nullif(sold, 0)) AS stock_coverage_days,
        (snapshot_date - last_sold < 90) IS NOT TRUE AS slow_moving_flag,
        sold / 1.5 AS target_stock_quantity_60d, excess_thirds / 3 AS excess_quantity_60d,
-       (sign(excess_units) * ((abs(excess_units) + 15000) // 30000))::DECIMAL(28,
-       0) * 0.0001 AS excess_inventory_value_60d,
+       (sign(excess_units) * ((abs(excess_units) + 15000) // 30000))::DECIMAL(28, 0) * 0.0001
+           AS excess_inventory_value_60d,
        due > 0 AND due > available_quantity AS stockout_risk_flag
 FROM priced

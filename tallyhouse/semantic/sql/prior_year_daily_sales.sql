@@ -7,11 +7,11 @@ WITH spans AS (
     FROM (SELECT warehouse_id, unnest(generate_series(opens, closes, INTERVAL 1 DAY)) AS d FROM spans)
 ), compared AS (
     SELECT full_date, w AS warehouse_id,
-           (SELECT coalesce(sum(net), 0) FROM labelled_sales s WHERE s.warehouse_id = w
-               AND posting_date = full_date) AS net_sales,
+           (SELECT coalesce(sum(net), 0) FROM labelled_sales s
+            WHERE s.warehouse_id = w AND posting_date = full_date) AS net_sales,
            prior_date,
-           (SELECT sum(net) FROM labelled_sales s WHERE s.warehouse_id = w
-               AND posting_date = prior_date) AS net_sales_py
+           (SELECT sum(net) FROM labelled_sales s
+            WHERE s.warehouse_id = w AND posting_date = prior_date) AS net_sales_py
     FROM days
 )
 SELECT *, (net_sales - net_sales_py) / nullif(abs(net_sales_py), 0) AS sales_growth FROM compared

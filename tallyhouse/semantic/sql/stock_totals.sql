@@ -13,5 +13,6 @@ SELECT grouping(category_code, warehouse_id) AS grain, category_code, category_n
        count() FILTER (excess_inventory_value > 0) AS excess_position_count,
        count() FILTER (stockout_risk_flag) AS stockout_risk_position_count
 FROM inventory_risk_detail
-GROUP BY GROUPING SETS ((category_code, category_name),
-    (warehouse_id, warehouse_code, warehouse_name, warehouse_region), ())
+GROUP BY GROUPING SETS (
+    (category_code, category_name), (warehouse_id, warehouse_code, warehouse_name, warehouse_region), ()
+)

@@ -5,21 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from typing import ClassVar, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import without_copies
 from tallyhouse.sources import files, records
 from tallyhouse.sources.csv_tables import read_csv
-from tallyhouse.sources.schemas import SOURCE_TABLES, Entity
-
-
-class MissingEntityError(LookupError):
-    """A dataset lacks entities that a job cannot run without."""
-
-    def __init__(self, names: list[str]) -> None:
-        super().__init__(f"The dataset lacks required entities: {', '.join(names)}")
-        self.names = names
+from tallyhouse.sources.schemas import PURCHASING_AND_TRANSFERS, SOURCE_TABLES, Entity, MissingEntityError
 
 
 class ErpDataset:
@@ -79,12 +72,20 @@ class ErpDataset:
         """The master records of ``salesperson``, ``warehouse`` or ``product_category``."""
         return self.table("master_record").where(f"entity = '{entity}'")
 
+    def holds_typed(self, entity: str) -> bool:
+        """Whether an entity that usually comes as CSV records is a table of its own here."""
+        return entity in PURCHASING_AND_TRANSFERS and entity in self._tables
+
     def loaded(self, entity: str) -> DataFrame:
-        """The current typed rows of an entity that is delivered as CSV records."""
+        """The current typed rows of an entity that usually comes as CSV records."""
+        if self.holds_typed(entity):
+            return self.table(entity)
         return records.load_entity(self.table("export_record"), entity)
 
     def loaded_together(self, entities: Collection[str]) -> dict[str, DataFrame]:
         """The same for several entities, parsed in one pass and pinned for repeated use."""
+        if any(map(self.holds_typed, entities)):
+            return {name: self.loaded(name) for name in entities}
         parsed = records.parse_records(self.table("export_record"), entities)
         newest = pin_as_table(records.newest_records(parsed), partition_by=["entity"])
         return {name: records.typed_rows(newest, name) for name in entities}
@@ -101,7 +102,12 @@ class _TableFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._read(name, self._paths[name])
+            try:
+                self._opened[name] = self._read(name, self._paths[name])
+            except AnalysisException as error:
+                if error.getCondition() == "PATH_NOT_FOUND":
+                    raise MissingEntityError([name]) from error
+                raise
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

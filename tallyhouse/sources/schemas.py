@@ -6,6 +6,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 
+class MissingEntityError(KeyError):
+    """An export or a store lacks tables that a job cannot run without."""
+
+    def __init__(self, names: list[str], place: str = "The dataset") -> None:
+        super().__init__(f"{place} lacks required entities: {', '.join(names)}")
+        self.names = names
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
 @dataclass(frozen=True)
 class Entity:
     """An entity's columns as DDL, the first being its primary key.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import files
+from tallyhouse.sources.schemas import MissingEntityError
 
 _log = logging.getLogger(__name__)
 
@@ -80,14 +81,20 @@ class Edition(Mapping[str, DataFrame]):
         self.number = number
         self.notes = dict(notes)
         self._tables = dict(tables)
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first, for readers other than Spark too."""
+        if name not in self:
+            raise MissingEntityError([name], f"The store {self.store.folder}")
         return [f"{self.store.folder}/{part}" for part in self._tables[name]["parts"]]
 
     def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """A table, or only some of the parts that were appended to it."""
-        return self.store.spark.read.schema(self._tables[name]["schema"]).parquet(*self.paths(name)[parts])
+        """A table, or only some of the parts that were appended to it. Its files are listed only once."""
+        paths = tuple(self.paths(name)[parts])
+        if paths not in self._opened:
+            self._opened[paths] = self.store.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
+        return self._opened[paths]
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""

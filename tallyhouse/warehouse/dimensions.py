@@ -63,6 +63,8 @@ class Dimension:
 
 
 class _ProductDimension(Dimension):
+    """The one dimension whose source is a join."""
+
     def resolve_in_source(self, rows: DataFrame, erp: ErpDataset) -> DataFrame:
         """Products and then categories are joined as plain tables, whose sizes Spark knows beforehand."""
         products = erp.table("erp_product")
@@ -98,7 +100,10 @@ def _salespeople(erp: ErpDataset) -> DataFrame:
 CUSTOMER = Dimension(
     "customer",
     _customers,
-    ("customer_no", "customer_name", "customer_group", "country_code", "postal_region", "payment_terms_code"),
+    (
+        "customer_no", "customer_name", "customer_group", "country_code", "postal_region", "payment_terms_code",
+        "blocked_flag",
+    ),
 )
 PRODUCT = _ProductDimension(
     "product",

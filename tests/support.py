@@ -34,10 +34,15 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
     return dict(rows.select(key, value).collect())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan of a query as it stands."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
 
 
 def sql_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -88,6 +88,20 @@ def test_an_incomplete_export_is_refused_by_name(run, tmp_path, capsys, job):
     assert not (tmp_path / "raw").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "options", "complaint"),
+    [
+        ("post-invoices", "--input", [], "sales_order_line"),
+        ("publish-views", "--warehouse", [], "nowhere lacks required entities: fact_sales"),
+        ("publish-page", "--warehouse", ["--page", "sales", "--only", "colour", "red"], "'colour'; choose from"),
+    ],
+)
+def test_a_mistaken_call_is_refused_with_its_reason(run, store, tmp_path, capsys, job, source, options, complaint):
+    assert run(job, source, tmp_path / "nowhere", "--output", store.folder, *options) == 2
+    assert complaint in capsys.readouterr().err
+    assert not store.current()
+
+
 def test_published_views_match_their_statements_and_tampering_shows(spark, awkward, awkward_warehouse, store):
     published = publishing.publish_semantic_layer(awkward_warehouse.tables, store)
     assert len(published.tables) == 11
@@ -162,8 +176,9 @@ def test_a_planned_stop_gives_the_same_kpis(spark, sample):
         ("post-ledger", "value_entry"),
         ("post-balance", "inventory_balance"),
         ("rescale", "erp_product"),
+        ("stream --table stock_on_hand", "stock_on_hand"),
     ],
 )
 def test_jobs_without_checks_publish_and_end_with_zero(run, flawless, store, job, table):
-    assert run(job, "--input", flawless, "--output", store.folder) == 0
+    assert run(*job.split(), "--input", flawless, "--output", store.folder) == 0
     assert table in store.current()

@@ -92,6 +92,15 @@ def test_a_large_dimension_is_joined_to_totals_and_not_to_the_fact(spark, awkwar
     assert re.search(r"(?s)Expand .*Join.*HashAggregate\(keys=\[customer_key#\d+L\], functions=\[partial_sum", plan)
 
 
+def test_levels_that_cut_across_each_other_are_totalled_one_key_at_a_time(spark, awkward_warehouse):
+    model = SemanticModel.stored(awkward_warehouse.tables)
+    levels = {"who": ["customer_name"], "what": ["category_name", "product_name"], "kind": ["category_name"], "all": []}
+    with settings(spark, LIKE_A_LARGE_TABLE | UNABRIDGED_PLANS):
+        plan = final_plan(evaluate(model, ["net_sales"], levels))
+    assert sorted(re.findall(r"ReadSchema: struct<(\w+):bigint,net_sales", plan)) == ["customer_key", "product_key"]
+    assert len(re.findall(r"keys=\[\w+_key#\d+L\], functions=\[partial_sum\(net_sales_signed", plan)) == 2
+
+
 def test_small_dimensions_cause_no_shuffle_of_the_fact(spark, sample):
     plan = final_plan(evaluate(SemanticModel.from_parquet(spark, sample), ["ordered_net_value"], ["category_name"]))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["category_name"]

@@ -123,6 +123,21 @@ def test_subtotals_recompute_ratios_and_count_lapsed_customers_in_the_prior_year
     assert_same_rows(matrix.collect(), [(0, None, 0.2, 1.0), (1, "C1", 0.5, 1.0), (1, "C2", 0.1, None)])
 
 
+def test_every_level_of_a_warehouse_equals_its_own_plain_grouping(spark, awkward, awkward_warehouse):
+    levels = {
+        "buyer": ["customer_group", "customer_name"],
+        "group": ["customer_group"],
+        "goods": ["category_name", "warehouse_name"],
+        "all": [],
+    }
+    measures = ["gross_margin", "sales_line_count", "active_customers", "order_count", "average_order_value"]
+    together = evaluate(SemanticModel.stored(awkward_warehouse.tables), measures, levels).collect()
+    live = SemanticModel.from_parquet(spark, awkward)
+    for level, attributes in levels.items():
+        rows = [[row[name] for name in attributes + measures] for row in together if row.level == level]
+        assert_same_rows(rows, evaluate(live, measures, attributes).collect())
+
+
 def test_months_get_their_prior_year_and_the_same_stock(export, model_of):
     for net, day in [(10, date(2022, 2, 1)), (20, date(2023, 3, 31)), (30, date(2024, 2, 29)), (40, date(2024, 3, 1))]:
         export.sale(net=net, day=day)
