@@ -90,8 +90,7 @@ def publish_bi_model(warehouse: Mapping[str, DataFrame], store: TableStore) -> P
             draft.replace(name, warehouse[name])
 
     concurrently(store.spark, {name: partial(write, name) for name in [*RELATIONSHIPS, *_DIMENSION_KEYS]})
-    keys = {table: draft[table].selectExpr(key) for table, key in _DIMENSION_KEYS.items()}
-    return publish_checked(draft, dangling_references(draft, RELATIONSHIPS, keys, id_type="bigint"))
+    return publish_checked(draft, dangling_references(draft, RELATIONSHIPS, _DIMENSION_KEYS, id_type="bigint"))
 
 
 def describe_bi_model(tables: Mapping[str, DataFrame]) -> DataFrame:

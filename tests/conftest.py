@@ -13,6 +13,14 @@ from tallyhouse.plans.outcome import Publication
 from tallyhouse.plans.warehouse_build import build_star_schema
 from tests.exports import Export, awkward_export, flawless_export
 
+# The tests run thousands of tiny stages, for which the JVM's quick compiler and large memory pages are faster.
+JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -21,8 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",

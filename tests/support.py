@@ -52,7 +52,7 @@ def sql_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB computes for a statement over a folder of exports."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for table in SOURCE_TABLES:
         database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     result = database.sql(statement)
