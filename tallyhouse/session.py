@@ -69,8 +69,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs everything in this process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_single_machine(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach.")
     folder = tempfile.mkdtemp(prefix="tallyhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

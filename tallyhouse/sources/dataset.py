@@ -64,9 +64,13 @@ class ErpDataset:
         Use this before any join. A large group of copies compresses so well that Spark would not
         notice the partition that it lands in as skewed.
         """
-        entity, table = SOURCE_TABLES[name], self.table(name)
-        rows = table.selectExpr(entity.key, *columns) if columns else table
-        return without_copies(rows) if entity.resent and not self._deduplicated else rows
+        rows = self.table(name).selectExpr(SOURCE_TABLES[name].key, *columns) if columns else self.table(name)
+        return without_copies(rows) if self._may_repeat(name) else rows
+
+    def rows_by_key(self, name: str) -> DataFrame:
+        """The same rows partitioned by their key alone, so that a join on that key needs no second shuffle."""
+        table = self.table(name)
+        return table.dropDuplicates([SOURCE_TABLES[name].key]) if self._may_repeat(name) else table
 
     def master(self, entity: str) -> DataFrame:
         """The master records of ``salesperson``, ``warehouse`` or ``product_category``."""
@@ -90,6 +94,9 @@ class ErpDataset:
         newest = pin_as_table(records.newest_records(parsed), partition_by=["entity"])
         return {name: records.typed_rows(newest, name) for name in entities}
 
+    def _may_repeat(self, name: str) -> bool:
+        return SOURCE_TABLES[name].resent and not self._deduplicated
+
 
 class _TableFolder(Mapping[str, DataFrame]):
     """Opens a table when it is first used, so a query needs only the tables that it reads."""

@@ -11,10 +11,6 @@ from tallyhouse.sources.dataset import ErpDataset
 IS_CREDIT = "document_type = 'credit_memo'"
 # How a return names the invoice line that it goes back to.
 ORIGINAL_LINE = ("original_invoice_no", "original_invoice_line_no")
-# How a ledger entry names the document line that it was posted from.
-MOVEMENT_ORIGIN = (
-    "document_type", "document_no", "document_line_no", "source_entity_type", "source_entity_id", "transfer_pair_id",
-)
 
 
 def customers(erp: ErpDataset) -> DataFrame:
@@ -131,15 +127,9 @@ def cited_invoice_lines(erp: ErpDataset, returns: DataFrame, *columns: str) -> D
     return lookup(erp.rows("sales_invoice_line", *line, *columns), wanted, line)
 
 
-def inventory_movements(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
-    """Ledger entries; the quantity is positive into stock and negative out of it.
-
-    ``with_origin`` adds the document line that each entry was posted from.
-    """
-    return erp.rows(
-        "inventory_ledger_entry", "entry_no", "product_id", "warehouse_id", "posting_date", "entry_type",
-        "quantity AS quantity_signed", "remaining_quantity", *(MOVEMENT_ORIGIN if with_origin else ()),
-    )
+def inventory_movements(erp: ErpDataset) -> DataFrame:
+    """Ledger entries; the quantity is positive into stock and negative out of it."""
+    return erp.rows_by_key("inventory_ledger_entry").withColumnRenamed("quantity", "quantity_signed")
 
 
 def value_movements(erp: ErpDataset) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.relational import constant_rows
 from tallyhouse.operators.salting import find_hot_keys, salted_distinct
-from tallyhouse.session import apply_defaults
+from tallyhouse.session import apply_defaults, is_single_machine
 from tallyhouse.sources import files
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -92,7 +92,7 @@ class LiveTable:
             writer = writer.outputMode("update").foreachBatch(partial(_upsert_once, self._keyed(feeds)))
         else:
             writer = writer.format("parquet").option("path", f"{feeds.target}/{self.name}")
-        with _defaults(feeds.spark, _STATE_SETTINGS):
+        with _state_defaults(feeds.spark):
             return writer.start(checkpointLocation=f"{feeds.target}/checkpoint")
 
     def read(self, feeds: Feeds) -> DataFrame:
@@ -122,8 +122,12 @@ def _upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a stream takes its copy of the session."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark.sparkContext.master):
+        # Each partition opens state stores of its own, and Spark never merges the partitions of a stream.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
         applied = apply_defaults(spark, settings)
         try:

@@ -36,21 +36,17 @@ class Fact:
     """How one fact is made.
 
     ``source`` stages its rows. ``dates`` maps each date column to the key column that stores it.
-    ``key`` numbers the rows in ``key_order``.
-
-    Two groups of columns are dear, and many questions do without them: the wide ``origin_columns``,
-    which a source that has them adds only ``with_origin``, and the ``cost_columns``, which
-    ``add_costs`` joins in.
+    ``add_costs`` adds ``cost_columns``; it is a step of its own because it can be the dearest join
+    of a fact and many questions do not need it. ``key`` numbers the rows in ``key_order``.
     """
 
     table: str
     key: str
-    source: Callable[..., DataFrame]
+    source: Callable[[ErpDataset], DataFrame]
     dates: Mapping[str, str]
     dimensions: tuple[Dimension, ...]
     own_columns: tuple[str, ...]
     key_order: tuple[str, ...]
-    origin_columns: tuple[str, ...] = ()
     cost_columns: tuple[str, ...] = ()
     add_costs: Callable[[DataFrame, ErpDataset], DataFrame] = lambda rows, erp: rows
 
@@ -70,12 +66,12 @@ class Fact:
         """The dimension attributes that the fact can be filtered and grouped by."""
         return [name for dimension in self.dimensions for name in dimension.attributes]
 
-    def resolve(self, erp: ErpDataset, tables: Mapping[str, DataFrame], with_origin: bool = True) -> DataFrame:
+    def resolve(self, erp: ErpDataset, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The staged rows that match all dimensions, with their keys and attributes.
 
         For a dimension that is not among the built ``tables``, the id stands in for the key.
         """
-        rows = self.source(erp, with_origin) if self.origin_columns else self.source(erp)
+        rows = self.source(erp)
         for dimension in self.dimensions:
             if dimension.table in tables:
                 rows = dimension.resolve(rows, tables[dimension.table])
@@ -115,14 +111,14 @@ def _add_cogs(sales: DataFrame, erp: ErpDataset) -> DataFrame:
     return derive(costed, cogs_signed=amount("coalesce(cost, 0)"))
 
 
-def _add_movement_value(movements: DataFrame, erp: ErpDataset) -> DataFrame:
+def _valued_movements(erp: ErpDataset) -> DataFrame:
     """Value entries are signed as costs; the stock value follows the direction of the goods instead."""
     link = ["inventory_ledger_entry_id"]
     costs = summarize(erp.rows("value_entry", *link, "cost_amount_actual"), link, cost="sum(cost_amount_actual)")
     cost = amount("coalesce(cost, 0)")
-    # Both sides hold an id once, so no key can be hot and the join may reuse the shuffle of the sum.
+    # Both sides hold an id once, so no key can be hot and the join may reuse their shuffles.
     return derive(
-        movements.join(costs, link, "left"),
+        staging.inventory_movements(erp).join(costs, link, "left"),
         actual_cost_amount=cost,
         inventory_value_movement_signed=amount(f"abs({cost}) * {_STOCK_DIRECTION}"),
     )
@@ -165,14 +161,15 @@ ORDERS = Fact(
 MOVEMENTS = Fact(
     table="fact_inventory_movement",
     key="inventory_movement_fact_key",
-    source=staging.inventory_movements,
+    source=_valued_movements,
     dates={"posting_date": "date_key"},
     dimensions=(PRODUCT, WAREHOUSE),
-    own_columns=("inventory_ledger_entry_id", "entry_no", "entry_type", *staging.MOVEMENT_ORIGIN, "quantity_signed"),
+    own_columns=(
+        "inventory_ledger_entry_id", "entry_no", "entry_type", "document_type", "document_no", "document_line_no",
+        "source_entity_type", "source_entity_id", "transfer_pair_id", "quantity_signed", "actual_cost_amount",
+        "inventory_value_movement_signed",
+    ),
     key_order=("entry_no", "inventory_ledger_entry_id"),
-    origin_columns=staging.MOVEMENT_ORIGIN,
-    cost_columns=("actual_cost_amount", "inventory_value_movement_signed"),
-    add_costs=_add_movement_value,
 )
 SNAPSHOT = Fact(
     table="fact_inventory_snapshot",

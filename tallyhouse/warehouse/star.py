@@ -77,15 +77,13 @@ class LiveStar(Star):
     def __init__(self, erp: ErpDataset, dimensions: Mapping[str, DataFrame] | None = None) -> None:
         self._erp = erp
         self._dimensions = dimensions or {}
-        self._resolved: dict[tuple[str, bool], DataFrame] = {}
+        self._resolved: dict[str, DataFrame] = {}
 
     def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
-        wanted = set(columns)
-        with_origin = not wanted.isdisjoint(fact.origin_columns)
-        if (fact.table, with_origin) not in self._resolved:
-            self._resolved[fact.table, with_origin] = fact.resolve(self._erp, self._dimensions, with_origin)
-        rows = self._resolved[fact.table, with_origin]
-        return rows if wanted.isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
+        if fact.table not in self._resolved:
+            self._resolved[fact.table] = fact.resolve(self._erp, self._dimensions)
+        rows = self._resolved[fact.table]
+        return rows if set(columns).isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
 
     def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Resolving has added every attribute; Spark reads only those that are used."""

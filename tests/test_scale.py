@@ -14,6 +14,7 @@ from tallyhouse.operators.ranking import number_rows, top_rows
 from tallyhouse.operators.relational import derive, lookup, summarize
 from tallyhouse.session import apply_defaults, shared_folder
 from tallyhouse.sources.schemas import TYPED_TABLES
+from tallyhouse.warehouse.facts import MOVEMENTS
 from tests.support import final_plan, settings
 
 # Thresholds scaled down until the sample behaves like a cluster-sized table.
@@ -106,6 +107,12 @@ def test_small_dimensions_cause_no_shuffle_of_the_fact(spark, sample):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["category_name"]
 
 
+def test_the_ledger_meets_its_costs_in_the_shuffle_that_removes_its_copies(spark, sample):
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        plan = final_plan(MOVEMENTS.source(ErpDataset.from_parquet(spark, sample)))
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_stock_screens_read_only_the_days_that_can_change_them(spark, sample):
     model = SemanticModel.from_parquet(spark, sample)
     with settings(spark, UNABRIDGED_PLANS):

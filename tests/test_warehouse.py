@@ -74,7 +74,7 @@ def test_stock_value_follows_the_goods_and_not_the_sign_of_the_cost(export, erp_
         link = entry["inventory_ledger_entry_id"]
         export.add("value_entry", inventory_ledger_entry_id=link, cost_amount_actual=cost)
         expected[link] = value
-    movements = LiveStar(erp_of(export)).rows(MOVEMENTS, MOVEMENTS.cost_columns)
+    movements = LiveStar(erp_of(export)).rows(MOVEMENTS)
     assert by_key(movements, "inventory_ledger_entry_id", "inventory_value_movement_signed") == expected
 
 
