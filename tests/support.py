@@ -18,8 +18,8 @@ from tallyhouse.sources.schemas import SOURCE_TABLES
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every ``queries`` module in the library, by name."""
-    packages = sorted(path.parent.name for path in Path(crosscheck.__file__).parent.glob("*/queries.py"))
+    """The public functions of every ``queries`` module that reads an ERP export, by name."""
+    packages = sorted({path.parent.name for path in Path(crosscheck.__file__).parent.glob("*/queries.py")} - {"llm"})
     modules = [import_module(f"tallyhouse.{package}.queries") for package in packages]
     return {
         name: function
