@@ -102,7 +102,7 @@ def _short_windows(suspects: DataFrame) -> DataFrame:
     With windows as long as the root of the half, even a line of megabytes takes little hashing.
     """
     halves = suspects.selectExpr("*", f"inline({_halves()})").where("array_contains(shared, context)")
-    halves = derive(halves, width="int(ceil(sqrt(frame - before - after)))")
+    halves = derive(halves, width="int(ceil(sqrt(frame - before - after)))").where("width > 0")
     cut = derive(halves, start="explode(sequence(before, frame - after - 1, width))")
     windows = derive(cut, before="start", after="greatest(after, frame - start - width)").selectExpr(
         "place",

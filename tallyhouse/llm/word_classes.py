@@ -53,11 +53,13 @@ def best_class(counts: np.ndarray, current: int, after: np.ndarray, before: np.n
     rest[current] -= after
     rest[:, current] -= before
     rest[current, current] -= loops
-    plain, diagonal, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(1)
+    own, sizes = after.sum() + loops, counts.sum(1)
+    sizes[current] -= own
+    plain, diagonal = _x_log_x(rest), rest.diagonal()
     gains = (_x_log_x(rest + after) - plain).sum(1) + (_x_log_x(rest + before[:, None]) - plain).sum(0)
     gains += _x_log_x(diagonal + after + before + loops) + plain.diagonal()
     gains -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
-    gains -= 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    gains -= 2 * (_x_log_x(sizes + own) - _x_log_x(sizes))
     gains[BOUNDARY] = -np.inf
     return int(gains.argmax())
 
