@@ -130,7 +130,8 @@ class _SizePartition:
 
     @classmethod
     def of(cls, width: int, items: np.ndarray, shingles: Ragged, permutations: np.ndarray) -> _SizePartition:
-        values = np.concatenate([np.minimum.reduceat(shingles.values * by, shingles.bounds[:-1]) for by in permutations])
+        starts = shingles.bounds[:-1]
+        values = np.concatenate([np.minimum.reduceat(shingles.values * factor, starts) for factor in permutations])
         order = np.argsort(values)
         occupied = np.zeros(max(1 << 18, 4 << len(values).bit_length()), bool)
         occupied[values.view(np.int64) & (len(occupied) - 1)] = True

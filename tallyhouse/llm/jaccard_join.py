@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import BlockedBloomFilter
 from tallyhouse.llm.columns import identity, restore_row, whole_row

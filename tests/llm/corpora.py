@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse import crosscheck
 
 ODD_TEXTS = [
-    None, "", " \t\r\n\v\f", "\n\n", "one", "two words", "No\N{NO-BREAK SPACE}break \0 \x1c ÉTÉ été 😀 日本語", "x" * 20_000,
+    None, "", " \t\r\n\v\f", "\n\n", "one", "two words", "No\N{NO-BREAK SPACE}break \0 \x1c ÉTÉ été 😀 日本語",
+    "x" * 20_000,
 ]
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = [

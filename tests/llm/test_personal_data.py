@@ -44,7 +44,7 @@ def seeds_by_hand(text: str) -> list[tuple[str, int, int]]:
 
 def discovered(spark, texts: list[str], bootstrap: Bootstrap = Bootstrap()) -> set[tuple[str, str]]:
     found = find_personal_data(table(spark, enumerate(texts)), bootstrap).collect()
-    return {(span.kind, texts[doc_id][span.start : span.end]) for doc_id, spans in found for span in spans if not span.seed}
+    return {(span.kind, texts[at][span.start : span.end]) for at, spans in found for span in spans if not span.seed}
 
 
 @settings(max_examples=1000, deadline=None)

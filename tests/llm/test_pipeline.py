@@ -39,8 +39,8 @@ def corpus(spark, folder, texts) -> str:
 
 def test_only_clean_text_reaches_the_mixture(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, corpus(spark, tmp_path, TEXTS)).orderBy("doc_id").collect()
-    expected = [*TEXTS[:9], CLEAN[9]]
-    assert [(row.doc_id, row.text, row.n_chars) for row in mixed] == [(*row, len(row[1])) for row in enumerate(expected)]
+    expected = [(number, text, len(text)) for number, text in enumerate([*TEXTS[:9], CLEAN[9]])]
+    assert [(row.doc_id, row.text, row.n_chars) for row in mixed] == expected
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,7 @@ def test_characters_of_every_block_are_cut_as_in_the_library(count, by_library):
 def test_odd_rows_and_the_limit(spark, by_library):
     rows = with_odd_rows([" the" * 1024, " the" * 1025, "a<|endoftext|> b", "ab" * 100_000])
     counted = count_tokens(with_clashing_columns(table(spark, rows)))
-    expected = [(doc_id, len((text or "").encode()), by_library(text), by_library(text) > 1024) for doc_id, text in rows]
+    expected = [(at, len((text or "").encode()), by_library(text), by_library(text) > 1024) for at, text in rows]
     assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens", "over_limit").collect(), expected)
     assert keeps_clashing_columns(counted.collect())
     assert count_tokens(table(spark, [])).isEmpty()
@@ -54,7 +54,8 @@ def test_odd_rows_and_the_limit(spark, by_library):
 def test_the_query_counts_every_document_once(spark, sample, by_library):
     counted = queries.token_counts(spark, sample)
     texts = spark.read.parquet(f"{sample}/documents.parquet").collect()
-    assert_same_rows(counted.select("doc_id", "n_tokens").collect(), [(row.doc_id, by_library(row.text)) for row in texts])
+    expected = [(row.doc_id, by_library(row.text)) for row in texts]
+    assert_same_rows(counted.select("doc_id", "n_tokens").collect(), expected)
     assert physical_plan(counted).count("token_count(") == 1
 
 
