@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,25 +14,27 @@ from tallyhouse.semantic.model import SemanticModel
 
 _RATES = ("gross_margin_pct", "discount_rate_pct", "return_rate_pct")
 _AXES = ("ln(net_sales)", *_RATES)
-_CUSTOMERS_PER_TASK = 100_000
+# Like the seed, this number is part of the model: another one may number the segments differently.
+PARTITIONS = 32
 
 
-def customer_margin_segments(model: SemanticModel, segments: int = 5, seed: int = 7) -> DataFrame:
+def customer_margin_segments(
+    model: SemanticModel, segments: int = 5, seed: int = 7, partitions: int = PARTITIONS
+) -> DataFrame:
     """Customers with positive net sales and all three rates, each with a k-means ``segment``."""
     customers = evaluate(model, ["net_sales", *_RATES], ["customer_id"])
-    return assign_segments(customers.where("net_sales > 0").dropna(subset=_RATES), segments, seed)
+    return assign_segments(customers.where("net_sales > 0").dropna(subset=_RATES), segments, seed, partitions)
 
 
-def assign_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
+def assign_segments(customers: DataFrame, segments: int, seed: int, partitions: int = PARTITIONS) -> DataFrame:
     """Cluster on standardized axes; segments are numbered from the smallest customers to the largest.
 
-    K-means draws its first centres partition by partition, so the customers are laid out by their
-    ids first. The segments then do not depend on how the input happens to be split.
+    K-means draws its first centres partition by partition, so the customers are first laid out by their
+    ids in a fixed number of ``partitions``, however many they are and however the input is split.
     """
     customers = pin(customers)
-    count, means, spreads = summarize(
+    means, spreads = summarize(
         customers,
-        count="count(*)",
         means=f"array({', '.join(f'avg({axis})' for axis in _AXES)})",
         spreads=f"array({', '.join(f'IF(min({axis}) < max({axis}), stddev_pop({axis}), NULL)' for axis in _AXES)})",
     ).first()
@@ -47,8 +47,7 @@ def assign_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame
         for axis, mean, spread in zip(_AXES, means, spreads, strict=True)
     )
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardized)})")))
-    tasks = math.ceil(count / _CUSTOMERS_PER_TASK)
-    laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     clusters = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(laid_out)
 
     centres = [tuple(centre) for centre in clusters.clusterCenters()]
