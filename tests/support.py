@@ -7,15 +7,27 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import cache
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tallyhouse import crosscheck
 from tallyhouse.sources.schemas import SOURCE_TABLES
 
+# Thresholds scaled down until the sample behaves like a cluster-sized table.
+LIKE_A_LARGE_TABLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every ``queries`` module that reads an ERP export, by name."""
@@ -45,6 +57,31 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows).partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def watching_stored_frames(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Call ``watch`` with each frame that has been pinned or written, whose plan a final result no longer shows."""
+    checkpoint, parquet = ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def pin_and_watch(rows: DataFrame) -> DataFrame:
+        pinned = checkpoint(rows)
+        watch(rows)
+        return pinned
+
+    def write_and_watch(writer: DataFrameWriter, path: str, **options: object) -> None:
+        parquet(writer, path, **options)
+        watch(writer._df)
+
+    with patch.object(ClassicDataFrame, "checkpoint", pin_and_watch):
+        with patch.object(DataFrameWriter, "parquet", write_and_watch):
+            yield
+
+
+def assert_promised_columns(name: str, dtypes: Sequence[tuple[str, str]]) -> None:
+    """A query that ``result_columns.txt`` lists has exactly those columns and types."""
+    found = ", ".join(map(" ".join, dtypes))
+    assert found == _promised_columns().get(name, found)
+
+
 def sql_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of the library's statement of this name."""
     return run_sql(crosscheck.duckdb_sql(name), folder)
@@ -90,6 +127,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@cache
+def _promised_columns() -> dict[str, str]:
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines if not line.startswith("#"))
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-11)
