@@ -60,6 +60,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(dict(zip(on, renamed))), same_key, how).drop(*renamed)
 
 
+def within_span(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` from the lowest to the highest ``key`` of ``rows``.
+
+    The bounds enter the plan as literals, so where keys are issued in sequence, older files are skipped unread.
+    """
+    lowest, highest = summarize(rows, lowest=f"min({key})", highest=f"max({key})").first()
+    return table.where(F.col(key).between(lowest, highest))
+
+
 def with_overall(rows: DataFrame, one_row: DataFrame, name: str = "overall") -> DataFrame:
     """Attach the columns of a one-row frame to every row, as a struct from a scalar subquery."""
     return rows.withColumn(name, one_row.selectExpr("struct(*)").scalar())

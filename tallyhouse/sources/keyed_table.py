@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.relational import latest_by
-from tallyhouse.sources.store import Edition, TableStore
+from tallyhouse.sources.store import Draft, Edition, TableStore
 
 
 @dataclass(frozen=True)
@@ -30,18 +30,22 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return self.name in self.store.current()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current_rows(self.store.current()).drop("_edition")
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The rows in an edition, by default the current one."""
+        return self._current_rows(self.store.current() if edition is None else edition).drop("_edition")
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Publish ``changes``, which hold at most one row per key, all at once."""
         draft = self.store.draft()
+        self.stage(draft, changes)
+        draft.publish(**notes)
+
+    def stage(self, draft: Draft, changes: DataFrame) -> None:
+        """Write ``changes`` into a draft, to be published together with its other tables."""
         stamped = changes.selectExpr("*", f"{draft.number}L AS _edition")
         draft.append(self.name, stamped if self.name in draft else stamped.where(self.keep))
         if len(draft.paths(self.name)) > self.max_overlays + 1:
             draft.replace(self.name, self._current_rows(draft))
-        draft.publish(**notes)
 
     def _current_rows(self, edition: Edition) -> DataFrame:
         full_copy = edition.read(self.name, slice(1))

@@ -1,24 +1,31 @@
-"""Running a streaming query into a stored table, exactly once across stops and restarts."""
+"""Running feeds of ERP rows into a stored table, exactly once across stops and restarts.
+
+The stream itself only tells new rows from copies. Each micro-batch of new rows is then an ordinary
+query, in which Spark splits whichever key is hot at that moment, and its result is published together
+with the number of the batch.
+"""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.relational import constant_rows
-from tallyhouse.operators.salting import find_hot_keys, salted_distinct
-from tallyhouse.session import apply_defaults, is_single_machine
-from tallyhouse.sources import files
+from tallyhouse.operators.execution import pin
+from tallyhouse.operators.relational import constant_rows, derive, lookup, summarize, union_all, within_span
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import SOURCE_TABLES
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Draft, TableStore
+
+WAITING = "waiting"
 
 # The ERP posts late and resends without a time limit, so state is never expired. RocksDB keeps it
 # on disk instead of the heap, and a checkpoint uploads only what changed.
@@ -37,99 +44,156 @@ class Feeds:
     """What one stream reads: the ``folder`` in which the ERP drops new files into ``<table>.parquet``.
 
     ``target`` is the stream's own folder. ``batch_size`` bounds the bytes that a micro-batch reads
-    from a feed, so a backlog takes several batches. A key with ``hot_rows`` rows can count as hot.
+    from a feed, so a backlog takes several batches.
     """
 
     spark: SparkSession
     folder: str
     target: str
     batch_size: int = 8 * 1024**3
-    hot_rows: int = 10_000
+
+    @property
+    def store(self) -> TableStore:
+        return TableStore(self.spark, self.target)
+
+    def arriving(self, name: str) -> DataFrame:
+        """A table as a stream, repeated rows included."""
+        reader = self.spark.readStream.schema(SOURCE_TABLES[name].ddl).option("maxBytesPerTrigger", self.batch_size)
+        # As a glob, the path may be a single file as well as a directory. No file is too old to count.
+        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}}}.parquet")
 
     def stream(self, name: str, *columns: str, where: str = "true") -> DataFrame:
         """The key and ``columns`` of the arriving rows that satisfy ``where``, each row only once."""
         entity = SOURCE_TABLES[name]
-        reader = self.spark.readStream.schema(entity.ddl).option("maxBytesPerTrigger", self.batch_size)
-        # As a glob, the path may be a single file as well as a directory. No file is too old to count.
-        arriving = reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}}}.parquet")
-        rows = arriving.where(where).selectExpr(entity.key, *columns)
-        return salted_distinct(rows, entity.key, self.hot_keys(name, entity.key)) if entity.resent else rows
-
-    def fixed(self, name: str) -> DataFrame:
-        """A table as it stands when the stream starts."""
+        rows = self.arriving(name).where(where).selectExpr(entity.key, *columns)
+        if not entity.resent:
+            return rows
+        # Unlike dropDuplicates on a stream, an aggregation merges copies within each task before the shuffle.
+        # The timestamp is that of the batch, also when the batch is replayed.
+        seen = summarize(derive(rows, _batch="current_timestamp()"), rows.columns, _new="min(_batch) = max(_batch)")
+        return seen.where("_new").drop("_new")
+
+    def delivered(self, name: str) -> DataFrame:
+        """All that has been delivered of a table by now."""
         return ErpDataset.from_parquet(self.spark, self.folder).table(name)
 
-    def hot_keys(self, name: str, column: str) -> list:
-        """The hot values of a column in the backlog that the stream first started on.
+    def take_over(self, batch: DataFrame, draft: Draft) -> DataFrame:
+        """Store a batch and read it in the caller's session; the stream's own has adaptive execution switched off."""
+        path = f"{draft.folder}/batch-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Partner:
+    """A ``table`` in which arriving rows look up their ``key``; rows without a key need no partner.
+
+    ``describe`` reduces the table's rows to one per key. A row whose partner is not there yet waits in
+    the store, and is tried again in the batch that announces its key.
+    """
 
-        They shape the stream's state and are therefore stored with it. A key that turns hot later
-        slows down its batches, whose size is bounded, until the stream is rebuilt in a new target.
-        """
-        path = f"{self.target}/hot_keys/{name}.{column}.json"
-        if not files.exists(self.spark, path):
-            files.create_json(self.spark, path, find_hot_keys(self.fixed(name), column, self.hot_rows))
-        return files.read_json(self.spark, path)
+    table: str
+    key: str
+    describe: Callable[[DataFrame], DataFrame]
+
+    def announced(self, feeds: Feeds, rows: DataFrame) -> DataFrame:
+        """The stream of ``rows`` together with the keys that arrive in the partner's own feed."""
+        return union_all([rows, feeds.arriving(self.table).selectExpr(f"{self.key} AS _announced")])
+
+    def match(self, feeds: Feeds, batch: DataFrame, draft: Draft) -> DataFrame:
+        """The rows that are complete with this batch; the others are left waiting in ``draft``."""
+        batch, key = feeds.take_over(batch, draft), [self.key]
+        due, left_waiting = batch.where("_announced IS NULL").drop("_announced"), []
+        if WAITING in draft:
+            announced = batch.selectExpr(f"_announced AS {self.key}").distinct()
+            due = pin(due.unionByName(lookup(draft[WAITING], announced, key, "left_semi")))
+            left_waiting = [lookup(draft[WAITING], announced, key, "left_anti")]
+        nearby = within_span(feeds.delivered(self.table), due, self.key)
+        partners = self.describe(lookup(nearby, due.select(key).distinct(), key, "left_semi"))
+        tried = pin(lookup(due, derive(partners, _found="true"), key, "left"))
+        complete = f"(_found IS NOT NULL OR {self.key} IS NULL)"
+        draft.replace(WAITING, union_all([tried.where(f"NOT {complete}").select(due.columns), *left_waiting]))
+        return tried.where(complete).drop("_found")
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A streaming ``query`` and the shape of its stored result.
+    """A stream of new rows and the shape of its stored result.
 
-    With a ``key``, each batch upserts the rows that changed, and rows that do not satisfy ``keep``
-    leave the table. Without one, rows are appended.
+    ``columns`` are taken from each of the ``arrivals``, once it has its ``partner``. Without a ``key`` they
+    are appended. With one, the ``totals`` aggregate the columns of their own names, first within the
+    batch and then with what is stored, and ``derived`` columns follow from them. Rows that do not satisfy
+    ``keep`` leave the table, while their totals are remembered beside it. The first key is never null.
     """
 
     name: str
-    query: Callable[[Feeds], DataFrame]
+    arrivals: Callable[[Feeds], DataFrame]
+    columns: tuple[str, ...]
+    partner: Partner | None = None
     key: tuple[str, ...] = ()
-    keep: str = "true"
+    totals: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    keep: str | None = None
 
     def start(self, feeds: Feeds, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. It ends once it has caught up, unless it polls ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.query(feeds).writeStream.trigger(**trigger)
-        if self.key:
-            writer = writer.outputMode("update").foreachBatch(partial(_upsert_once, self._keyed(feeds)))
-        else:
-            writer = writer.format("parquet").option("path", f"{feeds.target}/{self.name}")
+        rows = self.partner.announced(feeds, self.arrivals(feeds)) if self.partner else self.arrivals(feeds)
+        writer = rows.writeStream.trigger(**trigger).outputMode("update").foreachBatch(partial(self._store, feeds))
         with _state_defaults(feeds.spark):
             return writer.start(checkpointLocation=f"{feeds.target}/checkpoint")
 
     def read(self, feeds: Feeds) -> DataFrame:
         """The stored table as of the last finished batch."""
-        if not self.key:
-            return feeds.spark.read.schema(self.query(feeds).schema).parquet(f"{feeds.target}/{self.name}")
-        table = self._keyed(feeds)
-        if table.exists():
-            return table.read()
-        return constant_rows(feeds.spark, [], ", ".join(map(" ".join, self.query(feeds).dtypes)))
+        if self.name in (edition := feeds.store.current()):
+            return self._table(feeds).read(edition) if self.key else edition[self.name]
+        rows = self.arrivals(feeds)
+        if self.partner:
+            rows = rows.join(self.partner.describe(feeds.delivered(self.partner.table)), [self.partner.key])
+        rows = rows.selectExpr(*self.columns)
+        shape = derive(summarize(rows, self.key, **self.totals), **self.derived) if self.key else rows
+        return constant_rows(feeds.spark, [], ", ".join(map(" ".join, shape.dtypes)))
 
     def catch_up(self, feeds: Feeds) -> DataFrame:
         """Process everything that has arrived since the last run, and return the stored table."""
         self.start(feeds).awaitTermination()
         return self.read(feeds)
 
-    def _keyed(self, feeds: Feeds) -> KeyedTable:
-        return KeyedTable(TableStore(feeds.spark, feeds.target), self.name, self.key, self.keep)
-
-
-def _upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """A batch that is replayed after a stop must still run, to rebuild its state, but is not stored twice."""
-    if table.store.current().notes.get("batch_id") == batch_id:
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(rows, batch_id=batch_id)
+    def _store(self, feeds: Feeds, batch: DataFrame, batch_id: int) -> None:
+        draft = feeds.store.draft()
+        if draft.notes.get("batch_id") == batch_id:
+            # A batch that is replayed after a stop must still run, to rebuild the stream's state.
+            batch.write.format("noop").mode("append").save()
+            return
+        rows = (self.partner.match(feeds, batch, draft) if self.partner else batch).selectExpr(*self.columns)
+        if self.key:
+            self._add_to_totals(feeds, summarize(rows, self.key, **self.totals), draft)
+        else:
+            draft.append(self.name, rows)
+        draft.publish(batch_id=batch_id)
+
+    def _add_to_totals(self, feeds: Feeds, changes: DataFrame, draft: Draft) -> None:
+        table = self._table(feeds)
+        history = KeyedTable(feeds.store, f"{self.name}_totals", self.key) if self.keep else table
+        if history.name in draft:
+            changes = feeds.take_over(changes, draft)
+            stored = within_span(history.read(draft), changes, self.key[0])
+            earlier = stored.join(changes, [stored[name].eqNullSafe(changes[name]) for name in self.key], "left_semi")
+            changes = summarize(union_all([changes, earlier]), self.key, **self.totals)
+        if self.keep:
+            changes = pin(changes)
+            history.stage(draft, changes)
+        table.stage(draft, derive(changes, **self.derived))
+
+    def _table(self, feeds: Feeds) -> KeyedTable:
+        return KeyedTable(feeds.store, self.name, self.key, self.keep or "true")
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a stream takes its copy of the session."""
-    settings = dict(_STATE_SETTINGS)
-    if is_single_machine(spark.sparkContext.master):
-        # Each partition opens state stores of its own, and Spark never merges the partitions of a stream.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        applied = apply_defaults(spark, settings)
+        applied = apply_defaults(spark, _STATE_SETTINGS)
         try:
             yield
         finally:

@@ -5,112 +5,132 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import year_month
-from tallyhouse.functions.money import ratio, sum_of, total
-from tallyhouse.operators.execution import pin
-from tallyhouse.operators.relational import summarize
-from tallyhouse.operators.salting import salted_join
-from tallyhouse.streaming.live_table import Feeds, LiveTable
-
-_LEDGER = "inventory_ledger_entry"
-
-
-def stock_on_hand(feeds: Feeds) -> DataFrame:
-    """The stock of every product in every warehouse that the ledger has mentioned."""
-    entries = feeds.stream(_LEDGER, "product_id", "warehouse_id", "quantity", "posting_date", "entry_no")
-    return summarize(
-        entries,
-        ["product_id", "warehouse_id"],
-        on_hand_quantity="sum(quantity)",
-        entry_count="count(*)",
-        last_posting_date="max(posting_date)",
-        last_entry_no="max(entry_no)",
-    )
+from tallyhouse.functions.money import ratio, sum_of
+from tallyhouse.operators.relational import summarize, union_all, without_copies
+from tallyhouse.streaming.live_table import Feeds, LiveTable, Partner
 
+_LEDGER, _LEDGER_ID = "inventory_ledger_entry", "inventory_ledger_entry_id"
+_MOVEMENT = ("product_id", "warehouse_id", "entry_type", "quantity")
+_AMOUNTS = ("cost_amount_actual", "sales_amount_actual")
+_TRANSFER_STATUS = """CASE
+    WHEN open_quantity = 0 THEN 'balanced'
+    WHEN received_quantity = 0 THEN 'in_transit'
+    WHEN sent_quantity = 0 THEN 'not_sent'
+    WHEN open_quantity > 0 THEN 'short'
+    ELSE 'over'
+END"""
+
+
+def _sums(*columns: str) -> dict[str, str]:
+    return {name: sum_of(name) for name in columns}
 
-def monthly_sales(feeds: Feeds) -> DataFrame:
-    """Sales, returns, discounts and units per month and warehouse, from both kinds of document line."""
-    billed = feeds.stream(
-        "sales_invoice_line", "sales_invoice_id", "warehouse_id", "net_line_amount", "discount_amount", "quantity"
-    )
-    dates = feeds.fixed("sales_invoice_header").selectExpr("sales_invoice_id", "posting_date")
-    huge_invoices = feeds.hot_keys("sales_invoice_line", "sales_invoice_id")
-    invoices = salted_join(billed, dates, "sales_invoice_id", huge_invoices, spread_by="sales_invoice_line_id")
-    credits = feeds.stream(
-        "sales_credit_memo_line", "posting_date", "warehouse_id", "net_credit_amount",
-        "-discount_amount AS discount_amount", "-return_quantity AS quantity",
-    )
-    months = summarize(
-        invoices.unionByName(credits, allowMissingColumns=True),
-        ["trunc(posting_date, 'month') AS month_start", "warehouse_id"],
-        invoice_sales=sum_of("net_line_amount"),
-        return_value=sum_of("net_credit_amount"),
-        net_sales=total(f"{sum_of('net_line_amount')} - {sum_of('net_credit_amount')}"),
-        discount_value=sum_of("discount_amount"),
-        units_sold=sum_of("quantity"),
-        line_count="count(*)",
-    )
-    return months.selectExpr(f"{year_month('month_start')} AS year_month", "* EXCEPT (month_start)")
 
+def _ledger_entries(feeds: Feeds) -> DataFrame:
+    return feeds.stream(_LEDGER, "product_id", "warehouse_id", "quantity", "posting_date", "entry_no")
 
-def transfer_balances(feeds: Feeds) -> DataFrame:
-    """What has been sent and received so far for each transfer and product."""
+
+def _transfer_legs(feeds: Feeds) -> DataFrame:
     columns = ["transfer_pair_id", "product_id", "quantity", "posting_date"]
-    balances = summarize(
-        feeds.stream(_LEDGER, *columns, where="transfer_pair_id IS NOT NULL"),
-        ["transfer_pair_id", "product_id"],
-        sent_quantity=sum_of("greatest(-quantity, 0)"),
-        received_quantity=sum_of("greatest(quantity, 0)"),
-        open_quantity=sum_of("-quantity"),
-        first_posting_date="min(posting_date)",
-    )
-    status = """CASE
-        WHEN open_quantity = 0 THEN 'balanced'
-        WHEN received_quantity = 0 THEN 'in_transit'
-        WHEN sent_quantity = 0 THEN 'not_sent'
-        WHEN open_quantity > 0 THEN 'short'
-        ELSE 'over'
-    END"""
-    return balances.selectExpr("*", f"{status} AS status")
-
-
-def valued_movements(feeds: Feeds) -> DataFrame:
-    """Each value entry with its ledger entry, as soon as both have arrived."""
-    link = "inventory_ledger_entry_id"
-    movement = ["product_id", "warehouse_id", "entry_type", "quantity"]
-    amounts = ["cost_amount_actual", "sales_amount_actual"]
-    entries = feeds.stream(_LEDGER, *movement, "posting_date AS ledger_posting_date")
-    values = feeds.stream("value_entry", link, *amounts, "posting_date AS value_posting_date")
-    matched = salted_join(values, entries, link, feeds.hot_keys("value_entry", link), spread_by="value_entry_id")
-    return matched.selectExpr(
-        "value_entry_id", link, *movement, "ledger_posting_date", "value_posting_date", *amounts,
-        "datediff(value_posting_date, ledger_posting_date) AS valuation_lag_days",
-    )
+    return feeds.stream(_LEDGER, *columns, where="transfer_pair_id IS NOT NULL")
 
 
-def order_intake(feeds: Feeds) -> DataFrame:
-    """Orders per salesperson in every seven-day window, by the time they were keyed in."""
-    values = pin(summarize(feeds.fixed("sales_order_line"), ["sales_order_id"], order_value="sum(net_line_amount)"))
-    orders = feeds.stream("sales_order_header", "salesperson_id", "created_at").join(values, ["sales_order_id"])
-    windows = summarize(
-        orders,
-        ["window(created_at, '7 days', '1 day') AS week", "salesperson_id"],
-        order_count="count(*)",
-        ordered_net_value=sum_of("order_value"),
+def _sales_lines(feeds: Feeds) -> DataFrame:
+    billed = feeds.stream(
+        "sales_invoice_line", "sales_invoice_id", "warehouse_id", "net_line_amount", "discount_amount", "quantity"
     )
-    return windows.selectExpr(
-        "date(week.start) AS window_start",
-        "* EXCEPT (week)",
-        f"{ratio('ordered_net_value', 'order_count')} AS average_order_value",
+    credited = feeds.stream(
+        "sales_credit_memo_line", "posting_date AS credit_date", "warehouse_id", "net_credit_amount",
+        "-discount_amount AS discount_amount", "-return_quantity AS quantity",
     )
+    return union_all([billed, credited])
+
+
+# The stock of every product in every warehouse that the ledger has mentioned.
+STOCK_ON_HAND = LiveTable(
+    "stock_on_hand",
+    arrivals=_ledger_entries,
+    columns=(
+        "product_id", "warehouse_id", "quantity AS on_hand_quantity", "1L AS entry_count",
+        "posting_date AS last_posting_date", "entry_no AS last_entry_no",
+    ),
+    key=("product_id", "warehouse_id"),
+    totals={
+        **_sums("on_hand_quantity"),
+        "entry_count": "sum(entry_count)",
+        "last_posting_date": "max(last_posting_date)",
+        "last_entry_no": "max(last_entry_no)",
+    },
+)
 
+# Sales, returns, discounts and units per month and warehouse, from both kinds of document line.
+MONTHLY_SALES = LiveTable(
+    "monthly_sales",
+    arrivals=_sales_lines,
+    partner=Partner(
+        "sales_invoice_header", "sales_invoice_id", lambda headers: headers.select("sales_invoice_id", "posting_date")
+    ),
+    columns=(
+        f"{year_month('coalesce(posting_date, credit_date)')} AS year_month", "warehouse_id",
+        "net_line_amount AS invoice_sales", "net_credit_amount AS return_value",
+        "coalesce(net_line_amount, -net_credit_amount) AS net_sales",
+        "discount_amount AS discount_value", "quantity AS units_sold", "1L AS line_count",
+    ),
+    key=("year_month", "warehouse_id"),
+    totals={
+        **_sums("invoice_sales", "return_value", "net_sales", "discount_value", "units_sold"),
+        "line_count": "sum(line_count)",
+    },
+)
 
-STOCK_ON_HAND = LiveTable("stock_on_hand", stock_on_hand, ("product_id", "warehouse_id"))
-MONTHLY_SALES = LiveTable("monthly_sales", monthly_sales, ("year_month", "warehouse_id"))
+# What has been sent and received for each transfer and product that has not balanced.
 OPEN_TRANSFERS = LiveTable(
-    "open_transfers", transfer_balances, ("transfer_pair_id", "product_id"), keep="open_quantity != 0"
+    "open_transfers",
+    arrivals=_transfer_legs,
+    columns=(
+        "transfer_pair_id", "product_id", "greatest(-quantity, 0) AS sent_quantity",
+        "greatest(quantity, 0) AS received_quantity", "-quantity AS open_quantity",
+        "posting_date AS first_posting_date",
+    ),
+    key=("transfer_pair_id", "product_id"),
+    totals={
+        **_sums("sent_quantity", "received_quantity", "open_quantity"),
+        "first_posting_date": "min(first_posting_date)",
+    },
+    derived={"status": _TRANSFER_STATUS},
+    keep="open_quantity != 0",
+)
+
+# Each value entry with its ledger entry, as soon as both have arrived.
+VALUED_MOVEMENTS = LiveTable(
+    "valued_movements",
+    arrivals=lambda feeds: feeds.stream("value_entry", _LEDGER_ID, *_AMOUNTS, "posting_date AS value_posting_date"),
+    partner=Partner(
+        _LEDGER, _LEDGER_ID, lambda entries: without_copies(entries.select(_LEDGER_ID, *_MOVEMENT, "posting_date"))
+    ),
+    columns=(
+        "value_entry_id", _LEDGER_ID, *_MOVEMENT, "posting_date AS ledger_posting_date", "value_posting_date",
+        *_AMOUNTS, "datediff(value_posting_date, posting_date) AS valuation_lag_days",
+    ),
+)
+
+# Orders per salesperson in every seven-day window, by the time they were keyed in. An order is valued
+# once, as soon as it has lines, so the lines of one order have to be delivered together.
+ORDER_INTAKE = LiveTable(
+    "order_intake",
+    arrivals=lambda feeds: feeds.stream("sales_order_header", "salesperson_id", "created_at"),
+    partner=Partner(
+        "sales_order_line",
+        "sales_order_id",
+        lambda lines: summarize(lines, ["sales_order_id"], ordered_net_value="sum(net_line_amount)"),
+    ),
+    columns=(
+        f"explode(array({', '.join(f'date(created_at) - {days}' for days in range(7))})) AS window_start",
+        "salesperson_id", "1L AS order_count", "ordered_net_value",
+    ),
+    key=("window_start", "salesperson_id"),
+    totals={"order_count": "sum(order_count)", **_sums("ordered_net_value")},
+    derived={"average_order_value": ratio("ordered_net_value", "order_count")},
 )
-VALUED_MOVEMENTS = LiveTable("valued_movements", valued_movements)
-ORDER_INTAKE = LiveTable("order_intake", order_intake, ("window_start", "salesperson_id"))
 
 LIVE_TABLES = {
     table.name: table for table in (STOCK_ON_HAND, MONTHLY_SALES, OPEN_TRANSFERS, VALUED_MOVEMENTS, ORDER_INTAKE)

@@ -11,9 +11,8 @@ from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.fingerprint import dataset_fingerprint, table_fingerprints
 from tallyhouse.operators.hierarchy import ancestor_chains
 from tallyhouse.operators.ranking import dense_ranks, number_rows, top_rows
-from tallyhouse.operators.relational import constant_rows, latest_by
-from tallyhouse.operators.salting import find_hot_keys, salted_distinct, salted_join
-from tests.support import assert_same_rows, by_key, settings
+from tallyhouse.operators.relational import constant_rows, latest_by, within_span
+from tests.support import by_key, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
 
@@ -73,14 +72,10 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert latest.collect() == [(1, 2, 2, None)]
 
 
-def test_salting_finds_the_hot_key_and_changes_no_result(spark):
-    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
-    table = spark.range(100).selectExpr("id AS key", "-id AS value")
-    hot = find_hot_keys(rows, "key", min_rows=100)
-    assert hot == [7]
-    assert_same_rows(salted_join(rows, table, "key", hot, "id").collect(), rows.join(table, "key").collect())
-    keys = rows.select("key")
-    assert_same_rows(salted_distinct(keys, "key", hot).collect(), keys.distinct().collect())
+def test_a_table_is_narrowed_to_the_span_of_some_keys(spark):
+    table = spark.range(100)
+    assert [row.id for row in within_span(table, table.where("id IN (41, 44)"), "id").collect()] == [41, 42, 43, 44]
+    assert within_span(table, table.limit(0), "id").isEmpty()
 
 
 def test_ancestors_are_found_at_any_depth_and_cycles_end(spark):

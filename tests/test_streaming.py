@@ -2,40 +2,115 @@
 
 from __future__ import annotations
 
-import json
-from datetime import date
+import re
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.execution import concurrently
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.streaming.live_table import Feeds
-from tallyhouse.streaming.tables import LIVE_TABLES, OPEN_TRANSFERS, STOCK_ON_HAND
-from tests.exports import awkward_export, write_table
-from tests.support import assert_matches_sql
+from tallyhouse.sources.store import Draft
+from tallyhouse.streaming.live_table import WAITING, Feeds
+from tallyhouse.streaming.tables import (
+    LIVE_TABLES, MONTHLY_SALES, OPEN_TRANSFERS, ORDER_INTAKE, STOCK_ON_HAND, VALUED_MOVEMENTS,
+)
+from tests.exports import TODAY, awkward_export, write_table
+from tests.support import (
+    LIKE_A_LARGE_TABLE, assert_matches_sql, assert_promised_columns, assert_same_rows, physical_plan, settings,
+    watching_stored_frames,
+)
 
 LEDGER = "inventory_ledger_entry"
-LOOKUPS = ("sales_invoice_header", "sales_order_line")
 
 
-@pytest.mark.parametrize("hot_rows", [10_000, 3])
-def test_three_deliveries_with_restarts_give_the_batch_answer(spark, awkward, tmp_path, hot_rows):
+@pytest.fixture
+def feeds(spark, tmp_path) -> Feeds:
+    return Feeds(spark, str(tmp_path), str(tmp_path / "target"))
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Drops rows into a feed as one complete file."""
+
+    def drop(table: str, rows: list[dict]) -> None:
+        folder = tmp_path / f"{table}.parquet"
+        write_table(table, rows, folder / ".incomplete")
+        (folder / ".incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    return drop
+
+
+def test_three_deliveries_with_restarts_give_the_batch_answer(spark, awkward, tmp_path, deliver):
     export = awkward_export(seed=2)
     runs = {
-        name: partial(table.catch_up, Feeds(spark, str(tmp_path / "feeds"), str(tmp_path / name), hot_rows=hot_rows))
+        name: partial(table.catch_up, Feeds(spark, str(tmp_path), str(tmp_path / name)))
         for name, table in LIVE_TABLES.items()
     }
     for delivery in range(3):
         for table, rows in export.rows.items():
-            part = rows[delivery::3] if table not in LOOKUPS else rows if delivery == 0 else []
-            write_table(table, part, tmp_path / "feeds" / f"{table}.parquet" / f"{delivery}.parquet")
+            deliver(table, rows[delivery::3] if table != "sales_order_line" else rows if delivery == 1 else [])
         results = concurrently(spark, runs)
 
     for name, result in results.items():
         assert_matches_sql(result, f"stream_{name}", awkward)
-    assert {bool(json.loads(path.read_text())) for path in tmp_path.glob("*/hot_keys/*.json")} == {hot_rows == 3}
+
+
+def test_a_table_has_its_columns_before_the_first_batch(spark, empty, tmp_path):
+    for name, table in LIVE_TABLES.items():
+        assert_promised_columns(f"stream_{name}", table.read(Feeds(spark, empty, str(tmp_path))).dtypes)
+
+
+@pytest.mark.parametrize(("table", "kind"), [(MONTHLY_SALES, "invoice"), (ORDER_INTAKE, "order")])
+def test_documents_count_that_arrive_while_polling_or_in_two_parts(export, feeds, deliver, table, kind):
+    for net in (10, 100, 1000):
+        export.sale(net=net)
+        export.order(net_line_amount=net)
+    partner = table.partner.table
+    [streamed] = {f"sales_{kind}_header", f"sales_{kind}_line"} - {partner}
+
+    def assert_total(count: int, net: int) -> None:
+        weeks = [(TODAY - timedelta(days), "S1", count, net, net / count) for days in range(7)]
+        month = [("2024-06", "W1", net, 0, net, 0, count, count)]
+        assert_same_rows(table.read(feeds).collect(), weeks if table is ORDER_INTAKE else month)
+
+    def send(number: int, *names: str) -> None:
+        for name in names:
+            deliver(name, export.rows[name][number : number + 1])
+
+    send(0, partner, streamed)
+    polling = table.start(feeds, every="100 milliseconds")
+    try:
+        polling.processAllAvailable()
+        assert_total(1, 10)
+        send(1, partner, streamed)
+        send(2, streamed)
+        polling.processAllAvailable()
+        assert_total(2, 110)
+    finally:
+        polling.stop()
+    send(2, partner)
+    table.catch_up(feeds)
+    assert_total(3, 1110)
+    assert feeds.store.current()[WAITING].isEmpty()
+
+
+def test_a_key_that_turns_hot_after_an_empty_start_is_split(spark, export, feeds, deliver):
+    entry, plans = export.add(LEDGER, quantity=5, posting_date=TODAY - timedelta(2)), []
+    link = entry["inventory_ledger_entry_id"]
+    with settings(spark, LIKE_A_LARGE_TABLE | {"spark.sql.shuffle.partitions": "8"}):
+        for table in (LEDGER, "value_entry"):
+            deliver(table, [])
+        assert VALUED_MOVEMENTS.catch_up(feeds).isEmpty()
+
+        values = [export.add("value_entry", inventory_ledger_entry_id=link, cost_amount_actual=n) for n in range(6000)]
+        deliver("value_entry", values + values[:1] * 6000)
+        deliver(LEDGER, [entry, entry])
+        with watching_stored_frames(lambda rows: plans.append(physical_plan(rows))):
+            valued = VALUED_MOVEMENTS.catch_up(feeds)
+    assert re.search(r"Join\(skew=true\) .*LeftOuter", "".join(plans))
+    movement = (link, "P1", "W1", "x", 5, entry["posting_date"], TODAY)
+    assert_same_rows(valued.collect(), [(row["value_entry_id"], *movement, n, 0, 2) for n, row in enumerate(values)])
 
 
 def test_a_transfer_clears_when_its_other_leg_arrives_years_later(spark, export, tmp_path):
@@ -57,15 +132,15 @@ def test_a_batch_that_crashes_counts_exactly_once(spark, export, tmp_path, monke
     write_table(LEDGER, entries[:2], tmp_path / f"{LEDGER}.parquet" / "first.parquet")
     write_table(LEDGER, entries[1:], tmp_path / f"{LEDGER}.parquet" / "second.parquet")
     one_file_per_batch = Feeds(spark, str(tmp_path), str(tmp_path / "stock"), batch_size=1)
-    upsert = KeyedTable.upsert
+    publish = Draft.publish
 
-    def crash(table, rows, **notes):
+    def crash(draft, **notes):
         if stored_before_the_crash:
-            upsert(table, rows, **notes)
+            publish(draft, **notes)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(KeyedTable, "upsert", crash)
+        patch.setattr(Draft, "publish", crash)
         STOCK_ON_HAND.catch_up(one_file_per_batch)
 
     stock = STOCK_ON_HAND.catch_up(one_file_per_batch)
