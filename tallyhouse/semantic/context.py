@@ -82,6 +82,17 @@ class FilterContext:
         """The date that places the rows of a fact in time."""
         return ORDER_DATE_ROLES[self.order_date_role] if fact is ORDERS else fact.date
 
+    def as_json(self) -> dict[str, object]:
+        """The filters in a form that can be stored beside what they produced."""
+        return {
+            "dates": self.dates and [str(self.dates.first), str(self.dates.last)],
+            "order_date_role": self.order_date_role,
+            "selections": [
+                {"attribute": each.attribute, "only" if each.keep else "excluding": list(each.values)}
+                for each in self.selections
+            ],
+        }
+
     def _select(self, values: dict[str, object], keep: bool) -> FilterContext:
         added = (Selection(name, _as_tuple(chosen), keep) for name, chosen in values.items())
         return replace(self, selections=(*self.selections, *added))

@@ -7,16 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import DateRange
+from tallyhouse.functions.money import total
+from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import constant_rows, derive, summarize, union_all
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.grouping import Grouping, Levels
 from tallyhouse.semantic.measures import FORMULAS, Aggregate, Period, aggregates_behind
 from tallyhouse.semantic.model import SemanticModel
-from tallyhouse.semantic.positions import COGS_DAYS
+from tallyhouse.semantic.positions import COGS_DAYS, DEMAND_COLUMNS
 from tallyhouse.warehouse.facts import FACTS, SNAPSHOT, Fact
 
 Aggregates = Mapping[str, Aggregate]
 
+_TRAILING_COSTS = "cogs_ttm"
+
 
 def evaluate(
     model: SemanticModel,
@@ -24,6 +28,7 @@ def evaluate(
     by: Sequence[str] | Levels = (),
     context: FilterContext = UNFILTERED,
     keep_empty: bool = False,
+    first_of: Sequence[str] = (),
 ) -> DataFrame:
     """Return the grouping columns followed by ``measures``, one row per group.
 
@@ -33,13 +38,18 @@ def evaluate(
 
     A group appears if it has stock, or sales or orders within the selected dates. ``keep_empty``
     also keeps the grand total, or every selected calendar period, where there are no rows.
+    For each attribute in ``first_of``, of a dimension that is grouped by, the grouping columns are
+    followed by ``first_<attribute>``: its first value in code point order among the group's rows.
 
     Each fact is aggregated on its own, and only the totals are put side by side, so facts never
     multiply each other's rows.
     """
-    grouping, aggregates = Grouping(by), aggregates_behind(measures)
+    grouping, aggregates = Grouping(by, first_of), aggregates_behind(measures)
+    firsts = [f"first_{name}" for name in grouping.first_of]
     parts = [
-        _fact_totals(model, fact, of_fact, grouping, context)
+        _trailing_costs(model, grouping, context)
+        if list(of_fact) == [_TRAILING_COSTS] and _shares_sales_with_stock(aggregates, grouping, context)
+        else _fact_totals(model, fact, of_fact, grouping, context)
         for fact in FACTS
         if (of_fact := {name: aggregate for name, aggregate in aggregates.items() if aggregate.fact is fact})
     ]
@@ -48,6 +58,7 @@ def evaluate(
     totals = parts[0]
     if len(parts) > 1:
         side_by_side = {name: f"max({name})" for name in ["_present", *aggregates]}
+        side_by_side |= {name: f"min({name})" for name in firsts}
         totals = summarize(union_all(parts), grouping.keys, **side_by_side)
     if grouping.calendar:
         totals = _align_periods(totals, aggregates, grouping)
@@ -56,7 +67,7 @@ def evaluate(
 
     filled = [f"coalesce({name}, 0) AS {name}" if each.zero_if_empty else name for name, each in aggregates.items()]
     results = [f"{FORMULAS.get(name, name)} AS {name}" for name in measures]
-    return totals.selectExpr(*grouping.keys, *filled).selectExpr(*grouping.keys, *results)
+    return totals.selectExpr(*grouping.keys, *firsts, *filled).selectExpr(*grouping.keys, *firsts, *results)
 
 
 def _fact_totals(
@@ -82,21 +93,39 @@ def _fact_totals(
     columns = {name: aggregate.sql(in_period[aggregate.period]) for name, aggregate in aggregates.items()}
     columns["_present"] = f"bool_or({present or 'true'})"
     if fact is SNAPSHOT:
-        return grouping.aggregate(model.star.label(rows, grouping.attributes), columns)
+        return grouping.aggregate(model.star.label(rows, grouping.labels), columns)
 
     distinct = {name: each.value(in_period[each.period]) for name, each in aggregates.items() if not each.is_additive}
     rolled_up = {name: each.rolled_up(name) for name, each in aggregates.items()} | {"_present": "bool_or(_present)"}
 
+    def condensed(grain: Sequence[str]) -> DataFrame:
+        """The values of a distinct count stay in the grain, so that each level can still count them."""
+        additive = {name: sql for name, sql in columns.items() if name not in distinct}
+        return summarize(rows, [*grain, *(f"{value} AS {name}" for name, value in distinct.items())], **additive)
+
     def totals(part: Grouping) -> DataFrame:
-        grain = part.first_grain(rows)
-        if not grain:
-            return part.aggregate(rows, columns)
-        # The values of a distinct count stay in the grain, so that each level can still count them.
-        grain += [f"{value} AS {name}" for name, value in distinct.items()]
-        first = summarize(rows, grain, **{name: sql for name, sql in columns.items() if name not in distinct})
-        return part.aggregate(model.star.label(first, part.attributes), rolled_up)
-
-    return union_all(map(totals, grouping.passes_over(rows)))
+        if grain := part.first_grain(rows):
+            return part.aggregate(model.star.label(condensed(grain), part.labels), rolled_up)
+        return part.aggregate(rows, columns)
+
+    passes = grouping.passes_over(rows)
+    if len(passes) > 1 and not model.star.CHEAP_TO_REREAD:
+        rows = pin(condensed(grouping.first_grain(rows)))
+        columns, distinct = rolled_up, {name: name for name in distinct}
+    return union_all(map(totals, passes))
+
+
+def _shares_sales_with_stock(aggregates: Aggregates, grouping: Grouping, context: FilterContext) -> bool:
+    """Whether the stock is screened for demand, and totals per position are fine enough for these filters."""
+    screens_demand = any(field in DEMAND_COLUMNS for each in aggregates.values() for field in each.fields)
+    by_position = set(grouping.attributes) <= set(SNAPSHOT.attributes)
+    return screens_demand and by_position and context.selections_for(SNAPSHOT) == context.selections
+
+
+def _trailing_costs(model: SemanticModel, grouping: Grouping, context: FilterContext) -> DataFrame:
+    """The trailing year's costs per group, from the totals per position that the stock screens use too."""
+    costs = {_TRAILING_COSTS: total("sum(trailing_365d_cogs)"), "_present": "bool_or(false)"}
+    return grouping.aggregate(model.position_sales(grouping.labels, context), costs)
 
 
 def _dates_of(period: Period, model: SemanticModel, grouping: Grouping, context: FilterContext) -> DateRange | None:

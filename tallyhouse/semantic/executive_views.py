@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.money import exceeds, ratio, sum_of
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.relational import derive, summarize, with_overall
+from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.evaluation import evaluate
 from tallyhouse.semantic.model import SemanticModel
 
@@ -23,13 +24,14 @@ class AttentionThresholds:
     material_share: Decimal = Decimal("0.02")
 
 
-def executive_category(model: SemanticModel) -> DataFrame:
-    """One row for each category that has sales, stock or both."""
+def executive_category(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:
+    """One row for each category code that has sales, stock or both, under the first of its names."""
     measures = [
         "net_sales", "gross_profit", "gross_margin_pct", "discount_rate_pct", "return_rate_pct", "inventory_value",
         "slow_moving_inventory_value", "excess_inventory_value", "stockout_risk_sku_count", "excess_inventory_share",
     ]
-    return evaluate(model, measures, ["category_code", "category_name"])
+    categories = evaluate(model, measures, ["category_code"], context, first_of=["category_name"])
+    return categories.withColumnRenamed("first_category_name", "category_name")
 
 
 def executive_attention(categories: DataFrame, thresholds: AttentionThresholds = AttentionThresholds()) -> DataFrame:

@@ -26,12 +26,15 @@ class Grouping:
     """A list of attributes, or named levels that each have such a list.
 
     ``calendar`` is the one of ``MONTH``, ``QUARTER`` and ``YEAR`` that is among the attributes, if any.
+    Attributes in ``first_of`` do not split groups; a group shows its lowest value as ``first_<attribute>``.
     """
 
-    def __init__(self, by: Sequence[str] | Levels) -> None:
+    def __init__(self, by: Sequence[str] | Levels, first_of: Sequence[str] = ()) -> None:
         self.levels = by if isinstance(by, Mapping) else {}
         lists = self.levels.values() if self.levels else [by]
         self.attributes = list(dict.fromkeys(name for names in lists for name in names))
+        self.first_of = [name for name in first_of if _KEY_OF[name] in map(_KEY_OF.get, self.attributes)]
+        self.labels = list(dict.fromkeys([*self.attributes, *self.first_of]))
         periods = [name for name in self.attributes if name in CALENDAR_UNITS]
         if periods and (self.levels or len(periods) > 1):
             raise ValueError("A calendar period cannot be combined with subtotals or with another period")
@@ -49,32 +52,31 @@ class Grouping:
     def passes_over(self, rows: DataFrame) -> list[Grouping]:
         """The groupings that together give all levels, each in one pass over ``rows``.
 
-        Rows that have every attribute need a single pass. Otherwise each drill-down gets its own, because
-        reading a few columns again is cheaper than joining a large dimension to every row.
+        Rows that have every attribute need a single pass. Otherwise each drill-down gets its own, so that
+        a large dimension is joined to its own totals, rather than to those of all its combinations with another.
         """
-        if not self.levels or set(self.attributes) <= set(rows.columns):
+        if not self.levels or set(self.labels) <= set(rows.columns):
             return [self]
         drill_downs: dict[frozenset[str], dict] = {}
         for name, level in sorted(self.levels.items(), key=lambda item: -len(set(item[1]))):
             finest = next((finer for finer in drill_downs if finer.issuperset(level)), frozenset(level))
             drill_downs.setdefault(finest, {})[name] = level
-        return [Grouping(levels) for levels in drill_downs.values()]
+        return [Grouping(levels, self.first_of) for levels in drill_downs.values()]
 
     def first_grain(self, rows: DataFrame) -> list[str]:
         """What to total ``rows`` by before the final grouping; nothing, if that would save no work.
 
-        Dimensions are then joined to totals rather than to every row, and subtotals are made from the
-        finest level. Levels that cut across each other, such as customers and products, have no common
-        grain that is much smaller than the fact.
+        Dimensions are then joined to totals rather than to every row, and only totals are repeated for
+        each level. A dimension that has to be joined anyway is represented by its key alone.
         """
-        if self.levels and not any(set(level) == set(self.attributes) for level in self.levels.values()):
-            return []
         at_hand = rows.columns
-        grain = list(dict.fromkeys(name if name in at_hand else _KEY_OF[name] for name in self.attributes))
-        return grain if self.levels or grain != self.attributes else []
+        joined = {_KEY_OF[name] for name in self.labels if name not in at_hand}
+        grain = list(dict.fromkeys(_KEY_OF[name] if _KEY_OF.get(name) in joined else name for name in self.labels))
+        return grain if self.levels or joined else []
 
     def aggregate(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """The ``keys`` and the named aggregates, for every group of every level."""
+        columns = {**{f"first_{name}": f"min({name})" for name in self.first_of}, **columns}
         if not self.levels:
             return summarize(rows, self.attributes, **columns)
         grouped = rows.groupingSets([list(level) for level in self.levels.values()], *self.attributes)

@@ -52,7 +52,7 @@ def inventory_risk_detail(model: SemanticModel, context: FilterContext = UNFILTE
 
 
 def inventory_by_category(model: SemanticModel) -> DataFrame:
-    """Stock value, turnover, coverage and risk counts for each category."""
+    """Stock value, turnover, coverage and risk counts for each category code, under the first of its names."""
     return _stock_totals(model, _CATEGORY)
 
 
@@ -62,8 +62,9 @@ def inventory_by_warehouse(model: SemanticModel) -> DataFrame:
 
 
 def _stock_totals(model: SemanticModel, by: Sequence[str]) -> DataFrame:
-    """Sum per product first, which turns the two distinct product counts into plain counts.
+    """Totals for the first attribute of ``by``, with the lowest values of the others.
 
+    Summing per product first turns the two distinct product counts into plain counts.
     Turnover here covers only the sales of positions; the turnover KPI covers all sales.
     """
     sums = {
@@ -85,7 +86,8 @@ def _stock_totals(model: SemanticModel, by: Sequence[str]) -> DataFrame:
     ]
     totals = summarize(
         summarize(model.rows(SNAPSHOT, [*by, *screens]), [*by, "product_key"], **sums, **counts),
-        by,
+        by[:1],
+        **{name: f"min({name})" for name in by[1:]},
         **{name: sum_of(name) for name in sums},
         stockout_risk_sku_count="count_if(stockout_risk_position_count > 0)",
         product_count="count(*)",

@@ -63,9 +63,11 @@ def kpi_display(kpi_rows: DataFrame) -> DataFrame:
 
 
 def kpi_lineage(model: SemanticModel) -> DataFrame:
-    """The catalog with one row per KPI, source table and field, and how complete that field is.
+    """The catalog with one row per KPI, source table and field, and a profile of that field.
 
-    Lineage comes from the measure definitions, so it cannot drift from what is computed.
+    Lineage comes from the measure definitions, so it cannot drift from what is computed. The profile
+    shows what a KPI rests on: sales without costs are ``zero_rows``, and a feed that has stalled has an
+    early ``last_date``. Flags count as 0 and 1; keys and text have no figures, only rows and dates.
     """
     lineage = [row for kpi in KPIS.values() for row in _lineage_of(kpi)]
     profiles = union_all(
@@ -76,7 +78,7 @@ def kpi_lineage(model: SemanticModel) -> DataFrame:
         meaning string, dimensions array<string>, source_table string, source_field string"""
     catalog = constant_rows(profiles.sparkSession, lineage, schema)
     joined = catalog.join(profiles, ["source_table", "source_field"])
-    return joined.selectExpr(*catalog.columns, "source_rows", "null_rows")
+    return joined.selectExpr(*catalog.columns, *profiles.columns[2:])
 
 
 def _lineage_of(kpi: Kpi) -> list[dict[str, object]]:
@@ -103,10 +105,17 @@ def _lineage_of(kpi: Kpi) -> list[dict[str, object]]:
 
 
 def _profile(model: SemanticModel, table: str, fields: list[str]) -> DataFrame:
-    counts = summarize(
-        model.rows(_SOURCE_TABLES[table], fields),
-        source_table=repr(table),
-        source_rows="count(*)",
-        **{field: f"count_if({field} IS NULL)" for field in fields},
-    )
-    return counts.unpivot(["source_table", "source_rows"], fields, "source_field", "null_rows")
+    """A row for each field, from one pass over the table. The dates span the rows in which it is not zero."""
+    fact = _SOURCE_TABLES[table]
+    rows = model.rows(fact, fields)
+    is_figure = {name: kind.startswith(("decimal", "boolean")) for name, kind in rows.dtypes}
+
+    def described(field: str) -> str:
+        figure = f"double({field if is_figure[field] else 'NULL'})"
+        day = f"IF({figure} = 0, NULL, {fact.date})"
+        return f"""named_struct(
+            'source_table', '{table}', 'source_field', '{field}', 'source_rows', count(*),
+            'zero_rows', count_if({figure} = 0), 'negative_rows', count_if({figure} < 0),
+            'minimum', min({figure}), 'maximum', max({figure}), 'first_date', min({day}), 'last_date', max({day}))"""
+
+    return summarize(rows, profiles=f"array({', '.join(map(described, fields))})").selectExpr("inline(profiles)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property
@@ -28,6 +29,8 @@ class SemanticModel:
         self.star = star
         self._pinned_positions: DataFrame | None = None
         self._pinned_screens: set[str] = set()
+        self._pinned_sales: DataFrame | None = None
+        self._pinning = threading.Lock()
 
     @classmethod
     def stored(cls, tables: Mapping[str, DataFrame]) -> SemanticModel:
@@ -75,6 +78,17 @@ class SemanticModel:
             rows = self.star.within(fact, rows, context.date_column(fact), [context.dates])
         return rows
 
+    def position_sales(self, columns: Collection[str], context: FilterContext = UNFILTERED) -> DataFrame:
+        """Recent demand and trailing costs of every product and warehouse, stocked or not, with these attributes.
+
+        They are totalled once, and from then on the stock screens use them instead of reading the sales again.
+        """
+        selections = context.selections_for(SNAPSHOT)
+        rows = self.star.label(self._pin_sales(), {*columns, *(selection.attribute for selection in selections)})
+        for selection in selections:
+            rows = rows.where(selection.condition())
+        return rows
+
     def pin_positions(self, with_turnover: bool = False) -> None:
         """Screen the stock once and for all, ahead of asking several inventory questions.
 
@@ -83,9 +97,17 @@ class SemanticModel:
         screens = {*positions.DEMAND_COLUMNS, *positions.AVAILABILITY_COLUMNS}
         if with_turnover:
             screens.update(positions.TURNOVER_COLUMNS)
-        if not screens <= self._pinned_screens:
-            self._pinned_positions = pin(self._screened(screens))
-            self._pinned_screens = screens
+        with self._pinning:
+            if not screens <= self._pinned_screens:
+                self._pinned_positions = pin(self._screened(screens))
+                self._pinned_screens = screens
+
+    def _pin_sales(self) -> DataFrame:
+        with self._pinning:
+            if self._pinned_sales is None:
+                activity = positions.sales_activity(self.star, self.snapshot_dates, positions.TURNOVER_COLUMNS)
+                self._pinned_sales = pin(activity)
+        return self._pinned_sales
 
     def _positions(self, columns: set[str]) -> DataFrame:
         screens = columns & {*positions.SALES_COLUMNS, *positions.AVAILABILITY_COLUMNS}
@@ -95,7 +117,10 @@ class SemanticModel:
     def _screened(self, screens: set[str]) -> DataFrame:
         rows = positions.add_asset_value(self.star.rows(SNAPSHOT, SNAPSHOT.cost_columns))
         if not screens.isdisjoint(positions.SALES_COLUMNS):
-            rows = positions.screen_sales(rows, self.star, self.snapshot_dates, screens)
+            activity = self._pinned_sales
+            if activity is None or not screens.isdisjoint(positions.LAST_SALE_COLUMNS):
+                activity = positions.sales_activity(self.star, self.snapshot_dates, screens)
+            rows = positions.screen_sales(rows, activity, screens)
         if not screens.isdisjoint(positions.AVAILABILITY_COLUMNS):
             rows = positions.screen_open_orders(rows, self.star)
         return rows

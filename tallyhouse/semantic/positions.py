@@ -54,7 +54,7 @@ AVAILABILITY_COLUMNS = {
     "stockout_risk_flag": f"{or_zero('open_order_quantity')} > greatest(available_quantity, 0)",
 }
 SALES_COLUMNS = {**DEMAND_COLUMNS, **TURNOVER_COLUMNS}
-_LAST_SALE_COLUMNS = {"last_positive_sale_date", "days_since_last_positive_sale"}
+LAST_SALE_COLUMNS = {"last_positive_sale_date", "days_since_last_positive_sale"}
 
 
 def add_asset_value(snapshot: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def add_asset_value(snapshot: DataFrame) -> DataFrame:
     return derive(snapshot, positive_inventory_value=value)
 
 
-def screen_sales(positions: DataFrame, star: Star, counted: DateRange, columns: Collection[str]) -> DataFrame:
-    """Add those of ``SALES_COLUMNS`` that are among ``columns``, for stock counted on the ``counted`` days.
+def sales_activity(star: Star, counted: DateRange, columns: Collection[str]) -> DataFrame:
+    """The totals per position behind those ``SALES_COLUMNS`` among ``columns``, for stock counted on these days.
 
     Only invoiced positive quantities are demand; a return does not create or cancel any. Sales are
     read no further back than the columns require, and costs only for the year that turnover covers.
@@ -79,7 +79,7 @@ def screen_sales(positions: DataFrame, star: Star, counted: DateRange, columns:
         "last_positive_sale_date": f"max(posting_date) FILTER (WHERE {_IS_DEMAND})",
     }
     # A sale from before the demand window of the oldest count leaves a position as slow as no sale does.
-    since = days_before(counted.first, DEMAND_DAYS - 1) if _LAST_SALE_COLUMNS.isdisjoint(columns) else date.min
+    since = days_before(counted.first, DEMAND_DAYS - 1) if LAST_SALE_COLUMNS.isdisjoint(columns) else date.min
     if TURNOVER_COLUMNS.keys().isdisjoint(columns):
         sales = posted(DateRange(since, counted.last)).where(_IS_DEMAND)
     else:
@@ -88,8 +88,13 @@ def screen_sales(positions: DataFrame, star: Star, counted: DateRange, columns:
         sales = posted(year, "cogs_signed")
         if since < year.first:
             sales = union_all([sales, posted(DateRange(since, days_before(year.first, 1))).where(_IS_DEMAND)])
+    return summarize(sales, POSITION, **activity)
+
+
+def screen_sales(positions: DataFrame, activity: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add those of ``SALES_COLUMNS`` that are among ``columns``, given the ``sales_activity`` for them."""
     screens = {name: sql for name, sql in SALES_COLUMNS.items() if name in columns}
-    return derive(lookup(positions, summarize(sales, POSITION, **activity), POSITION, "left"), **screens)
+    return derive(lookup(positions, activity, POSITION, "left"), **screens)
 
 
 def screen_open_orders(positions: DataFrame, star: Star) -> DataFrame:

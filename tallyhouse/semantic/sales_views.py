@@ -22,12 +22,14 @@ _MARGIN_MEASURES = (
     "net_sales", "gross_profit", "gross_margin_pct", "units_sold", "discount_value", "discount_rate_pct",
     "return_value", "return_rate_pct",
 )
-# The key, label and group of each type of entity. With their category's code, products add up to categories.
+# What each type of entity is grouped by. With their category's code, products add up to categories.
 _ENTITIES = {
     "customer": ("customer_id", "customer_name", "customer_group"),
     "product": ("product_id", "product_name", "category_name", "category_code"),
-    "category": ("category_code", "category_name", "category_name"),
+    "category": ("category_code",),
 }
+# The key, label and group of each. Categories that share a code are one, under the first of their names.
+_DESCRIBED_BY = {**_ENTITIES, "category": ("category_code", "first_category_name", "first_category_name")}
 
 
 @dataclass(frozen=True)
@@ -55,12 +57,14 @@ def entity_totals(
     They come from one pass over the sales and are pinned, because their users read them repeatedly.
     """
     levels = {entity_type: _ENTITIES[entity_type] for entity_type in entity_types}
-    described = [
-        f"CASE level {' '.join(f'WHEN {name!r} THEN {level[index]}' for name, level in levels.items())} END AS {column}"
-        for index, column in enumerate(["entity_key", "entity_label", "entity_group"])
-    ]
-    totals = evaluate(model, _MARGIN_MEASURES, {**levels, "all": ()}, context)
-    return pin(totals.selectExpr("level AS entity_type", *described, *_MARGIN_MEASURES))
+
+    def described(index: int, column: str) -> str:
+        cases = " ".join(f"WHEN {name!r} THEN {_DESCRIBED_BY[name][index]}" for name in levels)
+        return f"CASE level {cases} END AS {column}"
+
+    descriptions = [described(*each) for each in enumerate(["entity_key", "entity_label", "entity_group"])]
+    totals = evaluate(model, _MARGIN_MEASURES, {**levels, "all": ()}, context, first_of=["category_name"])
+    return pin(totals.selectExpr("level AS entity_type", *descriptions, *_MARGIN_MEASURES))
 
 
 def sales_margin_drivers(totals: DataFrame) -> DataFrame:

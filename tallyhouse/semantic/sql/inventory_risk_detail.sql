@@ -1,9 +1,10 @@
 -- uses: inventory_reporting_position
-SELECT snapshot_date, COLUMNS('^(product|category|warehouse)_'), on_hand_quantity, reserved_quantity,
+SELECT snapshot_date, product_id, product_no, product_name, category_code, category_name,
+       warehouse_id, warehouse_code, warehouse_name, warehouse_region, on_hand_quantity, reserved_quantity,
        available_quantity, positive_inventory_value AS inventory_value, average_daily_units_90d, stock_coverage_days,
        days_since_last_positive_sale, open_order_quantity, slow_moving_flag, excess_quantity_60d,
        excess_inventory_value_60d AS excess_inventory_value, stockout_risk_flag, trailing_365d_cogs,
        position_inventory_turnover, risk_signal_count,
-       risk_signal_count > stockout_risk_flag::INTEGER AS working_capital_attention_flag,
+       slow_moving_flag OR excess_inventory_value_60d > 0 AS working_capital_attention_flag,
        stockout_risk_flag AS availability_attention_flag
 FROM inventory_reporting_position

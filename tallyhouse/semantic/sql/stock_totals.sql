@@ -1,6 +1,6 @@
 -- uses: inventory_risk_detail
 -- The stock measures by category (grain 1), by warehouse (2) and in total (3).
-SELECT grouping(category_code, warehouse_id) AS grain, category_code, category_name,
+SELECT grouping(category_code, warehouse_id) AS grain, category_code, min(category_name) AS category_name,
        warehouse_id, warehouse_code, warehouse_name, warehouse_region,
        coalesce(sum(inventory_value), 0) AS inventory_value, sum(trailing_365d_cogs) AS trailing_365d_cogs,
        sum(trailing_365d_cogs) / nullif(sum(inventory_value), 0) AS inventory_turnover,
@@ -14,5 +14,5 @@ SELECT grouping(category_code, warehouse_id) AS grain, category_code, category_n
        count() FILTER (stockout_risk_flag) AS stockout_risk_position_count
 FROM inventory_risk_detail
 GROUP BY GROUPING SETS (
-    (category_code, category_name), (warehouse_id, warehouse_code, warehouse_name, warehouse_region), ()
+    (category_code), (warehouse_id, warehouse_code, warehouse_name, warehouse_region), ()
 )

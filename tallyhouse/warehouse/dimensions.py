@@ -21,12 +21,14 @@ class Dimension:
     """A dimension's source rows and the attributes that facts can be filtered and grouped by.
 
     ``aliases`` gives attributes whose stored column name would be unclear beside a fact's columns.
+    ``captions`` are those that describe a single member; they are joined to totals, not to fact rows.
     """
 
     name: str
     source: Callable[[ErpDataset], DataFrame]
     columns: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    captions: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -104,6 +106,7 @@ CUSTOMER = Dimension(
         "customer_no", "customer_name", "customer_group", "country_code", "postal_region", "payment_terms_code",
         "blocked_flag",
     ),
+    captions=("customer_no", "customer_name"),
 )
 PRODUCT = _ProductDimension(
     "product",
@@ -112,6 +115,7 @@ PRODUCT = _ProductDimension(
         "product_no", "product_name", "product_category_id", "category_code", "category_name",
         "base_unit_of_measure", "standard_unit_cost", "preferred_supplier_id", "discontinued_flag",
     ),
+    captions=("product_no", "product_name"),
 )
 WAREHOUSE = Dimension("warehouse", _warehouses, ("warehouse_code", "warehouse_name"), {"warehouse_region": "region"})
 SALESPERSON = Dimension(

@@ -108,7 +108,7 @@ def _add_cogs(sales: DataFrame, erp: ErpDataset) -> DataFrame:
         cost="sum(cost_amount_actual)",
     )
     costed = lookup(sales, costs, ["source_document_no", "source_line_no", "source_document_type"], "left")
-    return derive(costed, cogs_signed=amount("coalesce(cost, 0)"))
+    return derive(costed, cogs_signed=amount("coalesce(cost, 0)")).drop("cost")
 
 
 def _valued_movements(erp: ErpDataset) -> DataFrame:

@@ -6,13 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import NO_DATES, DateRange, date_of_key
 from tallyhouse.operators.relational import derive, lookup
 from tallyhouse.sources.dataset import ErpDataset
-from tallyhouse.warehouse.dimensions import DIMENSIONS
+from tallyhouse.warehouse.dimensions import DIMENSIONS, Dimension
 from tallyhouse.warehouse.document_spans import DocumentSpans
 from tallyhouse.warehouse.facts import IS_INVOICE, SALES, SNAPSHOT, Fact
 
@@ -22,13 +23,24 @@ _RECENT_DAYS = 7
 class Star(ABC):
     """The facts with the attributes of their dimensions, wherever they come from."""
 
+    # Whether reading a fact again takes only a scan of the columns that are used.
+    CHEAP_TO_REREAD: ClassVar[bool]
+
     @abstractmethod
     def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
         """The rows of a fact with its dates as dates, and at least these columns and attributes."""
 
     @abstractmethod
+    def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension."""
+
     def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         """Add the dimension attributes among ``columns`` that ``rows`` do not have yet."""
+        absent = set(columns) - set(rows.columns)
+        for dimension in DIMENSIONS:
+            if wanted := [name for name in dimension.attributes if name in absent]:
+                rows = lookup(rows, dimension.labels(self.members(dimension), wanted), [dimension.key])
+        return rows
 
     @abstractmethod
     def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
@@ -47,6 +59,8 @@ class Star(ABC):
 class StoredStar(Star):
     """The facts of a built warehouse, joined to a dimension only when its attributes are asked for."""
 
+    CHEAP_TO_REREAD = True
+
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
 
@@ -54,12 +68,8 @@ class StoredStar(Star):
         dates = {day: date_of_key(key) for day, key in fact.dates.items()}
         return self.label(derive(self._tables[fact.table], **dates), columns)
 
-    def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
-        absent = set(columns) - set(rows.columns)
-        for dimension in DIMENSIONS:
-            if wanted := [name for name in dimension.attributes if name in absent]:
-                rows = lookup(rows, dimension.labels(self._tables[dimension.table], wanted), [dimension.key])
-        return rows
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self._tables[dimension.table]
 
     def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
         return rows.where(" OR ".join(dates.contains_key(fact.dates[day]) for dates in ranges))
@@ -71,9 +81,12 @@ class StoredStar(Star):
 class LiveStar(Star):
     """The same facts resolved on the fly, for questions about an export that has no warehouse yet.
 
-    Ids stand in for surrogate keys, except in the built ``dimensions`` that are passed in.
+    Ids stand in for surrogate keys, except in the built ``dimensions`` that are passed in. Resolving
+    joins every dimension anyway, so rows come with all attributes but captions; Spark reads only those used.
     """
 
+    CHEAP_TO_REREAD = False
+
     def __init__(self, erp: ErpDataset, dimensions: Mapping[str, DataFrame] | None = None) -> None:
         self._erp = erp
         self._dimensions = dimensions or {}
@@ -82,12 +95,12 @@ class LiveStar(Star):
     def rows(self, fact: Fact, columns: Collection[str] = ()) -> DataFrame:
         if fact.table not in self._resolved:
             self._resolved[fact.table] = fact.resolve(self._erp, self._dimensions)
-        rows = self._resolved[fact.table]
+        unwanted = [name for dimension in fact.dimensions for name in dimension.captions if name not in columns]
+        rows = self._resolved[fact.table].drop(*unwanted)
         return rows if set(columns).isdisjoint(fact.cost_columns) else fact.add_costs(rows, self._erp)
 
-    def label(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
-        """Resolving has added every attribute; Spark reads only those that are used."""
-        return rows
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self._dimensions[dimension.table] if dimension.table in self._dimensions else dimension.source(self._erp)
 
     def within(self, fact: Fact, rows: DataFrame, day: str, ranges: Collection[DateRange]) -> DataFrame:
         rows = rows.where(" OR ".join(dates.contains(day) for dates in ranges))

@@ -167,7 +167,7 @@ def flawless_export() -> Export:
 def awkward_export(seed: int) -> Export:
     """Random rows that keep only what the ERP guarantees: filled required columns and honest keys.
 
-    Values come from small pools, so there are ties, equal names, reused document numbers, dangling
+    Values come from small pools, so there are ties, equal names, reused codes and document numbers, dangling
     references, zero and negative sums, category cycles, leap days and copies of rows.
     """
     return _AwkwardRows(seed).export()
@@ -233,7 +233,7 @@ class _AwkwardRows:
         }
         for entity, pool in names.items():
             for index in range(self.IDS[f"{entity}_id"]):
-                own = {"master_id": self.key(f"{entity}_id", index), "entity": entity, "master_code": str(index)}
+                own = {"master_id": self.key(f"{entity}_id", index), "entity": entity, "master_code": str(index % 7)}
                 row = self.row("master_record") | own | {"master_name": self.random.choice(pool)}
                 export.add("master_record", **row)
         for table, size in self.SIZES.items():

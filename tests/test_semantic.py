@@ -202,12 +202,19 @@ def test_lineage_names_real_fields_for_every_kpi(awkward_warehouse):
     assert len({(row.kpi_id, row.source_table, row.source_field) for row in lineage}) == len(lineage)
     for row in lineage:
         assert row.source_field in tables[row.source_table].columns
-        assert (row.source_rows, row.null_rows) == (sizes[row.source_table], 0)
+        assert row.source_rows == sizes[row.source_table]
     turnover = [row for row in lineage if row.kpi_id == "inventory_turnover"]
     assert {row.source_field for row in turnover} == {"cogs_signed", "date_key", "positive_inventory_value"}
     assert turnover[0].dimensions == ["product", "warehouse"]
 
 
+def test_the_lineage_profile_reveals_costs_that_stopped_arriving(export, model_of):
+    for day, cost in [(date(2024, 1, 5), 6), (date(2024, 2, 5), -2), (TODAY, None)]:
+        export.sale(day=day, cost=cost)
+    costs = kpi_lineage(model_of(export)).where("kpi_id = 'gross_profit' AND source_field = 'cogs_signed'").first()
+    assert costs[-7:] == (3, 1, 1, -2, 6, date(2024, 1, 5), date(2024, 2, 5))
+
+
 def test_mistaken_requests_are_refused_by_name(awkward_warehouse):
     model = SemanticModel.stored(awkward_warehouse.tables)
     with pytest.raises(ValueError, match="net_profit"):
