@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.calendar import year_month
+from tallyhouse.functions.calendar import DateRange, year_month
 from tallyhouse.functions.money import or_zero, sum_of, total
 from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.semantic.context import FilterContext
 from tallyhouse.semantic.model import SemanticModel
+from tallyhouse.semantic.positions import COGS_DAYS, POSITION
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.staging.views import sales_order_lines
-from tallyhouse.warehouse.facts import MOVEMENTS
+from tallyhouse.warehouse.facts import MOVEMENTS, SALES
 
 
 def stock_roll_forward(model: SemanticModel) -> DataFrame:
@@ -40,6 +44,36 @@ def stock_roll_forward(model: SemanticModel) -> DataFrame:
     )
 
 
+def turnover_on_average_stock(model: SemanticModel) -> DataFrame:
+    """Each position's costs of the year up to the latest snapshot, against its average daily stock in that year.
+
+    One snapshot can be far from the usual stock, so the daily stock is rebuilt from the movements. A closing
+    stock counts for every day until the next movement, and negative stock counts as none. Whatever came
+    before the year is summed into its first day, so a position's window holds 365 rows at most.
+    """
+    year = DateRange.trailing_days(COGS_DAYS, model.latest_snapshot_date)
+    moved = model.rows(MOVEMENTS, [], FilterContext(year if year.is_empty else DateRange(date.min, year.last)))
+    day = f"greatest(posting_date, DATE'{year.first}') AS day"
+    in_order = f"OVER (PARTITION BY {', '.join(POSITION)} ORDER BY day)"
+    spells = derive(
+        summarize(moved, [*POSITION, day], moved="sum(quantity_signed)"),
+        stock=total(f"greatest(sum(moved) {in_order}, 0)"),
+        days=f"datediff(coalesce(lead(day) {in_order}, DATE'{year.last}' + 1), day)",
+    )
+    held = summarize(spells, POSITION, average_quantity=f"double(sum(stock * days)) / {COGS_DAYS}")
+    costs = summarize(model.rows(SALES, ["cogs_signed"], FilterContext(year)), POSITION, cost="sum(cogs_signed)")
+    labels = ["product_id", "warehouse_id"]
+    positions = model.star.label(held.join(costs, list(POSITION), "left"), [*labels, "standard_unit_cost"])
+    value = "average_quantity * double(standard_unit_cost)"
+    return positions.selectExpr(
+        *labels,
+        "average_quantity",
+        f"{value} AS average_inventory_value",
+        f"{or_zero('cost')} AS trailing_365d_cogs",
+        f"try_divide(double(coalesce(cost, 0)), {value}) AS average_stock_turnover",
+    )
+
+
 def order_to_return_trace(erp: ErpDataset) -> DataFrame:
     """Each order line with what was billed for it, what was credited back, and whether billing agrees.
 

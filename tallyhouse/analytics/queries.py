@@ -15,6 +15,11 @@ def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
     return histories.stock_roll_forward(SemanticModel.from_parquet(spark, folder))
 
 
+def turnover_on_average_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position's turnover against its average daily stock of the trailing year."""
+    return histories.turnover_on_average_stock(SemanticModel.from_parquet(spark, folder))
+
+
 def order_to_return_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line followed through its invoices to its credits."""
     return histories.order_to_return_trace(ErpDataset.from_parquet(spark, folder))

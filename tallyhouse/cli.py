@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
 A job that runs checks prints their summary as JSON and ends with status 0 if all passed, else 2.
-A missing table or an unknown filter attribute is refused by name, also with status 2.
+A missing table, a malformed CSV file or an unknown filter attribute is refused by name, also with status 2.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.calendar import DateRange
-from tallyhouse.plans import changes, export, publishing, raw_layer, warehouse_build
+from tallyhouse.plans import changes, export, publishing, raw_layer, stock_books, warehouse_build
 from tallyhouse.plans.refresh import STAGES, Refresh
+from tallyhouse.plans.sales_mart import SalesMart
 from tallyhouse.posting import balances, credit_memos, invoices, ledger, rescale
 from tallyhouse.quality.report import CHECKS_FAILED, CheckReport
 from tallyhouse.quality.source import source_checks
@@ -25,6 +26,7 @@ from tallyhouse.reports.pages import PAGES
 from tallyhouse.semantic.context import FilterContext, UnknownAttributeError
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.session import create_session
+from tallyhouse.sources.csv_tables import MalformedCsvError
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.normalized import NormalizedDataset, normalize
 from tallyhouse.sources.schemas import MissingEntityError
@@ -39,6 +41,7 @@ _OPTIONS = {
     "--format": {"choices": ["parquet", "csv", "csv-crlf"], "default": "parquet", "help": "format of the input"},
     "--normalized": {"action": "store_true", "help": "the input consists of the nineteen normalized entities"},
     "--as-normalized": {"action": "store_true", "help": "write the nineteen normalized entities"},
+    "--corrected": {"action": "store_true", "help": "keep repeated rows once and apply the change records"},
     "--output": {"required": True, "help": "folder to publish into"},
     "--raw": {"required": True, "help": "folder of the raw layer"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -46,7 +49,7 @@ _OPTIONS = {
     "--allow-failures": {"action": "store_true", "help": "export even if checks fail"},
     "--run-id": {"required": True, "help": "name of this run; give the same name to resume it"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to do"},
-    "--page": {"choices": list(PAGES), "required": True},
+    "--page": {"nargs": "+", "choices": list(PAGES), "required": True},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "reporting period"},
     "--only": {"nargs": "+", "action": "append", "default": [], "metavar": ("ATTRIBUTE", "VALUE")},
     "--excluding": {"nargs": "+", "action": "append", "default": [], "metavar": ("ATTRIBUTE", "VALUE")},
@@ -74,7 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.job(spark or create_session(), args) or 0
-    except (MissingEntityError, UnknownAttributeError) as refusal:
+    except (MalformedCsvError, MissingEntityError, UnknownAttributeError) as refusal:
         print(refusal, file=sys.stderr)
         return CHECKS_FAILED
 
@@ -93,11 +96,12 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
     return _conclude(spark, args, CheckReport.run(source_checks(_dataset(spark, args))))
 
 
-@_job("export-csv", *_EXPORT, "--output", "--as-normalized", "--allow-failures", "--report")
+@_job("export-csv", *_EXPORT, "--output", "--as-normalized", "--corrected", "--allow-failures", "--report")
 def _export_csv(spark: SparkSession, args: Arguments) -> int:
     """Validate an export and write it as CSV with a manifest."""
     layout = normalize if args.as_normalized else export.as_delivered
-    exported = export.export_dataset(_dataset(spark, args), args.output, args.allow_failures, layout)
+    erp = changes.corrected_dataset(_dataset(spark, args)) if args.corrected else _dataset(spark, args)
+    exported = export.export_dataset(erp, args.output, args.allow_failures, layout)
     _conclude(spark, args, exported.report)
     return exported.exit_status
 
@@ -138,14 +142,14 @@ def _publish_bi(spark: SparkSession, args: Arguments) -> int:
 
 @_job("publish-page", "--warehouse", "--output", "--page", "--dates", "--only", "--excluding")
 def _publish_page(spark: SparkSession, args: Arguments) -> None:
-    """Publish the data of one report page under the given filters."""
+    """Publish the data of report pages under the given filters."""
     context = FilterContext(DateRange(*args.dates) if args.dates else None)
     for attribute, *values in args.only:
         context = context.only(**{attribute: values})
     for attribute, *values in args.excluding:
         context = context.excluding(**{attribute: values})
     model = SemanticModel.stored(TableStore(spark, args.warehouse).current())
-    publishing.publish_page(model, args.page, TableStore(spark, args.output), context)
+    publishing.publish_pages(model, args.page, TableStore(spark, args.output), context)
 
 
 @_job("refresh", *_EXPORT, "--output", "--run-id", "--stop-after", "--report")
@@ -169,6 +173,12 @@ def _upsert_customers(spark: SparkSession, args: Arguments) -> None:
     changes.upsert_dim_customer(TableStore(spark, args.warehouse), _dataset(spark, args).table("export_record"))
 
 
+@_job("refresh-sales", *_EXPORT, "--output")
+def _refresh_sales(spark: SparkSession, args: Arguments) -> None:
+    """Apply a delivery of documents, costs or customers to a stored sales fact."""
+    SalesMart(TableStore(spark, args.output)).apply(_dataset(spark, args))
+
+
 @_job("post-invoices", *_EXPORT, "--output")
 def _post_invoices(spark: SparkSession, args: Arguments) -> None:
     """Invoice the goods that are shipped but not billed."""
@@ -181,6 +191,19 @@ def _post_credit_memos(spark: SparkSession, args: Arguments) -> None:
     credit_memos.post_credit_memos(_dataset(spark, args), TableStore(spark, args.output))
 
 
+@_job("post-opening", *_EXPORT, "--output")
+def _post_opening(spark: SparkSession, args: Arguments) -> None:
+    """Open new stock books with the stock of the snapshot."""
+    ledger.post_opening_balances(_dataset(spark, args), TableStore(spark, args.output))
+
+
+@_job("rebuild-books", *_EXPORT, "--output", "--report")
+def _rebuild_books(spark: SparkSession, args: Arguments) -> int:
+    """Rebuild the ledger, its values and the snapshot from opening stock and the documents."""
+    rebuilt = stock_books.rebuild_stock_books(_dataset(spark, args), TableStore(spark, args.output))
+    return _conclude(spark, args, rebuilt.report)
+
+
 @_job("post-ledger", *_EXPORT, "--output")
 def _post_ledger(spark: SparkSession, args: Arguments) -> None:
     """Post and value the document lines that the stored ledger lacks."""

@@ -7,7 +7,7 @@ possessive: matching takes linear time and no stack, however long a field is.
 
 from __future__ import annotations
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 # How the ERP spells a value of each type.
 _SPELLINGS = {
@@ -19,13 +19,19 @@ _SPELLINGS = {
 }
 
 
-def split_record(text: str) -> str:
-    """The unquoted fields of ``text`` as an array; null unless it is exactly one valid record."""
-    raw_fields = f"regexp_extract_all(concat({text}, ','), r'({_FIELD}),', 1)"
+def split_record(text: str, bare_returns: bool = False) -> str:
+    """The unquoted fields of ``text`` as an array; null unless it is exactly one valid record.
+
+    ``bare_returns`` allows a carriage return outside quotes, as writers that end lines without one leave it.
+    """
+    breaks = [r"\n"] if bare_returns else [r"\n", r"\r"]
+    field = f'(?:{_QUOTED_FIELD}|[^",{"".join(breaks)}]*+)'
+    is_special = " OR ".join(f"contains({text}, '{char}')" for char in ['"', *breaks])
+    raw_fields = f"regexp_extract_all(concat({text}, ','), r'({field}),', 1)"
     unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return rf"""CASE
-        WHEN NOT (contains({text}, '"') OR contains({text}, '\n') OR contains({text}, '\r')) THEN split({text}, ',')
-        WHEN {text} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform({raw_fields}, f -> {unquoted})
+        WHEN NOT ({is_special}) THEN split({text}, ',')
+        WHEN {text} RLIKE r'\A{field}(?:,{field})*+\z' THEN transform({raw_fields}, f -> {unquoted})
     END"""
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType
 
 from tallyhouse.functions.calendar import month_of_key
 from tallyhouse.functions.money import sum_of, total
@@ -14,7 +15,7 @@ from tallyhouse.operators.relational import derive, summarize, union_all
 from tallyhouse.plans.outcome import Publication, publish_checked
 from tallyhouse.quality.constraints import dangling_references
 from tallyhouse.quality.views import check_view_invariants, reconcile_report_views, reconcile_semantic_layer
-from tallyhouse.reports.pages import PAGES
+from tallyhouse.reports.pages import PAGES, Visual
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.inventory_views import inventory_position
 from tallyhouse.semantic.layer import governed_views
@@ -108,8 +109,43 @@ def describe_bi_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(describe(name, table) for name, table in tables.items())
 
 
-def publish_page(
-    model: SemanticModel, page: str, store: TableStore, context: FilterContext = UNFILTERED
+def publish_pages(
+    model: SemanticModel, pages: Collection[str], store: TableStore, context: FilterContext = UNFILTERED
 ) -> Edition:
-    """Publish the data of one report page under a reader's filters, a table per visual."""
-    return store.publish(PAGES[page].answer(model, context))
+    """Publish report pages under a reader's filters, leaving the store's other pages as they are.
+
+    Each visual becomes the table ``visual_table(page, name)``, and the edition's note of the page's name
+    holds the filters that the page applied.
+    """
+    draft = store.draft()
+
+    def write(page: str, name: str) -> None:
+        draft.replace(visual_table(page, name), PAGES[page].show(name, model, context))
+
+    shown = [(page, name) for page in pages for name in PAGES[page].visuals]
+    concurrently(store.spark, {visual_table(*each): partial(write, *each) for each in shown})
+    return draft.publish(**{page: PAGES[page].carry_over(context).as_json() for page in pages})
+
+
+def visual_table(page: str, name: str) -> str:
+    """The name under which a page's visual is stored."""
+    return f"{page}__{name}"
+
+
+def describe_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every figure on the published pages in one long table, by page, visual, up to four keys and measure."""
+
+    def cells(page: str, name: str, visual: Visual) -> DataFrame:
+        table = tables[visual_table(page, name)].drop(*visual.highlights)
+        figures = [each.name for each in table.schema if isinstance(each.dataType, NumericType | BooleanType)]
+        measures = [f"'{measure}', double({measure})" for measure in figures if measure not in visual.key]
+        keys = [f"string({column}) AS key_{at}" for at, column in enumerate([*visual.key, *["NULL"] * 3][:4], 1)]
+        stacked = f"stack({len(measures)}, {', '.join(measures)}) AS (measure, numeric_value)"
+        return table.selectExpr(f"'{page}' AS page_id", f"'{name}' AS visual", *keys, stacked)
+
+    return union_all(
+        cells(page, name, visual)
+        for page in PAGES
+        for name, visual in PAGES[page].visuals.items()
+        if visual.key and visual_table(page, name) in tables
+    )

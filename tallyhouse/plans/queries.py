@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.fingerprint import table_fingerprints
-from tallyhouse.plans import changes, export, publishing, raw_layer, warehouse_build
+from tallyhouse.plans import changes, export, publishing, raw_layer, stock_books, warehouse_build
 from tallyhouse.plans.refresh import Refresh
+from tallyhouse.posting.ledger import valued_entries
 from tallyhouse.quality.report import REPORT_FILE
+from tallyhouse.reports.pages import PAGES
+from tallyhouse.semantic.context import FilterContext
+from tallyhouse.semantic.model import SemanticModel
+from tallyhouse.semantic.queries import HALF_YEAR_REVIEW
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.dataset import ErpDataset
 from tallyhouse.sources.normalized import normalize
@@ -89,6 +94,13 @@ def publish_bi_model(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.describe_bi_model(published.tables)
 
 
+def publish_report_page(spark: SparkSession, folder: str, context: FilterContext = HALF_YEAR_REVIEW) -> DataFrame:
+    """The figures of all six report pages, published from one warehouse build under a reader's filters."""
+    model = SemanticModel.stored(working_copy(ErpDataset.from_parquet(spark, folder)))
+    published = publishing.publish_pages(model, PAGES, TableStore.scratch(spark, "pages"), context)
+    return publishing.describe_pages(published)
+
+
 def refresh_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The KPIs published by a refresh that is stopped after the dimensions and then started again."""
     refresh = Refresh(ErpDataset.from_parquet(spark, folder), scratch_folder(spark, "refresh"), run_id="trial")
@@ -97,6 +109,12 @@ def refresh_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.store("kpis").current()["kpi_reference"]
 
 
+def rebuild_stock_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of a ledger rebuilt from opening stock and the documents, with the amounts of its value entry."""
+    erp, store = ErpDataset.from_parquet(spark, folder), TableStore.scratch(spark, "books")
+    return valued_entries(stock_books.rebuild_stock_books(erp, store).tables)
+
+
 def merge_order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines after the delivered changes are merged in, and what happened to each."""
     erp = ErpDataset.from_parquet(spark, folder)

@@ -29,16 +29,20 @@ def position_balances(erp: ErpDataset) -> DataFrame:
 
 
 def post_inventory_balance(erp: ErpDataset, store: TableStore) -> Edition:
-    """Publish ``inventory_balance``: every product in every warehouse, as of the ledger's last day."""
+    """Publish the ``closing_snapshot`` as ``inventory_balance``."""
+    return store.publish({"inventory_balance": closing_snapshot(erp)})
+
+
+def closing_snapshot(erp: ErpDataset) -> DataFrame:
+    """Every product in every warehouse, as of the ledger's last day."""
     last_day = erp.table("inventory_ledger_entry").selectExpr("max(posting_date)").scalar()
     positions = _all_positions(erp).join(position_balances(erp), list(_POSITION), "left")
-    snapshot = positions.withColumn("snapshot_date", last_day).selectExpr(
+    return positions.withColumn("snapshot_date", last_day).selectExpr(
         "concat_ws('-', 'IB', product_id, warehouse_id) AS inventory_balance_id",
         *_POSITION,
         "snapshot_date",
         *(f"{or_zero(name)} AS {name}" for name in _QUANTITIES),
     )
-    return store.publish({"inventory_balance": snapshot})
 
 
 def stockout_adjustment_candidate(erp: ErpDataset) -> DataFrame:

@@ -55,8 +55,10 @@ def post_value_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_opening_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """The valued entries that would open a new ledger from the stock snapshot."""
-    return ledger.opening_entries(ErpDataset.from_parquet(spark, folder)).selectExpr(
+    """The valued entries that are stored to open a new ledger from the stock snapshot."""
+    books = TableStore.scratch(spark, "books")
+    ledger.post_opening_balances(ErpDataset.from_parquet(spark, folder), books)
+    return ledger.valued_entries(books.current()).selectExpr(
         "entry_no", "product_id", "warehouse_id", "posting_date", "entry_type", "quantity", "remaining_quantity",
         "document_type", "source_entity_id", "cost_amount_actual",
     )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.reports.formatting import apply_rules, high_is_attention, low_is_attention, nonzero_is_attention
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.evaluation import evaluate
-from tallyhouse.semantic.grouping import drill_levels
+from tallyhouse.semantic.executive_views import executive_attention, executive_category
 from tallyhouse.semantic.kpis import kpis_in_context
 from tallyhouse.semantic.model import SemanticModel
 
@@ -28,11 +27,5 @@ def category_portfolio(model: SemanticModel, context: FilterContext = UNFILTERED
 
 
 def category_attention_table(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:
-    """Categories and their total, with weak margins, large excess and products at risk marked."""
-    measures = ["net_sales", "gross_margin", "inventory_value", "excess_inventory_value", "stockout_risk_sku_count"]
-    return apply_rules(
-        evaluate(model, measures, drill_levels("category_name"), model.with_default_period(context)),
-        low_margin_attention=low_is_attention("gross_margin"),
-        high_excess_attention=high_is_attention("excess_inventory_value"),
-        stockout_attention=nonzero_is_attention("stockout_risk_sku_count"),
-    )
+    """The categories that the governed rules single out, judged within the page's period and filters."""
+    return executive_attention(executive_category(model, model.with_default_period(context)))

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.execution import pin
 from tallyhouse.operators.ranking import rank_all, top_rows
-from tallyhouse.reports.slicers import cards_per_selection
+from tallyhouse.reports.slicers import SLICERS, cards_per_selection
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.evaluation import evaluate
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.semantic.sales_views import entity_totals, sales_margin_exceptions
 
 
-def kpi_cards(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:
+def kpi_cards(
+    model: SemanticModel, context: FilterContext = UNFILTERED, slicers: Mapping[str, str] = SLICERS
+) -> DataFrame:
     """Profit, discounts and returns, in total and for every slicer selection."""
     measures = ["gross_profit", "gross_margin", "discount_value", "discount_rate", "return_value", "return_rate"]
-    return cards_per_selection(model, measures, context)
+    return cards_per_selection(model, measures, context, slicers)
 
 
 def customer_scatter(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:

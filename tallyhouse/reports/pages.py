@@ -4,37 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.reports import customers_products, executive, inventory, margin, sales
 from tallyhouse.reports.formatting import Rule, apply_rules, diverging_sign, heat, high_is_attention, low_is_attention
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
+from tallyhouse.semantic.inventory_views import inventory_risk_detail
 from tallyhouse.semantic.model import SemanticModel
 from tallyhouse.warehouse.facts import SNAPSHOT
 
 
 @dataclass(frozen=True)
-class Page:
-    """A page's visuals by name, and the ``highlights`` that the page adds to some of them as columns.
+class Visual:
+    """A visual's ``data``, and the ``highlights`` that its page adds as columns.
 
-    A ``stock_only`` page offers only product and warehouse filters.
+    ``key`` names the columns that identify a row. A visual has none if it only redraws the figures of
+    others on its page.
     """
 
-    visuals: Mapping[str, Callable[[SemanticModel, FilterContext], DataFrame]]
-    highlights: Mapping[str, Mapping[str, Rule]] = field(default_factory=dict)
+    data: Callable[[SemanticModel, FilterContext], DataFrame]
+    key: tuple[str, ...] = ()
+    highlights: Mapping[str, Rule] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Page:
+    """A page's visuals by name. A ``stock_only`` page offers only product and warehouse filters."""
+
+    visuals: Mapping[str, Visual]
     stock_only: bool = False
 
     def carry_over(self, context: FilterContext) -> FilterContext:
         """The filters that stay in force when a reader arrives from another page."""
         return FilterContext(selections=context.selections_for(SNAPSHOT)) if self.stock_only else context
 
+    def show(self, name: str, model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:
+        """The data of one visual on the page."""
+        if self.stock_only:
+            model.pin_positions(with_turnover=True)
+        visual = self.visuals[name]
+        data = visual.data(model, self.carry_over(context))
+        return apply_rules(data, **visual.highlights) if visual.highlights else data
+
     def answer(self, model: SemanticModel, context: FilterContext = UNFILTERED) -> dict[str, DataFrame]:
         """The data of every visual on the page."""
-        if self.stock_only:
-            model.pin_positions()
-        data = {name: visual(model, self.carry_over(context)) for name, visual in self.visuals.items()}
-        return data | {name: apply_rules(data[name], **rules) for name, rules in self.highlights.items()}
+        return {name: self.show(name, model, context) for name in self.visuals}
+
+
+def _stock_cards(model: SemanticModel, context: FilterContext) -> DataFrame:
+    """A page shows totals by category and by warehouse; a reader combines the two by filtering."""
+    return inventory.kpi_cards(model, context).where("grain != 'category_warehouse'")
 
 
 _MARGIN_HEAT = {"margin_heat": heat("gross_margin")}
@@ -44,61 +65,68 @@ _LEAKAGE_MARKS = {
     "high_discount_attention": high_is_attention("discount_rate_pct"),
     "high_return_attention": high_is_attention("return_rate_pct"),
 }
+_CARD = ("slicer", "selection")
+_TREND = Visual(sales.monthly_trend, ("year_month",))
+_STOCK_CARDS = Visual(_stock_cards, ("grain", "category_name", "warehouse_name"))
 
 PAGES = {
-    "executive": Page(
+    "executive_overview": Page(
         {
-            "kpi_cards": executive.kpi_cards,
-            "monthly_trend": sales.monthly_trend,
-            "category_portfolio": executive.category_portfolio,
-            "category_attention": executive.category_attention_table,
+            "executive_kpi_cards": Visual(executive.kpi_cards, ("kpi_id",)),
+            "sales_monthly_trend": _TREND,
+            "category_portfolio": Visual(executive.category_portfolio, ("category_name",)),
+            "executive_attention": Visual(executive.category_attention_table, ("category_code",)),
         }
     ),
-    "sales": Page(
+    "sales_performance": Page(
         {
-            "kpi_cards": sales.kpi_cards,
-            "monthly_trend": sales.monthly_trend,
-            "top_categories": sales.top_categories,
-            "owner_matrix": sales.owner_matrix,
-        },
-        highlights={"owner_matrix": _GROWTH_AND_MARGIN},
+            "sales_kpi_cards": Visual(partial(sales.kpi_cards, slicers={}), _CARD),
+            "sales_monthly_trend": _TREND,
+            "top_categories_by_sales": Visual(sales.top_categories, ("rank", "category_name")),
+            "sales_owner_matrix": Visual(
+                sales.owner_matrix, ("level", "salesperson_name", "customer_group", "customer_name"), _GROWTH_AND_MARGIN
+            ),
+        }
     ),
-    "margin": Page(
+    "margin_discount": Page(
         {
-            "kpi_cards": margin.kpi_cards,
-            "customer_scatter": margin.customer_scatter,
-            "leakage_by_category": margin.leakage_by_category,
-            "customer_attention": margin.customer_attention,
-        },
-        highlights={"customer_attention": _LEAKAGE_MARKS},
+            "margin_kpi_cards": Visual(partial(margin.kpi_cards, slicers={}), _CARD),
+            "customer_margin_scatter": Visual(margin.customer_scatter, ("customer_name",)),
+            "margin_leakage_by_category": Visual(margin.leakage_by_category, ("category_name",)),
+            "customer_margin_attention": Visual(margin.customer_attention, ("rank", "customer_name"), _LEAKAGE_MARKS),
+        }
     ),
-    "customers_products": Page(
+    "customer_product": Page(
         {
-            "top_customers": customers_products.top_customers,
-            "top_products": customers_products.top_products,
-            "category_matrix": customers_products.category_matrix,
-            "customer_matrix": customers_products.customer_matrix,
-            "product_scatter": customers_products.product_scatter,
-            "detail_table": customers_products.detail_table,
-        },
-        highlights={"category_matrix": _MARGIN_HEAT, "customer_matrix": _GROWTH_AND_MARGIN},
+            "top_customers_by_sales": Visual(customers_products.top_customers, ("rank", "customer_name")),
+            "top_products_by_profit": Visual(customers_products.top_products, ("rank", "product_name")),
+            "category_product_matrix": Visual(
+                customers_products.category_matrix, ("level", "category_name", "product_name"), _MARGIN_HEAT
+            ),
+            "customer_group_matrix": Visual(
+                customers_products.customer_matrix, ("level", "customer_group", "customer_name"), _GROWTH_AND_MARGIN
+            ),
+            "product_margin_scatter": Visual(customers_products.product_scatter, ("product_name",)),
+            "customer_product_detail": Visual(customers_products.detail_table, ("customer_name", "product_name")),
+        }
     ),
-    "inventory": Page(
+    "inventory_overview": Page(
         {
-            "kpi_cards": inventory.kpi_cards,
-            "value_by_category": inventory.value_by_category,
-            "category_efficiency": inventory.category_efficiency,
-            "warehouse_matrix": inventory.warehouse_matrix,
+            "inventory_kpi_cards": _STOCK_CARDS,
+            "inventory_value_by_category": Visual(inventory.value_by_category),
+            "category_stock_efficiency": Visual(inventory.category_efficiency),
+            "warehouse_inventory_matrix": Visual(inventory.warehouse_matrix),
         },
         stock_only=True,
     ),
     "inventory_risk": Page(
         {
-            "kpi_cards": inventory.kpi_cards,
-            "excess_by_category": inventory.excess_by_category,
-            "position_scatter": inventory.position_scatter,
-            "warehouse_risk_matrix": inventory.warehouse_risk_matrix,
-            "position_table": inventory.position_table,
+            "inventory_kpi_cards": _STOCK_CARDS,
+            "position_coverage_scatter": Visual(inventory.position_scatter, ("product_name", "warehouse_name")),
+            "inventory_risk_detail": Visual(inventory_risk_detail, ("product_id", "warehouse_id")),
+            "excess_inventory_by_category": Visual(inventory.excess_by_category),
+            "warehouse_risk_matrix": Visual(inventory.warehouse_risk_matrix),
+            "position_attention_table": Visual(inventory.position_table),
         },
         stock_only=True,
     ),

@@ -19,7 +19,7 @@ def category_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_attention_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Categories with weak margins, large excess and products at risk marked."""
+    """The material categories with a weak margin, much excess or products at risk in the default period."""
     return executive.category_attention_table(SemanticModel.from_parquet(spark, folder))
 
 

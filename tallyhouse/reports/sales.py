@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import year_month
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.reports.slicers import cards_per_selection
+from tallyhouse.reports.slicers import SLICERS, cards_per_selection
 from tallyhouse.semantic.context import UNFILTERED, FilterContext
 from tallyhouse.semantic.evaluation import evaluate
 from tallyhouse.semantic.grouping import MONTH, drill_levels
@@ -15,9 +17,11 @@ from tallyhouse.semantic.model import SemanticModel
 _VOLUME = ("net_sales", "sales_growth", "units_sold", "order_count", "average_order_value")
 
 
-def kpi_cards(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:
+def kpi_cards(
+    model: SemanticModel, context: FilterContext = UNFILTERED, slicers: Mapping[str, str] = SLICERS
+) -> DataFrame:
     """Sales, growth, units, orders and customers, in total and for every slicer selection."""
-    return cards_per_selection(model, [*_VOLUME, "active_customers"], context)
+    return cards_per_selection(model, [*_VOLUME, "active_customers"], context, slicers)
 
 
 def monthly_trend(model: SemanticModel, context: FilterContext = UNFILTERED) -> DataFrame:

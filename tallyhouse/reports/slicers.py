@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +19,13 @@ SLICERS = {
 }
 
 
-def cards_per_selection(model: SemanticModel, measures: Sequence[str], context: FilterContext) -> DataFrame:
+def cards_per_selection(
+    model: SemanticModel, measures: Sequence[str], context: FilterContext, slicers: Mapping[str, str] = SLICERS
+) -> DataFrame:
     """One row per ``slicer`` and ``selection``, and always a row for the slicer ``all``."""
-    levels = {**{slicer: (attribute,) for slicer, attribute in SLICERS.items()}, "all": ()}
-    cards = evaluate(model, measures, levels, model.with_default_period(context), keep_empty=True)
-    return cards.selectExpr("level AS slicer", f"coalesce({', '.join(SLICERS.values())}) AS selection", *measures)
+    context = model.with_default_period(context)
+    if not slicers:
+        return evaluate(model, measures, (), context).selectExpr("'all' AS slicer", "string(NULL) AS selection", "*")
+    levels = {**{slicer: (attribute,) for slicer, attribute in slicers.items()}, "all": ()}
+    cards = evaluate(model, measures, levels, context, keep_empty=True)
+    return cards.selectExpr("level AS slicer", f"coalesce({', '.join(slicers.values())}) AS selection", *measures)

@@ -1,40 +1,98 @@
-"""The CSV dialect of table exports: RFC 4180 quoting, a header line, and text kept exactly as typed."""
+"""The CSV dialect of table exports: RFC 4180 quoting, a header line, and text kept exactly as typed.
+
+Spark's own reader gives a whole file to one task as soon as quoted text may hold line breaks. Here a
+file is read as lines, by as many tasks as it has splits. A line starts inside quotes exactly if an odd
+number of quotes precede it, so one count per split tells each task which lines belong together.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.relational import derive
+from tallyhouse.functions.csv_text import split_record, typed_field
+from tallyhouse.operators.execution import pin_as_table
+from tallyhouse.operators.relational import derive, summarize
 from tallyhouse.sources.schemas import Entity
 
 _DIALECT = {
     "header": True,
     "escape": '"',
-    # Left unset, this would be the NUL character, which the reader then drops from quoted text.
+    # Left unset, this would be the NUL character, which would then be doubled in quoted text.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_SPLIT = ["file", "split"]
+# 1 for a line that opens quoted text and does not close it, or the other way round.
+_TOGGLES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+
 
-# A file with line breaks inside quotes cannot be split among tasks, so files are kept small.
-_RECORDS_PER_FILE = 1_000_000
+class MalformedCsvError(ValueError):
+    """A CSV file has the wrong header or ends inside quotes."""
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table into a new directory of CSV files."""
-    table.write.options(
-        **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=_RECORDS_PER_FILE
-    ).csv(path)
+    table.write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, entity: Entity, line_separator: str = "\n") -> DataFrame:
     """Read a CSV file or directory with the entity's types; empty text becomes null.
 
-    A header that does not match or a value that does not fit fails the read. The line separator is
-    stated rather than detected, because detection also rewrites line breaks inside quoted text.
+    A header that does not match raises ``MalformedCsvError``, and a record that does not fit fails the
+    job that reads it. Empty lines and repeats of the header are no records. The line separator is stated
+    rather than detected, because detection also rewrites line breaks inside quoted text.
     """
-    reader = spark.read.schema(entity.ddl).options(
-        **_DIALECT, lineSep=line_separator, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    is_header = f"""replace(value, '"') = '{",".join(entity.columns)}'"""
+    lines = spark.read.text(path, lineSep=line_separator).selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        f"{_TOGGLES} AS toggles",
+    )
+    records = _records(lines, _tangled_splits(lines, is_header), line_separator)
+    fields = f"explode(array({split_record('value', bare_returns=True)})) AS fields"
+    parsed = records.where(f"value != '' AND NOT {is_header}").selectExpr("value", fields)
+
+    def column(position: int, name: str, kind: str) -> str:
+        text = f"get(fields, {position})"
+        fits = f"size(fields) = {len(entity.columns)} AND ({text} = '' OR {typed_field(text, kind)} IS NOT NULL)"
+        refusal = f"raise_error('A CSV record does not fit its schema at {name}: ' || left(value, 200))"
+        return f"IF({fits}, {typed_field(text, kind)}, {refusal}) AS {name}"
+
+    return parsed.selectExpr(*(column(position, *each) for position, each in enumerate(entity.columns.items())))
+
+
+def _tangled_splits(lines: DataFrame, is_header: str) -> DataFrame | None:
+    """The splits that hold parts of records, with the count of ``earlier`` toggles in their file; None if none do."""
+    splits = summarize(
+        lines, _SPLIT, toggles="sum(toggles)", headless=f"min_by(split = 0 AND NOT {is_header}, position)"
+    )
+    splits = pin_as_table(
+        derive(
+            splits,
+            earlier="sum(toggles) OVER (PARTITION BY file ORDER BY split) - toggles",
+            malformed="headless OR sum(toggles) OVER (PARTITION BY file) % 2 = 1",
+        )
     )
-    return derive(reader.csv(path), **{name: f"nullif({name}, '')" for name in entity.columns_of_type("string")})
+    malformed, toggles = summarize(splits, malformed="min(IF(malformed, file, NULL))", toggles="sum(toggles)").first()
+    if malformed:
+        raise MalformedCsvError(f"{malformed} does not fit its schema: its header differs or a quote is not closed")
+    return splits.where("toggles > 0 OR earlier % 2 = 1").select(*_SPLIT, "earlier") if toggles else None
+
+
+def _records(lines: DataFrame, tangled: DataFrame | None, line_separator: str) -> DataFrame:
+    """Join the lines of each record. Only the lines of ``tangled`` splits are shuffled."""
+    if tangled is None:
+        return lines.select("value")
+    before = "earlier + sum(toggles) OVER (PARTITION BY file, split ORDER BY position) - toggles"
+    placed = derive(lines.join(tangled, _SPLIT), before=before)
+    # The lines from an opening toggle through its closing one have the same half count before them.
+    record = "IF(toggles = 0 AND before % 2 = 0, array(split, position), array(before DIV 2))"
+    parts = summarize(placed, ["file", record], parts="sort_array(collect_list(struct(split, position, value)))")
+    joined = parts.selectExpr(f"array_join(parts.value, {line_separator!r}) AS value")
+    return lines.join(tangled, _SPLIT, "left_anti").select("value").union(joined)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from typing import ClassVar, Self
 
@@ -12,7 +13,9 @@ from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import without_copies
 from tallyhouse.sources import files, records
 from tallyhouse.sources.csv_tables import read_csv
-from tallyhouse.sources.schemas import PURCHASING_AND_TRANSFERS, SOURCE_TABLES, Entity, MissingEntityError
+from tallyhouse.sources.schemas import PURCHASING_AND_TRANSFERS, SOURCE_TABLES, TYPED_TABLES, Entity, MissingEntityError
+
+MANIFEST_FILE = "manifest.json"
 
 
 class ErpDataset:
@@ -22,8 +25,9 @@ class ErpDataset:
     saves the shuffle that removes them.
     """
 
-    # The tables that a folder of this kind of export holds.
+    # The tables that a folder of this kind of export holds, and those of them that arrive typed.
     LAYOUT: ClassVar[Mapping[str, Entity]] = SOURCE_TABLES
+    ENTITIES: ClassVar[Mapping[str, Entity]] = TYPED_TABLES
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], deduplicated: bool = False) -> None:
         self.spark = spark
@@ -41,16 +45,27 @@ class ErpDataset:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, line_separator: str = "\n") -> Self:
-        """A folder with a file or directory ``<table>.csv`` for each table."""
+        """A folder with a file or directory ``<table>.csv`` for each table, or with a manifest that names them.
+
+        A table is parsed once, when it is first used, and is then read from shared storage.
+        """
 
         def read(name: str, path: str) -> DataFrame:
-            return read_csv(spark, path, cls.LAYOUT[name], line_separator)
+            return pin_as_table(read_csv(spark, path, cls.LAYOUT[name], line_separator))
 
-        return cls(spark, _TableFolder(spark, {name: f"{folder}/{name}.csv" for name in cls.LAYOUT}, read))
+        paths = {name: f"{name}.csv" for name in cls.LAYOUT}
+        if files.exists(spark, f"{folder}/{MANIFEST_FILE}"):
+            listed = files.read_json(spark, f"{folder}/{MANIFEST_FILE}").get("tables", ())
+            paths |= {table["table_name"]: table["path"] for table in listed if "path" in table}
+        return cls(spark, _TableFolder(spark, {name: f"{folder}/{paths[name]}" for name in cls.LAYOUT}, read))
+
+    def has(self, name: str) -> bool:
+        """Whether the dataset has a table."""
+        return name in self._tables
 
     def require(self, names: Iterable[str]) -> None:
         """Refuse the dataset unless it has all these tables."""
-        missing = [name for name in names if name not in self._tables]
+        missing = [name for name in names if not self.has(name)]
         if missing:
             raise MissingEntityError(missing)
 
@@ -58,6 +73,16 @@ class ErpDataset:
         """A table as delivered, repeated rows included."""
         return self._tables[name]
 
+    def entity(self, name: str) -> DataFrame:
+        """One of ``ENTITIES`` just as it was delivered."""
+        return self.table(name)
+
+    def entity_rows(self, name: str, *columns: str) -> DataFrame:
+        """The same with repeated rows once; given ``columns``, only its key and those."""
+        declared = self.ENTITIES[name]
+        rows = self.entity(name).selectExpr(declared.key, *columns) if columns else self.entity(name)
+        return without_copies(rows) if declared.resent and not self._deduplicated else rows
+
     def rows(self, name: str, *columns: str) -> DataFrame:
         """A table with repeated rows once; given ``columns``, only its key and those.
 
@@ -106,15 +131,17 @@ class _TableFolder(Mapping[str, DataFrame]):
         self._paths = paths
         self._read = read
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: threading.Lock() for name in paths}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            try:
-                self._opened[name] = self._read(name, self._paths[name])
-            except AnalysisException as error:
-                if error.getCondition() == "PATH_NOT_FOUND":
-                    raise MissingEntityError([name]) from error
-                raise
+        with self._opening[name]:
+            if name not in self._opened:
+                try:
+                    self._opened[name] = self._read(name, self._paths[name])
+                except AnalysisException as error:
+                    if error.getCondition() == "PATH_NOT_FOUND":
+                        raise MissingEntityError([name]) from error
+                    raise
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

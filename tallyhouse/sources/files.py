@@ -40,6 +40,11 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
     folder, _, name = path.rpartition("/")
     pending = f"{folder}/.{name}.{uuid.uuid4().hex}"
     write_json(spark, pending, document)
+    put_in_place(spark, pending, path)
+
+
+def put_in_place(spark: SparkSession, pending: str, path: str) -> None:
+    """Give a finished file or folder its final name; fail if that is taken."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, pending)[1], location):
         raise FileExistsError(path)

@@ -126,6 +126,10 @@ class Draft(Edition):
         self._written: dict[str, Any] = files.read_json(self.store.spark, self._saved_path) if resumed else {}
         self._tables.update(self._written)
 
+    def clear(self) -> None:
+        """Take over none of the tables of the edition before."""
+        self._tables = dict(self._written)
+
     def replace(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table in full."""
         self._write(name, table, [], partition_by)

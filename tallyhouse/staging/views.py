@@ -92,14 +92,13 @@ def invoice_lines(erp: ErpDataset, with_origin: bool = True, keep_orphans: bool
 
 def credit_lines(erp: ErpDataset, with_origin: bool = True) -> DataFrame:
     """The credit part of the sales documents, owned by the salesperson of the original invoice."""
+    number = ["original_invoice_no"]
+    headers = erp.table("sales_invoice_header").withColumnRenamed("invoice_no", *number)
+    cited = lookup(headers, erp.table("sales_credit_memo_line").select(number).distinct(), number, "left_semi")
     # Should an invoice number be used twice, the first invoice decides and no credit is multiplied.
-    owners = summarize(
-        erp.table("sales_invoice_header"),
-        ["invoice_no AS original_invoice_no"],
-        salesperson_id="min_by(salesperson_id, sales_invoice_id)",
-    )
+    owners = summarize(cited, number, salesperson_id="min_by(salesperson_id, sales_invoice_id)")
     origin = ["original_invoice_no AS source_order_no", "original_invoice_line_no AS source_order_line_no"]
-    return lookup(erp.rows("sales_credit_memo_line"), owners, ["original_invoice_no"], "left").selectExpr(
+    return lookup(erp.rows("sales_credit_memo_line"), owners, number, "left").selectExpr(
         "'credit_memo' AS document_type",
         "sales_credit_memo_line_id AS line_id",
         "sales_credit_memo_id AS document_id",
@@ -174,9 +173,13 @@ TYPED_TABLE_VIEWS = {
     "stg_value_movement": value_movements,
     "stg_inventory_balance": inventory_balances,
 }
+RECORD_VIEWS = {
+    "stg_purchase_receipt_line": purchase_receipt_lines,
+    "stg_warehouse_transfer_line": warehouse_transfer_lines,
+}
 
 
 def create_staging_views(erp: ErpDataset) -> None:
-    """Make the views over the typed tables available to ``spark.sql``."""
-    for name, view in TYPED_TABLE_VIEWS.items():
+    """Make the views available to ``spark.sql``; those of receipts and transfers only if the dataset has them."""
+    for name, view in (TYPED_TABLE_VIEWS | (RECORD_VIEWS if erp.has("export_record") else {})).items():
         view(erp).createOrReplaceTempView(name)

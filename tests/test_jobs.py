@@ -12,13 +12,16 @@ from tallyhouse import ErpDataset, TableStore
 from tallyhouse.cli import main
 from tallyhouse.operators.fingerprint import table_fingerprints
 from tallyhouse.operators.relational import derive
+from tallyhouse.plans import export as csv_export
 from tallyhouse.plans import publishing, queries, raw_layer, refresh, warehouse_build
+from tallyhouse.plans.changes import corrected_dataset
+from tallyhouse.posting.ledger import valued_entries
 from tallyhouse.quality.report import CheckReport
 from tallyhouse.quality.views import check_view_invariants, reconcile_report_views
 from tallyhouse.sources.schemas import SOURCE_TABLES, TYPED_TABLES
 from tallyhouse.staging.views import TYPED_TABLE_VIEWS
-from tests.exports import TODAY, write_table
-from tests.support import assert_matches_sql, by_key, sql_result
+from tests.exports import TODAY, flawless_export, write_table
+from tests.support import assert_matches_sql, assert_same_rows, by_key, sql_result
 
 
 @pytest.fixture
@@ -47,9 +50,10 @@ def test_a_flawless_export_passes_from_validation_to_the_reporting_tool(spark, r
     [sales_folder] = TableStore(spark, str(bi_model)).current().paths("fact_sales")
     assert spark.read.parquet(f"{sales_folder}/year_month=2024-06").count() == 2
 
-    one_depot = ["--only", "warehouse_name", "W1"]
-    assert run("publish-page", "--warehouse", warehouse, "--output", page, "--page", "sales", *one_depot) == 0
-    assert TableStore(spark, str(page)).current()["top_categories"].collect() == [(1, "G1", 40)]
+    one_depot = ["--page", "sales_performance", "--only", "warehouse_name", "W1"]
+    assert run("publish-page", "--warehouse", warehouse, "--output", page, *one_depot) == 0
+    published = TableStore(spark, str(page)).current()
+    assert published["sales_performance__top_categories_by_sales"].collect() == [(1, "G1", 40)]
 
 
 def test_failed_checks_are_reported_and_hold_back_the_csv_export(run, awkward, tmp_path):
@@ -72,6 +76,44 @@ def test_the_manifest_describes_the_exported_tables(spark, awkward):
     assert len({row.dataset_fingerprint for row in manifest}) == 1
 
 
+def test_an_export_that_stops_leaves_the_earlier_one_whole_and_can_be_retried(spark, tmp_path, erp_of, monkeypatch):
+    delivery, folder = flawless_export(), str(tmp_path / "csv")
+    monkeypatch.setattr(csv_export, "source_checks", lambda erp: spark.sql("SELECT 'all' AS name, true AS passed"))
+    csv_export.export_dataset(erp_of(delivery), folder)
+    earlier = (tmp_path / "csv" / "manifest.json").read_text()
+    delivery.record("customer", "C1,C1,Renamed,,DK,,,NET10,False,2024-02-29")
+    corrected = corrected_dataset(erp_of(delivery))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(csv_export.files, "put_in_place", lambda *paths: 1 / 0)
+        csv_export.export_dataset(corrected, folder)
+    assert (tmp_path / "csv" / "manifest.json").read_text() == earlier
+    assert ErpDataset.from_csv(spark, folder).table("erp_customer").select("customer_name").collect() == [("C1",)]
+
+    for target in (folder, str(tmp_path / "fresh")):
+        csv_export.export_dataset(corrected, target)
+    assert (tmp_path / "csv" / "manifest.json").read_text() == (tmp_path / "fresh" / "manifest.json").read_text()
+    assert ErpDataset.from_csv(spark, folder).table("erp_customer").select("customer_name").collect() == [("Renamed",)]
+
+
+def test_rebuilt_books_reconcile_and_a_second_run_changes_nothing(run, flawless, store):
+    assert [run("rebuild-books", "--input", flawless, "--output", store.folder) for _ in range(2)] == [0, 0]
+    books = store.current()
+    entries = valued_entries(books).select("entry_no", "value_entry_no", "entry_type", "quantity", "cost_amount_actual")
+    expected = [(1, 1, "positive_adjustment", 20, 20), (2, 2, "sale", -5, 5), (3, 3, "sales_return", 0, -1)]
+    assert_same_rows(entries.collect(), expected)
+    assert by_key(books["inventory_balance"], "warehouse_id", "on_hand_quantity") == {"W1": 15, "W2": 0}
+    assert all(by_key(warehouse_build.compare_builds(store.edition(1), books), "table_name", "passed").values())
+
+
+def test_a_comparison_of_builds_notices_swapped_keys_and_a_missing_table(awkward_warehouse):
+    first = awkward_warehouse.tables
+    second = {name: table for name, table in first.items() if name != "dim_date"}
+    second["dim_warehouse"] = derive(second["dim_warehouse"], warehouse_key="4 - warehouse_key")
+    verdicts = by_key(warehouse_build.compare_builds(first, second), "table_name", "passed")
+    assert {name for name, passed in verdicts.items() if not passed} == {"dim_date", "dim_warehouse"}
+
+
 def test_the_normalized_manifest_counts_each_row_once(spark, awkward):
     sizes = by_key(queries.export_normalized_csv(spark, awkward), "table_name", "row_count")
     assert len(sizes) == 19
@@ -93,7 +135,7 @@ def test_an_incomplete_export_is_refused_by_name(run, tmp_path, capsys, job):
     [
         ("post-invoices", "--input", [], "sales_order_line"),
         ("publish-views", "--warehouse", [], "nowhere lacks required entities: fact_sales"),
-        ("publish-page", "--warehouse", ["--page", "sales", "--only", "colour", "red"], "'colour'; choose from"),
+        ("publish-page", "--warehouse", ["--page", "inventory_risk", "--only", "hue", "red"], "'hue'; choose from"),
     ],
 )
 def test_a_mistaken_call_is_refused_with_its_reason(run, store, tmp_path, capsys, job, source, options, complaint):
@@ -173,7 +215,9 @@ def test_a_planned_stop_gives_the_same_kpis(spark, sample):
         ("merge-order-lines", "sales_order_line"),
         ("post-invoices", "invoice_header"),
         ("post-credit-memos", "credit_memo_header"),
+        ("post-opening", "value_entry"),
         ("post-ledger", "value_entry"),
+        ("refresh-sales", "fact_sales"),
         ("post-balance", "inventory_balance"),
         ("rescale", "erp_product"),
         ("stream --table stock_on_hand", "stock_on_hand"),

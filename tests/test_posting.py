@@ -87,6 +87,40 @@ def test_documents_are_posted_and_valued_once(spark, unposted, erp_of, store):
     assert check_value_links(ErpDataset(spark, books)).isEmpty()
 
 
+def test_a_second_delivery_keeps_the_erps_entries_and_their_numbers(spark, unposted, erp_of, store):
+    def post() -> None:
+        erp = erp_of(unposted)
+        ledger.open_books(erp, store)
+        ledger.post_ledger_entries(erp, store)
+        ledger.post_value_entries(store)
+
+    post()
+    sold = unposted.rows["sales_invoice_line"][0]["sales_invoice_line_id"]
+    unposted.add(ledger.LEDGER, inventory_ledger_entry_id="ERP", entry_no=42, entry_type="sale", source_entity_id=sold)
+    unposted.add(ledger.VALUES, value_entry_no=8, inventory_ledger_entry_id="ERP")
+    post()
+    assert_same_rows(
+        ledger.valued_entries(store.current()).select("entry_no", "value_entry_no", "entry_type").collect(),
+        [
+            (41, 7, "x"), (42, 8, "sale"), (43, 9, "purchase_receipt"), (44, 10, "sales_return"),
+            (45, 11, "transfer_out"), (46, 12, "transfer_in"),
+        ],
+    )
+    assert check_value_links(ErpDataset(spark, store.current())).isEmpty()
+
+
+def test_opening_balances_are_stored_and_valued_once(spark, export, erp_of, store):
+    export.product("P2", cost="1.005")
+    for product, on_hand in [("P2", 3), ("P1", 7), ("P1", -1), ("unknown", 5)]:
+        export.add("inventory_balance", product_id=product, on_hand_quantity=on_hand)
+    for _ in range(2):
+        ledger.post_opening_balances(erp_of(export), store)
+    books = store.current()
+    entries = ledger.valued_entries(books).select("entry_no", "product_id", "quantity", "cost_amount_actual")
+    assert_same_rows(entries.collect(), [(1, "P1", 7, 7), (2, "P2", 3, Decimal("3.02"))])
+    assert books.number == 1 and check_value_links(ErpDataset(spark, books)).isEmpty()
+
+
 def test_a_posting_that_stops_stores_neither_leg(unposted, erp_of, store, monkeypatch):
     erp = erp_of(unposted)
     ledger.open_books(erp, store)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
+from tallyhouse.operators.relational import derive
 from tallyhouse.quality import constraints, documents, stock
 from tallyhouse.quality.layers import reconcile_raw_staging
 from tallyhouse.quality.source import source_checks
+from tallyhouse.quality.views import reconcile_semantic_layer
+from tallyhouse.semantic.inventory_views import inventory_position
 from tests.exports import TODAY
 from tests.support import assert_same_rows, by_key
 
@@ -110,6 +113,50 @@ def test_a_count_is_compared_with_the_ledger_as_of_its_own_day(export, erp_of):
     )
 
 
+def test_of_several_counts_the_one_furthest_off_stands_for_the_position(export, erp_of):
+    yesterday = TODAY - timedelta(days=1)
+    for day, quantity in [(yesterday, 1), (TODAY, 10)]:
+        export.add(LEDGER, posting_date=day, quantity=quantity)
+    for day, counted in [(TODAY, 11), (yesterday, 4), (TODAY, 8)]:
+        export.add("inventory_balance", snapshot_date=day, on_hand_quantity=counted)
+    assert stock.check_ledger_balance(erp_of(export)).collect() == [("P1", "W1", True, 4, 1, 3)]
+
+
+def test_a_sale_needs_revenue_and_no_negative_cost(export, erp_of):
+    cases = [("fine", "sale", 5, 0), ("free", "sale", 0, 1), ("negative", "sale", 5, -1), ("other", "x", 0, -1)]
+    for name, kind, sales, cost in cases * 2:
+        amounts = {"sales_amount_actual": sales, "cost_amount_actual": cost}
+        export.add("value_entry", value_entry_id=name, value_entry_no=1, entry_type=kind, **amounts)
+    faulty = stock.check_sale_values(erp_of(export)).collect()
+    assert sorted(row.value_entry_id for row in faulty) == ["free", "negative"]
+
+
+def test_two_suppliers_may_not_share_a_number(export, erp_of):
+    for night, (key, number) in enumerate([("V1", "L-1"), ("V2", "L-1"), ("V3", "L-1"), ("V3", "L-3")], 1):
+        export.record("supplier", f"{key},{number},Made-up Supplies,DK,5,True", night)
+    failed = constraints.check_record_keys(erp_of(export)).where("NOT passed")
+    assert failed.collect() == [("supplier", "natural", 3, 1, 1, 0, False)]
+
+
+def test_faults_planted_in_the_semantic_layer_are_each_noticed(spark, export, model_of):
+    export.sale(net=100, cost=60)
+    export.add("inventory_balance", on_hand_quantity=1)
+    model = model_of(export)
+    values = [("gross_profit", 41), ("net_sales", None), ("net_sales", 100), ("made_up", 1)]
+    kpis = spark.createDataFrame(values, "kpi_id string, numeric_value long")
+    positions = derive(inventory_position(model), positive_inventory_value="-1")
+    checks = reconcile_semantic_layer(model.star, kpis, positions.union(positions))
+    assert_same_rows(
+        checks.collect(),
+        [
+            ("kpi_count", 4, 18, False), ("kpi_unique_ids", 1, 0, False), ("kpi_id_set", 17, 0, False),
+            ("kpi_values_available", 1, 0, False), ("gross_profit", 41, 40, False),
+            ("inventory_position_grain", 2, 1, False), ("screening_values_non_negative", 2, 0, False),
+            ("patterns_present", 2, 0, False),
+        ],
+    )
+
+
 def test_a_ledger_entry_needs_exactly_one_value_entry(export, erp_of):
     for entry in ("valued", "unvalued", "corrected"):
         export.add(LEDGER, inventory_ledger_entry_id=entry)

@@ -10,9 +10,11 @@ import pytest
 from tallyhouse import DateRange, FilterContext, SemanticModel
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.relational import constant_rows
+from tallyhouse.plans.publishing import publish_pages, visual_table
+from tallyhouse.plans.queries import publish_report_page
 from tallyhouse.reports import customers_products, formatting, sales
 from tallyhouse.reports.pages import PAGES
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_promised_columns, assert_same_rows, by_key, sql_result
 
 FILTERS = FilterContext(DateRange(date(2024, 2, 1), date(2024, 12, 15))).excluding(
     customer_group="trade", warehouse_name="Uplands Depot"
@@ -50,15 +52,57 @@ def test_precomputed_selections_equal_filtering(stored):
 
 
 def test_stock_pages_keep_only_product_and_warehouse_filters():
-    assert PAGES["inventory"].carry_over(FILTERS) == FilterContext().excluding(warehouse_name="Uplands Depot")
-    assert PAGES["margin"].carry_over(FILTERS) == FILTERS
+    assert PAGES["inventory_overview"].carry_over(FILTERS) == FilterContext().excluding(warehouse_name="Uplands Depot")
+    assert PAGES["margin_discount"].carry_over(FILTERS) == FILTERS
+
+
+def test_a_published_stock_page_ignores_dates_and_customers_and_leaves_other_pages_alone(export, model_of, store):
+    export.master("warehouse", "W2")
+    for warehouse, on_hand in (("W1", 20), ("W2", 500)):
+        export.add("inventory_balance", warehouse_id=warehouse, on_hand_quantity=on_hand)
+        export.sale(net=100, cost=60, warehouse_id=warehouse)
+    model, one_depot = model_of(export), FilterContext().only(warehouse_name="W1")
+    nobody = one_depot.only(customer_group="nobody").during(DateRange(date(2001, 1, 1), date(2001, 1, 31)))
+    first = publish_pages(model, ["inventory_overview", "margin_discount"], store, nobody)
+    second = publish_pages(model, ["margin_discount"], store, one_depot)
+
+    stock, margin = visual_table("inventory_overview", "inventory_kpi_cards"), "margin_discount__margin_kpi_cards"
+    assert second[stock].where("grain = 'all'").select("inventory_value", "inventory_turnover").collect() == [(20, 3)]
+    assert second.paths(stock) == first.paths(stock)
+    assert [edition[margin].first().gross_profit for edition in (first, second)] == [0, 40]
+    assert first.notes == {"inventory_overview": one_depot.as_json(), "margin_discount": nobody.as_json()}
+    assert second.notes["margin_discount"]["selections"] == [{"attribute": "warehouse_name", "only": ["W1"]}]
+
+
+def test_the_published_cells_agree_with_the_kpis_under_the_same_filters(spark, sample):
+    published = publish_report_page(spark, sample)
+    assert_promised_columns("publish_report_page", published.dtypes)
+    cells, kpis = published.collect(), dict(sql_result("kpis_in_filter_context", sample)[1])
+    assert len({cell[:-1] for cell in cells}) == len(cells) and len({cell[:2] for cell in cells}) == 22
+
+    def total(visual: str, measure: str, key: str | None = None) -> float:
+        chosen = [cell for cell in cells if (cell.visual, cell.measure) == (visual, measure)]
+        on_one_page = (cell for cell in chosen if cell.page_id == chosen[0].page_id)
+        return sum(cell.numeric_value for cell in on_one_page if key in (None, cell.key_1))
+
+    figures = [
+        ("sales_growth_pct", total("executive_kpi_cards", "numeric_value", "sales_growth_pct")),
+        ("net_sales", total("sales_monthly_trend", "net_sales")),
+        ("order_count", total("sales_kpi_cards", "order_count")),
+        ("units_sold", total("sales_owner_matrix", "units_sold", "3")),
+        ("return_value", total("margin_leakage_by_category", "return_value")),
+        ("gross_profit", total("customer_product_detail", "gross_profit")),
+        ("inventory_value", total("inventory_kpi_cards", "inventory_value") / 3),
+        ("excess_inventory_value", total("inventory_risk_detail", "excess_inventory_value")),
+    ]
+    assert dict(figures) == pytest.approx({kpi: kpis[kpi] for kpi, _ in figures})
 
 
 def test_a_page_highlights_the_worst_of_its_exceptions(export, model_of):
     for name, net, cost in [("sound", 1000, 100), ("weak", 100, 60), ("weakest", 100, 90)]:
         export.customer(name)
         export.sale(net=net, cost=cost, customer_id=name)
-    table = PAGES["margin"].answer(model_of(export))["customer_attention"]
+    table = PAGES["margin_discount"].show("customer_margin_attention", model_of(export))
     assert by_key(table, "customer_name", "low_margin_attention") == {"weak": False, "weakest": True}
 
 

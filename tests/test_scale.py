@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -14,17 +15,11 @@ from tallyhouse.operators.ranking import number_rows, top_rows
 from tallyhouse.operators.relational import derive, lookup, summarize
 from tallyhouse.session import apply_defaults, shared_folder
 from tallyhouse.sources.schemas import TYPED_TABLES
+from tallyhouse.staging.views import credit_lines
 from tallyhouse.warehouse.facts import MOVEMENTS
-from tests.support import final_plan, settings
-
-# Thresholds scaled down until the sample behaves like a cluster-sized table.
-LIKE_A_LARGE_TABLE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-}
+from tests.exports import TODAY
+from tests.support import LIKE_A_LARGE_TABLE, all_queries, final_plan, settings, watching_stored_frames
+
 UNABRIDGED_PLANS = {"spark.sql.maxMetadataStringLength": "4000"}
 SPRING = FilterContext(DateRange(date(2024, 3, 1), date(2024, 5, 31)))
 
@@ -102,6 +97,65 @@ def test_levels_that_cut_across_each_other_are_totalled_one_key_at_a_time(spark,
     assert len(re.findall(r"keys=\[\w+_key#\d+L\], functions=\[partial_sum\(net_sales_signed", plan)) == 2
 
 
+def steps_on_fact_rows(node) -> Iterator[tuple[str, set[str]]]:
+    """The name and columns of each step of a plan that handles unaggregated sales or order lines."""
+
+    def walk(step) -> Iterator[tuple[str, set[str]]]:
+        name, children, has_lines = step.nodeName(), step.children(), False
+        for index in range(children.size()):
+            has_lines |= yield from walk(children.apply(index))
+        if name.startswith("Scan parquet"):
+            return re.search(r"sales_(invoice|order)_line\.parquet", step.toString()) is not None
+        columns = set(re.findall(r"(\w+)#", step.output().toString())) if has_lines else set()
+        has_lines &= "Aggregate" not in name or "sales_invoice_line_id" in step.groupingExpressions().toString()
+        if has_lines:
+            yield name, columns
+        return has_lines
+
+    return walk(node)
+
+
+def plans_of(spark, name: str, folder: str) -> list:
+    """The plans of all that a query pins and of its result, as they would be with no table small enough to send."""
+    plans = []
+
+    def note(rows) -> None:
+        plan = rows._jdf.queryExecution().executedPlan()
+        plans.append(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+    with settings(spark, UNABRIDGED_PLANS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with watching_stored_frames(note):
+            note(all_queries()[name](spark, folder))
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_margin_drivers", "sales_margin_exceptions", "customer_margin_attention", "sales_owner_matrix",
+        "top_customers_by_sales", "top_products_by_profit", "cross_filter_selections", "category_product_matrix",
+        "customer_group_matrix", "matrix_attention_format", "customer_margin_scatter", "product_margin_scatter",
+        "customer_product_detail", "sales_kpi_cards", "margin_kpi_cards", "inventory_kpi_cards",
+    ],
+)
+def test_lines_are_totalled_before_they_are_named_or_repeated(spark, flawless, monkeypatch, name):
+    monkeypatch.setattr(SemanticModel, "latest_sales_date", TODAY)
+    steps = [step for plan in plans_of(spark, name, flawless) for step in steps_on_fact_rows(plan)]
+    assert "Exchange" in dict(steps) and "Expand" not in dict(steps)
+    assert not [step for step, columns in steps if columns & {"customer_name", "product_name"}]
+
+
+@pytest.mark.parametrize("name", ["inventory_kpi_cards", "sales_margin_drivers"])
+def test_the_sales_are_resolved_once(spark, flawless, name):
+    plans = "".join(plan.toString() for plan in plans_of(spark, name, flawless))
+    assert plans.count("sales_invoice_line.parquet") == 1
+
+
+def test_only_cited_invoices_are_searched_for_the_owners_of_credits(spark, sample):
+    plan = final_plan(credit_lines(ErpDataset.from_parquet(spark, sample)))
+    assert re.search(r"(?s)partial_min_by.*LeftSemi", plan)
+
+
 def test_small_dimensions_cause_no_shuffle_of_the_fact(spark, sample):
     plan = final_plan(evaluate(SemanticModel.from_parquet(spark, sample), ["ordered_net_value"], ["category_name"]))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["category_name"]

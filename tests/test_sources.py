@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,11 +12,11 @@ import pytest
 from tallyhouse import ErpDataset
 from tallyhouse.operators.relational import constant_rows
 from tallyhouse.plans.raw_layer import LOAD_LOG, QUARANTINE, load_export_records
-from tallyhouse.sources.csv_tables import write_csv
+from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.schemas import RECORD_ENTITIES
+from tallyhouse.sources.schemas import RECORD_ENTITIES, TYPED_TABLES
 from tests.exports import Export
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, settings
 
 MASTER_HEADER = "master_id,entity,master_code,master_name,region_code,parent_id,active_flag"
 
@@ -39,6 +40,21 @@ def test_any_text_survives_csv(spark, erp_of, tmp_path):
         assert_same_rows(ErpDataset.from_csv(spark, str(tmp_path)).table(name).collect(), erp.table(name).collect())
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path, line_end):
+    names = ["plain"] * 900 + ["a\nb", '"\r\n\r\n"', f"{line_end}{MASTER_HEADER}{line_end}"] * 50
+    names += [f"spans several splits{line_end}" * 2000, "last"]
+    rows = [(f"W{number}", "warehouse", "1", name, None, None, True) for number, name in enumerate(names)]
+    path = tmp_path / "master_record.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([MASTER_HEADER.split(","), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4001"}):
+        table = read_csv(spark, str(path), TYPED_TABLES["master_record"], line_end)
+        found = table.selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows([row[:-1] for row in found], rows)
+    assert len({row[-1] for row in found}) > 5
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_empty_csv_text_loads_as_null(spark, tmp_path, line_end):
     text = f'{MASTER_HEADER}{line_end}W1,warehouse, 1,"a\nb","",,True{line_end}'
@@ -50,11 +66,17 @@ def test_empty_csv_text_loads_as_null(spark, tmp_path, line_end):
 # Corrupted files, made up for the test.
 @pytest.mark.parametrize(
     "text",
-    [f"{MASTER_HEADER}\nW1,warehouse,1,a,,,perhaps\n", MASTER_HEADER.replace("entity", "kind") + "\nW1,w,1,a,,,true\n"],
+    [
+        f"{MASTER_HEADER}\nW1,warehouse,1,a,,,perhaps\n",
+        MASTER_HEADER.replace("entity", "kind") + "\nW1,w,1,a,,,true\n",
+        f"{MASTER_HEADER}\nW1,warehouse,1,a,,true\n",
+        f'{MASTER_HEADER}\nW1,warehouse,1,"unclosed,,,true\n',
+        f'{MASTER_HEADER}\nW1,warehouse,1,5" pipe,,,true\nW2,warehouse,2,6" pipe,,,true\n',
+    ],
 )
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
     (tmp_path / "master_record.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="does not fit its schema"):
         ErpDataset.from_csv(spark, str(tmp_path)).table("master_record").collect()
 
 
