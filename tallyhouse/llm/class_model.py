@@ -14,20 +14,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.word_classes import BOUNDARY, cluster_units
 from tallyhouse.llm.words import Ragged, Words, chunks, scramble, struct_array, text_function
 from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.session import apply_defaults
 
 _CHUNK_BYTES = 4 << 20
+# A batch lies outside the heap in several copies. At this size it is nearly always a single chunk.
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES // 2)}
 _ENDING_BYTES = 3
 # No word is empty, so the empty string can stand for the end token.
 _END = ""
@@ -100,7 +104,8 @@ class ClassBigramModel:
         """Learn from every whole ``text``. Null is the empty text, repeated rows count, and no rows will do."""
         texts = docs.select("text")
         counted = texts.mapInArrow(_count_words, "word string, count long")
-        vocabulary = pin_as_table(summarize(counted, ["word"], count="sum(count)"))
+        with _small_batches(docs.sparkSession):
+            vocabulary = pin_as_table(summarize(counted, ["word"], count="sum(count)"))
         tokens, distinct, ends = summarize(
             vocabulary,
             tokens="coalesce(sum(count), 0)",
@@ -108,7 +113,8 @@ class ClassBigramModel:
             ends=f"coalesce(sum(count) FILTER (WHERE word = '{_END}'), 0)",
         ).first()
         lexicon = _lexicon(vocabulary, shape, tokens, ends)
-        class_of, counts = cluster_units(_unit_bigrams(texts, lexicon), shape.units, shape.classes, shape.passes)
+        with _small_batches(docs.sparkSession):
+            class_of, counts = cluster_units(_unit_bigrams(texts, lexicon), shape.units, shape.classes, shape.passes)
         transitions = (counts + 1) / (counts.sum(1, keepdims=True) + shape.classes)
         slots = counts.sum(0) + _words_per_class(vocabulary, lexicon, class_of) + 1
         return cls(vocabulary, tokens, distinct, lexicon, class_of, np.log10(transitions / slots))
@@ -142,7 +148,8 @@ class ClassBigramModel:
 
         returns = "n_tokens long, known long, log_counts double, log_steps double, rare array<string>"
         begun = docs.select("doc_id", text_function(without_rare_counts, returns, _CHUNK_BYTES)("text").alias("sums"))
-        begun = pin_as_table(begun.selectExpr("monotonically_increasing_id() AS row_id", "doc_id", "sums.*"))
+        with _small_batches(docs.sparkSession):
+            begun = pin_as_table(begun.selectExpr("monotonically_increasing_id() AS row_id", "doc_id", "sums.*"))
         rare_words = lookup(begun.selectExpr("row_id", "explode(rare) AS word"), self.vocabulary, ["word"])
         rest = summarize(rare_words, ["row_id"], rare_known="count(*)", rare_logs="sum(log10(count + 1))")
         whole = derive(begun.join(rest, ["row_id"], "left"), log_counts="log_counts + coalesce(rare_logs, 0)")
@@ -156,6 +163,17 @@ class ClassBigramModel:
         return derive(scored, perplexity="pow(10, -score / n_tokens)")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own."""
+    applied = apply_defaults(spark, _BATCH_LIMIT)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def _tokens(texts: pa.StringArray) -> Words:
     words = Words.of(pc.ascii_lower(texts))
     ids = np.insert(words.ids.values, words.ids.bounds[1:], len(words.distinct))

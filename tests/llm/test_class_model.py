@@ -16,7 +16,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.class_model import ClassBigramModel, ModelShape
 from tallyhouse.llm.word_classes import best_class, log_likelihood
 from tests.llm.corpora import lower_words, prose, table, with_clashing_columns, with_odd_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 SMALL = ModelShape(classes=5, single_words=12, ending_groups=7, passes=2, common_words=20)
 
@@ -57,6 +57,16 @@ def test_scores_equal_a_calculation_by_hand(spark, learned):
     assert model.score(table(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("limit", [None, "64"], ids=["unset", "chosen"])
+def test_the_limit_on_batches_changes_no_score_and_is_left_as_it_was(spark, limit):
+    name, chance = "spark.sql.execution.arrow.maxBytesPerBatch", random.Random(7)
+    rows = [(size, " ".join(prose(chance, size, 400))) for size in range(1, 40)]
+    with settings(spark, {name: limit} if limit else {}):
+        model = ClassBigramModel.fit(table(spark, rows), SMALL)
+        assert_same_rows(model.score(table(spark, rows)).collect(), scores_by_hand(model, rows, rows))
+        assert spark.conf.get(name, None) == limit
+
+
 def test_the_best_class_is_that_of_the_highest_likelihood():
     chance = np.random.default_rng(0)
     for _ in range(40):
