@@ -122,6 +122,24 @@ def test_of_several_counts_the_one_furthest_off_stands_for_the_position(export,
     assert stock.check_ledger_balance(erp_of(export)).collect() == [("P1", "W1", True, 4, 1, 3)]
 
 
+def test_of_counts_that_are_equally_far_off_the_first_by_id_is_shown(export, erp_of):
+    counts = {"too high": {"a": 11, "b": 13, "c": 7, "d": 13}, "too low": {"e": 7, "f": 13, "g": 7, "h": 10}}
+    for product, by_id in counts.items():
+        export.add(LEDGER, product_id=product, posting_date=TODAY - timedelta(days=9), quantity=10)
+        for name, counted in reversed(by_id.items()):
+            export.add("inventory_balance", inventory_balance_id=name, product_id=product, on_hand_quantity=counted)
+    assert_same_rows(
+        stock.check_ledger_balance(erp_of(export)).collect(),
+        [("too high", "W1", True, 13, 10, 3), ("too low", "W1", True, 7, 10, -3)],
+    )
+
+
+def test_without_any_count_the_whole_ledger_has_to_cancel_out(export, erp_of):
+    for product, days_ago, quantity in [("sold out", 9, 5), ("sold out", 0, -5), ("left", 9, 5), ("left", 0, -3)]:
+        export.add(LEDGER, product_id=product, posting_date=TODAY - timedelta(days=days_ago), quantity=quantity)
+    assert stock.check_ledger_balance(erp_of(export)).collect() == [("left", "W1", False, 0, 2, -2)]
+
+
 def test_a_sale_needs_revenue_and_no_negative_cost(export, erp_of):
     cases = [("fine", "sale", 5, 0), ("free", "sale", 0, 1), ("negative", "sale", 5, -1), ("other", "x", 0, -1)]
     for name, kind, sales, cost in cases * 2:

@@ -13,6 +13,7 @@ from tallyhouse import DateRange, ErpDataset, FilterContext, SemanticModel, dril
 from tallyhouse.operators.execution import pin, pin_as_table
 from tallyhouse.operators.ranking import number_rows, top_rows
 from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.quality.stock import check_ledger_balance
 from tallyhouse.session import apply_defaults, shared_folder
 from tallyhouse.sources.schemas import TYPED_TABLES
 from tallyhouse.staging.views import credit_lines
@@ -167,6 +168,13 @@ def test_the_ledger_meets_its_costs_in_the_shuffle_that_removes_its_copies(spark
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_the_ledger_is_compared_with_the_counts_without_a_join(spark, sample):
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        plan = final_plan(check_ledger_balance(ErpDataset.from_parquet(spark, sample)))
+    assert "Join" not in plan
+    assert re.search(r"(?s)Window .*partial_sum\(quantity", plan)
+
+
 def test_stock_screens_read_only_the_days_that_can_change_them(spark, sample):
     model = SemanticModel.from_parquet(spark, sample)
     with settings(spark, UNABRIDGED_PLANS):
