@@ -2,6 +2,10 @@
 
 ``segments.py`` explains the keys. The sets here carry a ``label``, and only pairs with different labels
 are wanted, since sets with one label are already known to be connected.
+
+A set cannot overlap such a partner in more shingles than it shares with all other labels together, and
+that limits the size of the partner. Sets that just miss a large group are ruled out by this limit before
+any pair is formed, however long their texts are.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import derive, lookup, summarize
 
 _LIST = ["key", "deleted"]
+_LAYOUT = ["node", "label", "size", "parity", "band", "own_band", "distance", "segments"]
 
 
 def candidate_pairs(sets: DataFrame, similarity: Similarity, lane_size: int) -> DataFrame:
@@ -22,23 +27,24 @@ def candidate_pairs(sets: DataFrame, similarity: Similarity, lane_size: int) ->
 
     The sets under one key are dealt into lanes of about ``lane_size``, each joined in its own place.
     """
-    neighbourhoods = _neighbourhoods(_open_layouts(sets), similarity)
+    neighbourhoods = _neighbourhoods(_limit_partners(_open_layouts(sets), similarity), similarity)
     entries = neighbourhoods.selectExpr("* EXCEPT (entries)", "inline(entries)")
-    postings = entries.where("own_band").select(*_LIST, "node", "label")
+    postings = entries.where("own_band AND size <= largest_partner").select(*_LIST, "node", "label", "size")
     probes = pin_as_table(_allocate(entries, _lists(postings), similarity))
 
     def lanes(count: str) -> str:
         return f"ceil({count} / {lane_size})"
 
     # The members of a list that have its leading label lie in negative lanes, which their like never visit.
-    wanted = probes.select(*_LIST, "lead", "leading", "others").distinct()
+    wanted = summarize(probes, [*_LIST, "lead", "leading", "others"], largest_wanted="max(largest_wanted)")
     lane = f"IF(label = lead, -1 - pmod(hash(node), {lanes('leading')}), pmod(hash(node), {lanes('others')}))"
-    members = derive(lookup(postings, wanted, _LIST), lane=lane)
+    members = derive(lookup(postings, wanted, _LIST).where("size <= largest_wanted"), lane=lane)
     first_lane = f"IF(label = lead, 0, -{lanes('leading')})"
     visits = derive(probes, lane=f"explode(sequence({first_lane}, {lanes('others')} - 1))")
 
     meeting = [*_LIST, "lead", "lane"]
-    sketches = sets.selectExpr("node", "size", *(f"parity[{word}] AS parity{word}" for word in range(PARITY_WORDS)))
+    parity = [f"parity[{word}] AS parity{word}" for word in range(PARITY_WORDS)]
+    sketches = neighbourhoods.selectExpr("node", "size", "largest_partner", *parity).distinct()
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         sketched = lookup(rows.select(*meeting, "node", "label"), sketches, ["node"])
@@ -47,6 +53,7 @@ def candidate_pairs(sets: DataFrame, similarity: Similarity, lane_size: int) ->
     differing_bits = " + ".join(f"bit_count(a_parity{word} ^ b_parity{word})" for word in range(PARITY_WORDS))
     pairs = lookup(side(visits, "a"), side(members, "b"), meeting).where(
         "a_label != b_label AND (b_size < a_size OR b_size = a_size AND b_node < a_node)"
+        " AND b_size <= a_largest_partner AND a_size <= b_largest_partner"
         f" AND 100 * b_size >= {similarity.percent} * a_size"
         f" AND {differing_bits} <= {similarity.distance_sql('a_size + b_size')}"
     )
@@ -56,10 +63,23 @@ def candidate_pairs(sets: DataFrame, similarity: Similarity, lane_size: int) ->
 def _open_layouts(sets: DataFrame) -> DataFrame:
     """The layouts that share enough segments with other labels to have a partner among them."""
     layouts = sets.selectExpr("*", "array_max(layouts.band) AS top_band", "inline(layouts)")
-    keys = layouts.selectExpr("node", "label", "band", "explode(keys) AS key")
-    mixed = summarize(keys, ["key"], mixed="min(label) != max(label)").where("mixed").select("key")
-    shared = summarize(lookup(keys, mixed, ["key"], "left_semi"), ["node", "band"], shared="count(*)")
-    return layouts.join(shared, ["node", "band"]).where("size(keys) - shared <= distance")
+    layouts = derive(_count_shared(layouts, "keys"), own_band="band = top_band", segments="size(keys)")
+    return pin_as_table(layouts.where("segments - shared <= distance").select(*_LAYOUT, "shingles"))
+
+
+def _limit_partners(layouts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the size of the ``largest_partner`` with another label, and keep the layouts that leave room for one."""
+    largest = f"{100 + similarity.percent} * shared DIV {similarity.percent} - size"
+    limited = derive(_count_shared(layouts, "shingles"), largest_partner=largest)
+    return limited.where(f"100 * largest_partner >= {similarity.percent} * size")
+
+
+def _count_shared(layouts: DataFrame, column: str) -> DataFrame:
+    """The layouts that have values of an array column in common with other labels, and how many are ``shared``."""
+    held = layouts.selectExpr("node", "label", "band", f"explode({column}) AS value")
+    mixed = summarize(held, ["value"], mixed="min(label) != max(label)").where("mixed").select("value")
+    shared = summarize(lookup(held, mixed, ["value"], "left_semi"), ["node", "band"], shared="count(*)")
+    return layouts.join(shared, ["node", "band"])
 
 
 def _neighbourhoods(layouts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -67,16 +87,20 @@ def _neighbourhoods(layouts: DataFrame, similarity: Similarity) -> DataFrame:
     def neighbourhood(shingles: pa.Array, bands: pa.Array) -> pa.Array:
         return similarity.neighbourhoods(shingles, bands)
 
-    described = derive(layouts, own_band="band = top_band", segments="size(keys)")
     entries = neighbourhood("shingles", "band").alias("entries")
-    return pin_as_table(described.select("node", "label", "size", "band", "own_band", "distance", "segments", entries))
+    return pin_as_table(layouts.select(*_LAYOUT, "largest_partner", entries))
 
 
 def _lists(postings: DataFrame) -> DataFrame:
-    """For each inverted list its commonest label, and how many members have that label and another."""
-    by_label = summarize(postings, [*_LIST, "label"], members="count(*)")
+    """For each inverted list its commonest label, how many members have that and another, and their smallest size."""
+    by_label = summarize(postings, [*_LIST, "label"], members="count(*)", smallest="min(size)")
     return summarize(
-        by_label, _LIST, lead="max_by(label, members)", leading="max(members)", others="sum(members) - max(members)"
+        by_label,
+        _LIST,
+        lead="max_by(label, members)",
+        leading="max(members)",
+        others="sum(members) - max(members)",
+        smallest="min(smallest)",
     )
 
 
@@ -84,10 +108,12 @@ def _allocate(entries: DataFrame, lists: DataFrame, similarity: Similarity) -> D
     """The lists that each layout has to read, when it spends its allowance where the lists are shortest.
 
     A segment's first step reads the sets with the same key. Its second step reads those that have one
-    shingle more or less. A step costs the members that it reads, and most steps are free.
+    shingle more or less. A step costs the members that it reads, and most steps are free. A list whose
+    members are all too large counts as empty.
     """
-    reads = derive(entries, step="explode(IF(deleted, array(2), array(1, 2)))")
-    reads = lookup(derive(reads, deleted="step = 2 AND NOT deleted"), lists, _LIST)
+    reads = derive(entries, largest_wanted="least(size, largest_partner)")
+    reads = derive(reads, step="explode(IF(deleted, array(2), array(1, 2)))")
+    reads = lookup(derive(reads, deleted="step = 2 AND NOT deleted"), lists, _LIST).where("smallest <= largest_wanted")
     reads = derive(reads, cost="others + IF(label = lead, 0, leading)").where("cost > 0").repartition("node", "band")
 
     segment = "PARTITION BY node, band, segment"
@@ -98,4 +124,4 @@ def _allocate(entries: DataFrame, lists: DataFrame, similarity: Similarity) -> D
     steps = derive(steps, dearest="dense_rank() OVER (PARTITION BY node, band ORDER BY price DESC, segment, turn DESC)")
     spare_steps = f"2 * segments - least(distance, {similarity.distance_sql('2 * size')}) - 1"
     taken = steps.where(f"turn = step AND dearest > {spare_steps}")
-    return taken.select(*_LIST, "node", "label", "lead", "leading", "others")
+    return taken.select(*_LIST, "node", "label", "lead", "leading", "others", "largest_wanted")

@@ -6,11 +6,15 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.jaccard_join import keep_one_per_group, near_duplicate_groups, similar_pairs
-from tallyhouse.llm.segments import Similarity
+from tallyhouse.llm.segment_search import candidate_pairs
+from tallyhouse.llm.segments import CONTENT, Similarity
+from tallyhouse.llm.words import text_function
+from tallyhouse.operators.execution import pin_as_table
 from tests.llm.corpora import (
     edited, keeps_clashing_columns, lower_words, prose, shingles_of, stated_rows, table, with_clashing_columns,
     with_odd_rows,
@@ -82,6 +86,29 @@ def test_one_row_stays_of_large_groups_of_exact_and_near_copies(spark):
     assert sorted(row.doc_id for row in kept) == [3, 5, 5, 6, 10, 3000]
 
 
+def test_long_texts_that_just_miss_a_group_are_not_paired_with_its_members(spark):
+    chance, similarity = random.Random(11), Similarity(3, 90)
+    original = prose(chance, 6000)
+
+    def rewritten(words: list[str], length: int) -> list[str]:
+        start = chance.randrange(len(words) - length)
+        return [*words[:start], *prose(chance, length), *words[start + length :]]
+
+    # A text of this length stays similar if up to 313 words in a row are rewritten.
+    rival = rewritten(original, 330)
+    texts = [("0", rewritten(original, 1)) for _ in range(40)] + [("1", rewritten(rival, 1)) for _ in range(40)]
+    texts += [(str(label), rewritten(original, 330)) for label in range(2, 42)]
+    texts.append(("42", rewritten(original, 300)))
+    rows = [(node, label, " ".join(words)) for node, (label, words) in enumerate(texts)]
+    docs = table(spark, rows, "node", "label", "text")
+    content = text_function(similarity.contents, CONTENT)("text").alias("content")
+    sets = docs.select("node", F.col("label").cast("long"), content).select("node", "label", "content.*")
+
+    pairs = candidate_pairs(pin_as_table(sets), similarity, lane_size=8).collect()
+    assert len(pairs) == 40
+    assert {frozenset(pair) for pair in pairs} == {frozenset((member, len(texts) - 1)) for member in range(40)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(table(spark, [])).isEmpty() and keep_one_per_group(table(spark, [])).isEmpty()
 
