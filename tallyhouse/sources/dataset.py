@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import threading
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from typing import ClassVar, Self
@@ -97,6 +98,12 @@ class ErpDataset:
         table = self.table(name)
         return table.dropDuplicates([SOURCE_TABLES[name].key]) if self._may_repeat(name) else table
 
+    def with_copies(self) -> Self:
+        """The same dataset with repeated rows left in, which saves a shuffle where they cannot change the answer."""
+        dataset = copy.copy(self)
+        dataset._deduplicated = True
+        return dataset
+
     def master(self, entity: str) -> DataFrame:
         """The master records of ``salesperson``, ``warehouse`` or ``product_category``."""
         return self.table("master_record").where(f"entity = '{entity}'")

@@ -110,9 +110,10 @@ class LiveStar(Star):
         """Nearly always a line of the last few days resolves, and the older ones need not be read."""
 
         def latest(lines: DataFrame) -> date | None:
-            return lines.selectExpr("max(posting_date)").first()[0]
+            last = lines.select(SALES.date).orderBy(SALES.date, ascending=False).first()
+            return last[0] if last else None
 
-        sales = self.rows(SALES)
+        sales = SALES.resolve(self._erp.with_copies(), self._dimensions)
         last_days = DateRange.trailing_days(_RECENT_DAYS, self._spans.last_day("invoice"))
         billed = latest(self.within(SALES, sales.where(IS_INVOICE), SALES.date, [last_days]))
         if billed is None:
