@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import create_session
 from tallyhouse.llm.columns import has_word, restore_row, whole_row
-from tallyhouse.llm.decontamination import remove_contaminated
+from tallyhouse.llm.decontamination import Excerpts, remove_contaminated
 from tallyhouse.llm.jaccard_join import keep_one_per_group
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.mixing import mix_sources
@@ -42,8 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of the five-word shingles of an item of the folder's ``benchmark``."""
-    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold 80% of the five-word shingles of an item of the folder's ``benchmark``.
+
+    Removing repeated lines can leave just a part of an item. So its lines of eight or more words count
+    as items too, and any 13 consecutive words of it are enough.
+    """
+    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"), excerpts=Excerpts())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

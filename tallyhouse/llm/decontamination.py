@@ -16,6 +16,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,29 @@ class ContainmentSearch:
         return scramble(np.arange(count)) | np.uint64(1)
 
 
+class _PassageSearch(ContainmentSearch):
+    """A passage is an item of one long shingle. That is its own minimum, so one hash function never misses it."""
+
+    def permutations(self) -> np.ndarray:
+        return np.ones(1, np.uint64)
+
+
+@dataclass(frozen=True)
+class Excerpts:
+    """The parts of an item that give it away even if the rest is missing.
+
+    A line of at least ``line_words`` words counts as an item of its own. Any ``passage_words``
+    consecutive words count if a document has them all in a row, wherever either text breaks its lines.
+    """
+
+    line_words: int = 8
+    passage_words: int = 13
+
+    def __post_init__(self) -> None:
+        if min(self.line_words, self.passage_words) < 1:
+            raise ValueError(f"Need positive sizes: {self}")
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
@@ -73,26 +97,52 @@ def find_contamination(
     just its words. A repeated item counts once; a repeated document is reported each time. Ids may be
     null, and either table may be empty.
     """
-    found = union_all(docs.select("doc_id", F.inline(matches)) for matches in _searches(benchmark, search, "text"))
+    items = _shingle_sets(benchmark, "item_id", search)
+    found = union_all(docs.select("doc_id", F.inline(matches)) for matches in _searches(items, search, "text"))
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: ContainmentSearch = ContainmentSearch(),
+    excerpts: Excerpts | None = None,
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds nothing, unchanged."""
+    """The rows in which :func:`find_contamination` finds nothing and that hold none of the ``excerpts``, unchanged."""
     rows = docs.select(whole_row())
-    for block, matches in enumerate(_searches(benchmark, search, "row.text")):
+    searches = (_searches(items, rule, "row.text") for items, rule in _targets(benchmark, search, excerpts))
+    for block, matches in enumerate(chain.from_iterable(searches)):
         # Pinning between blocks keeps a task from holding several indexes.
         rows = (pin_as_table(rows) if block else rows).where(F.size(matches) == 0)
     return restore_row(rows)
 
 
-def _searches(benchmark: DataFrame, search: ContainmentSearch, text: str) -> Iterator[Column]:
-    """For each block of the benchmark, the list of its items that the column ``text`` contains."""
-    shingles = text_function(lambda texts: _words(texts).shingle_sets(search.shingle_words).to_hashes(), "array<long>")
-    items = benchmark.select("item_id", shingles("text").alias("shingles")).distinct()
-    items = pin_as_table(items).where("size(shingles) > 0")
+def _targets(
+    benchmark: DataFrame, search: ContainmentSearch, excerpts: Excerpts | None
+) -> list[tuple[DataFrame, ContainmentSearch]]:
+    """The tables ``(item_id, shingles)`` that a clean document does not match, each with its search."""
+    if excerpts is None:
+        return [(_shingle_sets(benchmark, "item_id", search), search)]
+    length = text_function(lambda texts: pa.array(_words(texts).ids.sizes), "long")
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    texts = benchmark.select("item_id", "text").union(lines.where(length("text") >= excerpts.line_words))
+    verbatim = _PassageSearch(excerpts.passage_words, min_containment=1, index_bytes=search.index_bytes)
+    passages = _shingle_sets(benchmark, "item_id", verbatim).selectExpr("item_id", "explode(shingles) AS passage")
+    passages = summarize(passages, ["passage"], item_id="min(item_id)")
+    return [
+        (_shingle_sets(texts, "item_id", search), search),
+        (passages.selectExpr("item_id", "array(passage) AS shingles"), verbatim),
+    ]
+
+
+def _shingle_sets(texts: DataFrame, key: str, search: ContainmentSearch) -> DataFrame:
+    shingles = text_function(lambda chunk: _words(chunk).shingle_sets(search.shingle_words).to_hashes(), "array<long>")
+    return texts.select(key, shingles("text").alias("shingles"))
+
+
+def _searches(items: DataFrame, search: ContainmentSearch, text: str) -> Iterator[Column]:
+    """For each block of ``items(item_id, shingles)``, the list of those that the column ``text`` contains."""
+    items = pin_as_table(items.distinct()).where("size(shingles) > 0")
     item_bytes = f"8L * (size(shingles) + {len(search.permutations())})"
     blocks = 1
     while True:

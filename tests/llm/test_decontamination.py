@@ -9,7 +9,7 @@ import string
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.decontamination import ContainmentSearch, find_contamination, remove_contaminated
+from tallyhouse.llm.decontamination import ContainmentSearch, Excerpts, find_contamination, remove_contaminated
 from tests.llm.corpora import (
     edited, keeps_clashing_columns, lower_words, prose, shingles_of, table, with_clashing_columns, with_odd_rows,
 )
@@ -56,6 +56,17 @@ def test_matches_equal_a_comparison_of_all_pairs(spark, planted, search):
     assert_same_rows([row[:2] for row in clean], [row for at, row in enumerate(planted[0]) if at not in dirty])
 
 
+@pytest.mark.parametrize("search", [ContainmentSearch(), ContainmentSearch(index_bytes=700)], ids=["small", "large"])
+def test_long_lines_and_passages_count_from_their_stated_lengths(spark, search):
+    words = [f"q{number}" for number in range(60)]
+    item = "\n".join(map(" ".join, [words[:7], words[7:15], words[15:]]))
+    kept = [words[:7], words[20:32], [*words[20:29], "gap", *words[25:33]]]
+    dropped = [words[7:15], words[10:23], words[47:], [f"{word.upper()},\n" for word in words[20:33]]]
+    docs = table(spark, enumerate(" ".join(["before", *part, "after"]) for part in [*kept, *dropped]))
+    clean = remove_contaminated(docs, table(spark, [(None, item), (2, None)], "item_id", "text"), search, Excerpts())
+    assert sorted(row.doc_id for row in clean.collect()) == list(range(len(kept)))
+
+
 def test_either_table_may_be_empty(spark):
     row = [(1, "one two three four five six")]
     assert find_contamination(table(spark, []), table(spark, row, "item_id", "text")).isEmpty()

@@ -31,9 +31,9 @@ def documents(spark, rows):
     )
 
 
-def corpus(spark, folder, texts) -> str:
+def corpus(spark, folder, texts, item=ITEM) -> str:
     documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, [(1, item)], "item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -43,6 +43,15 @@ def test_only_clean_text_reaches_the_mixture(spark, tmp_path):
     assert [(row.doc_id, row.text, row.n_chars) for row in mixed] == expected
 
 
+@pytest.mark.parametrize("sizes", [(30, 20, 4), (9, 30, 4)], ids=["passage", "line"])
+def test_an_item_that_loses_a_repeated_line_does_not_reach_the_mixture(spark, tmp_path, sizes):
+    chance = random.Random(10)
+    item = "\n".join(" ".join(prose(chance, size)) for size in sizes)
+    texts = [f"{CLEAN[0]} {item} {CLEAN[1]}", f"{CLEAN[2]} {item} {CLEAN[3]}", CLEAN[4]]
+    mixed = corpus_pipeline.run(spark, corpus(spark, tmp_path, texts, item))
+    assert {row.doc_id for row in mixed.collect()} == {2}
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [("quality_rules", {10}), ("line_dedup", {11}), ("near_duplicates", {11, 12}), ("decontamination", {13})],
