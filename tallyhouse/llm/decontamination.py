@@ -7,6 +7,9 @@ into windows of that size ``w``. If a document holds the share ``t`` of an item'
 however scattered, one hash function gives the item and some window the same minimum with a probability
 of at least ``t * q / (w + q) > t / 3``. That fixes how many functions a wanted miss rate takes.
 Candidates are verified against the whole document, so no match is false.
+
+Tasks compute the MinHash values of both sides. Those of a small benchmark are broadcast as one index;
+those of a larger one stay in a table and are joined to the documents' values, with the same result.
 """
 
 from __future__ import annotations
@@ -16,17 +19,17 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom import BlockedBloomFilter, sparse_lookup
 from tallyhouse.llm.columns import restore_row, whole_row
-from tallyhouse.llm.words import Ragged, Words, ranges, scramble, struct_array, text_function
+from tallyhouse.llm.words import CHUNK_BYTES, Ragged, Words, chunk_slices, ranges, scramble, struct_array, text_function
 from tallyhouse.operators.execution import pin_as_table
-from tallyhouse.operators.relational import summarize, union_all
+from tallyhouse.operators.relational import lookup, summarize
 
 # Maps A to Z to lower case and ASCII punctuation to spaces.
 _PLAIN_BYTES = bytes.maketrans(
@@ -40,8 +43,7 @@ class ContainmentSearch:
     """A document matches an item if it holds ``min_containment`` of the item's distinct shingles.
 
     ``miss_rate`` bounds the chance of overlooking a match that is just at that threshold. No more than
-    ``index_bytes`` of item hashes, plus one item, are broadcast at once; a larger benchmark is searched
-    in several blocks, each with its own pass over the documents.
+    ``index_bytes`` of item hashes are collected and broadcast; a larger benchmark is searched by joins.
     """
 
     shingle_words: int = 5
@@ -91,14 +93,19 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``; other
     input columns are ignored. Case of A to Z and ASCII punctuation do not count. Documents are searched
-    whole and are not shuffled.
+    whole, and are not shuffled if the benchmark fits the index.
 
     Null and wordless texts match nothing, and an item shorter than a shingle matches only documents of
     just its words. A repeated item counts once; a repeated document is reported each time. Ids may be
     null, and either table may be empty.
     """
-    items = _shingle_sets(benchmark, "item_id", search)
-    found = union_all(docs.select("doc_id", F.inline(matches)) for matches in _searches(items, search, "text"))
+    items, rows = _sketches(_shingle_sets(benchmark, "item_id", search), search), docs.select("doc_id", "text")
+    if _fits_index(items, search):
+        found = rows.select("doc_id", F.inline(_indexed_matches(items, search, "text")))
+    else:
+        rows = _with_row_ids(rows)
+        found = lookup(_joined_matches(rows, items, search), rows.select("row_id", "doc_id"), ["row_id"])
+        found = found.select("doc_id", "item_id", "shared_shingles", "item_shingles")
     return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
@@ -110,10 +117,16 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing and that hold none of the ``excerpts``, unchanged."""
     rows = docs.select(whole_row())
-    searches = (_searches(items, rule, "row.text") for items, rule in _targets(benchmark, search, excerpts))
-    for block, matches in enumerate(chain.from_iterable(searches)):
-        # Pinning between blocks keeps a task from holding several indexes.
-        rows = (pin_as_table(rows) if block else rows).where(F.size(matches) == 0)
+    for number, (sets, rule) in enumerate(_targets(benchmark, search, excerpts)):
+        items = _sketches(sets, rule)
+        if _fits_index(items, rule):
+            # Pinning between searches keeps a task from holding several indexes.
+            rows = pin_as_table(rows) if number else rows
+            rows = rows.where(F.size(_indexed_matches(items, rule, "row.text")) == 0)
+        else:
+            rows = _with_row_ids(rows)
+            found = _joined_matches(rows.select("row_id", "row.text"), items, rule)
+            rows = rows.join(found.select("row_id").distinct(), "row_id", "left_anti").select("row")
     return restore_row(rows)
 
 
@@ -140,24 +153,81 @@ def _shingle_sets(texts: DataFrame, key: str, search: ContainmentSearch) -> Data
     return texts.select(key, shingles("text").alias("shingles"))
 
 
-def _searches(items: DataFrame, search: ContainmentSearch, text: str) -> Iterator[Column]:
-    """For each block of ``items(item_id, shingles)``, the list of those that the column ``text`` contains."""
-    items = pin_as_table(items.distinct()).where("size(shingles) > 0")
-    item_bytes = f"8L * (size(shingles) + {len(search.permutations())})"
-    blocks = 1
-    while True:
-        block = f"pmod(xxhash64(item_id, shingles), {blocks})"
-        loads = summarize(items, [block], load=f"sum({item_bytes}) - max({item_bytes})")
-        heaviest = summarize(loads, load="coalesce(max(load), 0)").first().load
-        if heaviest <= search.index_bytes:
-            break
-        blocks = math.ceil(blocks * heaviest / search.index_bytes)
+def _sketches(sets: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Pin the distinct, non-empty ``sets(item_id, shingles)`` with a unique number ``item`` and their ``minima``."""
+
+    def minima(lists: pa.Array) -> pa.Array:
+        shingles = Ragged.of_hashes(lists)
+        values = [np.minimum.reduceat(shingles.values * each, shingles.bounds[:-1]) for each in search.permutations()]
+        return Ragged.of_sizes(np.stack(values, 1).ravel(), np.full(len(lists), len(values))).to_hashes()
+
+    items = pin_as_table(sets.distinct()).where("size(shingles) > 0")
+    sketch = F.arrow_udf(minima, "array<long>")("shingles")
+    return pin_as_table(items.withColumns({"item": F.monotonically_increasing_id(), "minima": sketch}))
+
+
+def _fits_index(items: DataFrame, search: ContainmentSearch) -> bool:
+    hashes = summarize(items, hashes="coalesce(sum(size(shingles) + size(minima)), 0)").first().hashes
+    return 8 * hashes <= search.index_bytes
+
 
+def _indexed_matches(items: DataFrame, search: ContainmentSearch, text: str) -> Column:
+    """The list of the ``items`` that the column ``text`` contains."""
     id_type = items.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<item_id: {id_type}, shared_shingles: long, item_shingles: long>>"
-    for number in range(blocks):
-        index = _ItemIndex.of(items.where(f"{block} = {number}").toArrow(), search)
-        yield text_function(index.matches, returns)(text)
+    return text_function(_ItemIndex.of(items.toArrow(), search).matches, returns)(text)
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    return pin_as_table(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _joined_matches(rows: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The ``items`` that pinned ``rows(row_id, text)`` contain. Only the widths of the partitions are collected."""
+    width = "shiftleft(1L, length(bin(2L * size(shingles) - 1)) - 1) AS width"
+    widths = sorted(row.width for row in items.selectExpr(width).distinct().collect())
+    values = items.selectExpr("item", width, "explode(minima) AS value")
+
+    def window_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunk_slices(batch["text"], CHUNK_BYTES):
+                texts, row_ids = batch["text"][part].fill_null("").cast(pa.string()), batch["row_id"][part].to_numpy()
+                shingles = _words(texts).shingles(search.shingle_words)
+                for number, owners, minima in _window_minima(shingles, widths, search):
+                    sizes = np.full(len(minima), widths[number])
+                    yield pa.record_batch({"row_id": row_ids[owners], "width": sizes, "value": minima.view(np.int64)})
+
+    windows = rows.select("row_id", "text").mapInArrow(window_values, "row_id long, width long, value long")
+    likely = BlockedBloomFilter.of(values, "value").possible(windows).distinct()
+    candidates = pin_as_table(lookup(likely, values, ["width", "value"]).select("row_id", "item").distinct())
+    suspects = sparse_lookup(rows.select("row_id", "text"), candidates.select("row_id"), "row_id", "left_semi")
+    held = _shingle_sets(suspects, "row_id", search).selectExpr("row_id", "explode_outer(shingles) AS shingle")
+    wanted = lookup(candidates, items, ["item"]).selectExpr(
+        "row_id", "item", "item_id", "bigint(size(shingles)) AS item_shingles", "explode(shingles) AS shingle"
+    )
+    shared = lookup(wanted, held, ["row_id", "shingle"])
+    pairs = summarize(shared, ["row_id", "item", "item_id", "item_shingles"], shared_shingles="count(*)")
+    return pairs.where(F.col("shared_shingles") / F.col("item_shingles") >= search.min_containment)
+
+
+def _window_minima(
+    shingles: Ragged, widths: list[int], search: ContainmentSearch
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each hash function and each of the rising ``widths``: its number, and each window's text and minimum."""
+    # The windows of a partition are made of whole windows of the one before, and so are their minima.
+    layouts, finer, finer_width = [], shingles, 1
+    for width in widths:
+        stride = width // finer_width
+        counts = -(-finer.sizes // stride)
+        starts = np.repeat(finer.bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
+        finer, finer_width = Ragged.of_sizes(starts, counts), width
+        layouts.append(finer)
+
+    for multiplier in search.permutations():
+        minima = shingles.values * multiplier
+        for number, windows in enumerate(layouts):
+            minima = np.minimum.reduceat(minima, windows.values)
+            yield number, windows.owners, minima
 
 
 def _words(texts: pa.StringArray) -> Words:
@@ -179,13 +249,12 @@ class _SizePartition:
     occupied: np.ndarray
 
     @classmethod
-    def of(cls, width: int, items: np.ndarray, shingles: Ragged, permutations: np.ndarray) -> _SizePartition:
-        starts = shingles.bounds[:-1]
-        values = np.concatenate([np.minimum.reduceat(shingles.values * factor, starts) for factor in permutations])
+    def of(cls, width: int, items: np.ndarray, minima: Ragged) -> _SizePartition:
+        values = minima.values
         order = np.argsort(values)
         occupied = np.zeros(max(1 << 18, 4 << len(values).bit_length()), bool)
         occupied[values.view(np.int64) & (len(occupied) - 1)] = True
-        return cls(width, values[order], np.tile(items.astype(np.int32), len(permutations))[order], occupied)
+        return cls(width, values[order], items.astype(np.int32)[minima.owners[order]], occupied)
 
     def hits(self, minima: np.ndarray) -> np.ndarray:
         """The positions of those ``minima`` that some item has too."""
@@ -200,7 +269,7 @@ class _SizePartition:
 
 @dataclass(frozen=True)
 class _ItemIndex:
-    """One block of the benchmark, with its size partitions from the narrowest to the widest."""
+    """A small benchmark, with its size partitions from the narrowest to the widest."""
 
     search: ContainmentSearch
     item_ids: pa.Array
@@ -209,12 +278,12 @@ class _ItemIndex:
 
     @classmethod
     def of(cls, items: pa.Table, search: ContainmentSearch) -> _ItemIndex:
-        shingles = Ragged.of_hashes(items["shingles"].combine_chunks())
+        shingles, minima = (Ragged.of_hashes(items[name].combine_chunks()) for name in ("shingles", "minima"))
         widths = 1 << np.ceil(np.log2(shingles.sizes)).astype(np.int64)
         partitions = []
         for width in np.unique(widths).tolist():
             members = np.flatnonzero(widths == width)
-            partitions.append(_SizePartition.of(width, members, shingles.take(members), search.permutations()))
+            partitions.append(_SizePartition.of(width, members, minima.take(members)))
         return cls(search, items["item_id"].combine_chunks(), shingles, partitions)
 
     def matches(self, texts: pa.StringArray) -> pa.ListArray:
@@ -240,21 +309,9 @@ class _ItemIndex:
 
     def _shared_minima(self, shingles: Ragged) -> dict[tuple[int, int], set[int]]:
         """By text and partition, the MinHash values that a window of the text shares with an item."""
-        # The windows of a partition are made of whole windows of the one before, and so are their minima.
-        layouts, finer, finer_width = [], shingles, 1
-        for partition in self.partitions:
-            stride = partition.width // finer_width
-            counts = -(-finer.sizes // stride)
-            starts = np.repeat(finer.bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
-            finer, finer_width = Ragged.of_sizes(starts, counts), partition.width
-            layouts.append(finer)
-
-        shared = defaultdict(set)
-        for multiplier in self.search.permutations():
-            minima = shingles.values * multiplier
-            for number, (partition, windows) in enumerate(zip(self.partitions, layouts)):
-                minima = np.minimum.reduceat(minima, windows.values)
-                hits = partition.hits(minima)
-                for text, minimum in zip(windows.owners[hits].tolist(), minima[hits].tolist()):
-                    shared[text, number].add(minimum)
+        shared, widths = defaultdict(set), [partition.width for partition in self.partitions]
+        for number, owners, minima in _window_minima(shingles, widths, self.search):
+            hits = self.partitions[number].hits(minima)
+            for text, minimum in zip(owners[hits].tolist(), minima[hits].tolist()):
+                shared[text, number].add(minimum)
         return shared

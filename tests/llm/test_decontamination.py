@@ -67,6 +67,23 @@ def test_long_lines_and_passages_count_from_their_stated_lengths(spark, search):
     assert sorted(row.doc_id for row in clean.collect()) == list(range(len(kept)))
 
 
+def test_a_benchmark_beyond_the_index_is_not_collected(spark, monkeypatch):
+    chance = random.Random(3)
+    items = [(number, " ".join(prose(chance, 30))) for number in range(40)]
+    rows, search = [(1, f"before {items[7][1]} after"), (2, "nothing here")], ContainmentSearch(index_bytes=5000)
+    docs, collected = table(spark, rows), []
+    to_arrow = type(docs).toArrow
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    found = find_contamination(docs, table(spark, items, "item_id", "text"), search)
+    assert_same_rows(found.collect(), matches_by_hand(rows, items))
+    assert sum(part.nbytes for part in collected) <= search.index_bytes
+
+
 def test_either_table_may_be_empty(spark):
     row = [(1, "one two three four five six")]
     assert find_contamination(table(spark, []), table(spark, row, "item_id", "text")).isEmpty()
