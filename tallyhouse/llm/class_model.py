@@ -2,12 +2,12 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-Tokens are the words of a text, with A to Z lower-cased, and then one end token. The commonest words
-are clustered singly. The others have too few contexts for that and are clustered in groups that share
-an ending, which also gives a class to words never seen. Either kind is called a unit here.
+Tokens are the words of a text, with A to Z lower-cased, and then one end token. Every word with
+a minimum count is clustered singly. The others have too few contexts for that and are clustered in groups
+that share an ending, which also gives a class to words never seen. Either kind is called a unit here.
 
 Both factors add one to each count, and each class keeps one slot for unknown words. Every word has its
-exact count: those of the commonest travel to the tasks, and all others are looked up by a join.
+exact count and unit: those of the commonest travel to the tasks, and all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.word_classes import BOUNDARY, cluster_units
 from tallyhouse.llm.words import Ragged, Words, chunks, scramble, struct_array, text_function
 from tallyhouse.operators.execution import pin_as_table
-from tallyhouse.operators.relational import derive, lookup, summarize
+from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.relational import derive, lookup, summarize, union_all
 from tallyhouse.session import apply_defaults
 
 _CHUNK_BYTES = 4 << 20
@@ -38,61 +39,80 @@ _END = ""
 # A common word is short, and frequent enough that no more than 2**22 words need to be ranked.
 _COMMON_WORD_BYTES = 64
 _COMMON_WORD_SHARE = 2.0**-22
+# A word outside the lexicon, the ``previous`` word if that is too, and the lexicon's units around and for it.
+_RARE_TOKENS = "array<struct<word: string, previous: string, before: long, ending: long, after: long>>"
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The sizes of a model. ``common_words`` bounds what is broadcast; beyond ``single_words`` it changes no score."""
+    """The sizes of a model. ``common_words`` bounds the words that are broadcast, and changes no score.
+
+    All words seen ``min_count`` times are clustered singly, unless ``single_words`` asks for only the commonest.
+    """
 
     classes: int = 64
-    single_words: int = 5000
+    single_words: int | None = None
     ending_groups: int = 1000
     passes: int = 8
     common_words: int = 1 << 18
+    min_count: int = 20
 
     def __post_init__(self) -> None:
-        if self.classes < 2 or self.ending_groups < 1 or not 0 <= self.single_words <= self.common_words:
-            raise ValueError(f"Need two classes, one ending group, and no more single words than common ones: {self}")
-
-    @property
-    def units(self) -> int:
-        """Units are numbered: the end token, the single words by falling count, then the ending groups."""
-        return 1 + self.single_words + self.ending_groups
+        if self.classes < 2 or self.ending_groups < 1 or min(self.single_words or 0, self.common_words) < 0:
+            raise ValueError(f"Need two classes, one ending group, and no negative number of words: {self}")
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The end token and the commonest ``words``, in the order of their units, with their ``counts``."""
+    """The end token and the commonest ``words``, with their ``counts`` and their ``own`` units, or -1.
+
+    Units are numbered: the end token, the model's ``single_words`` by falling count, then the ending groups.
+    """
 
     shape: ModelShape
+    single_words: int
     words: pa.StringArray
     counts: np.ndarray
+    own: np.ndarray
+
+    @property
+    def unit_count(self) -> int:
+        return 1 + self.single_words + self.shape.ending_groups
+
+    @property
+    def has_all_single_words(self) -> bool:
+        return np.count_nonzero(self.own > BOUNDARY) == self.single_words
 
     def positions(self, words: pa.StringArray) -> np.ndarray:
         """Each word's position here, or -1."""
         return pc.index_in(words, self.words).fill_null(-1).to_numpy()
 
-    def units(self, words: pa.StringArray) -> np.ndarray:
-        """Each word's own unit, or else that of its ending."""
-        own = pc.index_in(words, self.words[: 1 + self.shape.single_words]).fill_null(-1).to_numpy()
+    def units(self, words: pa.StringArray, positions: np.ndarray) -> np.ndarray:
+        """The own units of the words at these :meth:`positions`, or else those of their endings."""
+        return self.or_endings(words, np.where(positions >= 0, self.own[positions], -1))
+
+    def or_endings(self, words: pa.StringArray, own: np.ndarray) -> np.ndarray:
+        """The words' ``own`` units, with the unit of the ending in place of each -1."""
         letters = Ragged.of_bytes(words)
         endings = np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
             longer = letters.sizes >= back
             endings[longer] = endings[longer] << 8 | letters.values[letters.bounds[1:][longer] - back]
-        groups = 1 + self.shape.single_words + (scramble(endings) % self.shape.ending_groups).astype(np.int64)
+        groups = 1 + self.single_words + (scramble(endings) % self.shape.ending_groups).astype(np.int64)
         return np.where(own >= 0, own, groups)
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A fitted model. ``vocabulary(word, count)`` is a table in shared storage; all else has a fixed size.
+    """A fitted model. ``vocabulary(word, count)`` and ``own_units(word, own)`` are tables in shared storage.
 
+    ``class_of`` has a small integer for each unit; all else has a fixed size.
     ``steps[a, b]`` is the log10 probability of class ``b`` after ``a`` and then an unknown word of ``b``.
     A known word is ``count + 1`` times as likely as that.
     """
 
     vocabulary: DataFrame
+    own_units: DataFrame
     tokens: int
     distinct_tokens: int
     lexicon: _Lexicon
@@ -112,16 +132,20 @@ class ClassBigramModel:
             words="count(*)",
             ends=f"coalesce(sum(count) FILTER (WHERE word = '{_END}'), 0)",
         ).first()
-        lexicon = _lexicon(vocabulary, shape, tokens, ends)
+        own_units = _own_units(vocabulary, shape)
+        lexicon = _lexicon(vocabulary, own_units, shape, tokens, ends)
         with _small_batches(docs.sparkSession):
-            class_of, counts = cluster_units(_unit_bigrams(texts, lexicon), shape.units, shape.classes, shape.passes)
+            bigrams = _unit_bigrams(texts, lexicon, own_units)
+            class_of, counts = cluster_units(bigrams, lexicon.unit_count, shape.classes, shape.passes)
         transitions = (counts + 1) / (counts.sum(1, keepdims=True) + shape.classes)
-        slots = counts.sum(0) + _words_per_class(vocabulary, lexicon, class_of) + 1
-        return cls(vocabulary, tokens, distinct, lexicon, class_of, np.log10(transitions / slots))
+        slots = counts.sum(0) + _words_per_class(vocabulary, own_units, lexicon, class_of) + 1
+        return cls(vocabulary, own_units, tokens, distinct, lexicon, class_of, np.log10(transitions / slots))
 
     def classes(self, words: list[str]) -> list[int]:
         """The classes of some lower-case words."""
-        return self.class_of[self.lexicon.units(pa.array(words, pa.string()))].tolist()
+        found = dict(self.own_units.where(F.col("word").isin(words)).collect())
+        own = np.array([found.get(word, -1) if word != _END else BOUNDARY for word in words], np.int64)
+        return self.class_of[self.lexicon.or_endings(pa.array(words, pa.string()), own)].tolist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row of ``docs(doc_id, text)``; other columns are ignored.
@@ -135,24 +159,31 @@ class ClassBigramModel:
 
         def without_rare_counts(texts: pa.StringArray) -> pa.StructArray:
             tokens = _tokens(texts)
-            ranks = lexicon.positions(tokens.distinct)[tokens.ids.values]
-            units = lexicon.units(tokens.distinct)[tokens.ids.values]
-            counts, rare = np.where(ranks >= 0, lexicon.counts[ranks], 0), tokens.ids.where(ranks < 0)
+            ranks, units = _ranks_and_units(tokens, lexicon)
+            counts = np.where(ranks >= 0, lexicon.counts[ranks], 0)
             return struct_array(
                 n_tokens=tokens.ids.sizes,
                 known=tokens.ids.total(counts > 0),
                 log_counts=tokens.ids.total(np.log10(counts + 1)),
                 log_steps=tokens.ids.total(steps[class_of[_previous(units)], class_of[units]]),
-                rare=pa.ListArray.from_arrays(rare.bounds.astype(np.int32), tokens.distinct.take(rare.values)),
+                rare=_rare_tokens(tokens, ranks, units),
             )
 
-        returns = "n_tokens long, known long, log_counts double, log_steps double, rare array<string>"
+        def log_step(first: pa.Array, second: pa.Array) -> pa.Array:
+            return pa.array(steps[class_of[first.to_numpy()], class_of[second.to_numpy()]])
+
+        returns = f"n_tokens long, known long, log_counts double, log_steps double, rare {_RARE_TOKENS}"
         begun = docs.select("doc_id", text_function(without_rare_counts, returns, _CHUNK_BYTES)("text").alias("sums"))
         with _small_batches(docs.sparkSession):
             begun = pin_as_table(begun.selectExpr("monotonically_increasing_id() AS row_id", "doc_id", "sums.*"))
-        rare_words = lookup(begun.selectExpr("row_id", "explode(rare) AS word"), self.vocabulary, ["word"])
+        rare_words = lookup(begun.selectExpr("row_id", "explode(rare.word) AS word"), self.vocabulary, ["word"])
         rest = summarize(rare_words, ["row_id"], rare_known="count(*)", rare_logs="sum(log10(count + 1))")
         whole = derive(begun.join(rest, ["row_id"], "left"), log_counts="log_counts + coalesce(rare_logs, 0)")
+        if not lexicon.has_all_single_words:
+            changes = _corrections(begun.selectExpr("row_id", "inline(rare)"), self.own_units, "row_id")
+            changes = changes.withColumn("step", F.arrow_udf(log_step, "double")("first", "second"))
+            changes = summarize(changes, ["row_id"], change="sum(count * step)")
+            whole = derive(whole.join(changes, ["row_id"], "left"), log_steps="log_steps + coalesce(change, 0)")
         scored = whole.selectExpr(
             "doc_id",
             "n_tokens",
@@ -191,29 +222,83 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": tokens.distinct, "count": tokens.frequencies()})
 
 
-def _lexicon(vocabulary: DataFrame, shape: ModelShape, tokens: int, ends: int) -> _Lexicon:
+def _own_units(vocabulary: DataFrame, shape: ModelShape) -> DataFrame:
+    """The words that are clustered singly, each with the number of its ``own`` unit."""
+    frequent = vocabulary.where((F.col("count") >= shape.min_count) & (F.col("word") != _END))
+    numbered = number_rows(frequent, "own", [F.desc("count"), "word"]).select("word", "own")
+    return pin_as_table(numbered if shape.single_words is None else numbered.where(F.col("own") <= shape.single_words))
+
+
+def _lexicon(vocabulary: DataFrame, own_units: DataFrame, shape: ModelShape, tokens: int, ends: int) -> _Lexicon:
     frequent = F.col("count") >= tokens * _COMMON_WORD_SHARE
     eligible = vocabulary.where(frequent & F.octet_length("word").between(1, _COMMON_WORD_BYTES))
-    common = eligible.orderBy(F.desc("count"), "word").limit(shape.common_words).toArrow()
+    ranked = lookup(eligible, own_units, ["word"], "left").orderBy(F.desc("count"), "word")
+    common = ranked.limit(shape.common_words).toArrow()
     words = pa.concat_arrays([pa.array([_END]), common["word"].cast(pa.string()).combine_chunks()])
-    return _Lexicon(shape, words, np.concatenate([[ends], common["count"].to_numpy()]))
+    own = np.concatenate([[BOUNDARY], common["own"].fill_null(-1).to_numpy()])
+    return _Lexicon(shape, own_units.count(), words, np.concatenate([[ends], common["count"].to_numpy()]), own)
+
+
+def _ranks_and_units(tokens: Words, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's position in the lexicon, or -1, and its unit as far as the lexicon knows it."""
+    positions = lexicon.positions(tokens.distinct)
+    return positions[tokens.ids.values], lexicon.units(tokens.distinct, positions)[tokens.ids.values]
+
+
+def _rare_tokens(tokens: Words, ranks: np.ndarray, units: np.ndarray) -> pa.ListArray:
+    """For each text, its tokens outside the lexicon. The last token is an end token, which also precedes the first."""
+    rare = Ragged(np.arange(len(units)), tokens.ids.bounds).where(ranks < 0)
+    ids, places = tokens.ids.values, rare.values
+    described = struct_array(
+        word=tokens.distinct.take(ids[places]),
+        previous=tokens.distinct.take(pa.array(ids[places - 1], mask=ranks[places - 1] >= 0)),
+        before=units[places - 1],
+        ending=units[places],
+        after=units[places + 1],
+    )
+    return pa.ListArray.from_arrays(rare.bounds.astype(np.int32), described)
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
-    size = lexicon.shape.units
+def _corrections(rare: DataFrame, own_units: DataFrame, *kept: str) -> DataFrame:
+    """Signed bigrams ``(first, second, count)`` that move the ``rare`` tokens of single words to their own units.
+
+    A bigram's first unit is replaced before its second, so the changes add up even where both are replaced.
+    """
+    moved = lookup(lookup(rare, own_units, ["word"]), own_units.toDF("previous", "own_before"), ["previous"], "left")
+    moved = derive(moved, before="coalesce(own_before, before)")
+    changes = "stack(4, ending, after, -1L, own, after, 1L, before, ending, -1L, before, own, 1L)"
+    return moved.selectExpr(*kept, f"{changes} AS (first, second, count)")
+
+
+def _unit_bigrams(texts: DataFrame, lexicon: _Lexicon, own_units: DataFrame) -> DataFrame:
+    size = lexicon.unit_count
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in map(_tokens, chunks(batch["text"], _CHUNK_BYTES)):
-                units = lexicon.units(tokens.distinct)[tokens.ids.values]
+                _, units = _ranks_and_units(tokens, lexicon)
                 pairs, counts = np.unique(_previous(units) * size + units, return_counts=True)
                 yield pa.record_batch({"pair": pairs, "count": counts})
 
-    pairs = summarize(texts.mapInArrow(count, "pair long, count long"), ["pair"], count="sum(count)")
+    def rare_tokens(chunk: pa.StringArray) -> pa.ListArray:
+        tokens = _tokens(chunk)
+        return _rare_tokens(tokens, *_ranks_and_units(tokens, lexicon))
+
+    parts = [texts.mapInArrow(count, "pair long, count long")]
+    if not lexicon.has_all_single_words:
+        rare = texts.select(F.inline_outer(text_function(rare_tokens, _RARE_TOKENS, _CHUNK_BYTES)("text")))
+        parts.append(_corrections(rare, own_units).selectExpr(f"first * {size} + second AS pair", "count"))
+    pairs = summarize(union_all(parts), ["pair"], count="sum(count)").where("count > 0")
     return pairs.selectExpr(f"int(pair DIV {size}) AS first", f"int(pair % {size}) AS second", "count")
 
 
-def _words_per_class(vocabulary: DataFrame, lexicon: _Lexicon, class_of: np.ndarray) -> np.ndarray:
-    word_class = text_function(lambda words: pa.array(class_of[lexicon.units(words)]), "long")
-    sizes = dict(vocabulary.groupBy(word_class("word")).count().collect())
+def _words_per_class(
+    vocabulary: DataFrame, own_units: DataFrame, lexicon: _Lexicon, class_of: np.ndarray
+) -> np.ndarray:
+    def word_class(words: pa.Array, own: pa.Array) -> pa.Array:
+        units = lexicon.or_endings(words.cast(pa.string()), own.fill_null(-1).to_numpy())
+        return pa.array(class_of[units], pa.int64())
+
+    known = derive(lookup(vocabulary, own_units, ["word"], "left"), own=f"IF(word = '{_END}', {BOUNDARY}, own)")
+    sizes = dict(known.groupBy(F.arrow_udf(word_class, "long")("word", "own")).count().collect())
     return np.array([sizes.get(number, 0) for number in range(lexicon.shape.classes)])

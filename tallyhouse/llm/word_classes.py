@@ -18,6 +18,7 @@ from tallyhouse.operators.relational import summarize
 
 # The unit that stands between texts. It is alone in the class of the same number.
 BOUNDARY = 0
+_UNITS_AT_ONCE = 256
 
 
 def cluster_units(bigrams: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,6 +29,7 @@ def cluster_units(bigrams: DataFrame, units: int, classes: int, passes: int) ->
     """
     neighbours = _neighbours(bigrams, units)
     class_of = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % (classes - 1)])
+    class_of = class_of.astype(np.min_scalar_type(2 * classes))
     counts = _class_bigrams(neighbours, class_of, classes)
     random, share = np.random.default_rng(0), 0.7
     for _ in range(passes):
@@ -49,19 +51,43 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 def best_class(counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
     """Where a unit fits best, given its counts of following and preceding classes and of following itself."""
-    rest = counts.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    own, sizes = after.sum() + loops, counts.sum(1)
-    sizes[current] -= own
-    plain, diagonal = _x_log_x(rest), rest.diagonal()
-    gains = (_x_log_x(rest + after) - plain).sum(1) + (_x_log_x(rest + before[:, None]) - plain).sum(0)
-    gains += _x_log_x(diagonal + after + before + loops) + plain.diagonal()
-    gains -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
-    gains -= 2 * (_x_log_x(sizes + own) - _x_log_x(sizes))
-    gains[BOUNDARY] = -np.inf
-    return int(gains.argmax())
+    return int(best_classes(counts, np.array([current]), after[None], before[None], np.array([loops]))[0])
+
+
+def best_classes(
+    counts: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """:func:`best_class` for several units, one in each row, each weighed as if it alone moved."""
+    home, own = (np.arange(len(current)), current), after.sum(1) + loops
+    row, column = counts[current] - after, counts.T[current] - before
+    diagonal, sizes = (np.tile(each, (len(current), 1)) for each in (counts.diagonal(), counts.sum(1)))
+    row[home] = column[home] = diagonal[home] = diagonal[home] - after[home] - before[home] - loops
+    sizes[home] -= own
+    gains = _side_gains(counts, home, after, row, column) + _side_gains(counts.T, home, before, column, row)
+    gains += _growth(diagonal + after, before + loops[:, None]) - _growth(diagonal, before)
+    gains -= 2 * _growth(sizes, own[:, None])
+    gains[:, BOUNDARY] = -np.inf
+    return gains.argmax(1)
+
+
+def _side_gains(
+    counts: np.ndarray, home: tuple[np.ndarray, np.ndarray], side: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """The gain of adding each unit's ``side`` to each row of ``counts``.
+
+    Without the unit, its ``home`` class has the given ``row`` and ``column``. All other cells are the same
+    for every unit, so there each pair of class and amount is weighed once.
+    """
+    away, gains = side.astype(np.int64), np.zeros(side.shape)
+    away[home] = 0
+    units, classes = np.nonzero(away)
+    pairs, which = np.unique(away[units, classes] * len(counts) + classes, return_inverse=True)
+    weighed = _growth(counts.T[pairs % len(counts)], (pairs // len(counts))[:, None])
+    filled, starts = np.unique(units, return_index=True)
+    gains[filled] = np.add.reduceat(weighed[which], starts)
+    gains += _growth(column, side[home][:, None])
+    gains[home] = _growth(row, side).sum(1)
+    return gains
 
 
 def _neighbours(bigrams: DataFrame, units: int) -> DataFrame:
@@ -73,24 +99,28 @@ def _neighbours(bigrams: DataFrame, units: int) -> DataFrame:
 
 def _contexts(
     batches: Iterator[pa.RecordBatch], class_of: np.ndarray, classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    """Each unit with the arguments of :func:`best_class` that describe it."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some units at a time, with the arguments of :func:`best_classes` that describe them."""
     slots = np.concatenate([class_of, class_of + classes])
     for batch in batches:
-        for unit, others, counts in zip(batch["unit"].to_pylist(), batch["others"], batch["counts"]):
-            others, counts = others.values.to_numpy(), counts.values.to_numpy()
-            sides = np.bincount(slots[others], counts, 2 * classes).reshape(2, classes)
-            loops = counts[others == unit].sum()
-            sides[:, class_of[unit]] -= loops
-            yield unit, sides[0], sides[1], loops
+        for start in range(0, len(batch), _UNITS_AT_ONCE):
+            part = batch.slice(start, _UNITS_AT_ONCE)
+            units, rows = part["unit"].to_numpy(), np.arange(len(part))
+            others, counts = (part[name].flatten().to_numpy() for name in ("others", "counts"))
+            owners = np.repeat(rows, part["others"].value_lengths().to_numpy())
+            sides = np.bincount(owners * 2 * classes + slots[others], counts, len(part) * 2 * classes)
+            sides = sides.reshape(len(part), 2, classes)
+            loops = np.bincount(owners, counts * (others == units[owners]), len(part))
+            sides[rows, :, class_of[units]] -= loops[:, None]
+            yield units, sides[:, 0], sides[:, 1], loops
 
 
 def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((classes, classes))
-        for unit, after, _, loops in _contexts(batches, class_of, classes):
-            counts[class_of[unit]] += after
-            counts[class_of[unit], class_of[unit]] += loops
+        for units, after, _, loops in _contexts(batches, class_of, classes):
+            np.add.at(counts, class_of[units], after)
+            np.add.at(counts, (class_of[units], class_of[units]), loops)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
@@ -103,11 +133,11 @@ def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) ->
 def _exchange(neighbours: DataFrame, class_of: np.ndarray, counts: np.ndarray, movers: np.ndarray) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         targets = class_of.copy()
-        for unit, *context in _contexts(batches, class_of, len(counts)):
-            if movers[unit]:
-                targets[unit] = best_class(counts, class_of[unit], *context)
+        for described in _contexts(batches, class_of, len(counts)):
+            units, *context = (each[movers[described[0]]] for each in described)
+            targets[units] = best_classes(counts, class_of[units], *context)
         moved = np.flatnonzero(targets != class_of)
-        yield pa.record_batch({"unit": moved, "target": targets[moved]})
+        yield pa.record_batch({"unit": moved, "target": targets[moved].astype(np.int64)})
 
     moves = neighbours.mapInArrow(choose, "unit long, target long").toArrow()
     proposal = class_of.copy()
@@ -115,5 +145,9 @@ def _exchange(neighbours: DataFrame, class_of: np.ndarray, counts: np.ndarray, m
     return proposal
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -90,6 +90,24 @@ def test_exchange_clustering_finds_parts_of_speech(spark):
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
 
 
+def test_every_frequent_word_is_clustered_singly(spark):
+    words = [f"w{number:04}ing" for number in range(5200)]
+    texts = [" ".join(words)] * 20 + ["seldom"] * 19
+    model = ClassBigramModel.fit(table(spark, enumerate(texts)), ModelShape(passes=1))
+    assert len(set(model.classes(words[-100:]))) > 1
+    assert sorted(row.word for row in model.own_units.collect()) == words
+
+
+def test_single_words_outside_the_lexicon_keep_their_classes_and_scores(spark):
+    chance = random.Random(9)
+    rows = with_odd_rows(" ".join(prose(chance, size, 60)) for size in range(1, 50))
+    shapes = [replace(SMALL, single_words=None, common_words=size) for size in (5, 1000)]
+    joined, broadcast = (ClassBigramModel.fit(table(spark, rows), shape) for shape in shapes)
+    assert broadcast.lexicon.has_all_single_words and not joined.lexicon.has_all_single_words
+    assert joined.class_of.tolist() == broadcast.class_of.tolist()
+    assert_same_rows(joined.score(table(spark, rows)).collect(), scores_by_hand(broadcast, rows, rows))
+
+
 def test_the_query_holds_out_a_seventh_and_beats_unigrams_there(spark, sample):
     scored = queries.class_model_scores(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in scored)
