@@ -15,7 +15,6 @@ from tallyhouse.operators.relational import derive, summarize
 from tallyhouse.sources.schemas import Entity
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     # Left unset, this would be the NUL character, which would then be doubled in quoted text.
     "charToEscapeQuoteEscaping": '"',
@@ -34,9 +33,9 @@ class MalformedCsvError(ValueError):
     """A CSV file has the wrong header or ends inside quotes."""
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
     """Write a table into a new directory of CSV files."""
-    table.write.options(**_DIALECT).csv(path)
+    table.write.options(**_DIALECT).csv(path, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, entity: Entity, line_separator: str = "\n") -> DataFrame:
