@@ -11,9 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tallyhouse.operators.execution import pin_as_table
+from tallyhouse.llm.neighbours import AFTER, BEFORE, BigramLayout, Neighbours
+from tallyhouse.llm.words import Ragged
 from tallyhouse.operators.relational import summarize
 
 # The unit that stands between texts. It is alone in the class of the same number.
@@ -21,13 +21,13 @@ BOUNDARY = 0
 _UNITS_AT_ONCE = 256
 
 
-def cluster_units(bigrams: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class bigrams, from ``bigrams(first, second, count)``.
+def cluster_units(neighbours: Neighbours, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the counts of class bigrams, from the units' counted ``neighbours``.
 
     Units are numbered from 0. A pass that would lower the likelihood, as simultaneous moves can, is
     undone, and fewer units move from then on. The result does not depend on the partitioning.
     """
-    neighbours = _neighbours(bigrams, units)
+    units = neighbours.layout.units
     class_of = np.concatenate([[BOUNDARY], 1 + np.arange(units - 1) % (classes - 1)])
     class_of = class_of.astype(np.min_scalar_type(2 * classes))
     counts = _class_bigrams(neighbours, class_of, classes)
@@ -90,56 +90,63 @@ def _side_gains(
     return gains
 
 
-def _neighbours(bigrams: DataFrame, units: int) -> DataFrame:
-    """For each unit its counted neighbours, at most ``2 * units``; preceding ones are numbered from ``units``."""
-    ends = bigrams.selectExpr(f"stack(2, first, second, second, first + {units}) AS (unit, other)", "count")
-    lists = summarize(ends.repartition("unit"), ["unit"], pairs="collect_list(struct(other, count))")
-    return pin_as_table(lists.selectExpr("unit", "pairs.other AS others", "pairs.count AS counts"))
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _UNITS_AT_ONCE):
+            yield batch.slice(start, _UNITS_AT_ONCE)
+
+
+def _per_class(others: Ragged, counts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """For each list of counted neighbours, a row of totals by class."""
+    cells = others.owners * classes + class_of.take(others.values)
+    return np.bincount(cells, counts, len(others) * classes).astype(float).reshape(len(others), classes)
 
 
 def _contexts(
-    batches: Iterator[pa.RecordBatch], class_of: np.ndarray, classes: int
+    batches: Iterator[pa.RecordBatch], layout: BigramLayout, class_of: np.ndarray, classes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Some units at a time, with the arguments of :func:`best_classes` that describe them."""
-    slots = np.concatenate([class_of, class_of + classes])
-    for batch in batches:
-        for start in range(0, len(batch), _UNITS_AT_ONCE):
-            part = batch.slice(start, _UNITS_AT_ONCE)
-            units, rows = part["unit"].to_numpy(), np.arange(len(part))
-            others, counts = (part[name].flatten().to_numpy() for name in ("others", "counts"))
-            owners = np.repeat(rows, part["others"].value_lengths().to_numpy())
-            sides = np.bincount(owners * 2 * classes + slots[others], counts, len(part) * 2 * classes)
-            sides = sides.reshape(len(part), 2, classes)
-            loops = np.bincount(owners, counts * (others == units[owners]), len(part))
-            sides[rows, :, class_of[units]] -= loops[:, None]
-            yield units, sides[:, 0], sides[:, 1], loops
-
-
-def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
+    for part in _parts(batches):
+        units, (others, counts) = part["unit"].to_numpy(), layout.read(part, AFTER)
+        after = _per_class(others, counts, class_of, classes)
+        before = _per_class(*layout.read(part, BEFORE), class_of, classes)
+        itself = others.values == units[others.owners]
+        loops = np.bincount(others.owners[itself], counts[itself], len(part))
+        for side in (after, before):
+            side[np.arange(len(part)), class_of[units]] -= loops
+        yield units, after, before, loops
+
+
+def _class_bigrams(neighbours: Neighbours, class_of: np.ndarray, classes: int) -> np.ndarray:
+    layout = neighbours.layout
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((classes, classes))
-        for units, after, _, loops in _contexts(batches, class_of, classes):
-            np.add.at(counts, class_of[units], after)
-            np.add.at(counts, (class_of[units], class_of[units]), loops)
+        for part in _parts(batches):
+            after = _per_class(*layout.read(part, AFTER), class_of, classes)
+            np.add.at(counts, class_of[part["unit"].to_numpy()], after)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
-    cells = summarize(neighbours.mapInArrow(add_up, "cell long, count double"), ["cell"], count="sum(count)").toArrow()
+    added = neighbours.side(AFTER).mapInArrow(add_up, "cell long, count double")
+    cells = summarize(added, ["cell"], count="sum(count)").toArrow()
     totals = np.zeros(classes * classes)
     totals[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     return totals.reshape(classes, classes)
 
 
-def _exchange(neighbours: DataFrame, class_of: np.ndarray, counts: np.ndarray, movers: np.ndarray) -> np.ndarray:
+def _exchange(neighbours: Neighbours, class_of: np.ndarray, counts: np.ndarray, movers: np.ndarray) -> np.ndarray:
+    layout = neighbours.layout
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         targets = class_of.copy()
-        for described in _contexts(batches, class_of, len(counts)):
+        for described in _contexts(batches, layout, class_of, len(counts)):
             units, *context = (each[movers[described[0]]] for each in described)
             targets[units] = best_classes(counts, class_of[units], *context)
         moved = np.flatnonzero(targets != class_of)
         yield pa.record_batch({"unit": moved, "target": targets[moved].astype(np.int64)})
 
-    moves = neighbours.mapInArrow(choose, "unit long, target long").toArrow()
+    moves = neighbours.table.mapInArrow(choose, "unit long, target long").toArrow()
     proposal = class_of.copy()
     proposal[moves["unit"].to_numpy()] = moves["target"].to_numpy()
     return proposal

@@ -16,6 +16,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.class_model import ClassBigramModel, ModelShape
 from tallyhouse.llm.word_classes import best_class, log_likelihood
 from tests.llm.corpora import lower_words, prose, table, with_clashing_columns, with_odd_rows
+from tests.metrics import task_metrics
 from tests.support import assert_same_rows, settings
 
 SMALL = ModelShape(classes=5, single_words=12, ending_groups=7, passes=2, common_words=20)
@@ -108,6 +109,17 @@ def test_single_words_outside_the_lexicon_keep_their_classes_and_scores(spark):
     assert_same_rows(joined.score(table(spark, rows)).collect(), scores_by_hand(broadcast, rows, rows))
 
 
+def test_bigrams_and_seldom_words_take_no_shuffled_row_per_token(spark, tmp_path):
+    chance = random.Random(10)
+    words = [f"w{number}" for number in range(3000)] * 10 + ["long" * 20] * 90 + ["common"] * 60 + ["usual"] * 30
+    chance.shuffle(words)
+    rows = [(1, " ".join(words))]
+    with task_metrics(spark, tmp_path) as metrics:
+        model = ClassBigramModel.fit(table(spark, rows), replace(SMALL, ending_groups=1000, common_words=1))
+    assert metrics.shuffled_rows < len(words) / 2
+    assert_same_rows(model.score(table(spark, rows)).collect(), scores_by_hand(model, rows, rows))
+
+
 def test_the_query_holds_out_a_seventh_and_beats_unigrams_there(spark, sample):
     scored = queries.class_model_scores(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in scored)
