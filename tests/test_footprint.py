@@ -8,10 +8,14 @@ import pytest
 
 from tallyhouse import ErpDataset
 from tallyhouse.operators import copies
+from tallyhouse.operators.execution import pin_as_table
+from tallyhouse.operators.relational import derive
 from tallyhouse.plans import changes
+from tallyhouse.quality.constraints import check_foreign_keys
+from tallyhouse.sources.schemas import SOURCE_TABLES
 from tests.exports import flawless_export
 from tests.metrics import task_metrics
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 LEDGER = "inventory_ledger_entry"
 WIDE_ROWS, WIDTH = 1000, 4000
@@ -43,3 +47,18 @@ def test_correcting_a_dataset_shuffles_only_repeated_rows(spark, wide, tmp_path)
         corrected = changes.corrected_dataset(wide)
     assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
     assert_same_rows(corrected.table(LEDGER).collect(), set(wide.table(LEDGER).collect()))
+
+
+def test_the_reference_check_holds_little_for_each_ledger_entry(spark, erp_of, export, tmp_path):
+    export.add(LEDGER)
+    erp, size = erp_of(export), 400_000
+    entries = spark.range(size, numPartitions=1).crossJoin(erp.table(LEDGER).hint("broadcast"))
+    ledger = pin_as_table(derive(entries, inventory_ledger_entry_id="'entry-' || id").drop("id"))
+    grown = ErpDataset(spark, {**{name: erp.table(name) for name in SOURCE_TABLES}, LEDGER: ledger})
+    with task_metrics(spark, tmp_path) as metrics, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = check_foreign_keys(grown).collect()
+    assert 0 < metrics.peak_memory < 160 * size
+    assert {row[1:] for row in found if row.entity == LEDGER} == {
+        ("product_id", size, 0, True),
+        ("warehouse_id", size, 0, True),
+    }
