@@ -11,8 +11,10 @@ from tallyhouse.operators import copies
 from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.relational import derive
 from tallyhouse.plans import changes
+from tallyhouse.plans.warehouse_build import write_dimensions, write_facts
 from tallyhouse.quality.constraints import check_foreign_keys
 from tallyhouse.sources.schemas import SOURCE_TABLES
+from tallyhouse.warehouse.facts import SALES
 from tests.exports import flawless_export
 from tests.metrics import task_metrics
 from tests.support import assert_same_rows, settings
@@ -62,3 +64,17 @@ def test_the_reference_check_holds_little_for_each_ledger_entry(spark, erp_of, e
         ("product_id", size, 0, True),
         ("warehouse_id", size, 0, True),
     }
+
+
+def test_a_fact_build_does_not_shuffle_all_lines_to_remove_copies(spark, wide, store, tmp_path):
+    lines = derive(
+        wide.table("sales_invoice_line"),
+        sales_invoice_id=f"IF(length(source_order_no) = {WIDTH}, source_order_no, sales_invoice_id)",
+    )
+    erp = ErpDataset(spark, {**{name: wide.table(name) for name in SOURCE_TABLES}, "sales_invoice_line": lines})
+    draft = store.draft()
+    write_dimensions(erp, draft)
+    with task_metrics(spark, tmp_path) as metrics:
+        write_facts(erp, draft, [SALES])
+    assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
+    assert_same_rows(draft[SALES.table].collect(), SALES.build(erp, draft).collect())
