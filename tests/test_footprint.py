@@ -9,15 +9,18 @@ import pytest
 from tallyhouse import ErpDataset
 from tallyhouse.operators import copies
 from tallyhouse.operators.execution import pin_as_table
+from tallyhouse.operators.fingerprint import table_fingerprints
 from tallyhouse.operators.relational import derive
 from tallyhouse.plans import changes
+from tallyhouse.plans.export import export_dataset, read_manifest
 from tallyhouse.plans.warehouse_build import write_dimensions, write_facts
 from tallyhouse.quality.constraints import check_foreign_keys
+from tallyhouse.sources.normalized import normalize
 from tallyhouse.sources.schemas import SOURCE_TABLES
 from tallyhouse.warehouse.facts import SALES
 from tests.exports import flawless_export
 from tests.metrics import task_metrics
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, by_key, settings
 
 LEDGER = "inventory_ledger_entry"
 WIDE_ROWS, WIDTH = 1000, 4000
@@ -78,3 +81,11 @@ def test_a_fact_build_does_not_shuffle_all_lines_to_remove_copies(spark, wide, s
         write_facts(erp, draft, [SALES])
     assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
     assert_same_rows(draft[SALES.table].collect(), SALES.build(erp, draft).collect())
+
+
+def test_a_normalized_export_shuffles_only_repeated_rows(spark, wide, tmp_path):
+    with task_metrics(spark, tmp_path) as metrics:
+        export_dataset(wide, f"{tmp_path}/export", allow_failures=True, layout=normalize)
+    assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
+    exported = by_key(read_manifest(spark, f"{tmp_path}/export"), "table_name", "table_fingerprint")
+    assert exported[LEDGER] == table_fingerprints({LEDGER: wide.table(LEDGER).distinct()}).first().table_fingerprint
