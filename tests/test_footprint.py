@@ -6,13 +6,14 @@ import random
 
 import pytest
 
-from tallyhouse import ErpDataset
+from tallyhouse import ErpDataset, NormalizedDataset
 from tallyhouse.operators import copies
 from tallyhouse.operators.execution import pin_as_table
 from tallyhouse.operators.fingerprint import table_fingerprints
 from tallyhouse.operators.relational import derive
 from tallyhouse.plans import changes
 from tallyhouse.plans.export import export_dataset, read_manifest
+from tallyhouse.plans.raw_layer import load_raw_layer
 from tallyhouse.plans.warehouse_build import write_dimensions, write_facts
 from tallyhouse.quality.constraints import check_foreign_keys
 from tallyhouse.sources.normalized import normalize
@@ -89,3 +90,11 @@ def test_a_normalized_export_shuffles_only_repeated_rows(spark, wide, tmp_path):
     assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
     exported = by_key(read_manifest(spark, f"{tmp_path}/export"), "table_name", "table_fingerprint")
     assert exported[LEDGER] == table_fingerprints({LEDGER: wide.table(LEDGER).distinct()}).first().table_fingerprint
+
+
+def test_a_raw_load_shuffles_only_repeated_rows(spark, wide, store, tmp_path):
+    delivery = NormalizedDataset(spark, {**normalize(wide), LEDGER: wide.table(LEDGER)})
+    with task_metrics(spark, tmp_path) as metrics:
+        loaded, _ = load_raw_layer(delivery, store)
+    assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
+    assert_same_rows(loaded.tables[LEDGER].collect(), set(wide.table(LEDGER).collect()))
