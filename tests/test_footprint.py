@@ -16,11 +16,12 @@ from tallyhouse.plans.export import export_dataset, read_manifest
 from tallyhouse.plans.raw_layer import load_raw_layer
 from tallyhouse.plans.warehouse_build import write_dimensions, write_facts
 from tallyhouse.quality.constraints import check_foreign_keys
+from tallyhouse.sources.csv_tables import write_csv
 from tallyhouse.sources.normalized import normalize
 from tallyhouse.sources.schemas import SOURCE_TABLES
 from tallyhouse.warehouse.facts import SALES
 from tests.exports import flawless_export
-from tests.metrics import task_metrics
+from tests.metrics import stored_bytes, task_metrics
 from tests.support import assert_same_rows, by_key, settings
 
 LEDGER = "inventory_ledger_entry"
@@ -98,3 +99,10 @@ def test_a_raw_load_shuffles_only_repeated_rows(spark, wide, store, tmp_path):
         loaded, _ = load_raw_layer(delivery, store)
     assert 0 < metrics.shuffled_bytes < SMALL_SHUFFLE
     assert_same_rows(loaded.tables[LEDGER].collect(), set(wide.table(LEDGER).collect()))
+
+
+def test_parsed_csv_is_kept_tightly_compressed(spark, wide, tmp_path):
+    write_csv(wide.table(LEDGER), f"{tmp_path}/{LEDGER}.csv")
+    parsed = ErpDataset.from_csv(spark, str(tmp_path)).table(LEDGER)
+    assert stored_bytes(parsed) < 0.7 * WIDE_ROWS * WIDTH
+    assert_same_rows(parsed.collect(), wide.table(LEDGER).collect())
