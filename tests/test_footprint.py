@@ -14,6 +14,7 @@ from tallyhouse.operators.relational import derive
 from tallyhouse.plans import changes
 from tallyhouse.plans.export import export_dataset, read_manifest
 from tallyhouse.plans.raw_layer import load_raw_layer
+from tallyhouse.plans.refresh import Refresh
 from tallyhouse.plans.warehouse_build import write_dimensions, write_facts
 from tallyhouse.quality.constraints import check_foreign_keys
 from tallyhouse.sources.csv_tables import write_csv
@@ -106,3 +107,11 @@ def test_parsed_csv_is_kept_tightly_compressed(spark, wide, tmp_path):
     parsed = ErpDataset.from_csv(spark, str(tmp_path)).table(LEDGER)
     assert stored_bytes(parsed) < 0.7 * WIDE_ROWS * WIDTH
     assert_same_rows(parsed.collect(), wide.table(LEDGER).collect())
+
+
+def test_a_refresh_stores_its_tables_tightly_compressed(wide, tmp_path):
+    refresh = Refresh(wide, str(tmp_path), run_id="tonight")
+    refresh.run(stop_after="raw")
+    stored = refresh.store("raw").current()[LEDGER]
+    assert stored_bytes(stored) < 0.7 * WIDE_ROWS * WIDTH
+    assert_same_rows(stored.collect(), set(wide.table(LEDGER).collect()))
